@@ -1,0 +1,19 @@
+"""Shorthand for naming SQL expressions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, computed by the SQL expression given for it."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def one_of(column: str, names) -> str:
+    """Whether ``column`` equals one of ``names``, which are constants free of quotes."""
+    return f"{column} IN ({', '.join(repr(name) for name in sorted(names))})"
+
+
+def ratio(part: str, whole: str) -> str:
+    """``part / whole`` as a double; 0 when either is missing or the whole is 0."""
+    return f"coalesce(try_divide(double({part}), double({whole})), 0D)"

@@ -1,0 +1,96 @@
+"""Ordered passes and joins over groups that may be too large for one task.
+
+A window partitioned by session, hour or video sends each such group to a single task, and one group
+can hold a third of all rows. The operators here cut groups into chunks that are worked on
+separately, and pass only one summary row per chunk through the group's own task.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playledger.functions.columns import named
+from playledger.sources.workspace import materialize
+
+_COMBINE = {"min": "least({}, {})", "max": "greatest({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}
+
+
+def rows_before(partition: Sequence[str], order: Sequence[str]) -> str:
+    """The window of the rows that come before the current one."""
+    return (
+        f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+
+
+def running(
+    rows: DataFrame,
+    *,
+    keys: Sequence[str],
+    chunk: str,
+    order: Sequence[str],
+    keep: str | None = None,
+    **aggregates: tuple[str, str],
+) -> DataFrame:
+    """Add aggregates over the rows of the same ``keys`` that come before each row.
+
+    Rows are ordered by the expression ``chunk``, and within a chunk by ``order``; keys and chunks must
+    not be null. Each keyword maps a new column to a pair of 'min', 'max' or 'sum' and the expression
+    to aggregate. A sum over no rows is 0. The column ``<name>_overall`` holds the same aggregate over
+    the whole group. With ``keep``, only rows that meet this condition are returned, and chunks without
+    such a row are not scanned.
+    """
+    chunk_keys = [*keys, "_chunk"]
+    chunked = rows.selectExpr("*", f"{chunk} AS _chunk")
+    summaries = chunked.groupBy(chunk_keys).agg(
+        *named(**{f"_{name}": f"{how}({value})" for name, (how, value) in aggregates.items()}),
+        *named(_needed=f"bool_or({keep})" if keep else "true"),
+    )
+    carried, added = [], []
+    for name, (how, value) in aggregates.items():
+        carried.append(f"{how}(_{name}) {rows_before(keys, ['_chunk'])} AS _carried_{name}")
+        carried.append(f"{how}(_{name}) OVER (PARTITION BY {', '.join(keys)}) AS {name}_overall")
+        in_chunk = f"{how}({value}) {rows_before(chunk_keys, order)}"
+        added += [f"{_COMBINE[how].format(f'_carried_{name}', in_chunk)} AS {name}", f"{name}_overall"]
+    carries = summaries.selectExpr(*chunk_keys, "_needed", *carried).where("_needed")
+    scanned = chunked.join(carries, chunk_keys).selectExpr(*rows.columns, *added)
+    return scanned.where(keep) if keep else scanned
+
+
+def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct integer ``value``, with how often it occurs and how many are less.
+
+    The columns added are ``occurrences``, ``smaller`` and ``population``. Equal values are counted
+    before any sorting, so no task sorts more than 65,536 rows of one group.
+    """
+    counts = rows.groupBy(*keys, value).agg(*named(occurrences="count(*)"))
+    ranked = running(
+        counts, keys=keys, chunk=f"shiftright({value}, 16)", order=[value], smaller=("sum", "occurrences")
+    )
+    return ranked.withColumnRenamed("smaller_overall", "population")
+
+
+def percentile(value: str, percent: int) -> str:
+    """Aggregate over a :func:`distribution`: the value at position ceil(percent * population / 100)."""
+    return f"min({value}) FILTER (WHERE (smaller + occurrences) * 100 >= {percent} * population)"
+
+
+def range_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``chunk``, a number that rises with the expressions ``order`` and cuts rows into even parts.
+
+    This serves orders that have no natural chunks, such as those on text. The cuts come from a
+    sample, so the result is stored to keep them the same for every later step.
+    """
+    ranged = rows.repartitionByRange(*map(F.expr, order))
+    return materialize(ranged.withColumn("chunk", F.spark_partition_id()))
+
+
+def salted_lookup(rows: DataFrame, values: DataFrame, key: str, salt: str) -> DataFrame:
+    """Left-join ``values``, which has one row per ``key``, without gathering a key's rows in one task.
+
+    A value is copied only for the salts that occur with its key, so small keys cost nothing extra.
+    """
+    salted = rows.selectExpr("*", f"{salt} AS _salt")
+    copies = salted.select(key, "_salt").distinct().join(values, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
