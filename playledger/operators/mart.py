@@ -157,14 +157,14 @@ def _across_session(hours: DataFrame) -> DataFrame:
 
 
 def _with_silent_hours(hours: DataFrame) -> DataFrame:
-    """Add the hours in which a play was active but sent nothing. Their sums are null."""
+    """Add the hours in which a play was active but sent nothing. They have no sums and no device."""
     next_hour = "lead(hour_ms, 1, hour_ms) OVER (PARTITION BY sessid ORDER BY hour_ms) AS next_hour_ms"
     silent_until = f"if({_ACTIVE}, greatest(hour_ms, least(next_hour_ms - 1, {PLAY_END_MS})), hour_ms)"
     filled = hours.selectExpr("*", next_hour).selectExpr(
         "*", f"explode(sequence(hour_ms, {silent_until}, {HOUR_MS}L)) AS filled_ms"
     )
     columns = [
-        f"if(filled_ms = hour_ms, {name}, NULL) AS {name}" if name in _HOURLY_SUMS else name
+        f"if(filled_ms = hour_ms, {name}, NULL) AS {name}" if name in (*_HOURLY_SUMS, "uadev") else name
         for name in hours.columns
         if name != "hour_ms"
     ]

@@ -6,6 +6,16 @@ from playledger.operators import audience
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import read_table
 
+__all__ = [
+    "platform_concurrency_by_minute",
+    "playback_funnel",
+    "watch_time_retention_curve",
+    "engagement_by_rebuffering",
+    "device_visits",
+    "device_return_cohorts",
+    "device_households",
+]
+
 
 def platform_concurrency_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart peak simultaneous plays over all videos per minute; peaks per video do not add up to it."""

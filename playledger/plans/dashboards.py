@@ -7,6 +7,16 @@ from playledger.operators import dashboards
 from playledger.schemas import METRICS_HISTORY
 from playledger.sources.inputs import read_table
 
+__all__ = [
+    "video_trend",
+    "recent_hours",
+    "metrics_rollup",
+    "top_videos_per_day",
+    "weekly_video_movers",
+    "audit_stored_metrics",
+    "rebuffering_anomalies",
+]
+
 
 def video_trend(
     spark: SparkSession,

@@ -9,6 +9,13 @@ from playledger.sources.inputs import read_table
 from playledger.sources.merge import upsert_within_days
 from playledger.sources.workspace import output_folder
 
+__all__ = [
+    "approx_unique_devices_rollup",
+    "approx_stall_quantiles",
+    "approx_heavy_sessions",
+    "approx_audience_overlap",
+]
+
 DEVICE_SKETCHES = Layout(
     "device_sketches",
     {"metric_hour": "timestamp", "video_id": "string", "devices": "binary"},

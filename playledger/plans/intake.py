@@ -10,6 +10,19 @@ from playledger.sources.merge import store
 from playledger.sources.topics import DLQ, RAW, open_topics
 from playledger.sources.workspace import fresh_path, output_folder
 
+__all__ = [
+    "validate_requests",
+    "route_counts",
+    "reject_rate_by_player",
+    "session_last_seen_by_request",
+    "reject_log_with_headers",
+    "quarantine_undecodable_messages",
+    "replay_topic_range",
+    "encode_event_messages",
+    "salvage_rejected_records",
+    "reject_payload_patterns",
+]
+
 REJECT_LOG = INVALID_EVENT_LOG.variant("reject_log", request_id="bigint")
 QUARANTINE = RAW_MESSAGES.variant("quarantine", topic="string", reason="string")
 SALVAGED_EVENTS = EVENT_LOG.variant("salvaged_events")

@@ -8,6 +8,17 @@ from playledger.schemas import EVENT_COLUMNS, EVENT_LOG, INVALID_EVENT_LOG
 from playledger.sources.inputs import read_table
 from playledger.sources.topics import RAW, open_topics
 
+__all__ = [
+    "scan_event_log",
+    "scan_invalid_log",
+    "event_lookup",
+    "reason_lookup",
+    "parse_event_values",
+    "delivery_reconciliation",
+    "event_log_daily_profile",
+    "ingest_lag_by_hour",
+]
+
 
 def scan_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stored event."""

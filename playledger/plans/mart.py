@@ -12,6 +12,22 @@ from playledger.sources.merge import store, upsert
 from playledger.sources.topics import RAW, open_topics
 from playledger.sources.workspace import output_folder
 
+__all__ = [
+    "hourly_video_metrics",
+    "upsert_hourly_metrics",
+    "refresh_metrics_for_new_events",
+    "mart_plays",
+    "mart_active_plays",
+    "mart_concurrency",
+    "mart_devices",
+    "mart_watch_time",
+    "mart_startup",
+    "mart_restart",
+    "mart_failures",
+    "mart_quality",
+    "mart_rejects",
+]
+
 logger = logging.getLogger(__name__)
 
 

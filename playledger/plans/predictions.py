@@ -11,6 +11,13 @@ from playledger.schemas import EVENT_LOG, METRICS_HISTORY
 from playledger.sources.inputs import read_table
 from playledger.sources.workspace import fresh_path, materialize, output_folder
 
+__all__ = [
+    "predict_session_stalls",
+    "predict_watch_time",
+    "cluster_sessions_by_quality",
+    "forecast_hourly_plays",
+]
+
 logger = logging.getLogger(__name__)
 
 

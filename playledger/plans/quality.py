@@ -6,6 +6,15 @@ from playledger.operators import quality, transitions
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import read_table
 
+__all__ = [
+    "quality_by_player",
+    "startup_percentiles",
+    "error_code_breakdown",
+    "subnet_stall_hotspots",
+    "incident_root_causes",
+    "error_risk_by_event",
+]
+
 
 def quality_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare failures, startup and rebuffering between player releases by day, to catch a bad one."""

@@ -11,6 +11,16 @@ from playledger.schemas import EVENT_LOG, Layout
 from playledger.sources.inputs import read_table
 from playledger.sources.merge import store
 
+__all__ = [
+    "session_attributes",
+    "session_facts",
+    "enriched_events",
+    "seek_resume",
+    "out_of_order_sessions",
+    "session_bitrate_profile",
+    "error_context",
+]
+
 logger = logging.getLogger(__name__)
 
 SESSION_FACTS = Layout(

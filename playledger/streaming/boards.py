@@ -19,6 +19,8 @@ from playledger.sources.workspace import cached, output_folder
 from playledger.streaming.logs import decoded_stream
 from playledger.streaming.runner import MicroBatch, for_each_batch, run
 
+__all__ = ["stream_hourly_video_metrics", "stream_live_viewers"]
+
 _WINDOW_MS = period_start_ms("tsserver", 5 * MINUTE_MS)
 
 MART_EVENTS = EVENT_LOG.variant("mart_events")

@@ -11,6 +11,8 @@ from playledger.sources.topics import open_topics
 from playledger.sources.workspace import cached, output_folder
 from playledger.streaming.runner import MicroBatch, for_each_batch, run
 
+__all__ = ["gateway_route_requests", "ingest_requests_to_logs", "requests_to_hourly_metrics"]
+
 
 def routed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests as a stream of the records and envelopes that they publish."""

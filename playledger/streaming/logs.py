@@ -12,6 +12,13 @@ from playledger.sources.topics import DLQ, RAW, open_topics
 from playledger.sources.workspace import output_folder
 from playledger.streaming.runner import MicroBatch, for_each_batch, run
 
+__all__ = [
+    "stream_raw_to_event_log",
+    "stream_dlq_to_invalid_log",
+    "run_both_log_streams",
+    "stream_dedupe_events",
+]
+
 DISTINCT_EVENTS = EVENT_LOG.variant("distinct_events")
 
 _DECODERS = {RAW: messages.decode_raw, DLQ: messages.decode_dead_letters}

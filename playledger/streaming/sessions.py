@@ -15,6 +15,8 @@ from playledger.sources.workspace import cached, output_folder
 from playledger.streaming.gateway import routed_stream
 from playledger.streaming.runner import MicroBatch, for_each_batch, keep_updated, run
 
+__all__ = ["stream_session_last_seen", "stream_session_activity", "stream_startup_times"]
+
 SILENCE_MS = 30 * MINUTE_MS
 STARTUP_LIMIT_MS = MINUTE_MS
 

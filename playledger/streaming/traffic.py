@@ -10,6 +10,8 @@ from playledger.sources.topics import DLQ, RAW, open_topics
 from playledger.streaming.logs import decoded_stream
 from playledger.streaming.runner import keep_updated
 
+__all__ = ["stream_hourly_event_counts", "stream_reject_rate_alerts"]
+
 HOURLY_EVENT_COUNTS = Layout(
     "hourly_event_counts",
     {"hour_start": "timestamp", "event": "string", "events": "bigint"},
