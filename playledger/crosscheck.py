@@ -25,6 +25,11 @@ def _gather(name: str, relations: dict[str, str]) -> str:
     return text
 
 
+def is_stated(job: str) -> bool:
+    """Whether SQL can state the job's result. Estimates and models have no statement."""
+    return job in _FILES
+
+
 def statement(job: str) -> str:
     """A statement for the job with its default parameters, over views named after the input tables."""
     relations: dict[str, str] = {}

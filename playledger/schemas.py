@@ -102,3 +102,6 @@ METRIC_NAMES = [name for name in MART_COLUMNS if name not in (*MART_KEY, "video_
 # Longest video id and title that the mart takes, in code points.
 MAX_VIDEO_ID_LENGTH = 32
 MAX_VIDEO_NAME_LENGTH = 100
+
+# The tables that jobs read from their data folder.
+INPUTS = (REQUESTS, RAW_MESSAGES, DLQ_MESSAGES, EVENT_LOG, INVALID_EVENT_LOG, METRICS_HISTORY)

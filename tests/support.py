@@ -15,15 +15,6 @@ from playledger import crosscheck, schemas
 from playledger.schemas import Layout
 from playledger.settings import PREFIX
 
-INPUTS = (
-    schemas.REQUESTS,
-    schemas.RAW_MESSAGES,
-    schemas.DLQ_MESSAGES,
-    schemas.EVENT_LOG,
-    schemas.INVALID_EVENT_LOG,
-    schemas.METRICS_HISTORY,
-)
-
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -54,9 +45,10 @@ def deliver(data_dir: Path | str, layout: Layout, rows: Iterable[Sequence]) -> s
 def duck(data_dir: Path | str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a data folder."""
     with duckdb.connect() as connection:
-        for layout in INPUTS:
+        for layout in schemas.INPUTS:
             path = Path(data_dir, f"{layout.name}.parquet")
-            connection.register("arrow_rows", pq.read_table(path) if path.exists() else arrow_table(layout, []))
+            rows = pq.read_table(path) if path.exists() else arrow_table(layout, [])
+            connection.register("arrow_rows", rows)
             connection.execute(f"CREATE TABLE {layout.name} AS SELECT * FROM arrow_rows")
             connection.unregister("arrow_rows")
         return connection.sql(sql).to_arrow_table()
@@ -76,7 +68,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def ordered(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted by their exact values. Floats are left out, since their last digits may differ."""
-    return sorted(map(tuple, rows), key=lambda row: repr([cell for cell in row if not isinstance(cell, float)]))
+    return sorted(map(tuple, rows), key=lambda row: repr([cell for cell in row if type(cell) is not float]))
 
 
 def _same(a, b) -> bool:
