@@ -1 +1 @@
-"""Row-level rules, written as Spark SQL expressions for ``selectExpr``, ``where`` and ``expr``."""
+"""Row-level rules as Spark columns. All of them run inside the JVM, on batches and streams alike."""

@@ -1,29 +1,34 @@
 """Labels cut from device strings (``Player/version (system; unit)``) and network addresses."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IPV4 = rf"\A{_OCTET}(?:[.]{_OCTET}){{3}}\z"
 
 
-def player(device: str) -> str:
+def player(device: Column | str) -> Column:
     """The player release: the device string up to its first space."""
-    return f"substring_index({device}, ' ', 1)"
+    return F.substring_index(device, " ", 1)
 
 
-def player_or_unknown(device: str) -> str:
+def player_or_unknown(device: Column | str) -> Column:
     """The player release, or 'unknown' where it is missing or empty."""
-    return f"coalesce(nullif({player(device)}, ''), 'unknown')"
+    release = player(device)
+    return F.when(release != "", release).otherwise("unknown")
 
 
-def system(device: str) -> str:
+def system(device: Column | str) -> Column:
     """The operating system named in the device string; '' without one."""
-    return f"regexp_extract({device}, '[(]([^;)]*)', 1)"
+    return F.regexp_extract(device, "[(]([^;)]*)", 1)
 
 
-def network(address: str) -> str:
+def network(address: Column | str) -> Column:
     """An IPv4 or IPv6 address before its last '.' or ':'; the whole text without either."""
-    return rf"regexp_replace({address}, r'[.:][^.:]*+\z', '')"
+    return F.regexp_replace(address, r"[.:][^.:]*+\z", "")
 
 
-def ipv4_subnet(address: str) -> str:
+def ipv4_subnet(address: Column | str) -> Column:
     """The /24 subnet of a canonical IPv4 address; null for any other text."""
-    canonical = rf"{address} RLIKE r'\A{_OCTET}(?:[.]{_OCTET}){{3}}\z'"
-    return f"if({canonical}, concat(substring_index({address}, '.', 3), '.0/24'), NULL)"
+    subnet = F.concat(F.substring_index(address, ".", 3), F.lit(".0/24"))
+    return F.when(F.rlike(address, F.lit(_IPV4)), subnet)

@@ -8,87 +8,126 @@ the first value, and it reads ``5`` and ``"5"`` as the same text. Both are close
   text of its value, and JSON null is SQL null.
 * The text is parsed as the first item of a list whose second item is an unmarked end sign. No input
   can forge that sign, so finding it in second place proves that the text was exactly one value.
+
+So ``{"a":5,"b":"5"}`` is parsed as ``{"items":[{"sa":5,"sb":"s5"},{"end":1}]}`` and gives the tokens
+``5`` and ``s5``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _MARK = "s"
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING = r'(?s)"((?:[^"\\]+|\\.)*+"?)'
 _LONE_SURROGATE = (
-    r"(?s)\G((?:[^\\]++|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)"
+    r"(?s)\G((?:[^\\]+|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)"
     r"\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
 )
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'broken')"
-)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and give it a name within ``body``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value a single time however often ``use`` refers to it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def _parse(text: str, shape: str, end_sign: str, is_end_sign: str, result: str) -> str:
-    """``result``, computed from ``doc.items[0]``, if ``text`` is one value of ``shape``; else null."""
+def reads_back(text: Column | str, parsed: Column | str) -> Column:
+    """Whether writing ``parsed`` as JSON gives ``text`` again, but for white space at its end.
+
+    If so, the lenient parser has skipped and converted nothing, and no stricter look is needed.
+    """
+    return F.to_json(parsed) == F.rtrim(text, F.lit(" \t\r\n"))
+
+
+def _marked(text: Column) -> Column:
     # Half a surrogate pair cannot be stored as UTF-8; it becomes the replacement character.
-    repaired = f"regexp_replace({text}, r'{_LONE_SURROGATE}', '$1\ufffd')"
-    marked = f"""regexp_replace({repaired}, r'{_STRING}', '"{_MARK}$1')"""
-    wrapped = f"""concat('{{"items":[', {marked}, ',{end_sign}]}}')"""
-    parsed = f"from_json({wrapped}, 'items array<{shape}>, broken string', {_OPTIONS})"
-    whole = f"doc.broken IS NULL AND size(doc.items) = 2 AND get(doc.items, 1){is_end_sign}"
-    return let("doc", parsed, f"if({whole}, {result}, NULL)")
+    repaired = F.regexp_replace(text, _LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    return F.regexp_replace(F.when(text.contains(r"\u"), repaired).otherwise(text), _STRING, f'"{_MARK}$1')
+
+
+def _parse(text: Column, shape: str, end_sign: str, result: Callable[[Column], Column]) -> Column:
+    """``result`` of the parsed value if ``text`` is exactly one value of the type ``shape``; else null."""
+    wrapped = F.concat(F.lit('{"items":['), _marked(text), F.lit(f",{end_sign}]}}"))
+    schema = f"items array<{shape}>, broken string"
+    expected_end = F.from_json(F.lit(f'{{"items":[{end_sign}]}}'), schema)["items"][0]
 
+    def checked(document: Column) -> Column:
+        items = document["items"]
+        is_whole = document["broken"].isNull() & (F.size(items) == 2) & (F.get(items, 1) == expected_end)
+        return F.when(is_whole, result(items[0]))
 
-def is_json(text: str) -> str:
+    return once(F.from_json(wrapped, schema, _OPTIONS), checked)
+
+
+def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value."""
-    return f"""coalesce({_parse(text, "string", '"end"', " = 'end'", "true")}, false)"""
+    return _parse(text, "string", '"end"', lambda _: F.lit(True)).isNotNull()
 
 
-def object_tokens(text: str, keys: Sequence[str]) -> str:
-    """A struct with the token under each key, or null unless ``text`` is exactly one object.
+def read_object(text: Column, keys: Sequence[str], result: Callable[..., Column]) -> Column:
+    """``result`` of the tokens under ``keys``, or null unless ``text`` is exactly one object.
 
     Keys are case-sensitive, and of a repeated key only the last value counts.
     """
-    shape = f"struct<{', '.join(f'{_MARK}{key}: string' for key in keys)}, end: string>"
-    fields = ", ".join(f"'{key}', doc.items[0].{_MARK}{key}" for key in keys)
-    result = f"if(doc.items[0] IS NULL, NULL, named_struct({fields}))"
-    return _parse(text, shape, '{"end":1}', ".end IS NOT NULL", result)
+    fields = [_MARK + key for key in keys]
+    shape = f"struct<{', '.join(f'{name}: string' for name in (*fields, 'end'))}>"
+
+    def of_object(parsed: Column) -> Column:
+        return F.when(parsed.isNotNull(), result(*(parsed[name] for name in fields)))
+
+    return _parse(text, shape, '{"end":1}', of_object)
 
 
-def array_tokens(text: str) -> str:
+def array_tokens(text: Column) -> Column:
     """The tokens of the elements, or null unless ``text`` is exactly one array. JSON null is empty."""
-    return _parse(text, "array<string>", '["end"]', " = array('end')", "coalesce(doc.items[0], array())")
+    return _parse(text, "array<string>", '["end"]', lambda tokens: F.coalesce(tokens, F.array()))
 
 
-def members(token: str) -> str:
-    """The (name, token) pairs of an object token in document order; null for other tokens.
+def members(token: Column) -> Column:
+    """The ``name`` and ``token`` of each member of an object token that is not null, in document order.
 
-    Repeated keys are all there, and names are case-folded.
+    Repeated keys are all there, and names are case-folded. JSON null has no members; any other token
+    that is no object gives null.
     """
-    entries = f"map_entries(from_json({token}, 'map<string, string>'))"
-    name = f"lower(translate({as_text('entry.key')}, '\N{LATIN SMALL LETTER LONG S}', 's'))"
-    pairs = f"transform({entries}, entry -> named_struct('name', {name}, 'token', entry.value))"
-    return f"if(startswith({token}, '{{'), {pairs}, NULL)"
 
+    def member(entry: Column) -> Column:
+        name = F.replace(F.lower(text_of(entry["key"])), F.lit("\N{LATIN SMALL LETTER LONG S}"), F.lit("s"))
+        return F.struct(name.alias("name"), entry["value"].alias("token"))
 
-def as_integer(token: str) -> str:
+    text = F.coalesce(token, F.lit("{}"))
+    entries = F.map_entries(F.from_json(text, "map<string, string>"))
+    given = F.filter(entries, lambda entry: entry["value"].isNotNull())
+    return F.when(text.startswith("{"), F.transform(given, member))
+
+
+def integer_of(token: Column) -> Column:
     """The token's value if it is a 64-bit integer without fraction, exponent or quotes; else null."""
-    return f"try_cast({token} AS bigint)"
+    return token.try_cast("bigint")
+
+
+def is_text(token: Column) -> Column:
+    """Whether the token is a string."""
+    return token.startswith(_MARK)
 
 
-def as_text(token: str) -> str:
-    """The token's value if it is a string; else null."""
-    return f"if(startswith({token}, '{_MARK}'), substr({token}, 2), NULL)"
+def text_of(token: Column) -> Column:
+    """The value of a token that :func:`is_text`."""
+    return F.substr(token, F.lit(len(_MARK) + 1))
 
 
-def type_name(token: str) -> str:
-    """The JSON type of a token, in words."""
-    return f"""CASE WHEN {token} IS NULL THEN 'null'
-                    WHEN startswith({token}, '{_MARK}') THEN 'a string'
-                    WHEN startswith({token}, '{{') THEN 'an object'
-                    WHEN startswith({token}, '[') THEN 'an array'
-                    WHEN {token} IN ('true', 'false') THEN 'a boolean'
-                    WHEN NOT {token} RLIKE '^-?[0-9]+$' THEN 'a fractional number'
-                    WHEN {as_integer(token)} IS NULL THEN 'an integer beyond 64 bits'
-                    ELSE 'an integer' END"""
+def type_name(token: Column) -> Column:
+    """The JSON type of a token that is not null, in words."""
+    return (
+        F.when(is_text(token), "a string")
+        .when(token.startswith("{"), "an object")
+        .when(token.startswith("["), "an array")
+        .when(token.isin("true", "false"), "a boolean")
+        .when(~token.rlike("^-?[0-9]+$"), "a fractional number")
+        .when(integer_of(token).isNull(), "an integer beyond 64 bits")
+        .otherwise("an integer")
+    )

@@ -2,6 +2,9 @@
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -14,35 +17,46 @@ LATEST_MS = 253_402_300_799_999
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def on_calendar(ms: str) -> str:
+def _column(ms: Column | str) -> Column:
+    return F.col(ms) if isinstance(ms, str) else ms
+
+
+def on_calendar(ms: Column | str) -> Column:
     """Pin a time to the years 1 to 9999, so that one absurd stamp cannot overflow and stop a job."""
-    return f"least(greatest({ms}, {EARLIEST_MS}), {LATEST_MS})"
+    ms = _column(ms)
+    return F.when(ms < EARLIEST_MS, EARLIEST_MS).when(ms > LATEST_MS, LATEST_MS).otherwise(ms)
 
 
-def period_start_ms(ms: str, period_ms: int) -> str:
-    """Start of the period that holds ``ms``. The period must divide a day."""
-    return f"(({on_calendar(ms)} + {-EARLIEST_MS}) div {period_ms} * {period_ms} - {-EARLIEST_MS})"
+def floor_to(ms: Column | str, period_ms: int) -> Column:
+    """The start of the period that holds ``ms``, counting periods from the epoch."""
+    ms = _column(ms)
+    return ms - F.pmod(ms, period_ms)
 
 
-def hour_ms(ms: str) -> str:
-    """Start of the hour, in epoch milliseconds."""
-    return period_start_ms(ms, HOUR_MS)
+def hour_ms(ms: Column | str) -> Column:
+    """The start of the hour, in epoch milliseconds."""
+    return floor_to(on_calendar(ms), HOUR_MS)
 
 
-def utc_hour(ms: str) -> str:
-    """Start of the hour, as a timestamp."""
-    return f"timestamp_millis({hour_ms(ms)})"
+def utc_hour(ms: Column | str) -> Column:
+    """The start of the hour, as a timestamp."""
+    return F.timestamp_millis(hour_ms(ms))
 
 
-def utc_date(ms: str) -> str:
+def utc_date(ms: Column | str) -> Column:
     """The day, as a date."""
-    return f"date_from_unix_date(int({period_start_ms(ms, DAY_MS)} div {DAY_MS}))"
+    return F.date_from_unix_date(F.floor(on_calendar(ms) / DAY_MS).cast("int"))
 
 
-def day_key(ms: str) -> str:
+def day_key(ms: Column | str) -> Column:
     """The day as the integer yyyymmdd, which names a partition."""
     date = utc_date(ms)
-    return f"(year({date}) * 10000 + month({date}) * 100 + day({date}))"
+    return F.year(date) * 10000 + F.month(date) * 100 + F.day(date)
+
+
+def steps(first_ms: Column | str, last_ms: Column | str, step_ms: int) -> Column:
+    """An array of ``first_ms`` and of every step after it that is not beyond ``last_ms``."""
+    return F.sequence(first_ms, last_ms, F.lit(step_ms).cast("bigint"))
 
 
 def epoch_ms(moment: str) -> int:

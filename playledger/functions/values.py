@@ -1,10 +1,17 @@
 """Typed readings of the text in an event's ``value``.
 
-Each reading is an expression over the columns ``event`` and ``value``. It is null for other kinds
-of event and for values that are not well-formed. Fractions are decimals, so sums of them are exact
-and do not depend on the order of the rows.
+Each reading is a column over ``event`` and ``value``. It is null for other kinds of event and for
+values that are not well-formed.
 """
 
+import operator
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MILLION = 1e6
+
 _INTEGER = "[0-9]{1,9}"
 _DECIMAL = _INTEGER + "(?:[.][0-9]{1,6})?"
 
@@ -16,25 +23,57 @@ FORMS = {
     "framerate": _DECIMAL,
 }
 
-_BEFORE_COMMA = "substring_index(value, ',', 1)"
-_AFTER_COMMA = "substring_index(value, ',', -1)"
+
+def is_event(kind: str) -> Column:
+    """Whether the row is an event of that kind. Case and white space matter."""
+    return F.col("event") == kind
+
+
+def well_formed(*kinds: str) -> Column:
+    """Whether the row is one of these measurement events, with a value of that event's form."""
+    checks = (is_event(kind) & F.col("value").rlike(rf"\A{FORMS[kind]}\z") for kind in kinds)
+    return reduce(operator.or_, checks)
+
+
+def reported_ms() -> Column:
+    """The client time that a playing report states."""
+    return F.when(well_formed("playing"), F.substring_index("value", ",", 1).cast("bigint"))
+
+
+def watched_seconds() -> Column:
+    """The seconds watched since the previous playing report."""
+    return F.when(well_formed("playing"), F.substring_index("value", ",", -1).cast("double"))
+
+
+def stall_ms() -> Column:
+    """The length of a stall."""
+    return F.when(well_formed("buffering"), F.substring_index("value", ",", 1).cast("bigint"))
+
+
+def stall_cause() -> Column:
+    """What the player blames a stall on, such as 'connection' or 'seek'."""
+    return F.when(well_formed("buffering"), F.substring_index("value", ",", -1))
+
+
+def connection_stall_ms() -> Column:
+    """The length of a stall that the player blames on its connection."""
+    return F.when(F.col("value").endswith(",connection"), stall_ms())
 
 
-def well_formed(event: str) -> str:
-    """Whether the row is an ``event`` whose value has that event's form."""
-    return rf"(event = '{event}' AND value RLIKE r'\A{FORMS[event]}\z')"
+def bitrate_kbps() -> Column:
+    """The bitrate that the player reports."""
+    return F.when(well_formed("bitrate"), F.col("value").cast("double"))
 
 
-def _reading(event: str, text: str, data_type: str) -> str:
-    return f"if({well_formed(event)}, CAST({text} AS {data_type}), NULL)"
+def frame_rate() -> Column:
+    """The frames per second that the player reports."""
+    return F.when(well_formed("framerate"), F.col("value").cast("double"))
 
 
-WELL_FORMED = f"({' OR '.join(well_formed(event) for event in FORMS)})"
+def millionths(reading: Column) -> Column:
+    """A reading as a whole number of millionths, which is how readings are summed.
 
-REPORTED_MS = _reading("playing", _BEFORE_COMMA, "bigint")
-WATCHED_SECONDS = _reading("playing", _AFTER_COMMA, "decimal(15, 6)")
-STALL_MS = _reading("buffering", _BEFORE_COMMA, "bigint")
-STALL_CAUSE = _reading("buffering", _AFTER_COMMA, "string")
-CONNECTION_STALL_MS = f"if(endswith(value, ',connection'), {STALL_MS}, NULL)"
-BITRATE_KBPS = _reading("bitrate", "value", "decimal(15, 6)")
-FRAME_RATE = _reading("framerate", "value", "decimal(15, 6)")
+    Doubles add whole numbers exactly up to 2^53, so such sums meet thresholds exactly and do not depend
+    on the order of the rows. They are much faster than decimals and, unlike integers, cannot overflow.
+    """
+    return F.rint(reading * MILLION)

@@ -1,27 +1,89 @@
-"""The wire format of a topic message: one compact JSON object per event."""
+"""The wire format of a topic message: one compact JSON object per event.
+
+``to_json`` chooses other escapes, and consumers that compare or hash messages need the same bytes for
+the same event, so the format is spelled out here.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_CONTROL_CHARACTERS = [chr(code) for code in range(0x20)]
 
 # Escapes in message strings. The backslash comes first because the other escapes bring in new ones.
 _SHORT_ESCAPES = {"\\": r"\\", '"': r"\"", "\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 # Written as \u and four hex digits: other control characters, and those unsafe in HTML and scripts.
-_HEX_ESCAPED = [*(chr(code) for code in range(0x20) if chr(code) not in _SHORT_ESCAPES), *"<>&\u2028\u2029"]
+_HEX_ESCAPED = [
+    *(char for char in _CONTROL_CHARACTERS if char not in _SHORT_ESCAPES),
+    *"<>&\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}",
+]
+_ESCAPES = _SHORT_ESCAPES | {char: rf"\u{ord(char):04x}" for char in _HEX_ESCAPED}
+
+
+def _listed(characters: Iterable[str]) -> str:
+    """ASCII characters for a class in a pattern.
+
+    Java looks such a list up in a table, which is several times faster than a class of many ranges.
+    """
+    return "".join(rf"\x{ord(char):02x}" for char in characters)
+
+
+_NOTHING_TO_ESCAPE = rf"\A[{_listed(char for char in map(chr, range(0x80)) if char not in _ESCAPES)}]*\z"
+
+_PLAIN_TIME = "(?:0|[1-9][0-9]{0,17})"
+_PLAIN_TEXT = rf'"[^"\\{_listed(_CONTROL_CHARACTERS)}]*"'
+_PLAIN_MESSAGE = (
+    rf'\A\{{"tsclient":{_PLAIN_TIME},"tsserver":{_PLAIN_TIME},'
+    rf'"sessid":{_PLAIN_TEXT},"event":{_PLAIN_TEXT},"value":{_PLAIN_TEXT}\}}\z'
+)
+
+
+def message() -> Column:
+    """The message for the row's five event columns."""
+    escapes = F.lit([list(pair) for pair in _ESCAPES.items()])
+
+    def escaped(name: str) -> Column:
+        text = F.col(name)
+        replaced = F.aggregate(escapes, text, lambda done, pair: F.replace(done, pair[0], pair[1]))
+        return F.when(text.rlike(_NOTHING_TO_ESCAPE), text).otherwise(replaced)
+
+    return F.concat(
+        F.lit('{"tsclient":'),
+        F.col("tsclient").cast("string"),
+        F.lit(',"tsserver":'),
+        F.col("tsserver").cast("string"),
+        F.lit(',"sessid":"'),
+        escaped("sessid"),
+        F.lit('","event":"'),
+        escaped("event"),
+        F.lit('","value":"'),
+        escaped("value"),
+        F.lit('"}'),
+    )
+
 
-_ESCAPES = _SHORT_ESCAPES | {char: f"\\u{ord(char):04x}" for char in _HEX_ESCAPED}
+def is_plain(text: Column) -> Column:
+    """Whether ``text`` is a message in the wire format with nothing escaped, as nearly all are."""
+    return text.rlike(_PLAIN_MESSAGE)
 
 
-def _literal(text: str) -> str:
-    return f"string(X'{text.encode().hex()}')"
+def plain_fields(text: Column) -> Column:
+    """The five fields of a message that :func:`is_plain`, as a struct.
 
+    Its quotes are all structural, so cutting at them gives the fields without any JSON parsing.
+    """
 
-def _escaped(text: str) -> str:
-    needs_escape = rf"""{text} RLIKE r'[\x00-\x1f"\\<>&\x{{2028}}\x{{2029}}]'"""
-    pairs = ", ".join(f"array({_literal(char)}, {_literal(escape)})" for char, escape in _ESCAPES.items())
-    replaced = f"aggregate(array({pairs}), {text}, (done, pair) -> replace(done, pair[0], pair[1]))"
-    return f"if({needs_escape}, {replaced}, {text})"
+    def after_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', number + 1), '"', -1)
 
+    def time_before_comma(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, ",", number), ":", -1).cast("bigint")
 
-# The message for the row's five event columns. ``to_json`` chooses other escapes, and consumers
-# that compare or hash messages need the same bytes for the same event.
-MESSAGE = f"""concat(
-    '{{"tsclient":', string(tsclient), ',"tsserver":', string(tsserver),
-    ',"sessid":"', {_escaped("sessid")}, '","event":"', {_escaped("event")},
-    '","value":"', {_escaped("value")}, '"}}')"""
+    return F.struct(
+        time_before_comma(1).alias("tsclient"),
+        time_before_comma(2).alias("tsserver"),
+        after_quote(7).alias("sessid"),
+        after_quote(11).alias("event"),
+        after_quote(15).alias("value"),
+    )

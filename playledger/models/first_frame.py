@@ -9,11 +9,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playledger.functions import labels, values
-from playledger.functions.columns import named
-from playledger.functions.times import HOUR_MS
+from playledger.functions import labels, times, values
+from playledger.functions.times import DAY_MS, HOUR_MS
+from playledger.functions.values import is_event
 from playledger.operators import sessions
 
 _HASHED_FEATURES = 2**14
@@ -25,25 +26,32 @@ _TYPICAL_KBPS = 2_500
 _LONGEST_FORECAST_MINUTES = 24 * 60
 
 _STATED = ("video_id", "uadev", "geoip", "bitrate")
-_FEATURES = {
-    "log_startup": f"coalesce(ln((1 + startup_ms) / {_TYPICAL_STARTUP_MS}), 0D)",
-    "log_bitrate": f"coalesce(ln((1 + double(bitrate)) / {_TYPICAL_KBPS}), 0D)",
-    "system": labels.system("uadev"),
-    "player": labels.player("uadev"),
-    "network": labels.network("geoip"),
-    "carrier": labels.network(labels.network("geoip")),
-    "video": "video_id",
-    "time_of_day": f"string(stated_server_ms div {3 * HOUR_MS} % 8)",
-}
 
 
 def _first_statements(events: DataFrame) -> DataFrame:
     """Each session's first video, device, address and bitrate, with the times at which it gave them."""
-    rows = sessions.usable(events, *_STATED).where(
-        f"if(event = 'bitrate', {values.well_formed('bitrate')}, value <> '')"
-    )
-    first = "min(struct(tsclient, tsserver, value)) FILTER (WHERE event = '{}')"
-    return rows.groupBy("sessid").agg(*named(**{kind: first.format(kind) for kind in _STATED}))
+    rows = sessions.usable(events, *_STATED).where(~is_event("bitrate") | values.well_formed("bitrate"))
+    firsts = (F.min(F.when(is_event(kind), sessions.statement())).alias(kind) for kind in _STATED)
+    return rows.groupBy("sessid").agg(*firsts)
+
+
+def _relative_log(number: Column, typical: int) -> Column:
+    return F.zeroifnull(F.ln((number + 1) / typical))
+
+
+def _features() -> dict[str, Column]:
+    stated_ms = F.greatest(*(f"{kind}.tsserver" for kind in _STATED))
+    network = labels.network("geoip.value")
+    return {
+        "log_startup": _relative_log(sessions.startup_ms(), _TYPICAL_STARTUP_MS),
+        "log_bitrate": _relative_log(F.col("bitrate.value").cast("double"), _TYPICAL_KBPS),
+        "system": labels.system("uadev.value"),
+        "player": labels.player("uadev.value"),
+        "network": network,
+        "carrier": labels.network(network),
+        "video": F.col("video_id.value"),
+        "time_of_day": times.floor_to(stated_ms % DAY_MS, 3 * HOUR_MS).cast("string"),
+    }
 
 
 def plays_at_first_frame(events: DataFrame, *outcome_facts: str) -> DataFrame:
@@ -51,20 +59,12 @@ def plays_at_first_frame(events: DataFrame, *outcome_facts: str) -> DataFrame:
 
     Features use only rows up to the play's first frame by the client's clock.
     """
-    plays = sessions.summarize(
-        events, ["first_server_ms", "attempt_client_ms", "play_client_ms", *outcome_facts]
-    ).where("play_client_ms IS NOT NULL")
-    in_time = plays.join(_first_statements(events), "sessid", "left").selectExpr(
-        *plays.columns,
-        *(f"if({kind}.tsclient <= play_client_ms, {kind}, NULL) AS {kind}" for kind in _STATED),
-    )
-    known = in_time.selectExpr(
-        *plays.columns,
-        f"{sessions.STARTUP_MS} AS startup_ms",
-        f"greatest({', '.join(f'{kind}.tsserver' for kind in _STATED)}) AS stated_server_ms",
-        *(f"{kind}.value AS {kind}" for kind in _STATED),
-    )
-    return known.select("sessid", "first_server_ms", *outcome_facts, *named(**_FEATURES))
+    facts = ["first_server_ms", "attempt_client_ms", "play_client_ms", *outcome_facts]
+    plays = sessions.summarize(events, facts).where(F.isnotnull("play_client_ms"))
+    first_frame_ms, features = F.col("play_client_ms"), _features()
+    in_time = {kind: F.when(F.col(f"{kind}.tsclient") <= first_frame_ms, F.col(kind)) for kind in _STATED}
+    known = plays.join(_first_statements(events), "sessid", "left").withColumns(in_time)
+    return known.withColumns(features).select("sessid", "first_server_ms", *outcome_facts, *features)
 
 
 def _fit(learner: LogisticRegression | LinearRegression, examples: DataFrame) -> PipelineModel:
@@ -73,16 +73,17 @@ def _fit(learner: LogisticRegression | LinearRegression, examples: DataFrame) ->
     Two featureless examples, labelled 0 and 1, act as a weak prior. They keep the fit defined when
     there are no plays to learn from, or when all went the same way.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    examples = examples.select(*_FEATURES, "label").unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    features = list(_features())
+    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    examples = examples.select(*features, "label").unionByName(prior, allowMissingColumns=True)
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
     learner.setParams(regParam=_REGULARIZATION, standardization=False, maxIter=_ITERATIONS)
     return Pipeline(stages=[hasher, learner]).fit(examples)
 
 
 def train_stall_model(plays: DataFrame) -> PipelineModel:
     """Logistic regression for the plays' boolean column ``stalled``."""
-    return _fit(LogisticRegression(), plays.selectExpr("*", "double(stalled) AS label"))
+    return _fit(LogisticRegression(), plays.withColumn("label", F.col("stalled").cast("double")))
 
 
 def score_stalls(model: PipelineModel, plays: DataFrame) -> DataFrame:
@@ -93,10 +94,10 @@ def score_stalls(model: PipelineModel, plays: DataFrame) -> DataFrame:
 
 def train_watch_time_model(plays: DataFrame) -> PipelineModel:
     """Ridge regression for the logarithm of the plays' ``watched_minutes``, which have a long tail."""
-    return _fit(LinearRegression(), plays.selectExpr("*", "log1p(watched_minutes) AS label"))
+    return _fit(LinearRegression(), plays.withColumn("label", F.log1p("watched_minutes")))
 
 
 def score_watch_time(model: PipelineModel, plays: DataFrame) -> DataFrame:
     """Add the ``predicted_minutes`` for which each play is watched."""
-    minutes = f"least(expm1(greatest(prediction, 0)), {_LONGEST_FORECAST_MINUTES}) AS predicted_minutes"
-    return model.transform(plays).selectExpr(*plays.columns, minutes)
+    minutes = F.least(F.expm1(F.greatest("prediction", F.lit(0))), F.lit(_LONGEST_FORECAST_MINUTES))
+    return model.transform(plays).select(*plays.columns, minutes.alias("predicted_minutes"))

@@ -2,12 +2,15 @@
 
 Most videos have too few plays to show a rhythm of their own, so it is shared. Hours without a row
 count as zero without being filled in, because the number of hours in the span is known.
+
+Hours are counted from the epoch. An hour's *slot* is its place in the week, and its *age* is 0 for the
+last hour before the forecast.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playledger.functions.columns import named
 from playledger.functions.times import HOUR_MS
 from playledger.operators.dashboards import hours_between
 from playledger.schemas import MART_KEY
@@ -16,7 +19,7 @@ _WEEK_HOURS = 7 * 24
 
 
 def _rhythm(plays: np.ndarray, hours_seen: np.ndarray) -> np.ndarray:
-    """A factor for each hour of the week: that of its time of day times that of its day.
+    """A factor for each slot: that of its time of day times that of its day.
 
     One average hour is added to every group, so a group that was never seen gets the factor 1.
     """
@@ -29,36 +32,44 @@ def _rhythm(plays: np.ndarray, hours_seen: np.ndarray) -> np.ndarray:
     return np.outer(by_day, by_hour).ravel()
 
 
+def _learn_rhythm(past: DataFrame, now: int, decay: float) -> tuple[np.ndarray, float]:
+    """The rhythm of all videos, and the decayed sum of plays that a video of level 1 has had under it."""
+    # At most 168 rows, one per slot.
+    totals = past.groupBy("slot").agg(F.sum("plays").alias("plays"), F.max("age").alias("oldest")).collect()
+    plays = np.zeros(_WEEK_HOURS)
+    plays[[row.slot for row in totals]] = [row.plays for row in totals]
+    latest_age = (now - 1 - np.arange(_WEEK_HOURS)) % _WEEK_HOURS
+    hours_seen = (max((row.oldest for row in totals), default=0) - latest_age) // _WEEK_HOURS + 1
+    rhythm = _rhythm(plays, hours_seen)
+    # The hours of a slot lie a week apart, so their weights form a geometric series.
+    weights = decay**latest_age * (1 - decay ** (_WEEK_HOURS * hours_seen)) / (1 - decay**_WEEK_HOURS)
+    return rhythm, float(weights @ rhythm)
+
+
 def forecast_plays(mart: DataFrame, from_ms: int, hours: int, half_life_hours: float = 120.0) -> DataFrame:
     """Forecast and actual plays for the hours from ``from_ms``, learned from the rows before it.
 
     A video's level is its exponentially weighted mean, so it follows rising and fading titles.
     """
     now, decay = from_ms // HOUR_MS, 0.5 ** (1 / half_life_hours)
-    past = mart.where(f"metric_hour < timestamp_millis({now * HOUR_MS})").selectExpr(
+    hour = F.floor(F.unix_millis("metric_hour") / HOUR_MS)
+    past = mart.where(F.col("metric_hour") < F.timestamp_millis(F.lit(now * HOUR_MS))).select(
         "video_id",
-        f"{now - 1} - floor(unix_millis(metric_hour) / {HOUR_MS}) AS age",
-        "greatest(plays, 0) AS plays",
+        F.pmod(hour, _WEEK_HOURS).alias("slot"),
+        (now - 1 - hour).alias("age"),
+        F.greatest("plays", F.lit(0)).alias("plays"),
     )
-    # At most 168 rows, one per hour of the week.
-    weekly = past.groupBy(*named(slot=f"pmod({now - 1} - age, {_WEEK_HOURS})"))
-    totals = weekly.agg(*named(plays="sum(plays)", oldest="max(age)")).collect()
-    plays = np.zeros(_WEEK_HOURS)
-    plays[[row.slot for row in totals]] = [row.plays for row in totals]
-    latest_age = (now - 1 - np.arange(_WEEK_HOURS)) % _WEEK_HOURS
-    hours_seen = (max((row.oldest for row in totals), default=0) - latest_age) // _WEEK_HOURS + 1
-    rhythm = _rhythm(plays, hours_seen)
-    weights = decay**latest_age * (1 - decay ** (_WEEK_HOURS * hours_seen)) / (1 - decay**_WEEK_HOURS)
+    rhythm, plays_at_level_one = _learn_rhythm(past, now, decay)
+    level = F.sum(F.col("plays") * F.pow(decay, "age")) / plays_at_level_one
+    levels = past.groupBy("video_id").agg(level.alias("level"))
 
-    level = f"sum(plays * pow({decay}D, age)) / {weights @ rhythm}D"
-    levels = past.groupBy("video_id").agg(*named(level=level))
-    factors = ", ".join(f"{rhythm[(now + ahead) % _WEEK_HOURS]}D" for ahead in range(hours))
-    forecasts = levels.selectExpr("*", f"posexplode(array({factors})) AS (ahead, factor)").selectExpr(
-        f"timestamp_millis(({now}L + ahead) * {HOUR_MS}) AS metric_hour",
+    factors = F.lit(rhythm[(now + np.arange(hours)) % _WEEK_HOURS])
+    forecasts = levels.select("*", F.posexplode(factors).alias("ahead", "factor")).select(
+        F.timestamp_millis((F.col("ahead").cast("bigint") + now) * HOUR_MS).alias("metric_hour"),
         "video_id",
-        "level * factor AS forecast_plays",
+        (F.col("level") * F.col("factor")).alias("forecast_plays"),
     )
     actual = hours_between(mart, now * HOUR_MS, (now + hours) * HOUR_MS).select(*MART_KEY, "plays")
-    return forecasts.join(actual, MART_KEY, "left").selectExpr(
-        *MART_KEY, "coalesce(plays, 0) AS actual_plays", "forecast_plays"
+    return forecasts.join(actual, MART_KEY, "left").select(
+        *MART_KEY, F.zeroifnull("plays").alias("actual_plays"), "forecast_plays"
     )

@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.values import MILLION
 from playledger.operators import sessions
 from playledger.sources.workspace import cached
 
@@ -15,13 +16,13 @@ _MEASURES = ("startup_ms", "stall_ms", "bitrate_kbps")
 def experiences(events: DataFrame) -> DataFrame:
     """Startup time, time stalled and mean bitrate of each session with a startup and a bitrate report."""
     described = sessions.summarize(
-        events, ["attempt_client_ms", "play_client_ms", "stall_ms", "bitrate_sum", "bitrate_reports"]
+        events, ["attempt_client_ms", "play_client_ms", "stall_ms", "bitrate_millionths", "bitrate_reports"]
     )
-    return described.selectExpr(
+    return described.select(
         "sessid",
-        f"{sessions.STARTUP_MS} AS startup_ms",
-        "coalesce(stall_ms, 0) AS stall_ms",
-        "double(bitrate_sum) / bitrate_reports AS bitrate_kbps",
+        sessions.startup_ms().alias("startup_ms"),
+        F.zeroifnull("stall_ms").alias("stall_ms"),
+        (F.col("bitrate_millionths") / MILLION / F.col("bitrate_reports")).alias("bitrate_kbps"),
     ).dropna()
 
 

@@ -1,14 +1,14 @@
 """Who watches and for how long: funnels, retention, visits, cohorts and households."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from playledger.functions.columns import named
 from playledger.functions.times import MINUTE_MS
+from playledger.functions.values import MILLION
 from playledger.operators import sessions
 from playledger.operators.components import connected_components
 from playledger.operators.intervals import cell_of, chained_cells, overlap_by_minute
-from playledger.operators.scans import salted_lookup
-from playledger.operators.sessions import PLAYED, SESSION_DAY
+from playledger.operators.skew import hash_salt, salted_lookup
 from playledger.sources.workspace import materialize
 
 RETENTION_MINUTES = (0, 1, 2, 5, 10, 20, 30, 45, 60, 90, 120)
@@ -16,8 +16,8 @@ RETENTION_MINUTES = (0, 1, 2, 5, 10, 20, 30, 45, 60, 90, 120)
 
 def plays_by_minute(events: DataFrame) -> DataFrame:
     """Plays started, active and simultaneous at the peak in each minute, over all videos."""
-    plays = sessions.summarize(events, ["play_server_ms", "last_server_ms"]).where(PLAYED)
-    spans = plays.select(*named(start_ms=sessions.PLAY_START_MS, end_ms=sessions.PLAY_END_MS))
+    plays = sessions.summarize(events, ["play_server_ms", "last_server_ms"]).where(sessions.played())
+    spans = plays.select(sessions.play_start_ms().alias("start_ms"), sessions.play_end_ms().alias("end_ms"))
     return overlap_by_minute(spans).withColumnsRenamed(
         {"started": "started_plays", "active": "active_plays", "peak": "peak_plays"}
     )
@@ -26,107 +26,114 @@ def plays_by_minute(events: DataFrame) -> DataFrame:
 def funnel(events: DataFrame, engaged_seconds: int = 60) -> DataFrame:
     """Per day and video: sessions that attempted, then played, then watched a while, then ended."""
     described = sessions.describe_with_video(
-        events, "first_server_ms", "attempt_client_ms", "play_server_ms", "ended_server_ms", "watched_seconds"
+        events, "first_server_ms", "attempt_client_ms", "play_server_ms", "ended_server_ms", "watched_micros"
     )
-    attempted = described.where("attempt_client_ms IS NOT NULL")
-    stages = attempted.groupBy(*named(day=SESSION_DAY), "video_id").agg(
-        *named(
-            attempted="count(*)",
-            started=f"count_if({PLAYED})",
-            engaged=f"count_if(watched_seconds >= {engaged_seconds})",
-            completed=f"count_if(watched_seconds >= {engaged_seconds} AND ended_server_ms IS NOT NULL)",
-        )
+    attempted = described.where(F.isnotnull("attempt_client_ms"))
+    engaged = F.col("watched_micros") >= engaged_seconds * MILLION
+    stages = attempted.groupBy(sessions.first_day(), "video_id").agg(
+        F.count("*").alias("attempted"),
+        F.count_if(sessions.played()).alias("started"),
+        F.count_if(engaged).alias("engaged"),
+        F.count_if(engaged & F.isnotnull("ended_server_ms")).alias("completed"),
     )
-    return stages.selectExpr("*", "completed / attempted AS completion_rate")
+    return stages.withColumn("completion_rate", F.col("completed") / F.col("attempted"))
 
 
 def retention_curves(events: DataFrame) -> DataFrame:
     """Per video and mark of :data:`RETENTION_MINUTES`, the plays that lasted at least that long."""
-    plays = sessions.describe_with_video(events, "watched_seconds")
-    marks = ", ".join(
-        f"struct({minutes}, count_if(coalesce(watched_seconds, 0) >= {60 * minutes}))"
+    watched_micros = F.zeroifnull("watched_micros")
+    marks = (
+        F.struct(
+            F.lit(minutes).alias("minute_mark"),
+            F.count_if(watched_micros >= minutes * 60 * MILLION).alias("plays_reaching"),
+        )
         for minutes in RETENTION_MINUTES
     )
-    videos = plays.groupBy("video_id").agg(*named(plays="count(*)", marks=f"array({marks})"))
-    return videos.selectExpr("*", "inline(marks) AS (minute_mark, plays_reaching)").selectExpr(
-        "video_id", "minute_mark", "plays_reaching", "plays_reaching / plays AS retained_share"
-    )
+    plays = sessions.describe_with_video(events, "watched_micros")
+    videos = plays.groupBy("video_id").agg(F.count("*").alias("plays"), F.array(*marks).alias("marks"))
+    curves = videos.select("video_id", "plays", F.inline("marks"))
+    return curves.withColumn("retained_share", F.col("plays_reaching") / F.col("plays")).drop("plays")
 
 
 def engagement_by_stalling(events: DataFrame) -> DataFrame:
-    """Watch time, completion and errors of the sessions in each band of rebuffering ratio."""
-    described = sessions.describe(events, "watched_seconds", "stall_ms", "ended_server_ms", "error_server_ms")
-    screen_ms = "stall_ms + 1000 * watched_seconds"
-    band = f"""CASE WHEN coalesce(stall_ms, 0) = 0 THEN 'none'
-                    WHEN stall_ms < 0.01 * ({screen_ms}) THEN 'low'
-                    WHEN stall_ms < 0.05 * ({screen_ms}) THEN 'medium'
-                    ELSE 'high' END"""
-    watched = described.where("watched_seconds > 0")
-    return watched.groupBy(*named(band=band)).agg(
-        *named(
-            sessions="count(*)",
-            avg_minutes="double(sum(watched_seconds)) / 60 / count(*)",
-            ended_share="count(ended_server_ms) / count(*)",
-            error_share="count(error_server_ms) / count(*)",
-        )
+    """Watch time, completion and errors of sessions that stalled never, under 1%, under 5% or more."""
+    described = sessions.describe(events, "watched_micros", "stall_ms", "ended_server_ms", "error_server_ms")
+    stall_micros = F.zeroifnull("stall_ms") * 1000.0
+    screen_micros = stall_micros + F.col("watched_micros")
+    band = (
+        F.when(stall_micros == 0, "none")
+        .when(100 * stall_micros < screen_micros, "low")
+        .when(20 * stall_micros < screen_micros, "medium")
+        .otherwise("high")
+    )
+    watched = described.where("watched_micros > 0")
+    return watched.groupBy(band.alias("band")).agg(
+        F.count("*").alias("sessions"),
+        (F.avg("watched_micros") / MILLION / 60).alias("avg_minutes"),
+        (F.count("ended_server_ms") / F.count("*")).alias("ended_share"),
+        (F.count("error_server_ms") / F.count("*")).alias("error_share"),
     )
 
 
 def return_cohorts(events: DataFrame) -> DataFrame:
-    """For the devices first seen on each day, how many are active on each later day."""
-    described = sessions.describe(events, "uadev", "first_server_ms").where("uadev IS NOT NULL")
-    active_days = described.selectExpr("uadev", f"{SESSION_DAY} AS day").distinct()
-    dated = active_days.selectExpr("day", "min(day) OVER (PARTITION BY uadev) AS cohort_day")
-    returns = dated.groupBy("cohort_day", *named(days_since="datediff(day, cohort_day)")).agg(
-        *named(devices="count(*)")
-    )
-    sized = returns.selectExpr("*", "max(devices) OVER (PARTITION BY cohort_day) AS cohort_size")
-    return sized.selectExpr("*", "devices / cohort_size AS return_rate")
+    """For the devices first seen on each day, how many are active on each later day.
+
+    Both windows have at most one row per day.
+    """
+    described = sessions.describe(events, "uadev", "first_server_ms").where(F.isnotnull("uadev"))
+    active_days = described.select("uadev", sessions.first_day()).distinct()
+    dated = active_days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("uadev")))
+    days_since = F.datediff("day", "cohort_day").alias("days_since")
+    returns = dated.groupBy("cohort_day", days_since).agg(F.count("*").alias("devices"))
+    sized = returns.withColumn("cohort_size", F.max("devices").over(Window.partitionBy("cohort_day")))
+    return sized.withColumn("return_rate", F.col("devices") / F.col("cohort_size"))
 
 
 def visits(events: DataFrame, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Each device's sessions, merged into visits that end after a pause of more than ``gap_ms``."""
     described = sessions.describe(
-        events, "uadev", "video_id", "first_server_ms", "last_server_ms", "watched_seconds"
-    ).where("uadev IS NOT NULL")
-    spans = materialize(
-        described.selectExpr(
-            "uadev", "video_id", "first_server_ms AS start_ms", "last_server_ms AS end_ms", "watched_seconds"
-        )
+        events, "uadev", "video_id", "first_server_ms", "last_server_ms", "watched_micros"
     )
+    renamed = described.withColumnsRenamed({"first_server_ms": "start_ms", "last_server_ms": "end_ms"})
+    spans = materialize(renamed.where(F.isnotnull("uadev")))
     cells = chained_cells(spans, "uadev", gap_ms).select("uadev", "cell", "span_ms")
-    members = spans.selectExpr("*", f"{cell_of(gap_ms)} AS cell").join(cells, ["uadev", "cell"])
+    members = spans.select("*", cell_of(gap_ms)).join(cells, ["uadev", "cell"])
     merged = members.groupBy("uadev", "span_ms").agg(
-        *named(
-            end_ms="max(end_ms)",
-            sessions="count(*)",
-            videos="count(DISTINCT video_id)",
-            watched_seconds="coalesce(double(sum(watched_seconds)), 0D)",
-        )
+        F.max("end_ms").alias("end_ms"),
+        F.count("*").alias("sessions"),
+        F.count_distinct("video_id").alias("videos"),
+        sessions.total_watched_seconds().alias("watched_seconds"),
     )
     return merged.withColumnRenamed("span_ms", "start_ms")
 
 
+def _links_at_home(uses: DataFrame, most_devices_at_home: int) -> DataFrame:
+    """Edges (a, b) from each device of a private address to the first device of that address."""
+    address = Window.partitionBy("geoip")
+    # One device too many proves that an address is public. Spark applies this limit before the shuffle,
+    # so the devices behind a carrier's address never meet in one task.
+    number = F.row_number().over(address.orderBy("uadev"))
+    numbered = uses.where(F.isnotnull("geoip")).withColumn("number", number)
+    links = numbered.where(F.col("number") <= most_devices_at_home + 1).select(
+        F.col("uadev").alias("a"),
+        F.min("uadev").over(address).alias("b"),
+        F.count("*").over(address).alias("devices"),
+    )
+    return links.where((F.col("devices") <= most_devices_at_home) & (F.col("a") != F.col("b")))
+
+
 def households(events: DataFrame, most_devices_at_home: int = 8) -> DataFrame:
     """Each device with its household: all devices joined to it by a chain of shared private addresses.
 
     An address with more than ``most_devices_at_home`` devices is taken as public and links nothing.
     """
-    stated = sessions.attributes(events, "uadev", "geoip").where("uadev IS NOT NULL")
+    stated = sessions.attributes(events, "uadev", "geoip").where(F.isnotnull("uadev"))
     uses = materialize(stated.select("uadev", "geoip").distinct())
-    # One device too many shows that an address is public. Spark applies this limit before the shuffle,
-    # so the devices behind a carrier's address never meet in one task.
-    numbered = uses.where("geoip IS NOT NULL").selectExpr(
-        "*", "row_number() OVER (PARTITION BY geoip ORDER BY uadev) AS number"
-    )
-    addresses = numbered.where(f"number <= {most_devices_at_home + 1}").selectExpr(
-        "uadev AS a",
-        "min(uadev) OVER (PARTITION BY geoip) AS b",
-        "count(*) OVER (PARTITION BY geoip) AS devices",
+    components = connected_components(_links_at_home(uses, most_devices_at_home))
+    devices = uses.select("uadev").distinct()
+    linked = devices.join(components.withColumnRenamed("node", "uadev"), "uadev", "left")
+    members = linked.withColumn("component", F.coalesce("component", "uadev"))
+    homes = members.groupBy("component").agg(
+        F.min("uadev").alias("household"), F.count("*").alias("household_devices")
     )
-    links = addresses.where(f"devices <= {most_devices_at_home} AND a <> b").select("a", "b")
-    components = connected_components(links).withColumnRenamed("node", "uadev")
-    linked = uses.select("uadev").distinct().join(components, "uadev", "left")
-    members = linked.selectExpr("uadev", "coalesce(component, uadev) AS component")
-    homes = members.groupBy("component").agg(*named(household="min(uadev)", household_devices="count(*)"))
-    return salted_lookup(members, homes, "component", "pmod(hash(uadev), 1024)").drop("component")
+    return salted_lookup(members, homes, ["component"], hash_salt("uadev")).drop("component")

@@ -9,12 +9,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playledger.functions.columns import named
 from playledger.sources.workspace import materialize
 
 
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(node, F.lit(seed))
+
+
 def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each Arrow batch of edges by stars that connect the same nodes to their lowest rank.
 
@@ -27,6 +31,7 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
             by_rank = np.concatenate([batch["a_rank"], batch["b_rank"]]).argsort()
             nodes = pd.Index(ends[by_rank].unique())
             a, b = np.split(nodes.get_indexer(ends), 2)
+            # Hang the higher root of each edge under the lower one, then let every node point at its root.
             root = np.arange(len(nodes))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -34,33 +39,42 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
                     root = root[root]
             yield pd.DataFrame({"a": nodes, "b": nodes[root]})
 
-    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
+    ranked = edges.select("a", "b", _rank("a", seed).alias("a_rank"), _rank("b", seed).alias("b_rank"))
     return ranked.mapInPandas(stars, "a string, b string").where("a <> b")
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` it merges into: the lowest rank among it and its neighbours."""
+    lower_end = F.least(*(F.struct(_rank(end, seed), F.col(end).alias("name")) for end in ("a", "b")))
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("choice"))
+    return choices.groupBy("node").agg(F.min("choice")["name"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that remain between components."""
+    for end in ("a", "b"):
+        merged = edges.join(merges.withColumnRenamed("node", end), end)
+        edges = merged.drop(end).withColumnRenamed("component", end)
+    undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return undirected.where("a <> b").distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` that the edges (a, b) link to another; it is one of its nodes.
 
     Each pass is stored in the shared folder. That cuts the lineage, and lets Spark split the joins on
     a node with very many edges.
     """
-    merges = []
+    passes = []
     for seed in itertools.count():
         edges = materialize(_as_stars(edges, seed))
-        if merges and edges.isEmpty():
+        if passes and edges.isEmpty():
             break
-        choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-        lowest = f"min(struct(xxhash64(choice, {seed}), choice)).choice"
-        merges.append(materialize(choices.groupBy("node").agg(*named(component=lowest))))
-        for end in ("a", "b"):
-            renames = merges[-1].withColumnRenamed("node", end)
-            edges = edges.join(renames, end).drop(end).withColumnRenamed("component", end)
-        edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-    components = merges.pop()
-    for earlier in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = earlier.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        passes.append(materialize(_lowest_neighbours(edges, seed)))
+        edges = _contracted(edges, passes[-1])
+
+    components = passes.pop()
+    for earlier in reversed(passes):
+        followed = earlier.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components

@@ -1,59 +1,71 @@
 """Dashboard queries on the stored hourly mart. Any of its metrics may be null or implausible."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import named
-from playledger.functions.times import DAY_MS, HOUR_MS, day_key_of, utc_date
-from playledger.operators.scans import distribution
+from playledger.functions import times
+from playledger.functions.arithmetic import total, total_if
+from playledger.functions.times import DAY_MS, HOUR_MS, day_key_of
+from playledger.operators.skew import distribution, hash_salt, salted_lookup
 from playledger.schemas import MART_COLUMNS, MART_KEY, METRIC_NAMES
 
-METRIC_DAY = utc_date("unix_millis(metric_hour)")
 
-# Names the level of a row of ``cube(day, video_id)``.
-ROLLUP_LEVEL = "array('day_video', 'day', 'video', 'total')[int(grouping_id())]"
+def _moment(ms: int) -> Column:
+    return F.timestamp_millis(F.lit(ms))
+
+
+def _metric_day() -> Column:
+    return times.utc_date(F.unix_millis("metric_hour"))
+
+
+def at_four_levels(hourly: DataFrame, **measures: Column) -> DataFrame:
+    """Aggregate hourly rows at each ``level``: 'day_video', 'day', 'video' and 'total'."""
+    level = F.get(F.lit(["day_video", "day", "video", "total"]), F.grouping_id().cast("int"))
+    groups = hourly.withColumn("day", _metric_day()).cube("day", "video_id")
+    rows = groups.agg(level.alias("level"), *(measure.alias(name) for name, measure in measures.items()))
+    return rows.select("level", "day", "video_id", *measures)
 
 
 def hours_between(mart: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """The rows with ``metric_hour`` in [from_ms, to_ms), reading only those days of a partitioned mart."""
-    rows = mart.where(
-        f"metric_hour >= timestamp_millis({from_ms}) AND metric_hour < timestamp_millis({to_ms})"
-    )
+    rows = mart.where((F.col("metric_hour") >= _moment(from_ms)) & (F.col("metric_hour") < _moment(to_ms)))
     if "metric_date" in mart.columns:
-        rows = rows.where(f"metric_date BETWEEN {day_key_of(from_ms)} AND {day_key_of(to_ms - 1)}")
+        rows = rows.where(F.col("metric_date").between(day_key_of(from_ms), day_key_of(to_ms - 1)))
     return rows
 
 
 def trend(mart: DataFrame, column: str, wanted: str, to_ms: int, days: int) -> DataFrame:
     """The last days' rows whose ``column`` (video_id or video_name) is as wanted, numbered per video."""
     rows = hours_between(mart, to_ms - days * DAY_MS, to_ms).where(F.col(column) == wanted)
-    position = "row_number() OVER (PARTITION BY video_id ORDER BY metric_hour) AS position"
-    return rows.selectExpr(position, *MART_COLUMNS)
+    position = F.row_number().over(Window.partitionBy("video_id").orderBy("metric_hour"))
+    return rows.select(position.alias("position"), *MART_COLUMNS)
 
 
 def newest(mart: DataFrame, limit: int) -> DataFrame:
     """The newest rows, numbered. Each task hands on only its own first ``limit`` rows."""
-    first = mart.select(MART_COLUMNS).orderBy(F.desc("metric_hour"), "video_id").limit(limit)
-    return first.selectExpr("row_number() OVER (ORDER BY metric_hour DESC, video_id) AS position", "*")
+    order = [F.desc("metric_hour"), F.asc("video_id")]
+    first = mart.orderBy(*order).limit(limit)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *MART_COLUMNS)
 
 
-def _weighted_mean(value: str, weight: str) -> str:
-    counts = f"FILTER (WHERE {value} IS NOT NULL AND {weight} > 0)"
-    return f"sum(double({value}) * {weight}) {counts} / sum(double({weight})) {counts}"
+def _weighted_mean(value: str, weight: str) -> Column:
+    counted_weight = F.when(F.isnotnull(value) & (F.col(weight) > 0), F.col(weight).cast("double"))
+    return F.sum(F.col(value) * counted_weight) / F.sum(counted_weight)
 
 
 def rollup(mart: DataFrame) -> DataFrame:
     """Totals and weighted means per day and video, per day, per video and overall."""
     summed = ("attempts", "plays", "ended_plays", "video_start_failures", "total_minutes")
-    measures = {
-        "mart_rows": "count(*)",
-        **{name: f"coalesce(sum({name}), 0)" for name in summed},
-        "peak_video_concurrency": "max(concurrent_plays)",
-        "startup_ms": _weighted_mean("video_startup_time_avg_ms", "plays"),
-        "bitrate_kbps": _weighted_mean("average_bitrate_kbps", "total_minutes"),
-    }
-    groups = mart.selectExpr("*", f"{METRIC_DAY} AS day").cube("day", "video_id")
-    return groups.agg(*named(level=ROLLUP_LEVEL, **measures)).select("level", "day", "video_id", *measures)
+    return at_four_levels(
+        mart,
+        mart_rows=F.count("*"),
+        **{name: total(name) for name in summed},
+        peak_video_concurrency=F.max("concurrent_plays"),
+        startup_ms=_weighted_mean("video_startup_time_avg_ms", "plays"),
+        bitrate_kbps=_weighted_mean("average_bitrate_kbps", "total_minutes"),
+    )
 
 
 def top_videos(mart: DataFrame, limit: int) -> DataFrame:
@@ -61,119 +73,133 @@ def top_videos(mart: DataFrame, limit: int) -> DataFrame:
 
     Spark applies the limit before it shuffles by day, so a day's videos never meet in one task.
     """
-    videos = mart.groupBy(*named(day=METRIC_DAY), "video_id").agg(
-        *named(
-            video_name="max_by(video_name, metric_hour)",
-            plays="sum(plays)",
-            total_minutes="coalesce(sum(total_minutes), 0)",
-        )
+    videos = mart.groupBy(_metric_day().alias("day"), "video_id").agg(
+        F.max_by("video_name", "metric_hour").alias("video_name"),
+        F.sum("plays").alias("plays"),
+        total("total_minutes").alias("total_minutes"),
     )
     played = videos.where("plays > 0")
-    days = played.groupBy("day").agg(*named(day_plays="sum(plays)"))
-    position = "row_number() OVER (PARTITION BY day ORDER BY plays DESC, video_id) AS position"
-    leaders = played.selectExpr("day", position, "* EXCEPT (day)").where(f"position <= {limit}")
-    return leaders.join(days, "day").selectExpr(*leaders.columns, "plays / day_plays AS play_share")
+    days = played.groupBy("day").agg(F.sum("plays").alias("day_plays"))
+    position = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("plays"), "video_id"))
+    leaders = played.withColumn("position", position).where(F.col("position") <= limit)
+    play_share = (F.col("plays") / F.col("day_plays")).alias("play_share")
+    return leaders.join(days, "day").select(
+        "day", "position", "video_id", "video_name", "plays", "total_minutes", play_share
+    )
 
 
 def weekly_movers(mart: DataFrame, to_ms: int) -> DataFrame:
     """Each video's plays and rank in the week up to ``to_ms`` and in the week before.
 
-    Ranks come from counting the videos per number of plays, so the videos are never sorted.
+    Ranks come from counting the videos per number of plays, so the videos are never sorted. Most of
+    them share a few small numbers, which is why the ranks are looked up with a salt.
     """
     week_ms = 7 * DAY_MS
-    is_recent = f"metric_hour >= timestamp_millis({to_ms - week_ms})"
-    videos = hours_between(mart, to_ms - 2 * week_ms, to_ms).groupBy("video_id")
-    totals = videos.agg(
-        *named(
-            this_week=f"coalesce(sum(plays) FILTER (WHERE {is_recent}), 0)",
-            week_before=f"coalesce(sum(plays) FILTER (WHERE NOT {is_recent}), 0)",
-        )
-    )
-    weeks = totals.selectExpr("video_id", "stack(2, true, this_week, false, week_before) AS (recent, total)")
-    ranks = distribution(weeks, ["recent"], "total").selectExpr(
-        "recent", "total", "1 + population - smaller - occurrences AS rank"
+    plays, prior_plays, recent = F.col("plays"), F.col("prior_plays"), F.col("recent")
+    in_last_week = F.col("metric_hour") >= _moment(to_ms - week_ms)
+    both_weeks = F.array(
+        F.struct(F.lit(True).alias("recent"), total_if(in_last_week, "plays").alias("plays")),
+        F.struct(F.lit(False).alias("recent"), total_if(~in_last_week, "plays").alias("plays")),
     )
-    ranked = weeks.join(ranks, ["recent", "total"]).groupBy("video_id")
-    movers = ranked.agg(
-        *named(
-            plays="max(total) FILTER (WHERE recent)",
-            prior_plays="max(total) FILTER (WHERE NOT recent)",
-            week_rank="max(rank) FILTER (WHERE recent)",
-            prior_rank="max(rank) FILTER (WHERE NOT recent)",
-        )
+    videos = hours_between(mart, to_ms - 2 * week_ms, to_ms).groupBy("video_id")
+    weeks = videos.agg(both_weeks.alias("weeks")).select("video_id", F.inline("weeks"))
+
+    rank = 1 + F.col("population") - F.col("smaller") - F.col("occurrences")
+    ranks = distribution(weeks, ["recent"], "plays").select("recent", "plays", rank.alias("rank"))
+    ranked = salted_lookup(weeks, ranks, ["recent", "plays"], hash_salt("video_id"))
+    movers = ranked.groupBy("video_id").agg(
+        total_if(recent, "plays").alias("plays"),
+        total_if(~recent, "plays").alias("prior_plays"),
+        total_if(recent, "rank").alias("week_rank"),
+        total_if(~recent, "rank").alias("prior_rank"),
     )
-    return movers.selectExpr(
+    return movers.select(
         "video_id",
         "plays",
         "prior_plays",
-        "if(prior_plays > 0, (plays - prior_plays) / prior_plays, NULL) AS growth",
+        F.when(prior_plays > 0, (plays - prior_plays) / prior_plays).alias("growth"),
         "week_rank",
         "prior_rank",
-        "prior_rank - week_rank AS rank_gain",
+        (F.col("prior_rank") - F.col("week_rank")).alias("rank_gain"),
     )
 
 
 def breaches(mart: DataFrame) -> DataFrame:
     """One row per mart row and law of its metrics that it breaks."""
     # Spark takes NaN for the greatest number, but here it must break no comparison.
-    stalled = "nanvl(rebuffering_ratio, NULL)"
-    by_connection = "nanvl(connection_induced_rebuffering_ratio, NULL)"
+    stalled = F.nanvl("rebuffering_ratio", F.lit(None))
+    by_connection = F.nanvl("connection_induced_rebuffering_ratio", F.lit(None))
     rules = {
-        "NULL_METRIC": " OR ".join(f"{name} IS NULL" for name in METRIC_NAMES),
-        "NEGATIVE_METRIC": " OR ".join(f"{name} < 0" for name in METRIC_NAMES),
-        "RATIO_ABOVE_ONE": f"{stalled} > 1 OR {by_connection} > 1",
-        "CAUSE_ABOVE_TOTAL": f"{by_connection} > {stalled}",
-        "PEAK_ABOVE_ACTIVE": "concurrent_plays > active_plays",
-        "PLAYS_ABOVE_ACTIVE": "plays > active_plays",
-        "NOT_WHOLE_HOUR": f"unix_micros(metric_hour) % {HOUR_MS * 1000} <> 0",
+        "NULL_METRIC": F.greatest(*map(F.isnull, METRIC_NAMES)),
+        "NEGATIVE_METRIC": F.least(*METRIC_NAMES) < 0,
+        "RATIO_ABOVE_ONE": F.greatest(stalled, by_connection) > 1,
+        "CAUSE_ABOVE_TOTAL": by_connection > stalled,
+        "PEAK_ABOVE_ACTIVE": F.col("concurrent_plays") > F.col("active_plays"),
+        "PLAYS_ABOVE_ACTIVE": F.col("plays") > F.col("active_plays"),
+        "NOT_WHOLE_HOUR": F.unix_micros("metric_hour") % (HOUR_MS * 1000) != 0,
     }
-    verdicts = ", ".join(f"if({broken}, '{rule}', NULL)" for rule, broken in rules.items())
-    return mart.selectExpr(*MART_KEY, f"explode(array({verdicts})) AS rule").where("rule IS NOT NULL")
+    verdicts = F.array(*(F.when(broken, rule) for rule, broken in rules.items()))
+    return mart.select(*MART_KEY, F.explode(verdicts).alias("rule")).where(F.isnotnull("rule"))
 
 
-def _moments(side: str, order: str) -> list[str]:
-    """Running count, mean, variance and range of the ratios on one side of a block's rows."""
-    window = f"OVER (PARTITION BY video_id, block ORDER BY {order})"
-    return [
-        f"count({side}) {window} AS {side}_rows",
-        f"coalesce(avg({side}) {window}, 0) AS {side}_mean",
-        f"coalesce(var_pop({side}) {window}, 0) AS {side}_variance",
-        f"min({side}) {window} AS {side}_min",
-        f"max({side}) {window} AS {side}_max",
-    ]
+class _Moments(NamedTuple):
+    """Size, mean, summed squared deviations and range of a sample."""
 
+    rows: Column
+    mean: Column
+    squares: Column
+    lowest: Column
+    highest: Column
 
-def stall_anomalies(mart: DataFrame, days: int = 30, min_rows: int = 12, z_limit: float = 3.0) -> DataFrame:
-    """Hours whose rebuffering ratio lies far above that of the same video in the days before.
+    @classmethod
+    def over(cls, value: str, window: WindowSpec) -> "_Moments":
+        rows = F.count(value).over(window)
+        mean, variance = (F.zeroifnull(measure(value).over(window)) for measure in (F.avg, F.var_pop))
+        return cls(rows, mean, rows * variance, F.min(value).over(window), F.max(value).over(window))
+
+    def pooled(self, other: "_Moments") -> "_Moments":
+        """The moments of both samples together (Chan, Golub and LeVeque, 1979)."""
+        rows, gap = self.rows + other.rows, other.mean - self.mean
+        share = F.try_divide(other.rows, rows)
+        squares = self.squares + other.squares + gap * gap * self.rows * share
+        lowest, highest = F.least(self.lowest, other.lowest), F.greatest(self.highest, other.highest)
+        return _Moments(rows, self.mean + gap * share, squares, lowest, highest)
+
+
+def _with_baseline(hours: DataFrame, days: int) -> DataFrame:
+    """Each hour's ratio with the count, mean and spread of its video's ratios in the days before.
 
     A sliding window would aggregate the whole baseline again for every row. Instead, time is cut into
     blocks as long as the baseline, and each row is repeated one block later. A baseline is then the
     ``own`` rows of the block so far plus the repeats, ``echo``, still to come: two running aggregates.
     """
-    span = days * DAY_MS * 1000
-    used = mart.where("active_plays > 0 AND rebuffering_ratio BETWEEN 0 AND 1").selectExpr(
+    block_length, micros = days * DAY_MS * 1000, F.unix_micros("metric_hour")
+    shift, ratio = F.col("shift"), F.col("rebuffering_ratio")
+    doubled = hours.withColumn("shift", F.explode(F.lit([0, block_length]))).select(
         *MART_KEY,
-        "rebuffering_ratio AS ratio",
-        f"pmod(unix_micros(metric_hour), {span}) AS phase",
-        "unix_micros(metric_hour) - phase AS home",
+        (times.floor_to(micros, block_length) + shift).alias("block"),
+        F.pmod(micros, block_length).alias("phase"),
+        F.when(shift == 0, ratio).alias("own"),
+        F.when(shift > 0, ratio).alias("echo"),
     )
-    doubled = used.selectExpr(
-        *MART_KEY, "phase", f"stack(2, home, ratio, NULL, home + {span}, NULL, ratio) AS (block, own, echo)"
-    )
-    sides = doubled.selectExpr(
-        *MART_KEY,
-        "own AS rebuffering_ratio",
-        *_moments("own", "phase RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"),
-        *_moments("echo", "phase DESC"),
-    ).where(f"own_rows + echo_rows >= {min_rows} AND least(own_min, echo_min) < greatest(own_max, echo_max)")
-    squares = """own_rows * own_variance + echo_rows * echo_variance
-                 + try_divide(pow(own_mean - echo_mean, 2) * own_rows * echo_rows, baseline_rows)"""
-    scored = sides.selectExpr(
+    block = Window.partitionBy("video_id", "block")
+    so_far = _Moments.over("own", block.orderBy("phase").rangeBetween(Window.unboundedPreceding, -1))
+    baseline = so_far.pooled(_Moments.over("echo", block.orderBy(F.desc("phase"))))
+    rows = doubled.select(
         *MART_KEY,
-        "rebuffering_ratio",
-        "own_rows + echo_rows AS baseline_rows",
-        "try_divide(own_rows * own_mean + echo_rows * echo_mean, baseline_rows) AS baseline_mean",
-        f"sqrt(try_divide({squares}, baseline_rows - 1)) AS baseline_stddev",
-        "try_divide(rebuffering_ratio - baseline_mean, baseline_stddev) AS z_score",
+        F.col("own").alias("rebuffering_ratio"),
+        baseline.rows.alias("baseline_rows"),
+        baseline.mean.alias("baseline_mean"),
+        F.sqrt(F.try_divide(baseline.squares, baseline.rows - 1)).alias("baseline_stddev"),
+        (baseline.lowest < baseline.highest).alias("varies"),
     )
+    return rows.where(ratio.isNotNull())
+
+
+def stall_anomalies(mart: DataFrame, days: int = 30, min_rows: int = 12, z_limit: float = 3.0) -> DataFrame:
+    """Hours whose rebuffering ratio lies far above that of the same video in the days before."""
+    ratio = F.col("rebuffering_ratio")
+    hours = _with_baseline(mart.where((F.col("active_plays") > 0) & ratio.between(0, 1)), days)
+    comparable = hours.where(F.col("varies") & (F.col("baseline_rows") >= min_rows)).drop("varies")
+    scored = comparable.withColumn("z_score", F.try_divide(ratio - F.col("baseline_mean"), "baseline_stddev"))
     return scored.where(F.col("z_score") > z_limit)

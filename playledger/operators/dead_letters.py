@@ -1,50 +1,106 @@
 """Second looks at the invalid log: what can be recovered from it, and what keeps going wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playledger.functions import strict_json as json
-from playledger.functions.columns import named
-from playledger.operators.requests import ENVELOPE_EVENT, judged_elements, validate
+from playledger.functions import strict_json
+from playledger.operators.messages import with_parsed
+from playledger.operators.requests import ENVELOPE_EVENT, read_elements, record_fault
+from playledger.schemas import EVENT_COLUMNS
 
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?(?:[eE][-+]?[0-9]++)?(?![0-9.])"
-_LEADING_TOKENS = rf'\A(?:[\[\]{{}}:, \t\r\n]++|"{_STRING_BODY}"|{_NUMBER}|true|false|null)*+'
-
-# Why a text is not JSON; the first rule that applies names it. ``rest`` is the text from the first
-# thing that is no JSON token, and ``outline`` is the text with its strings and white space taken out.
-_SYNTAX_RULES = {
-    "no body": "outline = ''",
-    "byte order mark": r"rest RLIKE r'\A\x{feff}'",
-    "markup instead of JSON": "startswith(outline, '<')",
-    "form fields instead of JSON": r"outline RLIKE r'\A\w+='",
-    "comment": r"rest RLIKE r'\A/[*/]'",
-    "single quotes": r"rest RLIKE r'\A\x27'",
-    "NaN or Infinity": r"rest RLIKE r'\A-?(?:NaN|Infinity)'",
-    "plain text instead of JSON": r"NOT outline RLIKE r'\A[\[{]'",
-    "badly written number": r"rest RLIKE r'\A[-+.0-9]'",
-    "control character in a string": rf"""rest RLIKE r'\A"{_STRING_BODY}[\x00-\x1f]'""",
-    "unknown escape in a string": rf"""rest RLIKE r'(?s)\A"{_STRING_BODY}\\(?:[^u]|u.{{4}})'""",
-    "text after the batch": r"outline RLIKE r'\}\](?:[^,}]|,\[)'",
-    "unquoted text": r"""rest RLIKE r'\A[^"]'""",
-    "cut off": r"rest <> '' OR regexp_count(outline, r'[\[{]') > regexp_count(outline, r'[\]}]')",
-    "stray comma": r"outline RLIKE r',[,\]}]|[\[{],'",
-    "missing comma": r"""outline RLIKE r'[}"0-9][{"]'""",
-}
+_LEADING_TOKENS = rf'\A(?:[\[\]{{}}:, \t\r\n]+|"{_STRING_BODY}"|{_NUMBER}|true|false|null)*+'
+_STRINGS_AND_SPACE = r'(?s)(")(?:[^"\\]+|\\.)*+"?|\s+'
+
+
+def _is_envelope() -> Column:
+    return F.col("error_reason") == ENVELOPE_EVENT
 
 
 def _opened(invalid: DataFrame) -> DataFrame:
-    """Add the ``event`` and ``body`` that each stored message holds; null where they are not strings."""
-    fields = f"struct({json.as_text('tokens.event')} AS event, {json.as_text('tokens.value')} AS body)"
-    message = json.let("tokens", json.object_tokens("raw_payload", ["event", "value"]), fields)
-    return invalid.selectExpr("tsserver", "error_reason", "raw_payload", f"inline(array({message}))")
+    """Add the ``event`` and ``body`` that each stored message holds; '' where they are not strings."""
+
+    def texts(*tokens: Column) -> Column:
+        return F.array(*(F.when(strict_json.is_text(token), strict_json.text_of(token)) for token in tokens))
+
+    held = strict_json.read_object(F.col("raw_payload"), ["event", "value"], texts)
+    opened = with_parsed(invalid.select("tsserver", "error_reason", "raw_payload"), held=held)
+    return opened.withColumns({"event": F.col("held")[0], "body": F.col("held")[1]}).fillna("")
 
 
 def salvage(invalid: DataFrame) -> DataFrame:
     """The distinct good records in rejected bodies, as events with the server time of their rejection."""
-    envelopes = _opened(invalid.where(f"error_reason = '{ENVELOPE_EVENT}'"))
-    good = envelopes.selectExpr("tsserver", f"inline({judged_elements('body')})").where("fault IS NULL")
-    events = good.select("record.tsclient", "tsserver", "record.sessid", "record.event", "record.value")
-    return events.distinct()
+    envelopes = _opened(invalid.where(_is_envelope()))
+    elements = envelopes.select("tsserver", F.inline(read_elements(F.col("body"))))
+    good = elements.where(F.col("mistyped").isNull() & record_fault(F.col("record")).isNull())
+    return good.select("tsserver", "record.*").select(EVENT_COLUMNS).distinct()
+
+
+def _syntax_fault(rest: Column, outline: Column) -> Column:
+    """Why a text is not JSON. The first rule that applies names it.
+
+    ``rest`` is the text from the first thing that is no JSON token, and ``outline`` is the text with
+    each string shortened to one quote and the white space taken out.
+    """
+    unclosed = F.regexp_count(outline, F.lit(r"[\[{]")) > F.regexp_count(outline, F.lit(r"[\]}]"))
+    return (
+        F.when(outline == "", "no body")
+        .when(rest.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"), "byte order mark")
+        .when(outline.startswith("<"), "markup instead of JSON")
+        .when(outline.rlike(r"\A\w+="), "form fields instead of JSON")
+        .when(rest.rlike(r"\A/[*/]"), "comment")
+        .when(rest.startswith("'"), "single quotes")
+        .when(rest.rlike(r"\A-?(?:NaN|Infinity)"), "NaN or Infinity")
+        .when(~outline.rlike(r"\A[\[{]"), "plain text instead of JSON")
+        .when(rest.rlike(r"\A[-+.0-9]"), "badly written number")
+        .when(rest.rlike(rf'\A"{_STRING_BODY}[\x00-\x1f]'), "control character in a string")
+        .when(rest.rlike(rf'(?s)\A"{_STRING_BODY}\\(?:[^u]|u.{{4}})'), "unknown escape in a string")
+        .when(outline.rlike(r"\}\](?:[^,}]|,\[)"), "text after the batch")
+        .when(rest.rlike(r'\A[^"]'), "unquoted text")
+        .when((rest != "") | unclosed, "cut off")
+        .when(outline.rlike(r",[,\]}]|[\[{],"), "stray comma")
+        .when(outline.rlike(r'[}"0-9][{"]'), "missing comma")
+        .otherwise("other broken syntax")
+    )
+
+
+def _finding(category: Column | str, pattern: Column | str) -> Column:
+    return F.struct(F.lit(category).alias("category"), F.lit(pattern).alias("pattern"))
+
+
+def _with_finding(opened: DataFrame) -> DataFrame:
+    """Add ``finding``: the reject code as its ``category``, and a ``pattern`` that describes the fault."""
+    body, event, elements = F.col("body"), F.col("event"), F.col("elements")
+    mistyped, lacking, outline = F.col("mistyped"), F.col("lacking"), F.col("outline")
+    examined = with_parsed(opened, elements=read_elements(body)).withColumns(
+        {
+            "mistyped": F.get(F.array_compact(elements["mistyped"]), 0),
+            "lacking": F.get(F.array_compact(F.transform(elements["record"], record_fault)), 0),
+            "rest": F.regexp_replace(body, _LEADING_TOKENS, ""),
+            "outline": F.regexp_replace(body, _STRINGS_AND_SPACE, "$1"),
+        }
+    )
+    stray = F.when(event != "", F.format_string("%s message", event)).otherwise("message without event")
+    no_array = (
+        F.when(~strict_json.is_json(body), _syntax_fault(F.col("rest"), outline))
+        .when(outline.startswith("{"), "object instead of an array")
+        .otherwise("single value instead of an array")
+    )
+    wrong_type = F.format_string("%s is %s", mistyped["name"], strict_json.type_name(mistyped["token"]))
+    empty = F.when(outline == "null", "null batch").otherwise("empty array")
+    absent = F.when(lacking == "INVALID_TSCLIENT", "tsclient is absent or not positive").otherwise(
+        F.format_string("%s is absent or empty", F.lower(F.substring_index(lacking, "_", -1)))
+    )
+    finding = (
+        F.when(~_is_envelope(), _finding("STRAY", stray))
+        .when(elements.isNull(), _finding("MALFORMED_JSON", no_array))
+        .when(mistyped.isNotNull(), _finding("MALFORMED_JSON", wrong_type))
+        .when(F.array_size(elements) == 0, _finding("EMPTY_BATCH", empty))
+        .when(lacking.isNotNull(), _finding(lacking, absent))
+        .otherwise(_finding("VALID", "valid batch"))
+    )
+    return examined.withColumn("finding", finding)
 
 
 def failure_patterns(invalid: DataFrame) -> DataFrame:
@@ -53,38 +109,13 @@ def failure_patterns(invalid: DataFrame) -> DataFrame:
     A pattern describes the fault and leaves out ids, times and values, so all payloads of one client
     bug share it. Messages of other producers are listed by their event, under the category STRAY.
     """
-    bodies = validate(_opened(invalid).fillna({"body": ""}))
-    examined = bodies.selectExpr(
-        "*",
-        f"error_reason = '{ENVELOPE_EVENT}' AS is_envelope",
-        "get(array_compact(transform(elements, element -> element.mistyped)), 0) AS mistyped",
-        f"regexp_replace(body, r'{_LEADING_TOKENS}', '') AS rest",
-        r"""regexp_replace(body, r'(?s)(")(?:[^"\\]++|\\.)*+"?|\s++', '$1') AS outline""",
-    )
-    syntax_fault = " ".join(f"WHEN {applies} THEN '{name}'" for name, applies in _SYNTAX_RULES.items())
-    pattern = f"""
-        CASE WHEN NOT is_envelope THEN if(event <> '', concat(event, ' message'), 'message without event')
-             WHEN reject_code IS NULL THEN 'valid batch'
-             WHEN reject_code = 'EMPTY_BATCH' THEN if(outline = 'null', 'null batch', 'empty array')
-             WHEN reject_code = 'INVALID_TSCLIENT' THEN 'tsclient is absent or not positive'
-             WHEN reject_code <> 'MALFORMED_JSON'
-                 THEN concat(lower(substring_index(reject_code, '_', -1)), ' is absent or empty')
-             WHEN mistyped IS NOT NULL THEN concat(mistyped.name, ' is ', {json.type_name("mistyped.token")})
-             WHEN {json.is_json("body")}
-                 THEN concat(if(startswith(outline, '{{'), 'object', 'single value'), ' instead of an array')
-             {syntax_fault}
-             ELSE 'other broken syntax' END"""
-    classified = examined.selectExpr(
-        "if(is_envelope, coalesce(reject_code, 'VALID'), 'STRAY') AS category",
-        f"{pattern} AS pattern",
-        "tsserver",
-        "if(is_envelope, body, raw_payload) AS payload",
-    )
-    return classified.groupBy("category", "pattern").agg(
-        *named(
-            payloads="count(*)",
-            first_tsserver="min(if(tsserver > 0, tsserver, NULL))",
-            last_tsserver="max(if(tsserver > 0, tsserver, NULL))",
-            example="min(struct(length(payload), payload)).payload",
-        )
+    payload = F.when(_is_envelope(), F.col("body")).otherwise(F.col("raw_payload"))
+    known_time = F.when(F.col("tsserver") > 0, F.col("tsserver"))
+    found = _with_finding(_opened(invalid))
+    patterns = found.groupBy("finding").agg(
+        F.count("*").alias("payloads"),
+        F.min(known_time).alias("first_tsserver"),
+        F.max(known_time).alias("last_tsserver"),
+        F.min(F.struct(F.length(payload), payload.alias("text")))["text"].alias("example"),
     )
+    return patterns.select("finding.*", "payloads", "first_tsserver", "last_tsserver", "example")

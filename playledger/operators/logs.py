@@ -1,17 +1,20 @@
 """Lookups in the two logs, and reports on how complete and clean the event log is."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions import values
-from playledger.functions.columns import named, one_of
-from playledger.functions.times import MINUTE_MS, day_key, day_key_of, utc_hour
-from playledger.operators.scans import distribution, percentile
+from playledger.functions import times, values
+from playledger.functions.arithmetic import total, total_if
+from playledger.functions.times import MINUTE_MS, day_key_of
 from playledger.operators.sessions import usable
+from playledger.operators.skew import distribution, percentile
 from playledger.schemas import EVENT_COLUMNS, EVENT_LOG, INVALID_EVENT_LOG
 
-_EVENT_DATE = day_key("tsserver")
-_IS_MEASUREMENT = one_of("event", values.FORMS)
+
+def _is_measurement() -> Column:
+    return F.col("event").isin(*values.FORMS)
 
 
 def received_between(log: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
@@ -19,15 +22,21 @@ def received_between(log: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
 
     Spark cannot tell which days a time range touches, so on a partitioned log they are named as well.
     """
-    rows = log.where(f"tsserver >= {from_ms} AND tsserver < {to_ms}")
+    rows = log.where(F.col("tsserver").between(from_ms, to_ms - 1))
     if "event_date" in log.columns:
-        rows = rows.where(f"event_date BETWEEN {day_key_of(from_ms)} AND {day_key_of(to_ms - 1)}")
+        rows = rows.where(F.col("event_date").between(day_key_of(from_ms), day_key_of(to_ms - 1)))
     return rows
 
 
+def received_on(log: DataFrame, days: Collection[int]) -> DataFrame:
+    """The rows of some days, given as yyyymmdd. Of a partitioned log no other day is read."""
+    day = F.col("event_date") if "event_date" in log.columns else times.day_key("tsserver")
+    return log.where(day.isin(list(days)))
+
+
 def find_events(events: DataFrame, event: str, from_ms: int, to_ms: int) -> DataFrame:
     """All events of one kind in a range of server time."""
-    return received_between(events, from_ms, to_ms).where(F.col("event") == event).select(EVENT_COLUMNS)
+    return received_between(events, from_ms, to_ms).where(values.is_event(event)).select(EVENT_COLUMNS)
 
 
 def find_rejects(invalid: DataFrame, reason: str, from_ms: int, to_ms: int) -> DataFrame:
@@ -38,93 +47,96 @@ def find_rejects(invalid: DataFrame, reason: str, from_ms: int, to_ms: int) -> D
 
 def typed_measurements(events: DataFrame) -> DataFrame:
     """The playing, buffering, bitrate and framerate rows with their values as typed columns."""
-    return events.where(_IS_MEASUREMENT).selectExpr(
+    return events.where(_is_measurement()).select(
         *EVENT_COLUMNS,
-        f"{values.WELL_FORMED} AS well_formed",
-        f"{values.REPORTED_MS} AS reported_ms",
-        f"double({values.WATCHED_SECONDS}) AS watched_seconds",
-        f"{values.STALL_MS} AS stall_ms",
-        f"{values.STALL_CAUSE} AS stall_cause",
-        f"double({values.BITRATE_KBPS}) AS bitrate_kbps",
-        f"double({values.FRAME_RATE}) AS frame_rate",
+        values.well_formed(*values.FORMS).alias("well_formed"),
+        values.reported_ms().alias("reported_ms"),
+        values.watched_seconds().alias("watched_seconds"),
+        values.stall_ms().alias("stall_ms"),
+        values.stall_cause().alias("stall_cause"),
+        values.bitrate_kbps().alias("bitrate_kbps"),
+        values.frame_rate().alias("frame_rate"),
     )
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:
     """One row per record, however often it was stored or resent, with its first known server time."""
-    records = events.groupBy("tsclient", "sessid", "event", "value").agg(
-        *named(
-            first_ms="coalesce(min(if(tsserver > 0, tsserver, NULL)), 0)",
-            copies="count(*)",
-            deliveries="count(DISTINCT tsserver)",
-        )
+    known_time = F.when(F.col("tsserver") > 0, F.col("tsserver"))
+    deliveries = events.groupBy(EVENT_COLUMNS).count()
+    records = deliveries.groupBy("tsclient", "sessid", "event", "value").agg(
+        F.zeroifnull(F.min(known_time)).alias("tsserver"),
+        F.sum("count").alias("copies"),
+        F.count("*").alias("deliveries"),
     )
-    return records.withColumnRenamed("first_ms", "tsserver").select(*EVENT_COLUMNS, "copies", "deliveries")
+    return records.select(*EVENT_COLUMNS, "copies", "deliveries")
 
 
 def reconcile(published: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per server hour, how the events of the topic and those of the log differ."""
-    sides = published.selectExpr(*EVENT_COLUMNS, "true AS in_topic").unionByName(
-        stored.selectExpr(*EVENT_COLUMNS, "false AS in_topic")
+    """Per server hour, how the events of the topic and those of the log differ.
+
+    Both sides are counted in one aggregation, so copies of a row are never joined with each other.
+    """
+    in_topic, sent, kept = F.col("in_topic"), F.col("sent"), F.col("kept")
+    sides = published.select(*EVENT_COLUMNS, F.lit(True).alias("in_topic")).unionByName(
+        stored.select(*EVENT_COLUMNS, F.lit(False).alias("in_topic"))
     )
-    rows = sides.groupBy(EVENT_COLUMNS).agg(*named(sent="count_if(in_topic)", kept="count_if(NOT in_topic)"))
-    return rows.groupBy(*named(server_hour=utc_hour("tsserver"))).agg(
-        *named(
-            published="sum(sent)",
-            stored="sum(kept)",
-            matched="count_if(sent > 0 AND kept > 0)",
-            missing="count_if(kept = 0)",
-            log_only="count_if(sent = 0)",
-            extra_copies="sum(if(sent > 0, greatest(kept - sent, 0), 0))",
-        )
+    rows = sides.groupBy(EVENT_COLUMNS).agg(
+        F.count_if(in_topic).alias("sent"), F.count_if(~in_topic).alias("kept")
+    )
+    return rows.groupBy(times.utc_hour("tsserver").alias("server_hour")).agg(
+        F.sum(sent).alias("published"),
+        F.sum(kept).alias("stored"),
+        F.count_if((sent > 0) & (kept > 0)).alias("matched"),
+        F.count_if(kept == 0).alias("missing"),
+        F.count_if(sent == 0).alias("log_only"),
+        total(F.when((sent > 0) & (kept > sent), kept - sent)).alias("extra_copies"),
     )
 
 
 def daily_profile(events: DataFrame) -> DataFrame:
     """Volume and defects per day partition and kind of event."""
-    rows = events.groupBy(EVENT_COLUMNS).agg(*named(copies="count(*)"))
-    return rows.groupBy(*named(event_date=_EVENT_DATE), "event").agg(
-        *named(
-            row_count="sum(copies)",
-            distinct_rows="count(*)",
-            sessions="count(DISTINCT if(sessid = '', NULL, sessid))",
-            no_client_time="sum(if(tsclient <= 0, copies, 0))",
-            no_sessid="sum(if(sessid = '', copies, 0))",
-            empty_values="sum(if(value = '', copies, 0))",
-            malformed_values=f"sum(if({_IS_MEASUREMENT} AND NOT {values.WELL_FORMED}, copies, 0))",
-            longest_value="max(length(value))",
-        )
+    defects = {
+        "no_client_time": F.col("tsclient") <= 0,
+        "no_sessid": F.col("sessid") == "",
+        "empty_values": F.col("value") == "",
+        "malformed_values": _is_measurement() & ~values.well_formed(*values.FORMS),
+    }
+    rows = events.groupBy(EVENT_COLUMNS).count()
+    return rows.groupBy(EVENT_LOG.day(), "event").agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.count_distinct(F.when(F.col("sessid") != "", F.col("sessid"))).alias("sessions"),
+        *(total_if(defect, "count").alias(name) for name, defect in defects.items()),
+        F.max(F.length("value")).alias("longest_value"),
     )
 
 
 def lag_by_hour(events: DataFrame, late_ms: int = 10 * MINUTE_MS) -> DataFrame:
     """Exact percentiles, per server hour, of how far server time trails client time."""
-    rows = usable(events).distinct()
-    lags = rows.selectExpr(f"{utc_hour('tsserver')} AS server_hour", "tsserver - tsclient AS lag_ms")
+    lag_ms, rows = F.col("lag_ms"), usable(events).distinct()
+    lags = rows.select(
+        times.utc_hour("tsserver").alias("server_hour"),
+        (F.col("tsserver") - F.col("tsclient")).alias("lag_ms"),
+    )
     hours = distribution(lags, ["server_hour"], "lag_ms").groupBy("server_hour")
     return hours.agg(
-        *named(
-            events="sum(occurrences)",
-            ahead_events="sum(if(lag_ms < 0, occurrences, 0))",
-            late_events=f"sum(if(lag_ms > {late_ms}, occurrences, 0))",
-            p50_ms=percentile("lag_ms", 50),
-            p95_ms=percentile("lag_ms", 95),
-            p99_ms=percentile("lag_ms", 99),
-            max_ms="max(lag_ms)",
-        )
+        F.sum("occurrences").alias("events"),
+        total_if(lag_ms < 0, "occurrences").alias("ahead_events"),
+        total_if(lag_ms > late_ms, "occurrences").alias("late_events"),
+        *(percentile("lag_ms", percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
+        F.max(lag_ms).alias("max_ms"),
     )
 
 
 def contents(events: DataFrame, invalid: DataFrame) -> DataFrame:
     """What both logs hold, per log, day and kind of row: its event or its error reason."""
-    rows = events.selectExpr(f"'{EVENT_LOG.name}' AS log_name", "tsserver", "event AS kind", "value").union(
-        invalid.selectExpr(f"'{INVALID_EVENT_LOG.name}'", "tsserver", "error_reason", "raw_payload")
+    both = events.select(F.lit(EVENT_LOG.name), "tsserver", "event", "value").union(
+        invalid.select(F.lit(INVALID_EVENT_LOG.name), "tsserver", "error_reason", "raw_payload")
     )
-    return rows.groupBy("log_name", *named(event_date=_EVENT_DATE), "kind").agg(
-        *named(
-            row_count="count(*)",
-            payload_bytes="sum(octet_length(value))",
-            first_tsserver="min(tsserver)",
-            last_tsserver="max(tsserver)",
-        )
+    rows = both.toDF("log_name", "tsserver", "kind", "payload")
+    return rows.groupBy("log_name", EVENT_LOG.day(), "kind").agg(
+        F.count("*").alias("row_count"),
+        F.sum(F.octet_length("payload")).alias("payload_bytes"),
+        F.min("tsserver").alias("first_tsserver"),
+        F.max("tsserver").alias("last_tsserver"),
     )

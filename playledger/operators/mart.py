@@ -1,232 +1,130 @@
 """The hourly mart: 17 audience and playback-quality metrics per hour and video.
 
-It is built in three steps, each much smaller than the one before:
-
-1. :func:`session_slices` sums up the event log per session, slice of client time and server hour.
-2. :func:`session_hours` works out what each session adds to each hour, under its final video.
-3. :func:`hourly_metrics` aggregates those shares per hour and video.
-
-Hours follow the server's clock; waits within a session are measured on the client's. The functions
-at the end compute one family of metrics each, and read only the events that it needs.
+:func:`hourly_metrics` aggregates all of them from :mod:`~playledger.operators.session_hours`. The other
+functions compute one family of metrics each, by the same definitions, straight from the event log;
+they read only the events that the family needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playledger.functions.columns import named, ratio
-from playledger.functions.times import HOUR_MS, hour_ms
+from playledger.functions import times
+from playledger.functions.arithmetic import ratio, total, whole_mean
+from playledger.functions.times import HOUR_MS
+from playledger.functions.values import MILLION
 from playledger.operators import sessions
 from playledger.operators.intervals import peak_overlap, periods_touched
-from playledger.operators.scans import rows_before, running
-from playledger.operators.sessions import FACTS, PLAY_END_MS, PLAY_START_MS, PLAYED
-from playledger.operators.timelines import CLIENT_SLICE, PLAYING_MS, RESUME_ORDER, resumed_seeks
-from playledger.schemas import MART_COLUMNS, MART_KEY, MAX_VIDEO_ID_LENGTH, MAX_VIDEO_NAME_LENGTH
-
-# Facts that hold for the whole session.
-LABELS = ("video_id", "video_name", "uadev")
-MILESTONES = (
-    "attempt_client_ms",
-    "play_client_ms",
-    "play_server_ms",
-    "ended_server_ms",
-    "error_server_ms",
-    "last_server_ms",
-)
-# Facts that count in the hour of their rows.
-MEASUREMENTS = (
-    "watched_seconds",
-    "stall_ms",
-    "connection_stall_ms",
-    "bitrate_sum",
-    "bitrate_reports",
-    "frame_rate_sum",
-    "frame_rate_reports",
+from playledger.operators.session_hours import (
+    MEASUREMENTS,
+    across_session,
+    server_hour,
+    with_shares,
+    with_silent_hours,
 )
-_RESTARTS = ("restarts", "restart_ms")
-_HOURLY_SUMS = ("attempts", *MEASUREMENTS, *_RESTARTS)
+from playledger.operators.timelines import resumed_seeks
+from playledger.schemas import MART_COLUMNS, MART_KEY, MAX_VIDEO_ID_LENGTH, MAX_VIDEO_NAME_LENGTH
 
-_SERVER_HOUR = hour_ms("tsserver")
 
+def _sessions_with(outcome: str) -> Column:
+    return F.count_if(F.col("outcome") == outcome)
 
-def _in_hour(milestone: str) -> str:
-    return f"({milestone} IS NOT NULL AND {hour_ms(milestone)} = hour_ms)"
 
+def _mean_report(measure: str) -> Column:
+    return ratio(F.sum(f"{measure}_millionths") / MILLION, F.sum(f"{measure}_reports"))
 
-def _whole_mean(total: str, count: str) -> str:
-    """A mean to the nearest whole number, halves up, in exact arithmetic; 0 without any input."""
-    return f"int(coalesce((2 * {total} + {count}) div nullif(2 * {count}, 0), 0))"
 
+def _share_of_screen_time(stall_ms: str) -> Column:
+    return ratio(F.sum(stall_ms), sessions.total_screen_ms()).cast("float")
 
-_ACTIVE = f"({PLAY_START_MS} < hour_ms + {HOUR_MS} AND {PLAY_END_MS} >= hour_ms)"
 
-# What a session's milestones add to the hour ``hour_ms``.
-_SHARES = {
-    "began": _in_hour("play_server_ms"),
-    "ended": f"({PLAYED} AND {_in_hour('ended_server_ms')})",
-    "ended_seconds": f"if({PLAYED} AND {_in_hour('ended_server_ms')}, coalesce(session_seconds, 0), NULL)",
-    "start_ms": f"if({_ACTIVE}, greatest({PLAY_START_MS}, hour_ms), NULL)",
-    "end_ms": f"if({_ACTIVE}, least({PLAY_END_MS}, hour_ms + {HOUR_MS - 1}), NULL)",
-    "startup_ms": f"if({_in_hour('play_server_ms')}, {sessions.STARTUP_MS}, NULL)",
-    "failed_to_start": f"({sessions.START_FAILURE} AND {_in_hour('error_server_ms')})",
-    "failed_in_playback": f"({sessions.PLAYBACK_FAILURE} AND {_in_hour('error_server_ms')})",
-    "left_before_start": f"({sessions.EXIT_BEFORE_START} AND {_in_hour('last_server_ms')})",
+# The metrics that follow from sums and counts, as aggregates over session hours.
+_METRICS: dict[str, Callable[[], Column]] = {
+    "attempts": lambda: total("attempts"),
+    "plays": lambda: F.count_if("began"),
+    "active_plays": lambda: F.count("start_ms"),
+    "ended_plays": lambda: F.count_if("ended"),
+    "total_minutes": lambda: sessions.total_watched_seconds() / 60,
+    "minutes_ended_play": lambda: F.zeroifnull(F.avg("ended_micros")) / MILLION / 60,
+    "video_startup_time_avg_ms": lambda: whole_mean(F.sum("startup_ms"), F.count("startup_ms")),
+    "video_restart_time_avg_ms": lambda: whole_mean(F.sum("restart_ms"), F.sum("restarts")),
+    "video_start_failures": lambda: _sessions_with("start_failure"),
+    "video_playback_failures": lambda: _sessions_with("playback_failure"),
+    "exit_before_video_start": lambda: _sessions_with("exit_before_start"),
+    "average_bitrate_kbps": lambda: _mean_report("bitrate"),
+    "rebuffering_ratio": lambda: _share_of_screen_time("stall_ms"),
+    "connection_induced_rebuffering_ratio": lambda: _share_of_screen_time("connection_stall_ms"),
+    "average_frame_rate": lambda: _mean_report("frame_rate").cast("float"),
 }
 
-# The metrics as aggregates over session hours. Peak concurrency needs a sweep and is not among them.
-_METRICS = {
-    "attempts": "coalesce(sum(attempts), 0)",
-    "plays": "count_if(began)",
-    "active_plays": "count(start_ms)",
-    "ended_plays": "count_if(ended)",
-    "unique_devices": "count(DISTINCT uadev)",
-    "total_minutes": ratio("sum(watched_seconds)", "60"),
-    "minutes_ended_play": ratio("sum(ended_seconds)", "60 * count(ended_seconds)"),
-    "video_startup_time_avg_ms": _whole_mean("sum(startup_ms)", "count(startup_ms)"),
-    "video_restart_time_avg_ms": _whole_mean("sum(restart_ms)", "sum(restarts)"),
-    "video_start_failures": "count_if(failed_to_start)",
-    "video_playback_failures": "count_if(failed_in_playback)",
-    "exit_before_video_start": "count_if(left_before_start)",
-    "average_bitrate_kbps": ratio("sum(bitrate_sum)", "sum(bitrate_reports)"),
-    "rebuffering_ratio": f"float({ratio('sum(stall_ms)', sessions.SCREEN_TIME_MS)})",
-    "connection_induced_rebuffering_ratio": (
-        f"float({ratio('sum(connection_stall_ms)', sessions.SCREEN_TIME_MS)})"
-    ),
-    "average_frame_rate": f"float({ratio('sum(frame_rate_sum)', 'sum(frame_rate_reports)')})",
-}
 
-# The first of the mart's limits that a row breaks; null if it keeps them all.
-BREACH = f"""CASE WHEN coalesce(video_id, '') = '' THEN 'NO_VIDEO_ID'
-                  WHEN length(video_id) > {MAX_VIDEO_ID_LENGTH} THEN 'VIDEO_ID_TOO_LONG'
-                  WHEN video_name IS NULL THEN 'NO_VIDEO_NAME'
-                  WHEN length(video_name) > {MAX_VIDEO_NAME_LENGTH} THEN 'VIDEO_NAME_TOO_LONG' END"""
+def _metrics(*names: str) -> list[Column]:
+    return [_METRICS[name]().alias(name) for name in names]
 
 
-def session_slices(
-    events: DataFrame, facts: Sequence[str] = (*LABELS, *MILESTONES, "attempts", *MEASUREMENTS)
-) -> DataFrame:
-    """Facts per session, ``slice`` of client time and server hour. They depend on that slice alone.
+def _unique_devices() -> Column:
+    return F.count_distinct("uadev").alias("unique_devices")
 
-    Seeks that resume within their slice are summed in ``restarts`` and ``restart_ms``. The others
-    get rows of their own, with their client time in ``waiting_ms`` and their number in ``seeks``.
-    """
-    facts = (*facts, "seeks")
-    rows = sessions.rows_for(events, facts).selectExpr("*", f"{CLIENT_SLICE} AS slice")
-    resume_ms = f"min({PLAYING_MS}) {rows_before(['sessid', 'slice'], RESUME_ORDER)}"
-    rows = rows.selectExpr("*", f"if(event = 'seek', {resume_ms} - tsclient, NULL) AS wait_ms")
-    parts = named(hour_ms=_SERVER_HOUR, waiting_ms="if(event = 'seek' AND wait_ms IS NULL, tsclient, NULL)")
-    return rows.groupBy("sessid", "slice", *parts).agg(
-        *sessions.aggregates(facts), *named(restarts="count(wait_ms)", restart_ms="sum(wait_ms)")
-    )
 
+def _title() -> Column:
+    return F.max("video_name").alias("video_name")
 
-def _merge_slices(slices: DataFrame) -> DataFrame:
-    """Facts per session and hour, with the seeks that resume in a later slice added to the restarts."""
-    waiting = running(
-        slices.where("waiting_ms IS NOT NULL OR play_client_ms IS NOT NULL"),
-        keys=["sessid"],
-        chunk="-slice",
-        order=["waiting_ms IS NULL"],
-        keep="waiting_ms IS NOT NULL",
-        resume_ms=("min", "play_client_ms"),
-    )
-    late_restarts = waiting.where(f"resume_ms - waiting_ms <= {sessions.LONGEST_WAIT_MS}").selectExpr(
-        "sessid", "hour_ms", "seeks AS restarts", "seeks * (resume_ms - waiting_ms) AS restart_ms"
-    )
-    merged = {name: f"{FACTS[name].merge}({name})" for name in slices.columns if name in FACTS}
-    merged |= {name: f"sum({name})" for name in _RESTARTS}
-    parts = slices.unionByName(late_restarts, allowMissingColumns=True)
-    return parts.groupBy("sessid", "hour_ms").agg(*named(**merged))
 
+def _peaks(hours: DataFrame) -> DataFrame:
+    peaks = peak_overlap(hours.where(F.isnotnull("start_ms")), MART_KEY)
+    return peaks.select(*MART_KEY, F.col("peak").cast("int").alias("concurrent_plays"))
 
-def _across_session(hours: DataFrame) -> DataFrame:
-    """Replace each hour's own labels and milestones by those of its whole session.
 
-    A session has one row per hour here, so these windows are small however many events it has.
-    """
-    columns = []
-    for name in hours.columns:
-        if name in LABELS + MILESTONES:
-            merged = f"({FACTS[name].merge}({name}) OVER (PARTITION BY sessid))"
-            columns.append(f"{merged}.value AS {name}" if name in LABELS else f"{merged} AS {name}")
-        else:
-            columns.append(name)
-    if "watched_seconds" in hours.columns:
-        columns.append("sum(watched_seconds) OVER (PARTITION BY sessid) AS session_seconds")
-    return hours.selectExpr(*columns)
-
-
-def _with_silent_hours(hours: DataFrame) -> DataFrame:
-    """Add the hours in which a play was active but sent nothing. They have no sums and no device."""
-    next_hour = "lead(hour_ms, 1, hour_ms) OVER (PARTITION BY sessid ORDER BY hour_ms) AS next_hour_ms"
-    silent_until = f"if({_ACTIVE}, greatest(hour_ms, least(next_hour_ms - 1, {PLAY_END_MS})), hour_ms)"
-    filled = hours.selectExpr("*", next_hour).selectExpr(
-        "*", f"explode(sequence(hour_ms, {silent_until}, {HOUR_MS}L)) AS filled_ms"
+def breach() -> Column:
+    """The first of the mart's limits on ids and titles that a row breaks; null if it keeps them all."""
+    return (
+        F.when(F.coalesce("video_id", F.lit("")) == "", "NO_VIDEO_ID")
+        .when(F.length("video_id") > MAX_VIDEO_ID_LENGTH, "VIDEO_ID_TOO_LONG")
+        .when(F.isnull("video_name"), "NO_VIDEO_NAME")
+        .when(F.length("video_name") > MAX_VIDEO_NAME_LENGTH, "VIDEO_NAME_TOO_LONG")
     )
-    columns = [
-        f"if(filled_ms = hour_ms, {name}, NULL) AS {name}" if name in (*_HOURLY_SUMS, "uadev") else name
-        for name in hours.columns
-        if name != "hour_ms"
-    ]
-    return filled.selectExpr(*columns, "filled_ms AS hour_ms")
 
 
-def _with_shares(hours: DataFrame, *shares: str) -> DataFrame:
-    added = (f"{_SHARES[name]} AS {name}" for name in shares)
-    return hours.drop(*shares).selectExpr("*", "timestamp_millis(hour_ms) AS metric_hour", *added)
-
-
-def _per_hour(shares: DataFrame, *metrics: str, **leading: str) -> DataFrame:
-    return shares.groupBy(MART_KEY).agg(*named(**leading, **{name: _METRICS[name] for name in metrics}))
-
-
-def _peaks(shares: DataFrame) -> DataFrame:
-    peaks = peak_overlap(shares.where("start_ms IS NOT NULL"), MART_KEY)
-    return peaks.selectExpr(*MART_KEY, "int(peak) AS concurrent_plays")
-
-
-def session_hours(slices: DataFrame) -> DataFrame:
-    """What each session adds to each hour that it touches. ``slices`` must hold whole sessions.
-
-    Sessions that never name their video are kept, under the video id ''.
-    """
-    hours = _with_silent_hours(_across_session(_merge_slices(slices))).fillna({"video_id": ""})
-    return _with_shares(hours, *_SHARES).select("sessid", "metric_hour", *LABELS, *_HOURLY_SUMS, *_SHARES)
-
-
-def hourly_metrics(shares: DataFrame) -> DataFrame:
-    """The mart's columns for each hour and video of some :func:`session_hours`.
+def hourly_metrics(hours: DataFrame) -> DataFrame:
+    """The mart's columns for each hour and video of some session hours, which are read three times.
 
     ``sessions`` counts the sessions behind a row, and ``reason`` names the limit it breaks, if any.
     """
-    totals = _per_hour(shares, *_METRICS, video_name="max(video_name)", sessions="count(*)")
-    rows = totals.join(_peaks(shares), MART_KEY, "left").fillna({"concurrent_plays": 0})
-    return rows.selectExpr(*MART_COLUMNS, "sessions", f"{BREACH} AS reason")
+    groups = hours.groupBy(MART_KEY)
+    totals = groups.agg(F.count("*").alias("sessions"), *_metrics(*_METRICS))
+    # Counting devices shuffles a row per device, which should not carry all the totals along.
+    audiences = groups.agg(_title(), _unique_devices())
+    rows = totals.join(audiences, MART_KEY).join(_peaks(hours), MART_KEY, "left")
+    return rows.fillna({"concurrent_plays": 0}).select(*MART_COLUMNS, "sessions", breach().alias("reason"))
 
 
-def _hours_with(events: DataFrame, facts: Sequence[str], labels: Sequence[str] = ("video_id",)) -> DataFrame:
-    """Facts per session and hour, for the sessions that have all the labels."""
-    hours = _across_session(sessions.summarize(events, facts, hour_ms=_SERVER_HOUR))
+def _labelled(hours: DataFrame, events: DataFrame, *labels: str) -> DataFrame:
+    """The hours of the sessions that have all the labels, with those."""
     return hours.join(sessions.attributes(events, *labels).dropna(), "sessid")
 
 
+def _hours_with(events: DataFrame, facts: Sequence[str]) -> DataFrame:
+    return _labelled(across_session(sessions.summarize(events, facts, server_hour())), events, "video_id")
+
+
 def _active_hours(events: DataFrame) -> DataFrame:
-    plays = sessions.describe_with_video(events, "play_server_ms", "last_server_ms").where(PLAYED)
-    spans = plays.selectExpr("*", f"{PLAY_START_MS} AS start_ms", f"{PLAY_END_MS} AS end_ms")
-    hours = spans.selectExpr("*", f"explode({periods_touched(HOUR_MS)}) AS hour_ms")
-    return _with_shares(hours, "start_ms", "end_ms")
+    plays = sessions.describe_with_video(events, "play_server_ms", "last_server_ms").where(sessions.played())
+    spans = plays.withColumns({"start_ms": sessions.play_start_ms(), "end_ms": sessions.play_end_ms()})
+    return with_shares(spans.withColumn("hour_ms", F.explode(periods_touched(HOUR_MS))), "start_ms", "end_ms")
 
 
 def play_counts(events: DataFrame) -> DataFrame:
     """Attempts, plays begun and plays ended."""
     hours = _hours_with(events, ["attempts", "play_server_ms", "ended_server_ms"])
-    shares = _with_shares(hours, "began", "ended").where("attempts > 0 OR began OR ended")
-    return _per_hour(shares, "attempts", "plays", "ended_plays")
+    shares = with_shares(hours, "began", "ended")
+    counts = shares.groupBy(MART_KEY).agg(*_metrics("attempts", "plays", "ended_plays"))
+    return counts.where(F.greatest("attempts", "plays", "ended_plays") > 0)
 
 
 def active_plays(events: DataFrame) -> DataFrame:
     """Plays that were running at any time in the hour."""
-    return _per_hour(_active_hours(events), "active_plays")
+    return _active_hours(events).groupBy(MART_KEY).agg(*_metrics("active_plays"))
 
 
 def concurrency(events: DataFrame) -> DataFrame:
@@ -236,68 +134,68 @@ def concurrency(events: DataFrame) -> DataFrame:
 
 def device_hours(events: DataFrame) -> DataFrame:
     """The video and device of each session that has both, for each hour in which it sent a row."""
-    hours = _hours_with(events, ["first_server_ms"], ["video_id", "uadev"])
-    return _with_shares(hours).select(*MART_KEY, "uadev")
+    hours = sessions.usable(events).select("sessid", server_hour()).distinct()
+    return with_shares(_labelled(hours, events, "video_id", "uadev")).select(*MART_KEY, "uadev")
 
 
 def devices(events: DataFrame) -> DataFrame:
     """The exact number of distinct devices."""
-    return _per_hour(device_hours(events), "unique_devices")
+    return device_hours(events).groupBy(MART_KEY).agg(_unique_devices())
 
 
 def watch_time(events: DataFrame) -> DataFrame:
     """Minutes watched, and the mean length of the plays that ended."""
-    hours = _hours_with(events, ["watched_seconds", "play_server_ms", "ended_server_ms"])
-    shares = _with_shares(hours, "ended_seconds").where("coalesce(watched_seconds, ended_seconds) IS NOT NULL")
-    return _per_hour(shares, "total_minutes", "minutes_ended_play")
+    hours = _hours_with(events, ["watched_micros", "play_server_ms", "ended_server_ms"])
+    shares = with_shares(hours, "ended_micros").dropna(how="all", subset=["watched_micros", "ended_micros"])
+    return shares.groupBy(MART_KEY).agg(*_metrics("total_minutes", "minutes_ended_play"))
 
 
 def startup(events: DataFrame) -> DataFrame:
     """The mean wait from a session's first attempt to its first frame."""
     plays = sessions.describe_with_video(events, "attempt_client_ms", "play_client_ms", "play_server_ms")
-    hours = plays.selectExpr("*", f"{hour_ms('play_server_ms')} AS hour_ms")
-    shares = _with_shares(hours, "startup_ms").where("startup_ms IS NOT NULL")
-    return _per_hour(shares, "video_startup_time_avg_ms", startups="count(*)")
+    shares = with_shares(plays.withColumn("hour_ms", times.hour_ms("play_server_ms")), "startup_ms")
+    startups = shares.where(F.isnotnull("startup_ms")).groupBy(MART_KEY)
+    return startups.agg(F.count("*").alias("startups"), *_metrics("video_startup_time_avg_ms"))
 
 
 def restart(events: DataFrame) -> DataFrame:
     """The mean wait from a seek to resumed playback."""
-    seeks = resumed_seeks(events).where(f"restart_ms <= {sessions.LONGEST_WAIT_MS}")
-    hours = seeks.groupBy("sessid", *named(hour_ms=_SERVER_HOUR)).agg(
-        *named(restarts="count(*)", restart_ms="sum(restart_ms)")
+    seeks = resumed_seeks(events).where(F.col("restart_ms") <= sessions.LONGEST_WAIT_MS)
+    hours = seeks.groupBy("sessid", server_hour()).agg(
+        F.count("*").alias("restarts"), F.sum("restart_ms").alias("restart_ms")
     )
-    shares = _with_shares(hours.join(sessions.attributes(events, "video_id").dropna(), "sessid"))
-    return _per_hour(shares, "video_restart_time_avg_ms", restarts="sum(restarts)")
+    restarts = with_shares(_labelled(hours, events, "video_id")).groupBy(MART_KEY)
+    return restarts.agg(F.sum("restarts").alias("restarts"), *_metrics("video_restart_time_avg_ms"))
 
 
 def failures(events: DataFrame) -> DataFrame:
     """Sessions that failed without playing, failed and played, or left before the first frame."""
+    names = ("video_start_failures", "video_playback_failures", "exit_before_video_start")
     described = sessions.describe_with_video(
-        events, "attempt_client_ms", "play_server_ms", "error_server_ms", "last_server_ms"
+        events, "attempt_client_ms", "play_server_ms", "ended_server_ms", "error_server_ms", "last_server_ms"
     )
-    failed = described.where(f"error_server_ms IS NOT NULL OR {sessions.EXIT_BEFORE_START}")
-    hours = failed.selectExpr("*", f"{hour_ms('coalesce(error_server_ms, last_server_ms)')} AS hour_ms")
-    shares = _with_shares(hours, "failed_to_start", "failed_in_playback", "left_before_start")
-    return _per_hour(shares, "video_start_failures", "video_playback_failures", "exit_before_video_start")
+    hours = described.withColumn("hour_ms", times.hour_ms(F.coalesce("error_server_ms", "last_server_ms")))
+    counts = with_shares(hours, "outcome").groupBy(MART_KEY).agg(*_metrics(*names))
+    return counts.where(F.greatest(*names) > 0)
 
 
 def quality(events: DataFrame) -> DataFrame:
     """Mean bitrate, both rebuffering ratios and mean frame rate."""
-    hours = _hours_with(events, MEASUREMENTS).dropna(how="all", subset=MEASUREMENTS)
-    return _per_hour(
-        _with_shares(hours),
-        "average_bitrate_kbps",
-        "rebuffering_ratio",
-        "connection_induced_rebuffering_ratio",
-        "average_frame_rate",
+    hours = with_shares(_hours_with(events, MEASUREMENTS).dropna(how="all", subset=MEASUREMENTS))
+    return hours.groupBy(MART_KEY).agg(
+        *_metrics(
+            "average_bitrate_kbps",
+            "rebuffering_ratio",
+            "connection_induced_rebuffering_ratio",
+            "average_frame_rate",
+        )
     )
 
 
 def rejects(events: DataFrame) -> DataFrame:
     """The hours and videos that break a limit of the mart, with their sessions and the reason."""
-    hours = sessions.summarize(events, ["play_server_ms", "last_server_ms"], hour_ms=_SERVER_HOUR)
-    touched = _with_silent_hours(_across_session(hours))
+    hours = sessions.summarize(events, ["play_server_ms", "last_server_ms"], server_hour())
+    touched = with_shares(with_silent_hours(across_session(hours)))
     labelled = touched.join(sessions.attributes(events, "video_id", "video_name"), "sessid", "left")
-    shares = _with_shares(labelled.fillna({"video_id": ""}))
-    rows = _per_hour(shares, video_name="max(video_name)", sessions="count(*)")
-    return rows.selectExpr("*", f"{BREACH} AS reason").where("reason IS NOT NULL")
+    rows = labelled.fillna({"video_id": ""}).groupBy(MART_KEY).agg(_title(), F.count("*").alias("sessions"))
+    return rows.withColumn("reason", breach()).where(F.isnotnull("reason"))

@@ -4,121 +4,115 @@ Decoding never fails and never drops a row: a message that cannot be read gets a
 one of NO_MESSAGE, NOT_JSON, NOT_OBJECT and WRONG_TYPE. It works on streams and does not shuffle.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
-from playledger.functions import strict_json as json
-from playledger.functions import wire
-from playledger.operators.scans import running
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playledger.functions import strict_json, wire
+from playledger.operators.skew import running
 from playledger.schemas import EVENT_COLUMNS, EVENT_LOG, INVALID_EVENT_LOG
 
 # What the invalid log holds where a dead letter does not name its sender's address or device.
 UNKNOWN_ADDRESS = "API_INTERNAL_GATEWAY"
 UNKNOWN_DEVICE = "DLQ_ERROR_AGENT"
 
-# A message as the gateway spells it, with nothing escaped. Cutting it at its quotes gives the
-# fields, at a third of the cost of the general check.
-_PLAIN_TIME = "(?:0|[1-9][0-9]{0,17}+)"
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_MESSAGE = (
-    rf'\A\{{"tsclient":{_PLAIN_TIME},"tsserver":{_PLAIN_TIME},'
-    rf'"sessid":{_PLAIN_TEXT},"event":{_PLAIN_TEXT},"value":{_PLAIN_TEXT}\}}\z'
-)
-_PLAIN_FIELDS = {
-    "tsclient": "bigint(substr(pieces[2], 2, length(pieces[2]) - 2))",
-    "tsserver": "bigint(substr(pieces[4], 2, length(pieces[4]) - 2))",
-    "sessid": "pieces[7]",
-    "event": "pieces[11]",
-    "value": "pieces[15]",
-}
-
-
-def _field(name: str) -> str:
-    """The field's value: 0 or '' if it is absent or null, and null if it has the wrong type."""
-    token = f"tokens.{name}"
-    is_time = EVENT_LOG.columns[name] == "bigint"
-    default, typed = ("0L", json.as_integer(token)) if is_time else ("''", json.as_text(token))
-    return f"""CASE WHEN pieces IS NOT NULL THEN {_PLAIN_FIELDS[name]}
-                    WHEN {token} IS NULL THEN {default} ELSE {typed} END"""
-
-
-def _read_fields(messages: DataFrame) -> DataFrame:
-    """Add the five fields of each message, and ``unreadable``: why it is no JSON object, else null."""
-    pieces = f"""if(message RLIKE r'{_PLAIN_MESSAGE}', split(message, '"'), NULL) AS pieces"""
-    tokens = f"if(pieces IS NULL, {json.object_tokens('message', EVENT_COLUMNS)}, NULL) AS tokens"
-    unreadable = f"""CASE WHEN pieces IS NOT NULL OR tokens IS NOT NULL THEN NULL
-                          WHEN message IS NULL THEN 'NO_MESSAGE'
-                          WHEN {json.is_json("message")} THEN 'NOT_OBJECT'
-                          ELSE 'NOT_JSON' END AS why"""
-    fields = ", ".join(f"{_field(name)} AS {name}" for name in EVENT_COLUMNS)
-    parsed = messages.selectExpr("*", pieces).selectExpr("*", tokens).selectExpr("*", unreadable)
-    # Filters are not pushed through a generator, so those that follow cannot repeat the parsing.
-    return parsed.selectExpr(*messages.columns, f"inline(array(struct({fields}, why AS unreadable)))")
-
-
-def _with_fault(rows: DataFrame, needed: list[str]) -> DataFrame:
-    mistyped = " OR ".join(f"{name} IS NULL" for name in needed)
-    fault = f"coalesce(unreadable, if({mistyped}, 'WRONG_TYPE', NULL)) AS fault"
-    return rows.selectExpr("* EXCEPT (unreadable)", fault)
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are costly to compute, such that Spark computes them once per row.
+
+    A filter on an ordinary column is pushed down with a copy of that column's expression, which would
+    repeat the parsing. Filters are not pushed through a generator, so the columns come out of one.
+    """
+    fields = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def _typed_fields(*tokens: Column) -> Column:
+    """The five fields: 0 or '' for one that is absent or null, and null for one of the wrong type."""
+    fields = []
+    for (name, data_type), token in zip(EVENT_LOG.columns.items(), tokens, strict=True):
+        if data_type == "bigint":
+            field = F.when(token.isNull(), 0).otherwise(strict_json.integer_of(token))
+        else:
+            field = F.when(token.isNull(), "").when(strict_json.is_text(token), strict_json.text_of(token))
+        fields.append(field.alias(name))
+    return F.struct(*fields)
+
+
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add ``fields``, a struct that is null unless the message is exactly one JSON object."""
+    text = F.col("message")
+    strict = strict_json.read_object(text, EVENT_COLUMNS, _typed_fields)
+    fields = F.when(wire.is_plain(text), wire.plain_fields(text)).otherwise(strict)
+    return with_parsed(messages, fields=fields)
+
+
+def _with_verdict(rows: DataFrame, needed: Iterable[str]) -> DataFrame:
+    """Replace ``fields`` by ``decoded`` and ``fault``. Naming the fault takes a second parse."""
+    text, decoded = F.col("message"), F.col("decoded")
+    fault = (
+        F.when(decoded, None)
+        .when(F.col("fields").isNotNull(), "WRONG_TYPE")
+        .when(text.isNull(), "NO_MESSAGE")
+        .when(strict_json.is_json(text), "NOT_OBJECT")
+        .otherwise("NOT_JSON")
+    )
+    has_all = F.least(*map(F.isnotnull, needed))
+    return rows.withColumn("decoded", has_all).withColumn("fault", fault).drop("fields")
 
 
 def decode_raw(messages: DataFrame) -> DataFrame:
-    """Add the event log's columns and ``fault`` to messages of the raw topic."""
-    return _with_fault(_read_fields(messages), EVENT_COLUMNS)
+    """Add the event log's columns, ``decoded`` and ``fault`` to messages of the raw topic."""
+    return _with_verdict(_with_fields(messages).select("*", "fields.*"), EVENT_COLUMNS)
 
 
 def decode_dead_letters(messages: DataFrame) -> DataFrame:
-    """Add the invalid log's columns and ``fault`` to messages of the dead-letter topic.
+    """Add the invalid log's columns, ``decoded`` and ``fault`` to messages of the dead-letter topic.
 
     A field of the wrong type is a fault only if the row is made from it.
     """
-    rows = _read_fields(messages).selectExpr(
-        *messages.columns,
-        "tsserver",
-        f"if(event = 'geoip', value, '{UNKNOWN_ADDRESS}') AS gateway_ip",
-        f"if(event = 'uadev', value, '{UNKNOWN_DEVICE}') AS uadev",
-        "if(event = '', sessid, event) AS error_reason",
-        "message AS raw_payload",
-        "unreadable",
+    event, value = F.col("fields.event"), F.col("fields.value")
+    rows = _with_fields(messages).withColumns(
+        {
+            "tsserver": F.col("fields.tsserver"),
+            "gateway_ip": F.when(event == "geoip", value).otherwise(UNKNOWN_ADDRESS),
+            "uadev": F.when(event == "uadev", value).otherwise(UNKNOWN_DEVICE),
+            "error_reason": F.when(event == "", F.col("fields.sessid")).otherwise(event),
+            "raw_payload": F.col("message"),
+        }
     )
-    return _with_fault(rows, list(INVALID_EVENT_LOG.columns))
+    return _with_verdict(rows, INVALID_EVENT_LOG.columns)
 
 
 def events_of(messages: DataFrame) -> DataFrame:
     """The event log rows of the raw messages that decode."""
-    return decode_raw(messages.select("message")).where("fault IS NULL").select(EVENT_COLUMNS)
-
-
-def dead_letters_of(messages: DataFrame) -> DataFrame:
-    """The invalid log rows of the dead letters that decode."""
-    decoded = decode_dead_letters(messages.select("message"))
-    return decoded.where("fault IS NULL").select(*INVALID_EVENT_LOG.columns)
+    return decode_raw(messages.select("message")).where("decoded").select(EVENT_COLUMNS)
 
 
 def undecodable(raw: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """The messages of both topics that give no log row, each with its ``reason``."""
-    columns = [*raw.columns, "fault AS reason"]
-    judged = decode_raw(raw).selectExpr(*columns)
-    judged = judged.unionByName(decode_dead_letters(dead_letters).selectExpr(*columns))
-    return judged.where("reason IS NOT NULL")
+    first, second = (
+        judged.where(~F.col("decoded")).select(*raw.columns, F.col("fault").alias("reason"))
+        for judged in (decode_raw(raw), decode_dead_letters(dead_letters))
+    )
+    return first.unionByName(second)
 
 
 def encode(events: DataFrame) -> DataFrame:
     """Add each event's ``message`` in the wire format. Decoding it gives the event back."""
-    return events.selectExpr("*", f"{wire.MESSAGE} AS message")
+    return events.withColumn("message", wire.message())
 
 
-def stretch(messages: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
+def taken_between(messages: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """The messages that the broker took in [from_ms, to_ms), numbered from 1 within each partition."""
-    taken = messages.where(
-        f"broker_ts >= timestamp_millis({from_ms}) AND broker_ts < timestamp_millis({to_ms})"
-    )
+    start, end = F.timestamp_millis(F.lit(from_ms)), F.timestamp_millis(F.lit(to_ms))
     counted = running(
-        taken,
+        messages.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end)),
         keys=["topic", "topic_partition"],
-        chunk="shiftright(topic_offset, 16)",
+        chunk=F.shiftright("topic_offset", 16),
         order=["topic_offset"],
-        earlier=("sum", "1"),
-    )
-    return counted.selectExpr(
-        "topic", "topic_partition", "topic_offset", "earlier + 1 AS position", "broker_ts", "message"
+        earlier=(F.sum, F.lit(1)),
     )
+    position = (F.col("earlier") + 1).alias("position")
+    return counted.select("topic", "topic_partition", "topic_offset", position, "broker_ts", "message")

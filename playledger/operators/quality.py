@@ -2,17 +2,17 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
-
-from playledger.functions import labels
-from playledger.functions.columns import named, ratio
-from playledger.functions.times import utc_date
-from playledger.operators import sessions
-from playledger.operators.scans import distribution, percentile, range_chunks, running, salted_lookup
-from playledger.operators.sessions import PLAYED, SCREEN_TIME_MS, SESSION_DAY, STARTUP_MS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playledger.functions import labels, times
+from playledger.functions.arithmetic import ratio, total, total_if
+from playledger.operators import sessions, skew
 from playledger.sources.workspace import materialize
 
 _SUSPECTS = ("video_id", "player", "network")
+# Products of two counts can exceed 64 bits.
+_WIDE_COUNT = "decimal(16)"
 
 
 def by_player(events: DataFrame) -> DataFrame:
@@ -25,34 +25,30 @@ def by_player(events: DataFrame) -> DataFrame:
         "play_client_ms",
         "play_server_ms",
         "error_server_ms",
-        "watched_seconds",
+        "watched_micros",
         "stall_ms",
     )
-    return described.groupBy(*named(day=SESSION_DAY, player=labels.player_or_unknown("uadev"))).agg(
-        *named(
-            sessions="count(*)",
-            plays=f"count_if({PLAYED})",
-            start_failures=f"count_if({sessions.START_FAILURE})",
-            playback_failures=f"count_if({sessions.PLAYBACK_FAILURE})",
-            avg_startup_ms=f"avg({STARTUP_MS})",
-            rebuffering_ratio=ratio("sum(stall_ms)", SCREEN_TIME_MS),
-        )
+    played, failed = sessions.played(), F.isnotnull("error_server_ms")
+    return described.groupBy(sessions.first_day(), labels.player_or_unknown("uadev").alias("player")).agg(
+        F.count("*").alias("sessions"),
+        F.count_if(played).alias("plays"),
+        F.count_if(failed & ~played).alias("start_failures"),
+        F.count_if(failed & played).alias("playback_failures"),
+        F.avg(sessions.startup_ms()).alias("avg_startup_ms"),
+        ratio(F.sum("stall_ms"), sessions.total_screen_ms()).alias("rebuffering_ratio"),
     )
 
 
 def startup_percentiles(events: DataFrame, slow_ms: int = 2_000) -> DataFrame:
     """The exact median and tail of startup time, and the share of slow starts, per day and video."""
+    key = ["day", "video_id"]
     plays = sessions.describe_with_video(events, "attempt_client_ms", "play_client_ms", "play_server_ms")
-    startups = plays.select("video_id", *named(day=utc_date("play_server_ms"), wait_ms=STARTUP_MS))
-    waits = distribution(startups.where("wait_ms IS NOT NULL"), ["day", "video_id"], "wait_ms")
-    return waits.groupBy("day", "video_id").agg(
-        *named(
-            startups="sum(occurrences)",
-            p50_ms=percentile("wait_ms", 50),
-            p90_ms=percentile("wait_ms", 90),
-            p99_ms=percentile("wait_ms", 99),
-            slow_share=f"sum(if(wait_ms > {slow_ms}, occurrences, 0)) / sum(occurrences)",
-        )
+    startups = plays.withColumns({"day": times.utc_date("play_server_ms"), "wait_ms": sessions.startup_ms()})
+    waits = skew.distribution(startups.where(F.isnotnull("wait_ms")), key, "wait_ms")
+    return waits.groupBy(key).agg(
+        F.sum("occurrences").alias("startups"),
+        *(skew.percentile("wait_ms", percent).alias(f"p{percent}_ms") for percent in (50, 90, 99)),
+        (total_if(F.col("wait_ms") > slow_ms, "occurrences") / F.sum("occurrences")).alias("slow_share"),
     )
 
 
@@ -61,90 +57,102 @@ def error_codes(events: DataFrame) -> DataFrame:
 
     A code is free text, so neither a session's nor a day's codes are assumed to be few.
     """
-    errors = sessions.summarize(events, ["errors"], day=utc_date("tsserver"), error_code="value")
+    day, error_code = times.utc_date("tsserver").alias("day"), F.col("value").alias("error_code")
+    errors = sessions.summarize(events, ["errors"], day, error_code)
     plays = sessions.summarize(events, ["play_server_ms"])
-    phased = salted_lookup(errors, plays, "sessid", "pmod(hash(day, error_code), 1024)")
-    codes = phased.groupBy("day", *named(phase=f"if({PLAYED}, 'playback', 'start')"), "error_code").agg(
-        *named(errors="sum(errors)", sessions="count(*)")
+    phased = skew.salted_lookup(errors, plays, ["sessid"], skew.hash_salt("day", "error_code"))
+    phase = F.when(sessions.played(), "playback").otherwise("start").alias("phase")
+    codes = phased.groupBy("day", phase, "error_code").agg(
+        F.sum("errors").alias("errors"), F.count("*").alias("sessions")
     )
-    order = ["-sessions", "error_code"]
-    ranked = running(
-        range_chunks(codes, ["day", "phase", *order]),
+    order = [F.desc("sessions"), "error_code"]
+    ranked = skew.running(
+        skew.range_chunks(codes, ["day", "phase", *order]),
         keys=["day", "phase"],
-        chunk="chunk",
+        chunk=F.col("chunk"),
         order=order,
-        codes_ahead=("sum", "1"),
-        errors_ahead=("sum", "errors"),
+        codes_ahead=(F.sum, F.lit(1)),
+        errors_ahead=(F.sum, "errors"),
     )
-    return ranked.selectExpr(
-        *codes.columns, "errors / errors_ahead_overall AS error_share", "int(codes_ahead + 1) AS position"
+    return ranked.select(
+        *codes.columns,
+        (F.col("errors") / F.col("errors_ahead_overall")).alias("error_share"),
+        (F.col("codes_ahead") + 1).cast("int").alias("position"),
     )
 
 
 def subnet_stalls(events: DataFrame) -> DataFrame:
     """Connection-induced rebuffering per day and IPv4 subnet, and as a multiple of the day's level."""
     described = sessions.describe(
-        events, "geoip", "first_server_ms", "watched_seconds", "stall_ms", "connection_stall_ms"
+        events, "geoip", "first_server_ms", "watched_micros", "stall_ms", "connection_stall_ms"
     )
-    located = described.select("*", *named(subnet=labels.ipv4_subnet("geoip"))).where("subnet IS NOT NULL")
-    subnets = located.groupBy(*named(day=SESSION_DAY), "subnet").agg(
-        *named(
-            sessions="count(*)", stalled_ms="coalesce(sum(connection_stall_ms), 0)", screen_ms=SCREEN_TIME_MS
+    located = described.withColumn("subnet", labels.ipv4_subnet("geoip")).where(F.isnotnull("subnet"))
+    subnets = materialize(
+        located.groupBy(sessions.first_day(), "subnet").agg(
+            F.count("*").alias("sessions"),
+            total("connection_stall_ms").alias("connection_stall_ms"),
+            sessions.total_screen_ms().alias("screen_ms"),
         )
     )
-    days = subnets.groupBy("day").agg(*named(day_ratio=ratio("sum(stalled_ms)", "sum(screen_ms)")))
-    return subnets.join(days, "day").selectExpr(
+    day_ratio = ratio(F.sum("connection_stall_ms"), F.sum("screen_ms"))
+    days = subnets.groupBy("day").agg(day_ratio.alias("day_ratio"))
+    connection_ratio = ratio("connection_stall_ms", "screen_ms")
+    return subnets.join(days, "day").select(
         "day",
         "subnet",
         "sessions",
-        "stalled_ms AS connection_stall_ms",
-        f"{ratio('stalled_ms', 'screen_ms')} AS connection_ratio",
-        "try_divide(connection_ratio, day_ratio) AS times_overall",
+        "connection_stall_ms",
+        connection_ratio.alias("connection_ratio"),
+        F.try_divide(connection_ratio, "day_ratio").alias("times_overall"),
     )
 
 
-def _day_slices(events: DataFrame) -> DataFrame:
+def _suspect_groups(events: DataFrame) -> DataFrame:
     """Sessions and bad sessions per day and every combination of video, player and network."""
     described = sessions.describe(
         events, "video_id", "uadev", "geoip", "first_server_ms", "error_server_ms", "stalls"
-    ).dropna(subset=["video_id", "uadev", "geoip"])
-    judged = described.selectExpr(
-        f"{SESSION_DAY} AS day",
+    )
+    judged = described.dropna(subset=["video_id", "uadev", "geoip"]).select(
+        sessions.first_day(),
         "video_id",
-        f"{labels.player('uadev')} AS player",
-        f"{labels.network('geoip')} AS network",
-        "error_server_ms IS NOT NULL OR stalls >= 3 AS bad",
+        labels.player("uadev").alias("player"),
+        labels.network("geoip").alias("network"),
+        (F.isnotnull("error_server_ms") | (F.col("stalls") >= 3)).alias("bad"),
     )
     fixed = [["day", *names] for size in range(len(_SUSPECTS) + 1) for names in combinations(_SUSPECTS, size)]
     return judged.groupingSets(fixed, "day", *_SUSPECTS).agg(
-        *named(sessions="count(*)", bad_sessions="count_if(bad)")
+        F.count("*").alias("sessions"), F.count_if("bad").alias("bad_sessions")
     )
 
 
+def _label(fixed: tuple[str, ...]) -> Column:
+    """An array that names a combination: the row's values of the ``fixed`` suspects, null for the others."""
+    return F.array(*(F.col(name) if name in fixed else F.lit(None) for name in _SUSPECTS))
+
+
+def _most_general(groups: DataFrame) -> DataFrame:
+    """The groups from which no other one results by leaving some of their suspects open."""
+    subsets = [fixed for size in range(1, len(_SUSPECTS)) for fixed in combinations(_SUSPECTS, size)]
+    wider_labels = F.array_except(F.array(*map(_label, subsets)), F.array("label"))
+    labelled = groups.withColumn("label", _label(_SUSPECTS))
+    wider = labelled.select("day", "label", F.explode(wider_labels).alias("wider"))
+    present = labelled.select("day", F.col("label").alias("wider"))
+    explained = wider.join(present, ["day", "wider"], "left_semi")
+    return labelled.join(explained, ["day", "label"], "left_anti").drop("label")
+
+
 def root_causes(events: DataFrame) -> DataFrame:
     """Per day, the most general combinations of video, player and network where bad sessions gather.
 
     A session is bad if it has an error or three stalls. A combination stands out if it holds two and
     1% of the day's bad sessions, at 1.5 times the day's rate; so a day has at most 700 of them.
     """
-    slices = materialize(_day_slices(events))
-    days = slices.where(f"coalesce({', '.join(_SUSPECTS)}) IS NULL").selectExpr(
-        "day", "CAST(sessions AS decimal(16)) AS day_sessions", "CAST(bad_sessions AS decimal(16)) AS day_bad"
-    )
-    striking = slices.join(days, "day").where(
-        """bad_sessions >= 2 AND 100 * bad_sessions >= day_bad
-           AND 2 * bad_sessions * day_sessions >= 3 * sessions * day_bad"""
-    )
-    labelled = striking.selectExpr(
-        *slices.columns,
-        "double(bad_sessions * day_sessions) / double(sessions * day_bad) AS lift",
-        f"array({', '.join(_SUSPECTS)}) AS label",
-    )
-    freed = ", ".join(
-        f"array({', '.join(name if name in kept else 'NULL' for name in _SUSPECTS)})"
-        for size in range(1, len(_SUSPECTS))
-        for kept in combinations(_SUSPECTS, size)
-    )
-    wider = labelled.selectExpr("*", f"explode(array_except(array({freed}), array(label))) AS wider")
-    explained = wider.join(labelled.selectExpr("day", "label AS wider"), ["day", "wider"], "left_semi")
-    return labelled.join(explained, ["day", "label"], "left_anti").drop("label")
+    groups = materialize(_suspect_groups(events))
+    bad, size = F.col("bad_sessions").cast(_WIDE_COUNT), F.col("sessions").cast(_WIDE_COUNT)
+    whole_days = groups.where(F.isnull(F.coalesce(*_SUSPECTS)))
+    days = whole_days.select("day", bad.alias("day_bad"), size.alias("day_size"))
+    observed, expected = bad * F.col("day_size"), size * F.col("day_bad")
+    stands_out = (bad >= 2) & (100 * bad >= F.col("day_bad")) & (2 * observed >= 3 * expected)
+    lift = observed.cast("double") / expected.cast("double")
+    striking = groups.join(days, "day").where(stands_out)
+    return _most_general(striking.select(*groups.columns, lift.alias("lift")))

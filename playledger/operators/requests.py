@@ -1,17 +1,16 @@
 """The gateway's rules: judge each request as a whole, stamp it, and route it to a topic.
 
-A request is one row throughout, so none of this shuffles and all of it works on streams.
+A request is one row until it has been judged, so validation and routing never shuffle, and both work
+on streams.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playledger.functions import strict_json as json
-from playledger.functions import wire
-from playledger.functions.columns import named, one_of
-from playledger.functions.labels import player_or_unknown
-from playledger.functions.times import utc_date
-from playledger.operators.messages import UNKNOWN_ADDRESS, UNKNOWN_DEVICE
-from playledger.schemas import EVENT_COLUMNS
+from playledger.functions import labels, strict_json, times, wire
+from playledger.functions.arithmetic import total, total_if
+from playledger.operators.messages import UNKNOWN_ADDRESS, UNKNOWN_DEVICE, with_parsed
+from playledger.schemas import DLQ, EVENT_COLUMNS, RAW
 
 # Why a request is rejected, in the order of checking.
 REJECT_CODES = (
@@ -31,174 +30,170 @@ _TIME_FIELDS = ("tsclient", "tsserver")
 _TEXT_FIELDS = ("sessid", "event", "value")
 _RECORDS = "array<struct<tsclient: bigint, sessid: string, event: string, value: string>>"
 
-# A valid body as players spell it: these keys in this order, no escapes, no inner white space. One
-# pattern match vouches for it, and only the remaining bodies pay for the general check.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]++"'
-_PLAIN_RECORD = (
-    rf'\{{"tsclient":[1-9][0-9]{{0,17}}+,"sessid":{_PLAIN_TEXT},'
-    rf'"event":{_PLAIN_TEXT},"value":{_PLAIN_TEXT}\}}'
-)
-_PLAIN_BODY = rf"\A\[{_PLAIN_RECORD}(?:,{_PLAIN_RECORD})*+\]\n?\z"
 
+def _has_wrong_type(member: Column) -> Column:
+    name, token = member["name"], member["token"]
+    wrong_time = name.isin(*_TIME_FIELDS) & strict_json.integer_of(token).isNull()
+    wrong_text = name.isin(*_TEXT_FIELDS) & ~strict_json.is_text(token)
+    return wrong_time | wrong_text
 
-def _last_token(field: str) -> str:
-    return f"try_element_at(filter(given, member -> member.name = '{field}'), -1).token"
 
+def _read_element(element: Column) -> Column:
+    def read(members: Column) -> Column:
+        def last(field: str) -> Column:
+            repeats = F.filter(members, lambda member: member["name"] == field)
+            return F.try_element_at(repeats, F.lit(-1))["token"]
 
-def _judged_element() -> str:
-    """The verdict on the array element whose token is ``element``."""
-    given = f"""if(element IS NULL, array(),
-                   filter({json.members("element")}, member -> member.token IS NOT NULL))"""
-    has_wrong_type = f"""
-        CASE WHEN {one_of("member.name", _TIME_FIELDS)} THEN {json.as_integer("member.token")} IS NULL
-             WHEN {one_of("member.name", _TEXT_FIELDS)} THEN {json.as_text("member.token")} IS NULL END"""
-    mistyped = f"""if(given IS NULL, named_struct('name', 'record', 'token', element),
-                      get(filter(given, member -> {has_wrong_type}), 0))"""
-    texts = ", ".join(
-        f"'{field}', {json.let('token', _last_token(field), json.as_text('token'))}" for field in _TEXT_FIELDS
-    )
-    record = f"named_struct('tsclient', {json.as_integer(_last_token('tsclient'))}, {texts})"
-    fault = """CASE WHEN found.mistyped IS NOT NULL THEN 'MALFORMED_JSON'
-                    WHEN coalesce(found.record.tsclient, 0) <= 0 THEN 'INVALID_TSCLIENT'
-                    WHEN coalesce(found.record.sessid, '') = '' THEN 'MISSING_SESSID'
-                    WHEN coalesce(found.record.event, '') = '' THEN 'MISSING_EVENT'
-                    WHEN coalesce(found.record.value, '') = '' THEN 'MISSING_VALUE' END"""
-    found = json.let("given", given, f"named_struct('record', {record}, 'mistyped', {mistyped})")
-    verdict = f"named_struct('record', found.record, 'mistyped', found.mistyped, 'fault', {fault})"
-    return json.let("found", found, verdict)
-
-
-def judged_elements(body: str) -> str:
-    """Each element of a body, judged alone; null unless the body is one strict JSON array or null.
-
-    An element gives its ``record``, its first ``mistyped`` member and its ``fault``, a reject code or
-    null. Keys ignore case and unknown ones are skipped. Every repeat of a key is type-checked, and
-    the last one that is not null wins.
+        texts = (strict_json.text_of(last(field)).alias(field) for field in _TEXT_FIELDS)
+        record = F.struct(strict_json.integer_of(last("tsclient")).alias("tsclient"), *texts)
+        no_object = F.struct(F.lit("record").alias("name"), element.alias("token"))
+        mistyped = F.when(members.isNull(), no_object).otherwise(F.get(F.filter(members, _has_wrong_type), 0))
+        return F.struct(record.alias("record"), mistyped.alias("mistyped"))
+
+    return strict_json.once(strict_json.members(element), read)
+
+
+def read_elements(body: Column) -> Column:
+    """Each element of a body, read alone; null unless the body is one strict JSON array or JSON null.
+
+    An element gives its ``record``, and in ``mistyped`` the name and token of its first member of the
+    wrong type, if any. Keys ignore case and unknown ones are skipped. Every repeat of a key is
+    type-checked, and the last one that is not null wins.
     """
-    return f"transform({json.array_tokens(body)}, element -> {_judged_element()})"
+    return F.transform(strict_json.array_tokens(body), _read_element)
+
+
+def record_fault(record: Column) -> Column:
+    """The reject code for the first field that a record lacks; null if it is complete."""
+    fault = F.when(F.zeroifnull(record["tsclient"]) <= 0, "INVALID_TSCLIENT")
+    for field in _TEXT_FIELDS:
+        fault = fault.when(F.coalesce(record[field], F.lit("")) == "", f"MISSING_{field.upper()}")
+    return fault
+
+
+def _well_typed_records(elements: Column) -> Column:
+    return F.when(F.forall(elements, lambda element: element["mistyped"].isNull()), elements["record"])
 
 
 def validate(requests: DataFrame) -> DataFrame:
-    """Add the verdict on each ``body``: one bad record rejects the whole request.
+    """Add the verdict on each ``body``. One bad record rejects the whole request.
 
-    ``reject_code`` is null for a valid request, which alone has ``records``. ``failed_index`` is the
-    position of the first record that lacks a field, and ``record_count`` is null for a malformed body.
-    ``elements`` holds :func:`judged_elements` of every body that needed the general check.
+    The columns added are ``records`` and ``record_count``, both null for a malformed body;
+    ``reject_code``, null for a valid request; and ``failed_index``, the position of the first record
+    that lacks a field. Most bodies are settled by one plain parse; only the others are read strictly.
     """
-    spelled = requests.selectExpr("*", f"coalesce(body RLIKE r'{_PLAIN_BODY}', false) AS plain")
-    # Filters are not pushed through a generator, so those that follow cannot repeat the parsing.
-    judged = spelled.selectExpr(
-        *requests.columns,
-        f"inline(array(struct(plain, if(plain, NULL, {judged_elements('body')}) AS elements)))",
+    body, lenient = F.col("body"), F.col("lenient")
+    strict = strict_json.once(read_elements(body), _well_typed_records)
+    parsed = with_parsed(
+        requests.withColumn("lenient", F.from_json(body, _RECORDS)),
+        records=F.when(strict_json.reads_back(body, lenient), lenient).otherwise(strict),
     )
-    faults = "transform(elements, element -> element.fault)"
-    coded = judged.selectExpr(
-        "*",
-        f"""CASE WHEN plain THEN NULL
-                 WHEN elements IS NULL OR array_contains({faults}, 'MALFORMED_JSON') THEN 'MALFORMED_JSON'
-                 WHEN size(elements) = 0 THEN 'EMPTY_BATCH'
-                 ELSE get(array_compact({faults}), 0) END AS reject_code""",
+    records, faults = F.col("records"), F.col("faults")
+    first_fault = F.get(F.array_compact(faults), 0)
+    reject_code = (
+        F.when(records.isNull(), "MALFORMED_JSON")
+        .when(F.array_size(records) == 0, "EMPTY_BATCH")
+        .otherwise(first_fault)
     )
-    return coded.selectExpr(
-        *requests.columns,
-        "elements",
-        "reject_code",
-        f"""if(reject_code NOT IN ('MALFORMED_JSON', 'EMPTY_BATCH'),
-               int(array_position({faults}, reject_code)) - 1, NULL) AS failed_index""",
-        """CASE WHEN plain THEN regexp_count(body, '"tsclient":')
-                WHEN reject_code IS DISTINCT FROM 'MALFORMED_JSON' THEN size(elements) END AS record_count""",
-        f"""CASE WHEN plain THEN from_json(body, '{_RECORDS}')
-                 WHEN reject_code IS NULL THEN transform(elements, element -> element.record)
-            END AS records""",
+    judged = with_parsed(
+        parsed.withColumn("faults", F.transform(records, record_fault)),
+        reject_code=reject_code,
+        failed_index=(F.array_position(faults, first_fault) - 1).cast("int"),
     )
+    return judged.withColumn("record_count", F.array_size(records)).drop("lenient", "faults")
+
+
+def _is_valid() -> Column:
+    return F.col("reject_code").isNull()
 
 
 def route(validated: DataFrame) -> DataFrame:
-    """What each request publishes: its records on topic 'raw', or one envelope with its body on 'dlq'.
+    """What each request publishes: its records on the raw topic, or else one envelope with its body.
 
     ``tsserver`` is the request's arrival, whatever the client sent.
     """
-    envelope = f"""named_struct('tsclient', arrival_ms, 'sessid', '{ENVELOPE_SESSID}',
-                                'event', '{ENVELOPE_EVENT}', 'value', coalesce(body, ''))"""
-    return validated.selectExpr(
-        "request_id",
-        "arrival_ms",
-        "reject_code",
-        f"posexplode(coalesce(records, array({envelope}))) AS (record_index, record)",
-    ).selectExpr(
+    envelope = F.struct(
+        F.col("arrival_ms").alias("tsclient"),
+        F.lit(ENVELOPE_SESSID).alias("sessid"),
+        F.lit(ENVELOPE_EVENT).alias("event"),
+        F.coalesce("body", F.lit("")).alias("value"),
+    )
+    published = F.when(_is_valid(), F.col("records")).otherwise(F.array(envelope))
+    rows = validated.select(
         "request_id",
-        "record_index",
-        "if(reject_code IS NULL, 'raw', 'dlq') AS topic",
-        "record.tsclient",
-        "arrival_ms AS tsserver",
-        "record.sessid",
-        "record.event",
-        "record.value",
+        F.when(_is_valid(), RAW).otherwise(DLQ).alias("topic"),
+        F.col("arrival_ms").alias("tsserver"),
+        F.posexplode(published).alias("record_index", "record"),
     )
+    return rows.select("*", "record.*").select("request_id", "record_index", "topic", *EVENT_COLUMNS)
 
 
 def accepted_events(routed: DataFrame) -> DataFrame:
     """Event log rows for the records of valid requests."""
-    return routed.where("topic = 'raw'").select(EVENT_COLUMNS)
+    return routed.where(F.col("topic") == RAW).select(EVENT_COLUMNS)
 
 
 def rejected_envelopes(routed: DataFrame) -> DataFrame:
     """Invalid log rows for rejected requests: the same as their envelopes give by way of the topic."""
-    return routed.where("topic = 'dlq'").selectExpr(
+    return routed.where(F.col("topic") == DLQ).select(
         "tsserver",
-        f"'{UNKNOWN_ADDRESS}' AS gateway_ip",
-        f"'{UNKNOWN_DEVICE}' AS uadev",
-        "event AS error_reason",
-        f"{wire.MESSAGE} AS raw_payload",
+        F.lit(UNKNOWN_ADDRESS).alias("gateway_ip"),
+        F.lit(UNKNOWN_DEVICE).alias("uadev"),
+        F.col("event").alias("error_reason"),
+        wire.message().alias("raw_payload"),
     )
 
 
 def rejects_with_headers(validated: DataFrame) -> DataFrame:
     """Invalid log rows that keep the sender's headers, the specific reason and the untouched body."""
-    return validated.where("reject_code IS NOT NULL").selectExpr(
+    rejects = validated.where(~_is_valid()).select(
         "request_id",
-        "arrival_ms AS tsserver",
-        "coalesce(forwarded_for, '') AS gateway_ip",
-        "coalesce(user_agent, '') AS uadev",
-        "reject_code AS error_reason",
-        "coalesce(body, '') AS raw_payload",
+        F.col("arrival_ms").alias("tsserver"),
+        F.col("forwarded_for").alias("gateway_ip"),
+        F.col("user_agent").alias("uadev"),
+        F.col("reject_code").alias("error_reason"),
+        F.col("body").alias("raw_payload"),
     )
+    return rejects.fillna("")
 
 
 def route_totals(validated: DataFrame) -> DataFrame:
     """Requests, published messages and body bytes per topic and reject code."""
-    return validated.groupBy(*named(topic="if(reject_code IS NULL, 'raw', 'dlq')"), "reject_code").agg(
-        *named(
-            requests="count(*)",
-            messages="sum(if(reject_code IS NULL, record_count, 1))",
-            body_bytes="sum(coalesce(octet_length(body), 0))",
-        )
+    topic = F.when(_is_valid(), RAW).otherwise(DLQ)
+    return validated.groupBy(topic.alias("topic"), "reject_code").agg(
+        F.count("*").alias("requests"),
+        F.sum(F.when(_is_valid(), F.col("record_count")).otherwise(1)).alias("messages"),
+        total(F.octet_length("body")).alias("body_bytes"),
     )
 
 
+def _most_frequent_reject_code() -> Column:
+    """Aggregate: the code that occurs most, the smallest on ties; null if nothing was rejected."""
+    tallies = [
+        F.struct((-F.count_if(F.col("reject_code") == code)).alias("rarity"), F.lit(code).alias("code"))
+        for code in REJECT_CODES
+    ]
+    return F.when(F.count("reject_code") > 0, F.least(*tallies)["code"])
+
+
 def reject_rates(validated: DataFrame) -> DataFrame:
     """Per day and player release: how many requests were rejected, and the most frequent reason."""
-    tallies = ", ".join(
-        f"named_struct('rarity', -count_if(reject_code = '{code}'), 'code', '{code}')"
-        for code in REJECT_CODES
-    )
-    return validated.groupBy(*named(day=utc_date("arrival_ms"), player=player_or_unknown("user_agent"))).agg(
-        *named(
-            requests="count(*)",
-            rejected="count(reject_code)",
-            reject_rate="count(reject_code) / count(*)",
-            accepted_records="sum(if(reject_code IS NULL, record_count, 0))",
-            top_reason=f"if(count(reject_code) > 0, array_min(array({tallies})).code, NULL)",
-        )
+    day, player = times.utc_date("arrival_ms"), labels.player_or_unknown("user_agent")
+    return validated.groupBy(day.alias("day"), player.alias("player")).agg(
+        F.count("*").alias("requests"),
+        F.count("reject_code").alias("rejected"),
+        (F.count("reject_code") / F.count("*")).alias("reject_rate"),
+        total_if(_is_valid(), "record_count").alias("accepted_records"),
+        _most_frequent_reject_code().alias("top_reason"),
     )
 
 
 def leading_sessions(validated: DataFrame) -> DataFrame:
     """Credit each valid request to the session of its first record, and say when each last led one."""
-    sessions = validated.where("reject_code IS NULL").selectExpr("arrival_ms", "records.sessid AS sessids")
-    credited = sessions.selectExpr(
-        "arrival_ms", "sessids[0] AS sessid", "array_min(sessids) <> array_max(sessids) AS mixed"
-    )
-    return credited.groupBy("sessid").agg(
-        *named(last_seen_ms="max(arrival_ms)", requests="count(*)", mixed_requests="count_if(mixed)")
+    sessids = F.col("records.sessid")
+    credited = validated.where(_is_valid()).groupBy(sessids[0].alias("sessid"))
+    return credited.agg(
+        F.max("arrival_ms").alias("last_seen_ms"),
+        F.count("*").alias("requests"),
+        F.count_if(F.array_min(sessids) != F.array_max(sessids)).alias("mixed_requests"),
     )

@@ -1,19 +1,22 @@
 """Playback sessions, put together from the rows of the event log.
 
-Everything known about a session is a minimum, a maximum or a sum over its rows. Such facts are
+Everything known about a session is a minimum, a maximum or a sum over its rows. Such *facts* are
 aggregated before they are shuffled and can be merged from parts, so a session id that very many
-players share is no burden on any one task.
+players share is no burden on any one task. A job names the facts it needs from :data:`FACTS`, and only
+the kinds of event that bear on them are read.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playledger.functions import values
-from playledger.functions.columns import named, one_of
-from playledger.functions.times import DAY_MS, MINUTE_MS, on_calendar, utc_date
-from playledger.operators.scans import salted_lookup
+from playledger.functions import times, values
+from playledger.functions.arithmetic import total, total_if
+from playledger.functions.times import DAY_MS, MINUTE_MS
+from playledger.functions.values import MILLION, is_event
+from playledger.operators.skew import salted_lookup
 from playledger.schemas import EVENT_COLUMNS
 
 # Work that needs a session's rows in order takes them in slices of this much time.
@@ -22,46 +25,67 @@ SLICE_MS = 5 * MINUTE_MS
 LONGEST_PLAY_MS = DAY_MS
 LONGEST_WAIT_MS = DAY_MS
 
-HAS_TIMES = "(tsclient > 0 AND tsserver > 0)"
-USABLE = f"({HAS_TIMES} AND sessid <> '')"
+# Attributes arrive as events of the same name; the last non-empty value holds for the whole session.
+ATTRIBUTES = ("video_id", "video_name", "uadev", "geoip")
+STATEMENT_TYPE = "struct<tsclient: bigint, tsserver: bigint, value: string>"
+
+
+def statement() -> Column:
+    """A non-empty value together with the times that order it among others of its kind."""
+    return F.when(F.col("value") != "", F.struct("tsclient", "tsserver", "value"))
 
 
 class Fact(NamedTuple):
-    """``merge`` (min, max or sum) of ``value`` over a session's rows of one ``event``, or over all."""
+    """``merge`` of ``value`` over a session's rows of one ``event``, or over all its rows.
+
+    ``merge`` is ``F.min``, ``F.max`` or ``F.sum``; ``value`` names a column or makes one. A fact is null
+    for a session without a row that bears on it.
+    """
 
-    merge: str
-    value: str
+    merge: Callable[..., Column]
+    value: str | Callable[[], Column]
     event: str | None = None
 
+    def aggregate(self) -> Column:
+        """The aggregate that computes the fact from rows of the log."""
+        value = F.col(self.value) if isinstance(self.value, str) else self.value()
+        return self.merge(F.when(is_event(self.event), value) if self.event else value)
+
+
+def _count(event: str | None = None) -> Fact:
+    return Fact(F.sum, lambda: F.lit(1), event)
+
+
+def _well_formed_count(event: str) -> Fact:
+    return Fact(F.sum, lambda: F.when(values.well_formed(event), 1), event)
+
+
+def _sum_of_millionths(reading: Callable[[], Column], event: str) -> Fact:
+    return Fact(F.sum, lambda: values.millionths(reading()), event)
 
-# Attributes arrive as events of the same name; the last non-empty value holds for the whole session.
-ATTRIBUTES = ("video_id", "video_name", "uadev", "geoip")
-STATEMENT_TYPE = "struct<tsclient: bigint, tsserver: bigint, value: string>"
-_STATEMENT = "if(value <> '', struct(tsclient, tsserver, value), NULL)"
 
-# A fact is null for a session without a row that bears on it.
 FACTS = {
-    **{name: Fact("max", _STATEMENT, name) for name in ATTRIBUTES},
-    "events": Fact("sum", "1"),
-    "first_server_ms": Fact("min", "tsserver"),
-    "last_server_ms": Fact("max", "tsserver"),
-    "last_client_ms": Fact("max", "tsclient"),
-    "attempt_client_ms": Fact("min", "tsclient", "attempt"),
-    "play_client_ms": Fact("min", "tsclient", "playing"),
-    "play_server_ms": Fact("min", "tsserver", "playing"),
-    "ended_server_ms": Fact("min", "tsserver", "ended"),
-    "error_server_ms": Fact("min", "tsserver", "error"),
-    "attempts": Fact("sum", "1", "attempt"),
-    "errors": Fact("sum", "1", "error"),
-    "seeks": Fact("sum", "1", "seek"),
-    "stalls": Fact("sum", "1", "buffering"),
-    "watched_seconds": Fact("sum", values.WATCHED_SECONDS, "playing"),
-    "stall_ms": Fact("sum", values.STALL_MS, "buffering"),
-    "connection_stall_ms": Fact("sum", values.CONNECTION_STALL_MS, "buffering"),
-    "bitrate_sum": Fact("sum", values.BITRATE_KBPS, "bitrate"),
-    "bitrate_reports": Fact("sum", f"if({values.well_formed('bitrate')}, 1, NULL)", "bitrate"),
-    "frame_rate_sum": Fact("sum", values.FRAME_RATE, "framerate"),
-    "frame_rate_reports": Fact("sum", f"if({values.well_formed('framerate')}, 1, NULL)", "framerate"),
+    **{name: Fact(F.max, statement, name) for name in ATTRIBUTES},
+    "first_server_ms": Fact(F.min, "tsserver"),
+    "last_server_ms": Fact(F.max, "tsserver"),
+    "last_client_ms": Fact(F.max, "tsclient"),
+    "attempt_client_ms": Fact(F.min, "tsclient", "attempt"),
+    "play_client_ms": Fact(F.min, "tsclient", "playing"),
+    "play_server_ms": Fact(F.min, "tsserver", "playing"),
+    "ended_server_ms": Fact(F.min, "tsserver", "ended"),
+    "error_server_ms": Fact(F.min, "tsserver", "error"),
+    "events": _count(),
+    "attempts": _count("attempt"),
+    "errors": _count("error"),
+    "seeks": _count("seek"),
+    "stalls": _count("buffering"),
+    "watched_micros": _sum_of_millionths(values.watched_seconds, "playing"),
+    "stall_ms": Fact(F.sum, values.stall_ms, "buffering"),
+    "connection_stall_ms": Fact(F.sum, values.connection_stall_ms, "buffering"),
+    "bitrate_millionths": _sum_of_millionths(values.bitrate_kbps, "bitrate"),
+    "bitrate_reports": _well_formed_count("bitrate"),
+    "frame_rate_millionths": _sum_of_millionths(values.frame_rate, "framerate"),
+    "frame_rate_reports": _well_formed_count("framerate"),
 }
 
 TIMELINE = (
@@ -75,70 +99,115 @@ TIMELINE = (
     "error_server_ms",
 )
 
-# Expressions over the facts of a whole session.
-SESSION_DAY = utc_date("first_server_ms")
-PLAYED = "(play_server_ms IS NOT NULL)"
-STARTUP_MS = f"""if(play_client_ms - attempt_client_ms BETWEEN 0 AND {LONGEST_WAIT_MS},
-                    play_client_ms - attempt_client_ms, NULL)"""
-PLAY_START_MS = f"if({PLAYED}, {on_calendar('play_server_ms')}, NULL)"
-PLAY_END_MS = f"""if({PLAYED}, least({on_calendar("last_server_ms")},
-                                     {on_calendar("play_server_ms")} + {LONGEST_PLAY_MS}), NULL)"""
-START_FAILURE = f"(NOT {PLAYED} AND error_server_ms IS NOT NULL)"
-PLAYBACK_FAILURE = f"({PLAYED} AND error_server_ms IS NOT NULL)"
-EXIT_BEFORE_START = f"(NOT {PLAYED} AND error_server_ms IS NULL AND attempt_client_ms IS NOT NULL)"
-OUTCOME = f"""CASE WHEN {PLAYBACK_FAILURE} THEN 'playback_failure'
-                   WHEN {PLAYED} THEN if(ended_server_ms IS NULL, 'abandoned', 'ended')
-                   WHEN {START_FAILURE} THEN 'start_failure'
-                   WHEN {EXIT_BEFORE_START} THEN 'exit_before_start'
-                   ELSE 'no_attempt' END"""
-
-# Aggregate over facts: the time spent stalled or watching, of which rebuffering ratios are shares.
-SCREEN_TIME_MS = "(coalesce(sum(stall_ms), 0) + 1000 * coalesce(sum(watched_seconds), 0))"
+
+# Columns over the facts of a whole session.
+
+
+def first_day() -> Column:
+    """The ``day`` that a session belongs to: that of its first row."""
+    return times.utc_date("first_server_ms").alias("day")
+
+
+def played() -> Column:
+    """Whether the session is a play, that is, has any playing row."""
+    return F.isnotnull("play_server_ms")
+
+
+def play_start_ms() -> Column:
+    """The first millisecond in which a play is active; null for a session that never played."""
+    return times.on_calendar("play_server_ms")
+
+
+def play_end_ms() -> Column:
+    """The last millisecond in which a play is active."""
+    return F.least(times.on_calendar("last_server_ms"), play_start_ms() + LONGEST_PLAY_MS)
+
+
+def startup_ms() -> Column:
+    """The wait from the first attempt to the first frame; null if it is unknown or implausible."""
+    wait_ms = F.col("play_client_ms") - F.col("attempt_client_ms")
+    return F.when(wait_ms.between(0, LONGEST_WAIT_MS), wait_ms)
+
+
+def outcome() -> Column:
+    """How the session went. An error outweighs everything else, whenever it came."""
+    has_played, has_error = played(), F.isnotnull("error_server_ms")
+    return (
+        F.when(has_played & has_error, "playback_failure")
+        .when(has_error, "start_failure")
+        .when(has_played & F.isnotnull("ended_server_ms"), "ended")
+        .when(has_played, "abandoned")
+        .when(F.isnotnull("attempt_client_ms"), "exit_before_start")
+        .otherwise("no_attempt")
+    )
+
+
+def total_watched_seconds() -> Column:
+    """Aggregate: the time spent watching."""
+    return total("watched_micros") / MILLION
+
+
+def total_screen_ms() -> Column:
+    """Aggregate: the time spent stalled or watching, of which rebuffering ratios are shares."""
+    return total("stall_ms") + total("watched_micros") / 1000
+
+
+# From rows to facts.
+
+
+def _has_times() -> Column:
+    return (F.col("tsclient") > 0) & (F.col("tsserver") > 0)
 
 
 def usable(events: DataFrame, *kinds: str) -> DataFrame:
     """The rows that have both times and a session, of the given kinds of event or of all."""
-    rows = events.where(f"{USABLE} AND {one_of('event', kinds)}" if kinds else USABLE)
-    return rows.select(EVENT_COLUMNS)
+    rows = events.select(EVENT_COLUMNS).where(_has_times() & (F.col("sessid") != ""))
+    return rows.where(F.col("event").isin(sorted(kinds))) if kinds else rows
 
 
-def rows_for(events: DataFrame, facts: Collection[str]) -> DataFrame:
+def _rows_for(events: DataFrame, facts: Collection[str]) -> DataFrame:
     """The usable rows that bear on some facts.
 
     Exact repeats would inflate a sum but cannot move a minimum or maximum, so only the kinds of event
     that are summed pay for the shuffle that removes them.
     """
     kinds = {FACTS[name].event for name in facts}
-    summed = {FACTS[name].event for name in facts if FACTS[name].merge == "sum"}
+    summed = {FACTS[name].event for name in facts if FACTS[name].merge is F.sum}
     rows = usable(events) if None in kinds else usable(events, *kinds)
     if not summed:
         return rows
     if None in summed or summed == kinds:
         return rows.distinct()
-    is_summed = one_of("event", summed)
-    stated = kinds.intersection(ATTRIBUTES)
-    value = f"if({one_of('event', stated)}, value, '')" if stated else "''"
-    others = rows.where(f"NOT {is_summed}").selectExpr("* EXCEPT (value)", f"{value} AS value")
+    is_summed = F.col("event").isin(sorted(summed))
+    others = rows.where(~is_summed)
+    if kinds.isdisjoint(ATTRIBUTES):
+        others = others.withColumn("value", F.lit(""))
     return rows.where(is_summed).distinct().unionByName(others)
 
 
 def aggregates(facts: Collection[str]) -> list[Column]:
-    """The aggregates that compute facts from :func:`rows_for` them."""
+    """The aggregates that compute facts from rows. Those that are summed must be free of repeats."""
+    return [FACTS[name].aggregate().alias(name) for name in facts]
+
 
-    def aggregate(fact: Fact) -> str:
-        return f"{fact.merge}({fact.value})" + (f" FILTER (WHERE event = '{fact.event}')" if fact.event else "")
+def merges(facts: Collection[str]) -> list[Column]:
+    """The aggregates that compute facts from the same facts of parts."""
+    return [FACTS[name].merge(name).alias(name) for name in facts]
 
-    return named(**{name: aggregate(FACTS[name]) for name in facts})
 
+def summarize(events: DataFrame, facts: Sequence[str], *parts: Column) -> DataFrame:
+    """Facts per session, or per part of a session if further grouping columns are given."""
+    return _rows_for(events, facts).groupBy("sessid", *parts).agg(*aggregates(facts))
 
-def summarize(events: DataFrame, facts: Sequence[str], **parts: str) -> DataFrame:
-    """Facts per session, or per part of a session if keywords name further grouping expressions."""
-    return rows_for(events, facts).groupBy("sessid", *named(**parts)).agg(*aggregates(facts))
+
+def stated_values(statements: DataFrame, names: Collection[str]) -> DataFrame:
+    """Replace the winning :func:`statement` of each named attribute by its bare value."""
+    return statements.withColumns({name: F.col(f"{name}.value") for name in names})
 
 
 def attributes(events: DataFrame, *names: str) -> DataFrame:
     """The values of some attributes, for each session that has a row for any of them."""
-    return summarize(events, names).selectExpr("sessid", *(f"{name}.value AS {name}" for name in names))
+    return stated_values(summarize(events, names), names)
 
 
 def describe(events: DataFrame, *columns: str) -> DataFrame:
@@ -153,35 +222,43 @@ def describe(events: DataFrame, *columns: str) -> DataFrame:
 
 def describe_with_video(events: DataFrame, *columns: str) -> DataFrame:
     """:func:`describe` for the sessions that name a video, with their ``video_id``."""
-    return describe(events, "video_id", *columns).where("video_id IS NOT NULL")
+    return describe(events, "video_id", *columns).where(F.isnotnull("video_id"))
+
+
+# Tables of sessions.
 
 
 def attribute_table(events: DataFrame) -> DataFrame:
     """Every session with its four attributes and the number of different videos it named."""
-    video_count = named(video_count="count(DISTINCT if(event = 'video_id' AND value <> '', value, NULL))")
-    stated = rows_for(events, ATTRIBUTES).groupBy("sessid").agg(*aggregates(ATTRIBUTES), *video_count)
+    named_video = F.when(is_event("video_id") & (F.col("value") != ""), F.col("value"))
+    statements = usable(events, *ATTRIBUTES).groupBy("sessid")
+    stated = statements.agg(*aggregates(ATTRIBUTES), F.count_distinct(named_video).alias("video_count"))
     sessions = usable(events).select("sessid").distinct()
-    return sessions.join(stated, "sessid", "left").selectExpr(
-        "sessid",
-        *(f"{name}.value AS {name}" for name in ATTRIBUTES),
-        "coalesce(video_count, 0) AS video_count",
-    )
+    return sessions.join(stated_values(stated, ATTRIBUTES), "sessid", "left").fillna({"video_count": 0})
 
 
 def fact_table(events: DataFrame) -> DataFrame:
     """Every session with its timeline, watch time and outcome."""
-    return summarize(events, [*TIMELINE, "watched_seconds"]).selectExpr(
-        "sessid", *TIMELINE, "coalesce(double(watched_seconds), 0D) AS watched_seconds", f"{OUTCOME} AS outcome"
+    return summarize(events, [*TIMELINE, "watched_micros"]).select(
+        "sessid",
+        *TIMELINE,
+        (F.zeroifnull("watched_micros") / MILLION).alias("watched_seconds"),
+        outcome().alias("outcome"),
     )
 
 
-def with_attributes(events: DataFrame) -> DataFrame:
-    """Each distinct row with its session's attributes, and in ``lacks`` what keeps it from analysis.
+def with_attributes(events: DataFrame, stated: DataFrame) -> DataFrame:
+    """Each distinct usable row of a session that names a video, with the session's :func:`attributes`."""
+    rows = salted_lookup(usable(events).distinct(), stated, ["sessid"], times.floor_to("tsserver", SLICE_MS))
+    return rows.where(F.isnotnull("video_id")).select(*EVENT_COLUMNS, *ATTRIBUTES)
 
-    ``lacks`` is 'time', 'session', 'video' or null.
-    """
-    rows = events.select(EVENT_COLUMNS).distinct()
-    joined = salted_lookup(rows, attributes(events, *ATTRIBUTES), "sessid", f"tsserver div {SLICE_MS}")
-    lacks = f"""CASE WHEN NOT {HAS_TIMES} THEN 'time' WHEN sessid = '' THEN 'session'
-                     WHEN video_id IS NULL THEN 'video' END"""
-    return joined.selectExpr(*EVENT_COLUMNS, *ATTRIBUTES, f"{lacks} AS lacks")
+
+def left_out(events: DataFrame, stated: DataFrame) -> DataFrame:
+    """One row that counts the rows of the log which :func:`with_attributes` skips, by their first lack."""
+    has_times, has_session = F.col("has_times"), F.col("sessid") != ""
+    counts = events.groupBy("sessid", _has_times().alias("has_times")).count()
+    return counts.join(stated, "sessid", "left").agg(
+        total_if(~has_times, "count").alias("no_time"),
+        total_if(has_times & ~has_session, "count").alias("no_session"),
+        total_if(has_times & has_session & F.isnull("video_id"), "count").alias("no_video"),
+    )

@@ -4,51 +4,53 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions import values
-from playledger.functions.columns import named
-from playledger.functions.times import utc_date
+from playledger.functions import times, values
 from playledger.operators import mart, sessions
-from playledger.operators.dashboards import METRIC_DAY, ROLLUP_LEVEL
+from playledger.operators.dashboards import at_four_levels
 from playledger.schemas import MART_KEY
 
 # Sketches have 2^14 slots, which gives a standard error of 0.8%.
 _SKETCH_BITS = 14
+_STALL_PERCENTILES = (50, 95, 99)
 
 
 def device_sketches(events: DataFrame) -> DataFrame:
-    """A HyperLogLog sketch of the devices of each hour and video, at most 16 kB in size."""
-    sketch = f"hll_sketch_agg(uadev, {_SKETCH_BITS})"
-    return mart.device_hours(events).groupBy(MART_KEY).agg(*named(devices=sketch))
+    """A HyperLogLog sketch of the ``devices`` of each hour and video, at most 16 kB in size."""
+    sketch = F.hll_sketch_agg("uadev", _SKETCH_BITS)
+    return mart.device_hours(events).groupBy(MART_KEY).agg(sketch.alias("devices"))
+
+
+def united_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per hour and video from several. A device that is in more than one counts once."""
+    return sketches.groupBy(MART_KEY).agg(F.hll_union_agg("devices").alias("devices"))
 
 
 def device_rollup(sketches: DataFrame) -> DataFrame:
     """Distinct devices per day and video, per day, per video and overall, from hourly sketches alone."""
-    groups = sketches.selectExpr("*", f"{METRIC_DAY} AS day").cube("day", "video_id")
-    estimates = groups.agg(
-        *named(level=ROLLUP_LEVEL, approx_devices="hll_sketch_estimate(hll_union_agg(devices))")
-    )
-    return estimates.select("level", "day", "video_id", "approx_devices")
+    return at_four_levels(sketches, approx_devices=F.hll_sketch_estimate(F.hll_union_agg("devices")))
 
 
 def stall_quantiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Median and tail stall length per day and cause, each within ``rank_error`` of its true rank."""
     stalls = sessions.usable(events, "buffering").where(values.well_formed("buffering")).distinct()
-    quantiles = f"percentile_approx({values.STALL_MS}, array(0.5, 0.95, 0.99), {int(1 / rank_error)})"
-    groups = stalls.groupBy(*named(day=utc_date("tsserver"), cause=values.STALL_CAUSE))
-    return groups.agg(*named(stalls="count(*)", ms=quantiles)).selectExpr(
-        "day", "cause", "stalls", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms"
+    shares = [percent / 100 for percent in _STALL_PERCENTILES]
+    groups = stalls.groupBy(times.utc_date("tsserver").alias("day"), values.stall_cause().alias("cause")).agg(
+        F.count("*").alias("stalls"),
+        F.percentile_approx(values.stall_ms(), shares, int(1 / rank_error)).alias("lengths"),
     )
+    lengths = {f"p{percent}_ms": F.get("lengths", place) for place, percent in enumerate(_STALL_PERCENTILES)}
+    return groups.withColumns(lengths).drop("lengths")
 
 
 def heavy_sessions(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Every session with at least ``share`` of a day's rows, and none with less than 3/4 of that.
 
     This is lossy counting. Each Arrow batch reports only the sessions with a quarter of the share in
-    it, and a count for all others together. What goes unreported of a session is thus below a quarter
-    of the share of its day, and ordinary sessions are never shuffled.
+    it, and under the id '' a count for all others together. What goes unreported of a session is thus
+    below a quarter of the share of its day, and ordinary sessions are never shuffled.
     """
     slack = share / 4
 
@@ -61,31 +63,35 @@ def heavy_sessions(events: DataFrame, share: float = 0.01) -> DataFrame:
             totals = counts.group_by(["day", "name"]).aggregate([("count_all", "sum")])
             yield from totals.rename_columns(["day", "sessid", "rows"]).to_batches()
 
-    rows = events.where("tsserver > 0 AND sessid <> ''").select(*named(day=utc_date("tsserver")), "sessid")
-    reports = rows.mapInArrow(frequent, "day date, sessid string, rows bigint")
-    counts = reports.groupBy("day", "sessid").agg(*named(approx_rows="sum(rows)"))
-    days = counts.groupBy("day").agg(*named(day_rows="sum(approx_rows)"))
-    return counts.join(days, "day").where(f"if(sessid = '', 0, approx_rows) >= {share - slack}D * day_rows")
+    has_session = F.col("sessid") != ""
+    rows = events.where((F.col("tsserver") > 0) & has_session)
+    dated = rows.select(times.utc_date("tsserver").alias("day"), "sessid")
+    reports = dated.mapInArrow(frequent, "day date, sessid string, rows bigint")
+    counts = reports.groupBy("day", "sessid").agg(F.sum("rows").alias("approx_rows"))
+    days = counts.groupBy("day").agg(F.sum("approx_rows").alias("day_rows"))
+    # As one condition over both sides, this leaves them the same plan, so the log is read once.
+    is_heavy = F.when(has_session, F.col("approx_rows")) >= (share - slack) * F.col("day_rows")
+    return counts.join(days, "day").where(is_heavy)
 
 
 def audience_overlap(events: DataFrame, videos: int = 50) -> DataFrame:
     """For each pair of the videos with most sessions, the devices that they reach together and share.
 
-    Audiences are theta sketches, and only the sketches of the ``videos`` leaders are paired.
+    Only the leaders' audiences are summed up, as theta sketches, and only those sketches are paired.
     """
     viewers = sessions.attributes(events, "video_id", "uadev").dropna()
-    audiences = viewers.groupBy("video_id").agg(
-        *named(sessions="count(*)", devices=f"theta_sketch_agg(uadev, {_SKETCH_BITS})")
-    )
-    leaders = audiences.orderBy(F.desc("sessions"), "video_id").limit(videos)
-    leaders = leaders.selectExpr("video_id", "devices", "row_number() OVER (ORDER BY video_id) AS number")
-    first = leaders.selectExpr("video_id AS video_a", "devices AS a", "number")
-    second = leaders.where("number > 1").selectExpr(
-        "video_id AS video_b", "devices AS b", "explode(sequence(1, number - 1)) AS number"
-    )
-    return second.join(first, "number").selectExpr(
+    leaders = viewers.groupBy("video_id").count().orderBy(F.desc("count"), "video_id").limit(videos)
+    numbered = leaders.select("video_id", F.row_number().over(Window.orderBy("video_id")).alias("number"))
+    leading = viewers.join(numbered, "video_id").groupBy("video_id", "number")
+    audiences = leading.agg(F.theta_sketch_agg("uadev", _SKETCH_BITS).alias("devices"))
+
+    earlier_numbers = F.sequence(F.lit(0), F.col("number") - 1)
+    first = audiences.withColumnsRenamed({"video_id": "video_a", "devices": "a"})
+    second = audiences.withColumnsRenamed({"video_id": "video_b", "devices": "b"})
+    pairs = second.withColumn("number", F.explode(earlier_numbers)).join(first, "number")
+    return pairs.select(
         "video_a",
         "video_b",
-        f"theta_sketch_estimate(theta_union(a, b, {_SKETCH_BITS})) AS approx_reach",
-        "theta_sketch_estimate(theta_intersection(a, b)) AS approx_shared",
+        F.theta_sketch_estimate(F.theta_union("a", "b", _SKETCH_BITS)).alias("approx_reach"),
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("approx_shared"),
     )

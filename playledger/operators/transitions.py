@@ -1,11 +1,15 @@
 """The player as a Markov chain: observed steps between its states, and where they lead in the end."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
 
-from playledger.functions.columns import named, one_of
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from playledger.functions.arithmetic import ratio, total_if
 from playledger.operators import sessions
-from playledger.operators.scans import rows_before
-from playledger.operators.timelines import CLIENT_SLICE
+from playledger.operators.skew import rows_before
+from playledger.operators.timelines import client_slice
 
 STATES = ("attempt", "playing", "seek", "buffering")
 _CLOSING_EVENTS = ("error", "ended")
@@ -13,34 +17,48 @@ _CLOSING_EVENTS = ("error", "ended")
 OUTCOMES = (*_CLOSING_EVENTS, "left")
 
 
-def session_steps(events: DataFrame) -> DataFrame:
-    """How many ``steps`` lead from ``state`` to ``target``, per session, up to its first end or error.
+def _closes() -> Column:
+    return F.col("state").isin(*_CLOSING_EVENTS)
 
-    Steps are counted within slices of client time. A slice leaves a few rows, from which the steps
-    between slices are filled in.
+
+def _steps_in_slices(events: DataFrame) -> DataFrame:
+    """Count the steps within each slice, up to its first closing event.
+
+    ``entry`` is the slice's first state. The step out of its last row has no ``target`` yet.
     """
-    closes, order = one_of("state", _CLOSING_EVENTS), ["tsclient", "tsserver", "state"]
-    rows = sessions.usable(events, *STATES, *_CLOSING_EVENTS).distinct()
-    in_slice = f"OVER (PARTITION BY sessid, slice ORDER BY {', '.join(order)})"
-    linked = rows.selectExpr("*", "event AS state", f"{CLIENT_SLICE} AS slice").selectExpr(
-        "sessid",
-        "slice",
+    key, order = ["sessid", "slice"], ["tsclient", "tsserver", "state"]
+    in_slice = Window.partitionBy(*key).orderBy(*order)
+    rows = sessions.usable(events, *STATES, *_CLOSING_EVENTS).distinct().withColumnRenamed("event", "state")
+    linked = rows.withColumn("slice", client_slice()).select(
+        *key,
         "state",
-        f"first(state) {in_slice} AS entry",
-        f"lead(state) {in_slice} AS target",
-        f"coalesce(bool_or({closes}) {rows_before(['sessid', 'slice'], order)}, false) AS closed",
+        F.first("state").over(in_slice).alias("entry"),
+        F.lead("state").over(in_slice).alias("target"),
+        F.count_if(_closes()).over(rows_before(key, order)).alias("closings"),
     )
-    counted = linked.where("NOT closed").groupBy("sessid", "slice", "entry", "state", "target").count()
-    next_entry = """last(entry) OVER (PARTITION BY sessid ORDER BY slice DESC
-                                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    joined = counted.selectExpr(
-        "sessid",
-        "state",
-        f"coalesce(target, {next_entry}, 'left') AS target",
-        "count AS steps",
-        f"slice > min(if({closes}, slice, NULL)) OVER (PARTITION BY sessid) AS closed",
+    return linked.where("closings = 0").groupBy(*key, "entry", "state", "target").count()
+
+
+def session_steps(events: DataFrame) -> DataFrame:
+    """How many ``steps`` lead from ``state`` to ``target``, per session, up to its first end or error.
+
+    A slice of client time leaves a few rows however many events it has, so the steps between slices
+    can be filled in per session.
+    """
+    session = Window.partitionBy("sessid")
+    later_slices = session.orderBy(F.desc("slice")).rangeBetween(Window.unboundedPreceding, -1)
+    linked = _steps_in_slices(events).withColumns(
+        {
+            "target": F.coalesce("target", F.last("entry").over(later_slices), F.lit("left")),
+            "closing_slice": F.min(F.when(_closes(), F.col("slice"))).over(session),
+        }
     )
-    return joined.where(f"closed IS NOT TRUE AND NOT {closes}").drop("closed")
+    on_path = linked.where(~_closes() & (F.col("slice") <= F.coalesce("closing_slice", "slice")))
+    return on_path.select("sessid", "state", "target", F.col("count").alias("steps"))
+
+
+def _weight(source: str, target: str) -> Column:
+    return F.col(f"{source}_{target}")
 
 
 def _bypass(chain: DataFrame, state: str, targets: list[str]) -> DataFrame:
@@ -48,32 +66,36 @@ def _bypass(chain: DataFrame, state: str, targets: list[str]) -> DataFrame:
 
     This is Gaussian elimination without subtraction: it is stable, and zeros stay exactly zero.
     """
-    leaving = " + ".join(f"{state}_{target}" for target in targets)
-    weights = [
-        f"{state}_{target} / leaving AS {source}_{target}"
-        if source == state
-        else f"{source}_{target} + {source}_{state} * {state}_{target} / leaving AS {source}_{target}"
+    leaving = reduce(operator.add, (_weight(state, target) for target in targets))
+    chances = {f"{state}_{target}": ratio(_weight(state, target), leaving) for target in targets}
+    rerouted = {
+        f"{source}_{target}": _weight(source, target) + _weight(source, state) * _weight(state, target)
         for source in STATES
         for target in targets
-    ]
-    summed = chain.selectExpr("*", f"if({leaving} > 0, {leaving}, 1D) AS leaving")
-    return summed.selectExpr("video_id", *weights)
+        if source != state
+    }
+    return chain.withColumns(chances).withColumns(rerouted)
 
 
 def outcome_chances(events: DataFrame) -> DataFrame:
-    """Per video and observed state, the chances that a walk from it ends in each of the outcomes."""
+    """Per video and observed state, the chances that a walk from it ends in each of the outcomes.
+
+    A video's chain is one row with a column per pair of states, so all videos are solved side by side.
+    """
     steps = session_steps(events).join(sessions.attributes(events, "video_id").dropna(), "sessid")
-    counts = steps.groupBy("video_id", "state", "target").agg(*named(steps="double(sum(steps))"))
+    pair = F.concat_ws("_", "state", "target").alias("pair")
+    counts = steps.groupBy("video_id", pair).agg(F.sum("steps").cast("double").alias("steps"))
+
     targets = [*STATES, *OUTCOMES]
-    weights = {
-        f"{source}_{target}": f"sum(if(state = '{source}' AND target = '{target}', steps, 0D))"
-        for source in STATES
-        for target in targets
-    }
-    chain = counts.groupBy("video_id").agg(*named(**weights))
+    pairs = [f"{source}_{target}" for source in STATES for target in targets]
+    weights = (total_if(F.col("pair") == name, "steps").alias(name) for name in pairs)
+    chain = counts.groupBy("video_id").agg(*weights)
     for state in STATES:
         targets.remove(state)
         chain = _bypass(chain, state, targets)
-    cells = ", ".join(f"'{state}', " + ", ".join(f"{state}_{end}" for end in OUTCOMES) for state in STATES)
-    rows = f"stack({len(STATES)}, {cells}) AS (state, p_error, p_ended, p_left)"
-    return chain.selectExpr("video_id", rows).where("p_error + p_ended + p_left > 0")
+
+    per_state = [
+        F.struct(F.lit(state).alias("state"), *(_weight(state, end).alias(f"p_{end}") for end in OUTCOMES))
+        for state in STATES
+    ]
+    return chain.select("video_id", F.inline(F.array(*per_state))).where("p_error + p_ended + p_left > 0")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import sketches
-from playledger.schemas import EVENT_LOG, HOURLY_VIDEO_METRICS, MART_KEY, Layout
+from playledger.schemas import EVENT_LOG, HOURLY_VIDEO_METRICS, Layout
 from playledger.sources.day_table import DayTable
 from playledger.sources.inputs import read_table
-from playledger.sources.merge import upsert_within_days
-from playledger.sources.workspace import output_folder
+from playledger.sources.merge import days_of
+from playledger.sources.workspace import cached, output_folder
 
 __all__ = [
     "approx_unique_devices_rollup",
@@ -19,19 +19,32 @@ __all__ = [
 DEVICE_SKETCHES = Layout(
     "device_sketches",
     {"metric_hour": "timestamp", "video_id": "string", "devices": "binary"},
-    day=HOURLY_VIDEO_METRICS.day,
+    time="metric_hour",
     order=HOURLY_VIDEO_METRICS.order,
     day_column="metric_date",
 )
 
 
+def _add_sketches(table: DayTable, fresh: DataFrame) -> None:
+    """Unite fresh sketches with the stored ones, which may stem from events that have since expired."""
+    if not table.version().folders:
+        table.append(fresh)
+        return
+
+    def united(stored: DataFrame) -> DataFrame:
+        return sketches.united_sketches(stored.select(fresh.columns).union(fresh))
+
+    with cached(fresh):
+        table.rewrite(days_of(fresh, table.layout.day()), united)
+
+
 def approx_unique_devices_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate distinct devices per day, per video and overall from stored hourly sketches.
 
     Sketches of earlier runs stay in the table, so the estimates reach back beyond the log's retention.
     """
     table = DayTable(spark, output_folder(spark, out_dir), DEVICE_SKETCHES)
-    upsert_within_days(table, sketches.device_sketches(read_table(spark, data_dir, EVENT_LOG)), MART_KEY)
+    _add_sketches(table, sketches.device_sketches(read_table(spark, data_dir, EVENT_LOG)))
     return sketches.device_rollup(table.read())
 
 

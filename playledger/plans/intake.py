@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.functions.times import epoch_ms
 from playledger.operators import dead_letters, messages, requests
-from playledger.schemas import EVENT_LOG, INVALID_EVENT_LOG, RAW_MESSAGES, REQUESTS
+from playledger.schemas import DLQ, EVENT_LOG, INVALID_EVENT_LOG, RAW, RAW_MESSAGES, REQUESTS
 from playledger.sources.inputs import read_table
 from playledger.sources.merge import store
-from playledger.sources.topics import DLQ, RAW, open_topics
+from playledger.sources.topics import open_topics
 from playledger.sources.workspace import fresh_path, output_folder
 
 __all__ = [
@@ -72,7 +72,7 @@ def replay_topic_range(
     """Read what both topics took in from ``start`` until before ``end``, undecoded and numbered."""
     topics, from_ms = open_topics(spark, data_dir), epoch_ms(start)
     both = topics.read(RAW, from_ms).unionByName(topics.read(DLQ, from_ms))
-    return messages.stretch(both, from_ms, epoch_ms(end))
+    return messages.taken_between(both, from_ms, epoch_ms(end))
 
 
 def encode_event_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

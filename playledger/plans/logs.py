@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.functions.times import epoch_ms
 from playledger.operators import logs, messages
-from playledger.schemas import EVENT_COLUMNS, EVENT_LOG, INVALID_EVENT_LOG
+from playledger.schemas import EVENT_COLUMNS, EVENT_LOG, INVALID_EVENT_LOG, RAW
 from playledger.sources.inputs import read_table
-from playledger.sources.topics import RAW, open_topics
+from playledger.sources.topics import open_topics
 
 __all__ = [
     "scan_event_log",

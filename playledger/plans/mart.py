@@ -3,13 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.operators import mart, messages
 from playledger.plans.mart_store import MART_REJECTS, MartStore
-from playledger.schemas import EVENT_LOG, MART_COLUMNS, MART_KEY, METRICS_HISTORY
+from playledger.schemas import EVENT_LOG, MART_COLUMNS, MART_KEY, METRICS_HISTORY, RAW
 from playledger.sources.inputs import read_table, stored_copy
-from playledger.sources.merge import store, upsert
-from playledger.sources.topics import RAW, open_topics
+from playledger.sources.merge import store, upsert_days
+from playledger.sources.topics import open_topics
 from playledger.sources.workspace import output_folder
 
 __all__ = [
@@ -51,12 +52,13 @@ def upsert_hourly_metrics(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = output_folder(spark, out_dir)
     fresh = _build(spark, data_dir, out_dir).metrics
     history = stored_copy(spark, data_dir, out_dir, METRICS_HISTORY)
-    old_keys = read_table(spark, data_dir, METRICS_HISTORY).selectExpr(*MART_KEY, "true AS was_stored")
-    upsert(history, fresh.read(), MART_KEY, fresh.version().days)
-    fresh_keys = fresh.read().selectExpr(*MART_KEY, "true AS is_fresh")
+    old_keys = read_table(spark, data_dir, METRICS_HISTORY).select(*MART_KEY, F.lit(True).alias("was_stored"))
+    upsert_days(history, fresh.read(), MART_KEY, fresh.version().days)
+
+    fresh_keys = fresh.read().select(*MART_KEY, F.lit(True).alias("is_fresh"))
     merged = history.read().join(fresh_keys, MART_KEY, "left").join(old_keys, MART_KEY, "left")
-    action = "if(is_fresh, if(was_stored, 'updated', 'inserted'), 'kept') AS action"
-    return merged.selectExpr(*MART_COLUMNS, action)
+    action = F.when(F.isnull("is_fresh"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    return merged.select(*MART_COLUMNS, action.alias("action"))
 
 
 def refresh_metrics_for_new_events(
@@ -66,11 +68,10 @@ def refresh_metrics_for_new_events(
 
     The first run builds the mart from the event log.
     """
-    out_dir = output_folder(spark, out_dir)
-    log, tables = stored_copy(spark, data_dir, out_dir, EVENT_LOG), MartStore(spark, out_dir)
+    log, tables = read_table(spark, data_dir, EVENT_LOG), MartStore(spark, output_folder(spark, out_dir))
     if not tables.is_built():
-        tables.build(log.read())
-    tables.refresh(log, messages.events_of(open_topics(spark, data_dir).read(RAW)))
+        tables.build(log)
+    tables.refresh(messages.events_of(open_topics(spark, data_dir).read(RAW)), log)
     tables.purge()
     return tables.read()
 

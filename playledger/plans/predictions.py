@@ -4,8 +4,10 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.functions.times import epoch_ms
+from playledger.functions.values import MILLION
 from playledger.models import first_frame, forecast, segments
 from playledger.schemas import EVENT_LOG, METRICS_HISTORY
 from playledger.sources.inputs import read_table
@@ -23,8 +25,8 @@ logger = logging.getLogger(__name__)
 
 def _split(plays: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """The plays first seen before the cutoff, and the others."""
-    stored, earlier = materialize(plays), f"first_server_ms < {epoch_ms(cutoff)}"
-    return stored.where(earlier), stored.where(f"NOT {earlier}")
+    stored, earlier = materialize(plays), F.col("first_server_ms") < epoch_ms(cutoff)
+    return stored.where(earlier), stored.where(~earlier)
 
 
 def _saved(model: PipelineModel, out_dir: str, name: str) -> PipelineModel:
@@ -44,7 +46,7 @@ def predict_session_stalls(
 ) -> DataFrame:
     """Predict at the first frame whether a play will stall because of its connection; save the model."""
     plays = first_frame.plays_at_first_frame(read_table(spark, data_dir, EVENT_LOG), "connection_stall_ms")
-    training, later = _split(plays.selectExpr("*", "connection_stall_ms IS NOT NULL AS stalled"), cutoff)
+    training, later = _split(plays.withColumn("stalled", F.isnotnull("connection_stall_ms")), cutoff)
     model = _saved(first_frame.train_stall_model(training), output_folder(spark, out_dir), "stalls")
     return first_frame.score_stalls(model, later).select("sessid", "stalled", "probability")
 
@@ -53,9 +55,9 @@ def predict_watch_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = "2025-10-31"
 ) -> DataFrame:
     """Predict at the first frame how long a play will be watched; save the model."""
-    plays = first_frame.plays_at_first_frame(read_table(spark, data_dir, EVENT_LOG), "watched_seconds")
-    minutes = "coalesce(double(watched_seconds), 0D) / 60 AS watched_minutes"
-    training, later = _split(plays.selectExpr("*", minutes), cutoff)
+    plays = first_frame.plays_at_first_frame(read_table(spark, data_dir, EVENT_LOG), "watched_micros")
+    minutes = F.zeroifnull("watched_micros") / MILLION / 60
+    training, later = _split(plays.withColumn("watched_minutes", minutes), cutoff)
     model = _saved(first_frame.train_watch_time_model(training), output_folder(spark, out_dir), "watch_time")
     return first_frame.score_watch_time(model, later).select("sessid", "watched_minutes", "predicted_minutes")
 

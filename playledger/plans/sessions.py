@@ -2,14 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from playledger.functions.columns import named
-from playledger.functions.times import day_key
 from playledger.operators import sessions, timelines
 from playledger.schemas import EVENT_LOG, Layout
 from playledger.sources.inputs import read_table
 from playledger.sources.merge import store
+from playledger.sources.workspace import materialize
 
 __all__ = [
     "session_attributes",
@@ -31,10 +30,9 @@ SESSION_FACTS = Layout(
         "watched_seconds": "double",
         "outcome": "string",
     },
-    day=day_key("first_server_ms"),
+    time="first_server_ms",
     order=("sessid",),
 )
-ENRICHED_EVENTS = EVENT_LOG.variant("enriched_events", **dict.fromkeys(sessions.ATTRIBUTES, "string"))
 
 
 def session_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +45,12 @@ def session_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return store(sessions.fact_table(read_table(spark, data_dir, EVENT_LOG)), out_dir, SESSION_FACTS)
 
 
-def enriched_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each distinct event with its session's attributes, and log how many had to be left out."""
-    left_out = Observation()
-    counts = named(**{f"no_{need}": f"count_if(lacks = '{need}')" for need in ("time", "session", "video")})
-    rows = sessions.with_attributes(read_table(spark, data_dir, EVENT_LOG)).observe(left_out, *counts)
-    stored = store(rows.where("lacks IS NULL").drop("lacks"), out_dir, ENRICHED_EVENTS)
-    logger.info("Distinct events left out: %s", left_out.get)
-    return stored
+def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each distinct event its session's attributes, and log how many rows had to be left out."""
+    events = read_table(spark, data_dir, EVENT_LOG)
+    stated = materialize(sessions.attributes(events, *sessions.ATTRIBUTES))
+    logger.info("Rows left out of the enriched events: %s", sessions.left_out(events, stated).first().asDict())
+    return sessions.with_attributes(events, stated)
 
 
 def seek_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,23 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from playledger.functions.times import day_key
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name and columns, the expression that gives a row's day, and the order within a file."""
+    """How a table is stored.
+
+    ``time`` names the column whose UTC day is a row's partition: a timestamp, or epoch milliseconds.
+    ``order`` is the order of the rows within a file, which lets lookups skip most of it.
+    """
 
     name: str
     columns: Mapping[str, str]
-    day: str
+    time: str
     order: tuple[str, ...] = ()
     day_column: str = "event_date"
 
@@ -21,6 +28,11 @@ class Layout:
         """The columns as a DDL string, without the day."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    def day(self) -> Column:
+        """A row's partition, as yyyymmdd."""
+        ms = F.unix_millis(self.time) if self.columns[self.time] == "timestamp" else self.time
+        return day_key(ms).alias(self.day_column)
+
     def variant(self, name: str, **more_columns: str) -> "Layout":
         """The same layout for a table with another name and perhaps further columns."""
         return replace(self, name=name, columns={**self.columns, **more_columns})
@@ -35,20 +47,24 @@ REQUESTS = Layout(
         "user_agent": "string",
         "body": "string",
     },
-    day=day_key("arrival_ms"),
+    time="arrival_ms",
 )
 
+# What jobs call the topic of accepted records and the topic of dead letters.
+RAW = "raw"
+DLQ = "dlq"
+
 RAW_MESSAGES = Layout(
     "raw_messages",
     {"topic_partition": "bigint", "topic_offset": "bigint", "broker_ts": "timestamp", "message": "string"},
-    day=day_key("unix_millis(broker_ts)"),
+    time="broker_ts",
 )
 DLQ_MESSAGES = RAW_MESSAGES.variant("dlq_messages")
 
 EVENT_LOG = Layout(
     "event_log",
     {"tsclient": "bigint", "tsserver": "bigint", "sessid": "string", "event": "string", "value": "string"},
-    day=day_key("tsserver"),
+    time="tsserver",
     order=("event", "tsserver", "sessid"),
 )
 EVENT_COLUMNS = list(EVENT_LOG.columns)
@@ -62,7 +78,7 @@ INVALID_EVENT_LOG = Layout(
         "error_reason": "string",
         "raw_payload": "string",
     },
-    day=day_key("tsserver"),
+    time="tsserver",
     order=("error_reason", "tsserver"),
 )
 
@@ -90,7 +106,7 @@ HOURLY_VIDEO_METRICS = Layout(
         "connection_induced_rebuffering_ratio": "float",
         "average_frame_rate": "float",
     },
-    day=day_key("unix_millis(metric_hour)"),
+    time="metric_hour",
     order=("video_id", "metric_hour"),
     day_column="metric_date",
 )

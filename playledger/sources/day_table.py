@@ -1,14 +1,15 @@
 """Day-partitioned Parquet tables whose changes appear whole or not at all.
 
-Overwriting partitions in place deletes a day before its replacement is there, so a job that stops
-at the wrong moment loses rows. Here every write goes to a new folder, and a small JSON file then
-names the day folders that make up the table::
+Overwriting partitions in place deletes a day before its replacement is there, so a job that stops at
+the wrong moment loses rows; and a folder that Spark's file sink writes cannot be compacted or expired
+at all. Here every write is an ordinary partitioned Parquet write to a new folder, and a small JSON file
+then names the day folders that make up the table::
 
     event_log/write=3f2a.../event_date=20251101/part-....parquet
     event_log/_versions/0000000007.json
 
 A stopped job leaves at most a folder that no version names. Folders that drop out of the table are
-deleted only by the run that wrote them; :meth:`DayTable.unused_folders` lists the others.
+deleted only by the run that wrote them; :func:`unused_folders` lists the others.
 """
 
 import json
@@ -18,6 +19,8 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playledger.schemas import Layout
 from playledger.sources.folders import Folder
@@ -27,6 +30,8 @@ _VERSIONS_KEPT = 20
 # A local rename replaces its target without complaint, so threads of one application take turns.
 _PUBLISHING = threading.Lock()
 
+Marks = Mapping[str, int]
+
 
 class ConcurrentRewriteError(RuntimeError):
     """Another job replaced the days that this one was rewriting. Running it again is safe."""
@@ -36,14 +41,15 @@ class ConcurrentRewriteError(RuntimeError):
 class Version:
     """One state of a table.
 
-    ``changed_in`` gives, per day, the number of the version that last changed it. ``marks`` are notes
-    that writers store together with their rows, such as the last micro-batch applied.
+    ``folders`` gives each day folder with the number of the version that added it, and ``changed_in``
+    each day with the version that last changed it. ``marks`` are notes that writers store together with
+    their rows, such as the last micro-batch applied.
     """
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, str | int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
     @property
     def days(self) -> list[int]:
@@ -55,9 +61,12 @@ class Version:
         wanted = set(self.days if days is None else days)
         return [folder for folder in self.folders if _day_of(folder) in wanted]
 
-    def days_changed_since(self, number: int) -> list[int]:
-        """The days that were added to, rewritten or emptied after an earlier version."""
-        return sorted(int(day) for day, changed in self.changed_in.items() if changed > number)
+    def after(self, added: Collection[str], removed: Collection[str], marks: Marks) -> "Version":
+        """The version that follows from a change."""
+        number = self.number + 1
+        kept = {folder: self.folders[folder] for folder in self.folders.keys() - set(removed)}
+        changed = {str(_day_of(folder)): number for folder in (*added, *removed)}
+        return Version(number, kept | dict.fromkeys(added, number), self.changed_in | changed, self.marks | marks)
 
 
 def _day_of(folder: str) -> int:
@@ -68,6 +77,29 @@ def _version_file(number: int) -> str:
     return f"{VERSIONS}/{number:010}.json"
 
 
+def _newest_version(table: Folder) -> Version:
+    names = table.names(VERSIONS)
+    return Version(**json.loads(table.read_text(f"{VERSIONS}/{names[-1]}"))) if names else Version()
+
+
+def _day_folders(table: Folder, write: str) -> list[str]:
+    return [f"{write}/{name}" for name in table.names(write) if "=" in name]
+
+
+def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """Day folders outside a table's newest version. Their owner may delete them while no job runs."""
+    table = Folder(spark, table_path)
+    live = _newest_version(table).folders
+    writes = [name for name in table.names() if name.startswith("write=")]
+    stored = [folder for write in writes for folder in _day_folders(table, write)]
+    return [f"{table.path}/{folder}" for folder in stored if folder not in live]
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 class DayTable:
     """The table with a given layout under ``root``. It starts empty and comes into being when written."""
 
@@ -75,55 +107,56 @@ class DayTable:
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, f"{root}/{layout.name}")
+        self.path = self._folder.path
         self._own_writes: dict[str, set[str]] = {}
         self._own_versions: list[int] = []
 
     def version(self) -> Version:
         """The newest version; number 0 if the table was never written."""
-        names = self._folder.names(VERSIONS)
-        if not names:
-            return Version()
-        return Version(**json.loads(self._folder.read_text(f"{VERSIONS}/{names[-1]}")))
+        return _newest_version(self._folder)
 
     def read(self, days: Iterable[int] | None = None) -> DataFrame:
         """The rows of some days, or of all, with the day as last column."""
-        return self._scan(self.version().folders_of(days))
+        return self.read_folders(self.version().folders_of(days))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a version's folders, with the day as last column."""
+        schema = f"{self.layout.schema}, write string, {self.layout.day_column} int"
+        if not folders:
+            return no_rows(self.spark, schema).drop("write")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).drop("write")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns and types, and their day."""
-        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns.items()]
-        return rows.selectExpr(*columns, f"{self.layout.day} AS {self.layout.day_column}")
+        typed = rows.select(*self.layout.columns).to(StructType.fromDDL(self.layout.schema))
+        return typed.select("*", self.layout.day())
 
-    def append(self, rows: DataFrame, marks: Mapping[str, str | int] | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows to their days, and return them as stored."""
         added = self._write(rows)
         self._publish(added, (), marks)
-        return self._scan(added)
+        return self.read_folders(added)
+
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, and return them as stored."""
+        replaced = self.version().folders
+        added = self._write(rows)
+        self._publish(added, replaced, marks)
+        return self.read_folders(added)
 
     def rewrite(
-        self,
-        days: Collection[int] | None,
-        change: Callable[[DataFrame], DataFrame],
-        marks: Mapping[str, str | int] | None = None,
+        self, days: Collection[int], change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
     ) -> None:
-        """Replace the rows of some days, or of all, by ``change`` of them.
-
-        Rows that another job appends in the meantime are kept.
-        """
+        """Replace the rows of some days by ``change`` of them. Rows appended in the meantime are kept."""
         replaced = self.version().folders_of(days)
-        added = self._write(change(self._scan(replaced))) if days is None or days else []
+        added = self._write(change(self.read_folders(replaced))) if days else []
         self._publish(added, replaced, marks)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content, and return them as stored."""
-        replaced = self.version().folders
-        added = self._write(rows)
-        self._publish(added, replaced, None)
-        return self._scan(added)
-
     def drop(self, days: Collection[int]) -> None:
         """Take whole days out of the table without reading them."""
-        self._publish((), self.version().folders_of(days), None)
+        if removed := self.version().folders_of(days):
+            self._publish((), removed, None)
 
     def purge(self) -> None:
         """Delete what this object wrote itself and the table no longer uses."""
@@ -139,22 +172,6 @@ class DayTable:
         while len(self._own_versions) > _VERSIONS_KEPT:
             self._folder.delete(_version_file(self._own_versions.pop(0)))
 
-    def unused_folders(self) -> list[str]:
-        """Day folders outside the newest version. Their owner may delete them while no job is writing."""
-        live = set(self.version().folders)
-        writes = [name for name in self._folder.names() if name.startswith("write=")]
-        stored = [folder for write in writes for folder in self._day_folders(write)]
-        return [f"{self._folder.path}/{folder}" for folder in stored if folder not in live]
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        columns = {**self.layout.columns, self.layout.day_column: "int"}
-        if not folders:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).where("false")
-        reader = self.spark.read.schema(f"{self.layout.schema}, write string, {self.layout.day_column} int")
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self._folder.path).parquet(*paths).drop("write")
-
     def _write(self, rows: DataFrame) -> list[str]:
         """Store rows in a new folder and return its day folders.
 
@@ -163,30 +180,19 @@ class DayTable:
         """
         write, day = f"write={uuid.uuid4().hex}", self.layout.day_column
         arranged = self.conform(rows).hint("rebalance", day).sortWithinPartitions(day, *self.layout.order)
-        arranged.write.partitionBy(day).parquet(f"{self._folder.path}/{write}")
-        return self._day_folders(write)
-
-    def _day_folders(self, write: str) -> list[str]:
-        prefix = f"{self.layout.day_column}="
-        return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith(prefix)]
+        arranged.write.partitionBy(day).parquet(f"{self.path}/{write}")
+        return _day_folders(self._folder, write)
 
-    def _publish(self, added: Collection[str], removed: Collection[str], marks: Mapping | None) -> None:
+    def _publish(self, added: Collection[str], removed: Collection[str], marks: Marks | None) -> None:
         """Apply a change to the newest version, again if another job publishes first."""
         with _PUBLISHING:
             while True:
                 old = self.version()
-                if not set(removed) <= set(old.folders):
-                    raise ConcurrentRewriteError(f"{self._folder.path} changed while it was being rewritten")
-                number = old.number + 1
-                new = Version(
-                    number,
-                    sorted(set(old.folders) - set(removed) | set(added)),
-                    old.changed_in | {str(_day_of(folder)): number for folder in (*added, *removed)},
-                    {**old.marks, **(marks or {})},
-                )
-                draft = f"_draft-{uuid.uuid4().hex}"
-                if self._folder.publish_text(_version_file(number), json.dumps(asdict(new)), draft):
+                if not old.folders.keys() >= set(removed):
+                    raise ConcurrentRewriteError(f"{self.path} changed while it was being rewritten")
+                new = old.after(added, removed, marks or {})
+                if self._folder.publish_text(_version_file(new.number), json.dumps(asdict(new))):
                     break
-            self._own_versions.append(number)
+            self._own_versions.append(new.number)
             for folder in added:
                 self._own_writes.setdefault(folder.partition("/")[0], set()).add(folder)

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark reaches: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -8,8 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -19,9 +20,10 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._child(name))
 
-    def has_file(self, name: str) -> bool:
-        """Whether the name is that of a file."""
-        return self._files.isFile(self._child(name))
+    def file_size(self, name: str) -> int | None:
+        """The bytes in a file; None if the name is that of a folder or of nothing."""
+        child = self._child(name)
+        return self._files.getFileStatus(child).getLen() if self._files.isFile(child) else None
 
     def names(self, subfolder: str = ".") -> list[str]:
         """Sorted names of what a subfolder holds; none if it does not exist."""
@@ -37,17 +39,20 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft_name: str) -> bool:
-        """Make a small file appear whole, by way of a draft. False if the name is already taken."""
-        draft = self._child(draft_name)
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a small file appear whole, by renaming a draft. False if the name is already taken."""
+        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
+        self._files.mkdirs(target.getParent())
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.has(name) and self._files.rename(draft, self._child(name)):
+        if not self.has(name) and self._files.rename(draft, target):
             return True
         self._files.delete(draft, False)
+        if not self.has(name):
+            raise OSError(f"Cannot write {self.path}/{name}")
         return False
 
     def delete(self, name: str) -> None:

@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.schemas import Layout
+from playledger.schemas import DLQ_MESSAGES, RAW_MESSAGES, REQUESTS, Layout
 from playledger.settings import Settings
 from playledger.sources.day_table import VERSIONS, DayTable
 from playledger.sources.folders import Folder
 
 _PARQUET = ".parquet"
 
+# The tables that hold JSON, each with a column whose values spread its rows evenly.
+_JSON_TABLES = {REQUESTS.name: "request_id", RAW_MESSAGES.name: "topic_offset", DLQ_MESSAGES.name: "topic_offset"}
+# Compressed JSON that is worth a task of its own, and the least that Spark's scan gives to one.
+_BYTES_WORTH_A_TASK = 128 * 1024
+_BYTES_PER_SPLIT = 4 * 1024 * 1024
+
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """Names of the tables in a data folder."""
@@ -17,15 +23,28 @@ def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted({name.removesuffix(_PARQUET) for name in tables})
 
 
+def _spread(rows: DataFrame, layout: Layout, file_size: int | None) -> DataFrame:
+    """Spread a single small file of JSON over the idle cores, since parsing costs far more than a shuffle.
+
+    Folders, and files that Spark splits finely enough by itself, are left as they are.
+    """
+    if file_size is None or layout.name not in _JSON_TABLES:
+        return rows
+    tasks = min(file_size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    splits = file_size // _BYTES_PER_SPLIT + 1
+    return rows.repartition(tasks, _JSON_TABLES[layout.name]) if tasks >= 2 * splits else rows
+
+
 def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """A table that a job stored in ``data_dir``, or else the file or folder ``<name>.parquet`` there.
 
     A table that is partitioned by day also has its day column.
     """
-    table = DayTable(spark, data_dir, layout)
-    if table.version().number:
-        return table.read()
-    return spark.read.schema(layout.schema).parquet(f"{data_dir}/{layout.name}{_PARQUET}")
+    folder, name = Folder(spark, data_dir), layout.name + _PARQUET
+    if folder.names(f"{layout.name}/{VERSIONS}"):
+        return DayTable(spark, data_dir, layout).read()
+    rows = spark.read.schema(layout.schema).parquet(f"{folder.path}/{name}")
+    return _spread(rows, layout, folder.file_size(name))
 
 
 def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -38,10 +57,12 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The files that arrive in the folder ``<name>.parquet``, or the one file of that name, as a stream."""
-    name = layout.name + _PARQUET
+    folder, name = Folder(spark, data_dir), layout.name + _PARQUET
+    file_size = folder.file_size(name)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
-    pattern = f"{{{name}}}" if Folder(spark, data_dir).has_file(name) else name
-    return stream_files(spark, f"{data_dir}/{pattern}", layout.schema).select(*layout.columns)
+    pattern = name if file_size is None else f"{{{name}}}"
+    rows = stream_files(spark, f"{folder.path}/{pattern}", layout.schema).select(*layout.columns)
+    return _spread(rows, layout, file_size)
 
 
 def stored_copy(spark: SparkSession, data_dir: str, out_dir: str, layout: Layout) -> DayTable:

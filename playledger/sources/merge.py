@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.schemas import Layout
-from playledger.sources.day_table import DayTable
+from playledger.schemas import EVENT_LOG, Layout
+from playledger.sources.day_table import DayTable, Marks
 from playledger.sources.workspace import cached, output_folder
 
 
@@ -16,90 +16,114 @@ def store(rows: DataFrame, out_dir: str | None, layout: Layout) -> DataFrame:
     return DayTable(spark, output_folder(spark, out_dir), layout).overwrite(rows).select(rows.columns)
 
 
-def days_of(rows: DataFrame, day: str) -> list[int]:
-    """The distinct values of a day expression. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.selectExpr(day).distinct().collect())
+def days_of(rows: DataFrame, day: Column | str) -> list[int]:
+    """The distinct values of a day column. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(day).distinct().collect())
+
+
+def server_time_spans(rows: DataFrame) -> tuple[list[int], Column]:
+    """The days that some log rows lie in, and a condition for the stretch of each day that they span.
+
+    A copy has the server time of its original, so this is all of a log that can hold copies of the rows.
+    """
+    spans = rows.groupBy(EVENT_LOG.day()).agg(F.min("tsserver"), F.max("tsserver")).collect()
+    # Parsed as SQL, a long disjunction becomes a balanced tree instead of a deep one.
+    in_span = " OR ".join(f"tsserver >= {first} AND tsserver <= {last}" for _, first, last in spans)
+    return [day for day, _, _ in spans], F.expr(in_span or "false")
+
+
+def append_missing(log: DayTable, rows: DataFrame) -> DataFrame:
+    """Append, once each, the rows that equal no row of a log, and return them as stored."""
+    columns = list(log.layout.columns)
+    offered = rows.select(columns).distinct()
+    if not log.version().folders:
+        return log.append(offered)
+    with cached(offered):
+        days, in_span = server_time_spans(offered)
+        stored = log.read(days).where(in_span).select(columns).distinct()
+        return log.append(offered.join(stored, columns, "left_anti"))
 
 
 def _differing_days(old: DataFrame, new: DataFrame, day_column: str) -> list[int]:
     signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-    balances = signed.groupBy(*old.columns).agg(F.sum("sign").alias("balance"))
+    balances = signed.groupBy(old.columns).agg(F.sum("sign").alias("balance"))
     return days_of(balances.where("balance <> 0"), day_column)
 
 
-def upsert(
-    table: DayTable,
-    fresh: DataFrame,
-    keys: Sequence[str],
-    days: Collection[int] | None = None,
-    marks: Mapping[str, str | int] | None = None,
+def upsert_days(
+    table: DayTable, fresh: DataFrame, keys: Sequence[str], days: Collection[int], marks: Marks | None = None
 ) -> None:
-    """Replace all stored rows that share their ``keys`` with a fresh row by the fresh rows.
+    """In some days, replace all stored rows that share their ``keys`` with a fresh row by the fresh rows."""
+    incoming = table.conform(fresh).where(F.col(table.layout.day_column).isin(list(days)))
 
-    Pass ``days`` if both the fresh rows and those they replace are known to lie in them; no other
-    day is then read. Only days whose rows turn out to differ are rewritten.
-    """
-    if not table.version().folders_of(days):
-        table.append(fresh, marks)
-        return
-    day, keys = table.layout.day_column, list(keys)
-    with cached(table.conform(fresh)) as fresh:
-        fresh_keys = fresh.select(keys)
-        changed = _differing_days(table.read(days).join(fresh_keys, keys, "left_semi"), fresh, day)
-        incoming = fresh.where(F.col(day).isin(changed))
-        table.rewrite(
-            changed, lambda stored: stored.join(fresh_keys, keys, "left_anti").unionByName(incoming), marks
-        )
-
-
-def upsert_within_days(table: DayTable, fresh: DataFrame, keys: Sequence[str]) -> None:
-    """:func:`upsert` for a table in which a key never moves to another day."""
+    def merged(stored: DataFrame) -> DataFrame:
+        return stored.join(fresh.select(*keys), list(keys), "left_anti").unionByName(incoming)
+
+    table.rewrite(days, merged, marks)
+
+
+def upsert(table: DayTable, fresh: DataFrame, keys: Sequence[str]) -> None:
+    """Merge rows into a table in which a key never moves to another day. Other days are not read."""
     if not table.version().folders:
         table.append(fresh)
         return
     with cached(fresh):
-        upsert(table, fresh, keys, days_of(fresh, table.layout.day))
+        upsert_days(table, fresh, keys, days_of(fresh, table.layout.day()))
 
 
-def follow(
-    source: DayTable,
-    derive: Callable[[DataFrame], DataFrame],
-    targets: Mapping[DayTable, str],
+def replace_groups(
+    table: DayTable, fresh: DataFrame, key: str, marks: Marks, days: Collection[int] | None = None
 ) -> None:
-    """Bring tables up to date whose rows for a day derive from the source's rows of that day alone.
+    """Replace the stored rows of each ``key`` that has fresh rows, rewriting only the days that differ.
 
-    Each target takes the derived rows that meet its condition. It remembers the source version it
-    reflects, so the next call catches up with whatever a stopped job left undone.
+    A group may have rows in many days. With ``days``, its rows in other days are left as they are.
     """
-    newest, mark = source.version(), f"{source.layout.name}_version"
-    days = newest.days_changed_since(min(target.version().marks.get(mark, 0) for target in targets))
-    marks = {mark: newest.number}
-    with cached(derive(source.read(days))) as derived:
-        for target, condition in targets.items():
-            _replace_days(target, derived.where(condition), days, marks)
+    if not table.version().folders_of(days):
+        table.append(fresh, marks)
+        return
+    with cached(table.conform(fresh)) as conformed:
+        stale = table.read(days).join(conformed.select(key).distinct(), key, "left_semi")
+        upsert_days(table, conformed, [key], _differing_days(stale, conformed, table.layout.day_column), marks)
 
 
-def _replace_days(table: DayTable, fresh: DataFrame, days: Collection[int], marks: Mapping) -> None:
+def _replace_days(table: DayTable, fresh: DataFrame, days: Collection[int], marks: Marks) -> None:
+    """Make ``fresh`` the content of some days, rewriting only those that differ."""
     if not table.version().folders_of(days):
         table.append(fresh, marks)
         return
-    day, fresh = table.layout.day_column, table.conform(fresh)
-    changed = _differing_days(table.read(days), fresh, day)
-    table.rewrite(changed, lambda _: fresh.where(F.col(day).isin(changed)), marks)
+    day, conformed = table.layout.day_column, table.conform(fresh)
+    changed = _differing_days(table.read(days), conformed, day)
+    table.rewrite(changed, lambda _: conformed.where(F.col(day).isin(changed)), marks)
 
 
-def append_missing(log: DayTable, rows: DataFrame) -> DataFrame:
-    """Append, once each, the rows that equal no row of a log, and return them.
+class Backlog:
+    """What has happened to a table since the tables derived from it last caught up.
 
-    A copy has the server time of its original, so of each day only the stretch that the rows span
-    is read.
+    A derived table catches up by storing :attr:`marks` together with its new rows. Work that a stopped
+    job left undone is therefore still in the backlog of the next run.
     """
-    columns = list(log.layout.columns)
-    offered = rows.select(columns).distinct()
-    if not log.version().folders:
-        return log.append(offered)
-    with cached(offered):
-        spans = offered.groupBy(F.expr(log.layout.day)).agg(F.min("tsserver"), F.max("tsserver")).collect()
-        in_span = " OR ".join(f"tsserver BETWEEN {first} AND {last}" for _, first, last in spans) or "false"
-        stored = log.read(day for day, _, _ in spans).where(in_span).select(columns).distinct()
-        return log.append(offered.join(stored, columns, "left_anti"))
+
+    def __init__(self, source: DayTable, *derived: DayTable):
+        newest, mark = source.version(), f"{source.layout.name}_version"
+        seen = min(table.version().marks.get(mark, 0) for table in derived)
+        self._source = source
+        self._folders = [folder for folder, added in newest.folders.items() if added > seen]
+        self.days = sorted(int(day) for day, changed in newest.changed_in.items() if changed > seen)
+        self.marks = {mark: newest.number}
+
+    def rows(self) -> DataFrame:
+        """The rows that were appended or rewritten."""
+        return self._source.read_folders(self._folders)
+
+
+def follow(source: DayTable, derive: Callable[[DataFrame], DataFrame], targets: Mapping[DayTable, str]) -> None:
+    """Bring tables up to date whose rows for a day derive from the source's rows of that day alone.
+
+    Each target takes the derived rows that meet its SQL condition.
+    """
+    backlog = Backlog(source, *targets)
+    if not backlog.days and all(target.version().number for target in targets):
+        return
+    with cached(derive(source.read(backlog.days))) as derived:
+        for target, condition in targets.items():
+            _replace_days(target, derived.where(condition), backlog.days, backlog.marks)

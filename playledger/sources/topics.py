@@ -6,22 +6,18 @@ Either way a topic reads as (topic, topic_partition, topic_offset, broker_ts, me
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.functions.columns import named
-from playledger.schemas import DLQ_MESSAGES, RAW_MESSAGES
+from playledger.schemas import DLQ, DLQ_MESSAGES, RAW, RAW_MESSAGES
 from playledger.settings import Settings
 from playledger.sources.folders import Folder
 from playledger.sources.inputs import read_table, stream_files, stream_table
 
-RAW = "raw"
-DLQ = "dlq"
-
 _EXPORTS = {RAW: RAW_MESSAGES, DLQ: DLQ_MESSAGES}
 _PUBLISHED = "topics"
-_PUBLISHED_SCHEMA = f"{RAW_MESSAGES.schema}, topic string"
+_PUBLISHED_SCHEMA = "request_id bigint, record_index int, broker_ts timestamp, message string, topic string"
 
 
 def _labelled(messages: DataFrame, topic: str) -> DataFrame:
@@ -38,47 +34,43 @@ class FolderTopics:
     def _is_published(self) -> bool:
         return Folder(self.spark, self.root).has(_PUBLISHED)
 
-    def _read_published(self) -> DataFrame:
-        return self.spark.read.schema(_PUBLISHED_SCHEMA).parquet(f"{self.root}/{_PUBLISHED}")
+    @staticmethod
+    def _positioned(published: DataFrame, topic: str) -> DataFrame:
+        """Messages are ordered only within their request, so it serves as their partition."""
+        position = {"topic_partition": F.col("request_id"), "topic_offset": F.col("record_index").cast("bigint")}
+        return published.where(F.col("topic") == topic).withColumns(position)
 
     def read(self, topic: str, from_ms: int | None = None) -> DataFrame:
         """What the topic holds now, optionally from a broker time on."""
         if self._is_published():
-            messages = self._read_published().where(F.col("topic") == topic)
+            messages = self._positioned(self.published(), topic)
         else:
             messages = read_table(self.spark, self.root, _EXPORTS[topic])
         if from_ms is not None:
-            messages = messages.where(f"broker_ts >= timestamp_millis({from_ms})")
+            messages = messages.where(F.col("broker_ts") >= F.timestamp_millis(F.lit(from_ms)))
         return _labelled(messages, topic)
 
     def stream(self, topic: str) -> DataFrame:
         """The topic as a stream."""
         if self._is_published():
             published = stream_files(self.spark, f"{self.root}/{_PUBLISHED}", _PUBLISHED_SCHEMA)
-            return _labelled(published.where(F.col("topic") == topic), topic)
+            return _labelled(self._positioned(published, topic), topic)
         return _labelled(stream_table(self.spark, self.root, _EXPORTS[topic]), topic)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """Write a stream of routed messages exactly once, each topic to a folder of its own.
-
-        Messages are ordered only within their request, so the request serves as the partition and
-        the record's index as the offset.
-        """
-        positioned = messages.selectExpr(
-            "request_id AS topic_partition",
-            "bigint(record_index) AS topic_offset",
-            "current_timestamp() AS broker_ts",
-            "message",
-            "topic",
-        )
-        writer = positioned.writeStream.format("parquet").partitionBy("topic")
-        return writer.options(path=f"{self.root}/{_PUBLISHED}", compression="zstd")
+        """Write a stream of routed messages exactly once, each topic to a folder of its own."""
+        broker_ts = F.current_timestamp().alias("broker_ts")
+        writer = messages.select("request_id", "record_index", broker_ts, "message", "topic").writeStream
+        options = {"path": f"{self.root}/{_PUBLISHED}", "compression": "zstd"}
+        return writer.format("parquet").partitionBy("topic").options(**options)
 
     def published(self) -> DataFrame:
-        """What the :meth:`publisher` has written: request_id, record_index, topic and message."""
-        return self._read_published().selectExpr(
-            "topic_partition AS request_id", "int(topic_offset) AS record_index", "topic", "message"
-        )
+        """What the :meth:`publisher` has written, with request_id, record_index, topic and message."""
+        return self.spark.read.schema(_PUBLISHED_SCHEMA).parquet(f"{self.root}/{_PUBLISHED}")
+
+
+def _record_text() -> Column:
+    return F.make_valid_utf8(F.col("value").cast("string")).alias("message")
 
 
 @dataclass(frozen=True)
@@ -88,19 +80,20 @@ class KafkaTopics:
     spark: SparkSession
     settings: Settings
 
-    def source_options(self, topic: str) -> dict[str, str]:
-        """Options shared by bounded and streaming reads."""
+    def source_options(self, topic: str) -> dict[str, str | int]:
+        """Options shared by bounded and streaming reads. A topic's few partitions are split over all cores."""
         return {
             "kafka.bootstrap.servers": self.settings.kafka_servers,
             "subscribe": self.settings.raw_topic if topic == RAW else self.settings.dlq_topic,
             "groupIdPrefix": f"{self.settings.consumer_group_prefix}-{topic}",
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
         }
 
-    def stream_options(self, topic: str) -> dict[str, str]:
+    def stream_options(self, topic: str) -> dict[str, str | int]:
         """Options of a streaming read. The starting offsets matter only before the first checkpoint."""
         options = self.source_options(topic) | {"startingOffsets": self.settings.starting_offsets}
         if self.settings.offsets_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.settings.offsets_per_batch)
+            options["maxOffsetsPerTrigger"] = self.settings.offsets_per_batch
         return options
 
     def sink_options(self) -> dict[str, str]:
@@ -114,11 +107,11 @@ class KafkaTopics:
     @staticmethod
     def from_records(records: DataFrame, topic: str) -> DataFrame:
         """Kafka records as topic rows."""
-        messages = records.selectExpr(
-            "bigint(partition) AS topic_partition",
-            "offset AS topic_offset",
-            "timestamp AS broker_ts",
-            "make_valid_utf8(string(value)) AS message",
+        messages = records.select(
+            F.col("partition").cast("bigint").alias("topic_partition"),
+            F.col("offset").alias("topic_offset"),
+            F.col("timestamp").alias("broker_ts"),
+            _record_text(),
         )
         return _labelled(messages, topic)
 
@@ -128,18 +121,20 @@ class KafkaTopics:
         They have no key, so a busy session floods no partition.
         """
         name = F.when(F.col("topic") == RAW, self.settings.raw_topic).otherwise(self.settings.dlq_topic)
-        origin = "named_struct('key', 'origin', 'value', binary(concat_ws(':', request_id, record_index)))"
-        return messages.select(name.alias("topic"), *named(value="message", headers=f"array({origin})"))
+        origin = F.concat_ws(":", "request_id", "record_index").cast("binary")
+        headers = F.array(F.struct(F.lit("origin").alias("key"), origin.alias("value")))
+        return messages.select(name.alias("topic"), F.col("message").alias("value"), headers.alias("headers"))
 
     @staticmethod
     def with_origin(records: DataFrame, topic: str) -> DataFrame:
         """Kafka records as the routed messages that they were made from."""
-        origin = "split(string(get(filter(headers, header -> header.key = 'origin'), 0).value), ':')"
-        return records.selectExpr(
-            f"try_cast(get({origin}, 0) AS bigint) AS request_id",
-            f"try_cast(get({origin}, 1) AS int) AS record_index",
-            f"'{topic}' AS topic",
-            "make_valid_utf8(string(value)) AS message",
+        header = F.get(F.filter("headers", lambda header: header["key"] == "origin"), 0)
+        origin = F.split(header["value"].cast("string"), ":")
+        return records.select(
+            F.get(origin, 0).try_cast("bigint").alias("request_id"),
+            F.get(origin, 1).try_cast("int").alias("record_index"),
+            F.lit(topic).alias("topic"),
+            _record_text(),
         )
 
     def read(self, topic: str, from_ms: int | None = None) -> DataFrame:
@@ -159,7 +154,7 @@ class KafkaTopics:
         return self.to_records(messages).writeStream.format("kafka").options(**self.sink_options())
 
     def published(self) -> DataFrame:
-        """What both topics retain: request_id, record_index, topic and message."""
+        """What both topics retain, with request_id, record_index, topic and message."""
         reader = self.spark.read.format("kafka").option("includeHeaders", True)
         raw, dead_letters = (
             self.with_origin(reader.options(**self.source_options(topic)).load(), topic)

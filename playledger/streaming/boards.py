@@ -4,26 +4,24 @@ Most events do not name their video, and the one that does may come last or be c
 therefore keep partial results per session, and count a session anew whenever it gets an event.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from playledger.functions.columns import named
-from playledger.functions.times import MINUTE_MS, day_key, period_start_ms
+from playledger.functions import times
+from playledger.functions.times import MINUTE_MS
 from playledger.operators import sessions
 from playledger.plans.mart_store import MartStore
-from playledger.schemas import EVENT_LOG, Layout
+from playledger.schemas import EVENT_LOG, RAW, Layout
 from playledger.sources.day_table import DayTable
-from playledger.sources.inputs import stream_table
-from playledger.sources.merge import append_missing, days_of, follow, upsert
-from playledger.sources.topics import RAW
-from playledger.sources.workspace import cached, output_folder
-from playledger.streaming.logs import decoded_stream
+from playledger.sources.merge import Backlog, append_missing, follow, replace_groups
+from playledger.sources.workspace import output_folder
+from playledger.streaming.logs import decoded_stream, event_stream
 from playledger.streaming.runner import MicroBatch, for_each_batch, run
 
 __all__ = ["stream_hourly_video_metrics", "stream_live_viewers"]
 
-_WINDOW_MS = period_start_ms("tsserver", 5 * MINUTE_MS)
+WINDOW_MS = 5 * MINUTE_MS
 
-MART_EVENTS = EVENT_LOG.variant("mart_events")
 VIEWING_EVENTS = EVENT_LOG.variant("viewing_events")
 SESSION_WINDOWS = Layout(
     "session_windows",
@@ -32,15 +30,15 @@ SESSION_WINDOWS = Layout(
         "window_ms": "bigint",
         "video_id": sessions.STATEMENT_TYPE,
         "play_server_ms": "bigint",
-        "watched_seconds": "decimal(28, 6)",
+        "watched_micros": "double",
         "session_video": "string",
     },
-    day=day_key("window_ms"),
+    time="window_ms",
 )
 LIVE_VIEWERS = Layout(
     "live_viewers",
     {"window_start": "timestamp", "video_id": "string", "viewers": "bigint", "watched_seconds": "double"},
-    day=day_key("unix_millis(window_start)"),
+    time="window_start",
     order=("window_start", "video_id"),
 )
 
@@ -48,49 +46,53 @@ LIVE_VIEWERS = Layout(
 def stream_hourly_video_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the hourly mart current from the raw topic; late events correct the hours they belong to."""
     out_dir = output_folder(spark, out_dir)
-    log, store = DayTable(spark, out_dir, MART_EVENTS), MartStore(spark, out_dir)
+    store = MartStore(spark, out_dir)
 
     def update(batch: MicroBatch) -> None:
-        log.purge()
         store.purge()
-        if store.is_built():
-            store.refresh(log, batch.rows)
-        else:
-            append_missing(log, batch.rows)
-            store.build(log.read())
+        store.refresh(batch.rows)
 
     run(spark, out_dir, hourly_video_metrics=for_each_batch(decoded_stream(spark, data_dir, RAW), update))
     store.purge()
     return store.read()
 
 
-def _session_windows(events: DataFrame) -> DataFrame:
-    return sessions.summarize(events, ["video_id", "play_server_ms", "watched_seconds"], window_ms=_WINDOW_MS)
+def _window() -> Column:
+    return times.floor_to(times.on_calendar("tsserver"), WINDOW_MS).alias("window_ms")
 
 
-def _recount_sessions(log: DayTable, windows: DayTable, events: DataFrame) -> None:
-    """Sum up again the windows that got events, and give their sessions' windows the latest video."""
-    key = ["sessid", "window_ms"]
-    if windows.version().number:
-        touched = events.selectExpr("sessid", f"{_WINDOW_MS} AS window_ms").distinct()
-        rows = log.read(days_of(touched, SESSION_WINDOWS.day)).selectExpr("*", f"{_WINDOW_MS} AS window_ms")
-        parts = _session_windows(rows.join(touched, key, "left_semi"))
+def _session_windows(distinct_events: DataFrame) -> DataFrame:
+    facts = sessions.aggregates(["video_id", "play_server_ms", "watched_micros"])
+    return distinct_events.groupBy("sessid", _window()).agg(*facts)
+
+
+def _recount_sessions(log: DayTable, windows: DayTable) -> None:
+    """Sum up again the windows that got events, and give all windows of their sessions the latest video."""
+    backlog, key = Backlog(log, windows), ["sessid", "window_ms"]
+    if not backlog.days:
+        return
+    if windows.version().folders:
+        touched = backlog.rows().select("sessid", _window()).distinct()
+        fresh = _session_windows(log.read(backlog.days).select("*", _window()).join(touched, key, "left_semi"))
         stored = windows.read().join(touched.select("sessid").distinct(), "sessid", "left_semi")
-        parts = parts.unionByName(stored.join(touched, key, "left_anti").select(parts.columns))
+        parts = fresh.union(stored.join(touched, key, "left_anti").select(fresh.columns))
     else:
         parts = _session_windows(log.read())
-    session_video = "(max(video_id) OVER (PARTITION BY sessid)).value AS session_video"
-    upsert(windows, parts.selectExpr("*", session_video), ["sessid"])
+    session_video = F.max("video_id").over(Window.partitionBy("sessid"))["value"]
+    replace_groups(windows, parts.withColumn("session_video", session_video), "sessid", backlog.marks)
 
 
 def _viewers(windows: DataFrame) -> DataFrame:
-    watching = windows.where(f"{sessions.PLAYED} AND session_video IS NOT NULL")
-    return watching.groupBy(*named(window_start="timestamp_millis(window_ms)", video_id="session_video")).agg(
-        *named(viewers="count(*)", watched_seconds="coalesce(double(sum(watched_seconds)), 0D)")
+    watching = windows.where(sessions.played() & F.isnotnull("session_video"))
+    window_start = F.timestamp_millis("window_ms").alias("window_start")
+    return watching.groupBy(window_start, F.col("session_video").alias("video_id")).agg(
+        F.count("*").alias("viewers"), sessions.total_watched_seconds().alias("watched_seconds")
     )
 
 
-def stream_live_viewers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_live_viewers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, source: str = "log"
+) -> DataFrame:
     """Keep a board of the sessions playing each video, and their watch time, in every five minutes."""
     out_dir = output_folder(spark, out_dir)
     tables = [DayTable(spark, out_dir, layout) for layout in (VIEWING_EVENTS, SESSION_WINDOWS, LIVE_VIEWERS)]
@@ -99,11 +101,10 @@ def stream_live_viewers(spark: SparkSession, data_dir: str, out_dir: str | None
     def update(batch: MicroBatch) -> None:
         for table in tables:
             table.purge()
-        with cached(batch.rows) as events:
-            append_missing(log, events)
-            _recount_sessions(log, windows, events)
+        append_missing(log, batch.rows)
+        _recount_sessions(log, windows)
         follow(windows, _viewers, {board: "true"})
 
-    events = sessions.usable(stream_table(spark, data_dir, EVENT_LOG), "video_id", "playing")
+    events = sessions.usable(event_stream(spark, data_dir, source), "video_id", "playing")
     run(spark, out_dir, live_viewers=for_each_batch(events, update))
     return board.read().drop("event_date")

@@ -1,6 +1,7 @@
 """From the players' requests to the topics, or straight to the two logs and on to the mart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.operators import messages, requests
 from playledger.plans.mart import hourly_video_metrics
@@ -48,7 +49,7 @@ def ingest_requests_to_logs(spark: SparkSession, data_dir: str, out_dir: str | N
 
     run(spark, out_dir, ingest=for_each_batch(routed_stream(spark, data_dir), store))
     events, invalid = (
-        log.read().selectExpr(f"'{log.layout.name}' AS log_name", "event_date", *log.layout.columns)
+        log.read().select(F.lit(log.layout.name).alias("log_name"), "event_date", *log.layout.columns)
         for log in (event_log, invalid_log)
     )
     return events.unionByName(invalid, allowMissingColumns=True)

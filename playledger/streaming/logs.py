@@ -1,14 +1,20 @@
-"""From the topics to the two logs. A message that cannot be decoded is counted and skipped."""
+"""From the topics to the two logs. A message that cannot be decoded is counted and skipped.
+
+If ``spark.playledger.jdbc_url`` names a database, each log is kept there as well.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.functions.columns import named
 from playledger.operators import logs, messages
-from playledger.schemas import EVENT_LOG, INVALID_EVENT_LOG
+from playledger.schemas import DLQ, EVENT_LOG, INVALID_EVENT_LOG, RAW
+from playledger.settings import Settings
+from playledger.sources.database import Database
 from playledger.sources.day_table import DayTable
+from playledger.sources.inputs import stream_table
 from playledger.sources.merge import append_missing
-from playledger.sources.topics import DLQ, RAW, open_topics
+from playledger.sources.topics import open_topics
 from playledger.sources.workspace import output_folder
 from playledger.streaming.runner import MicroBatch, for_each_batch, run
 
@@ -27,23 +33,43 @@ _LOGS = {RAW: EVENT_LOG, DLQ: INVALID_EVENT_LOG}
 
 def decoded_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """A topic's log rows as a stream. Its progress reports carry the number of undecodable messages."""
-    decoded = _DECODERS[topic](open_topics(spark, data_dir).stream(topic).select("message"))
-    counted = decoded.observe("messages", *named(received="count(*)", undecodable="count(fault)"))
-    return counted.where("fault IS NULL").select(*_LOGS[topic].columns)
+    judged = _DECODERS[topic](open_topics(spark, data_dir).stream(topic).select("message"))
+    rows = judged.select("decoded", *_LOGS[topic].columns)
+    undecodable = F.count_if(~F.col("decoded")).alias("undecodable")
+    counted = rows.observe("messages", F.count("*").alias("received"), undecodable)
+    return counted.where("decoded").drop("decoded")
+
+
+def event_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Events as a stream: from the files of the event 'log', or decoded from the raw 'topic'."""
+    if source == "log":
+        return stream_table(spark, data_dir, EVENT_LOG)
+    if source == "topic":
+        return decoded_stream(spark, data_dir, RAW)
+    raise ValueError(f"The source of events is 'log' or 'topic', not {source!r}.")
 
 
-def _log_writer(data_dir: str, topic: str, log: DayTable) -> DataStreamWriter:
+def _log_writer(rows: DataFrame, log: DayTable, database: Database | None) -> DataStreamWriter:
     def append(batch: MicroBatch) -> None:
-        batch.append_once(log, batch.rows)
+        is_new = not batch.is_in(log)
+        appended = log.append(batch.rows, batch.marks) if is_new else batch.rows
+        if database:
+            database.load(log.layout, appended, log.read(), all_new=is_new)
         log.purge()
 
-    return for_each_batch(decoded_stream(log.spark, data_dir, topic), append)
+    if database:
+        database.create(log.layout)
+    return for_each_batch(rows, append)
 
 
 def _fill_logs(spark: SparkSession, data_dir: str, out_dir: str | None, *topics: str) -> list[DataFrame]:
     out_dir = output_folder(spark, out_dir)
+    database = Database(spark, out_dir) if Settings.of(spark).jdbc_url else None
     tables = {topic: DayTable(spark, out_dir, _LOGS[topic]) for topic in topics}
-    writers = {log.layout.name: _log_writer(data_dir, topic, log) for topic, log in tables.items()}
+    writers = {
+        log.layout.name: _log_writer(decoded_stream(spark, data_dir, topic), log, database)
+        for topic, log in tables.items()
+    }
     run(spark, out_dir, **writers)
     return [log.read() for log in tables.values()]
 
@@ -66,7 +92,8 @@ def run_both_log_streams(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_dedupe_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each event of the raw topic once, however often and however late producers repeat it.
 
-    The stored log is itself the memory of what was seen, so no state grows beside it.
+    The stored log is itself the memory of what was seen, so no state grows beside it. A micro-batch
+    reads only the stretches of server time that it spans.
     """
     out_dir = output_folder(spark, out_dir)
     log = DayTable(spark, out_dir, DISTINCT_EVENTS)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from playledger.schemas import Layout
 from playledger.settings import Settings
 from playledger.sources.day_table import DayTable
-from playledger.sources.merge import upsert_within_days
+from playledger.sources.merge import upsert
 from playledger.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -130,7 +130,7 @@ def keep_updated(
 
     def store(batch: MicroBatch) -> None:
         table.purge()
-        upsert_within_days(table, finish(batch.rows), keys)
+        upsert(table, finish(batch.rows), keys)
 
     run(spark, out_dir, **{layout.name: for_each_batch(aggregated, store, "update")})
     table.purge()

@@ -1,18 +1,20 @@
 """Live tables about sessions: when they were last seen, when they were active, and how they started."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from playledger.functions.columns import named
-from playledger.functions.times import MINUTE_MS, day_key, day_key_of
+from playledger.functions import times
+from playledger.functions.times import MINUTE_MS, day_key_of
+from playledger.functions.values import is_event
 from playledger.operators import requests
 from playledger.operators.intervals import merge_spans
 from playledger.operators.sessions import SLICE_MS, usable
-from playledger.schemas import EVENT_LOG, Layout
+from playledger.schemas import Layout
 from playledger.sources.day_table import DayTable
-from playledger.sources.inputs import stream_table
-from playledger.sources.merge import upsert
+from playledger.sources.merge import replace_groups
 from playledger.sources.workspace import cached, output_folder
 from playledger.streaming.gateway import routed_stream
+from playledger.streaming.logs import event_stream
 from playledger.streaming.runner import MicroBatch, for_each_batch, keep_updated, run
 
 __all__ = ["stream_session_last_seen", "stream_session_activity", "stream_startup_times"]
@@ -20,20 +22,16 @@ __all__ = ["stream_session_last_seen", "stream_session_activity", "stream_startu
 SILENCE_MS = 30 * MINUTE_MS
 STARTUP_LIMIT_MS = MINUTE_MS
 
-# A group is stored under the day on which the stream first met it. Late rows cannot change that day,
-# so an update knows where to find the row that it replaces.
-_MET_MS = "unix_millis(current_timestamp()) AS met_ms"
-
 SESSION_REGISTRY = Layout(
     "session_registry",
-    {"sessid": "string", "last_seen_ms": "bigint", "records": "bigint", "first_met_ms": "bigint"},
-    day=day_key("first_met_ms"),
+    {"sessid": "string", "last_seen_ms": "bigint", "records": "bigint", "first_met": "timestamp"},
+    time="first_met",
     order=("sessid",),
 )
 SESSION_ACTIVITY = Layout(
     "session_activity",
     {"sessid": "string", "start_ms": "bigint", "end_ms": "bigint", "events": "bigint", "errors": "bigint"},
-    day=day_key("end_ms"),
+    time="end_ms",
     order=("sessid",),
 )
 STARTUP_TIMES = Layout(
@@ -44,34 +42,54 @@ STARTUP_TIMES = Layout(
         "playing_ms": "bigint",
         "startup_ms": "bigint",
         "started": "boolean",
-        "first_met_ms": "bigint",
+        "first_met": "timestamp",
     },
-    day=day_key("first_met_ms"),
+    time="first_met",
     order=("sessid",),
 )
 
 
+def _aggregate_in_state(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """A streaming aggregation whose groups also have ``first_met``, the time of their first micro-batch.
+
+    A group is stored under that day. Late rows cannot change it, so an update knows where to find the
+    row that it replaces.
+    """
+    stamped = rows.withColumn("met", F.current_timestamp())
+    return stamped.groupBy(keys).agg(*aggregates, F.min("met").alias("first_met"))
+
+
 def stream_session_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the registry of sessions: when each last had a record accepted, and how many it had."""
-    events = requests.accepted_events(routed_stream(spark, data_dir)).selectExpr("*", _MET_MS)
-    registry = events.groupBy("sessid").agg(
-        *named(last_seen_ms="max(tsserver)", records="count(*)", first_met_ms="min(met_ms)")
+    registry = _aggregate_in_state(
+        requests.accepted_events(routed_stream(spark, data_dir)),
+        ["sessid"],
+        F.max("tsserver").alias("last_seen_ms"),
+        F.count("*").alias("records"),
     )
-    return keep_updated(registry, out_dir, SESSION_REGISTRY, ["sessid"]).drop("first_met_ms")
+    return keep_updated(registry, out_dir, SESSION_REGISTRY, ["sessid"]).drop("first_met")
 
 
 def _extend_stretches(table: DayTable, batch: MicroBatch) -> None:
     """Merge a batch's rows with the stored stretches that end late enough to reach them."""
-    counts = ["events", "errors"]
-    with cached(merge_spans(batch.rows, "sessid", SILENCE_MS, counts)) as arrived:
-        (earliest_ms,) = arrived.selectExpr("coalesce(min(start_ms), 0)").first()
-        days = [day for day in table.version().days if day >= day_key_of(earliest_ms - SILENCE_MS)]
+    counts, stored_days = ["events", "errors"], table.version().days
+    arrived = merge_spans(batch.rows, "sessid", SILENCE_MS, counts)
+    if not stored_days:
+        table.append(arrived, batch.marks)
+        return
+    with cached(arrived):
+        (earliest_ms,) = arrived.select(F.min("start_ms")).first()
+        if earliest_ms is None:
+            return
+        days = [day for day in stored_days if day >= day_key_of(earliest_ms - SILENCE_MS)]
         stored = table.read(days).join(arrived, "sessid", "left_semi").select(arrived.columns)
-        merged = merge_spans(stored.union(arrived), "sessid", SILENCE_MS, counts) if days else arrived
-        upsert(table, merged, ["sessid"], days, batch.marks)
+        merged = merge_spans(stored.union(arrived), "sessid", SILENCE_MS, counts)
+        replace_groups(table, merged, "sessid", batch.marks, days)
 
 
-def stream_session_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_session_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, source: str = "log"
+) -> DataFrame:
     """Split each session's events into stretches of activity, which 30 minutes of silence end.
 
     Spark's session windows would need a watermark. Here the stored stretches are the state, so an
@@ -79,9 +97,13 @@ def stream_session_activity(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out_dir = output_folder(spark, out_dir)
     table = DayTable(spark, out_dir, SESSION_ACTIVITY)
-    events = stream_table(spark, data_dir, EVENT_LOG).where("tsserver > 0 AND sessid <> ''")
-    moments = events.selectExpr(
-        "sessid", "tsserver AS start_ms", "tsserver AS end_ms", "1 AS events", "int(event = 'error') AS errors"
+    events = event_stream(spark, data_dir, source).where("tsserver > 0 AND sessid <> ''")
+    moments = events.select(
+        "sessid",
+        F.col("tsserver").alias("start_ms"),
+        F.col("tsserver").alias("end_ms"),
+        F.lit(1).alias("events"),
+        is_event("error").cast("int").alias("errors"),
     )
 
     def extend(batch: MicroBatch) -> None:
@@ -96,43 +118,44 @@ def stream_session_activity(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def _attempts_with_playback(slices: DataFrame) -> DataFrame:
     """Match the attempts of each slice with its first playing time at or after them, within the limit."""
-    moments = slices.where("size(attempts) > 0").selectExpr(
-        "sessid",
-        "slice",
-        "first_met_ms",
-        """inline(concat(transform(attempts, ms -> named_struct('ms', ms, 'playing', false)),
-                         transform(playback, ms -> named_struct('ms', ms, 'playing', true))))""",
-    )
-    next_playing = "min(if(playing, ms, NULL)) OVER (PARTITION BY sessid, slice ORDER BY ms DESC) AS next_ms"
-    attempts = moments.selectExpr("*", next_playing).where("NOT playing")
-    return attempts.selectExpr(
+
+    def moments(times_ms: str, playing: bool) -> Column:
+        return F.transform(times_ms, lambda ms: F.struct(ms.alias("ms"), F.lit(playing).alias("playing")))
+
+    both = F.concat(moments("attempts", playing=False), moments("playback", playing=True))
+    rows = slices.where(F.size("attempts") > 0).select("sessid", "slice", "first_met", F.inline(both))
+    ms, next_ms = F.col("ms"), F.col("next_ms")
+    from_now_on = Window.partitionBy("sessid", "slice").orderBy(ms.desc())
+    followed = rows.withColumn("next_ms", F.min(F.when(F.col("playing"), ms)).over(from_now_on))
+    playing_ms = F.when(next_ms - ms <= STARTUP_LIMIT_MS, next_ms)
+    return followed.where(~F.col("playing")).select(
         "sessid",
-        "ms AS attempt_ms",
-        f"if(next_ms - ms <= {STARTUP_LIMIT_MS}, next_ms, NULL) AS playing_ms",
-        "playing_ms - ms AS startup_ms",
-        "playing_ms IS NOT NULL AS started",
-        "first_met_ms",
+        ms.alias("attempt_ms"),
+        playing_ms.alias("playing_ms"),
+        (playing_ms - ms).alias("startup_ms"),
+        playing_ms.isNotNull().alias("started"),
+        "first_met",
     )
 
 
-def stream_startup_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_startup_times(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, source: str = "log"
+) -> DataFrame:
     """Match each attempt with the playback that follows within a minute, in whichever order they arrive.
 
     The state holds the distinct times of attempts and of playback per session and slice of client
     time, so the slice's milliseconds bound the size of an entry. Playback in a slice's first minute is
     noted in the slice before as well, which makes each entry complete in itself.
     """
-    events = usable(stream_table(spark, data_dir, EVENT_LOG), "attempt", "playing")
-    earliest_ms = f"if(event = 'playing', greatest(tsclient - {STARTUP_LIMIT_MS}, 0), tsclient)"
-    sliced = events.selectExpr(
-        "*", _MET_MS, f"explode(sequence({earliest_ms} div {SLICE_MS}, tsclient div {SLICE_MS})) AS slice"
-    )
-    slices = sliced.groupBy("sessid", "slice").agg(
-        *named(
-            attempts="collect_set(if(event = 'attempt', tsclient, NULL))",
-            playback="collect_set(if(event = 'playing', tsclient, NULL))",
-            first_met_ms="min(met_ms)",
-        )
+    tsclient = F.col("tsclient")
+    reaches_back_ms = F.when(is_event("playing"), tsclient - STARTUP_LIMIT_MS).otherwise(tsclient)
+    noted_in = times.steps(times.floor_to(reaches_back_ms, SLICE_MS), tsclient, SLICE_MS)
+    events = usable(event_stream(spark, data_dir, source), "attempt", "playing")
+    slices = _aggregate_in_state(
+        events.withColumn("slice", F.explode(noted_in)),
+        ["sessid", "slice"],
+        F.collect_set(F.when(is_event("attempt"), tsclient)).alias("attempts"),
+        F.collect_set(F.when(is_event("playing"), tsclient)).alias("playback"),
     )
     matches = keep_updated(slices, out_dir, STARTUP_TIMES, ["sessid", "attempt_ms"], _attempts_with_playback)
-    return matches.drop("first_met_ms")
+    return matches.drop("first_met")

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import named
-from playledger.functions.times import day_key, utc_hour
-from playledger.schemas import Layout
-from playledger.sources.topics import DLQ, RAW, open_topics
+from playledger.functions.times import utc_hour
+from playledger.schemas import DLQ, RAW, Layout
+from playledger.sources.topics import open_topics
 from playledger.streaming.logs import decoded_stream
 from playledger.streaming.runner import keep_updated
 
@@ -15,7 +14,7 @@ __all__ = ["stream_hourly_event_counts", "stream_reject_rate_alerts"]
 HOURLY_EVENT_COUNTS = Layout(
     "hourly_event_counts",
     {"hour_start": "timestamp", "event": "string", "events": "bigint"},
-    day=day_key("unix_millis(hour_start)"),
+    time="hour_start",
 )
 REJECT_RATES = Layout(
     "reject_rates",
@@ -26,14 +25,14 @@ REJECT_RATES = Layout(
         "dlq_share": "double",
         "alert": "boolean",
     },
-    day=day_key("unix_millis(window_start)"),
+    time="window_start",
 )
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep counts of the raw topic's events per server hour and kind."""
-    events = decoded_stream(spark, data_dir, RAW)
-    counts = events.groupBy(*named(hour_start=utc_hour("tsserver")), "event").agg(*named(events="count(*)"))
+    hours = decoded_stream(spark, data_dir, RAW).groupBy(utc_hour("tsserver").alias("hour_start"), "event")
+    counts = hours.agg(F.count("*").alias("events"))
     return keep_updated(counts, out_dir, HOURLY_EVENT_COUNTS, ["hour_start", "event"])
 
 
@@ -49,13 +48,16 @@ def stream_reject_rate_alerts(
     topics = open_topics(spark, data_dir)
     both = topics.stream(RAW).unionByName(topics.stream(DLQ))
     counts = both.groupBy(F.window("broker_ts", "1 hour", "15 minutes")).agg(
-        *named(total="count(*)", dlq_count=f"count_if(topic = '{DLQ}')")
+        F.count_if(F.col("topic") == RAW).alias("raw_count"),
+        F.count_if(F.col("topic") == DLQ).alias("dlq_count"),
     )
-    windows = counts.selectExpr(
-        "window.start AS window_start",
-        "total - dlq_count AS raw_count",
-        "dlq_count",
-        "dlq_count / total AS dlq_share",
-        f"dlq_count >= {min_dead_letters} AND 100 * dlq_count >= {min_percent} * total AS alert",
+    dead_letters = F.col("dlq_count")
+    messages = F.col("raw_count") + dead_letters
+    windows = counts.withColumns(
+        {
+            "window_start": F.col("window.start"),
+            "dlq_share": dead_letters / messages,
+            "alert": (dead_letters >= min_dead_letters) & (100 * dead_letters >= min_percent * messages),
+        }
     )
     return keep_updated(windows, out_dir, REJECT_RATES, ["window_start"])
