@@ -1,15 +1,27 @@
-"""The command line: ``playledger <job> <data_dir> [options]``, and ``playledger tables <data_dir>``."""
+"""The command line: ``playledger <job> <data_dir> [options]``, and two commands that list storage."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from playledger import jobs
 from playledger.session import open_session
+from playledger.sources.day_table import unused_folders
 from playledger.sources.inputs import list_tables
 
 
+def _list_unused(spark: SparkSession, data_dir: str) -> list[str]:
+    """Folders that tables no longer use, and that may be deleted while no job runs."""
+    tables = list_tables(spark, data_dir)
+    return [folder for table in tables for folder in unused_folders(spark, f"{data_dir}/{table}")]
+
+
+_LISTINGS = {"tables": list_tables, "unused": _list_unused}
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -39,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
-    commands.add_parser("tables", help="List the tables in a folder.").add_argument("data_dir")
+    for name, listing in _LISTINGS.items():
+        commands.add_parser(name, help=inspect.getdoc(listing)).add_argument("data_dir")
     for name in jobs.JOBS:
         _add_job(commands, name)
     return parser
@@ -52,8 +65,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("playledger").setLevel(logging.INFO)
     command = arguments.pop("command")
     spark = open_session(f"playledger {command}", **dict(arguments.pop("conf")))
-    if command == "tables":
-        print(*list_tables(spark, arguments["data_dir"]), sep="\n")
+    if command in _LISTINGS:
+        for line in _LISTINGS[command](spark, arguments["data_dir"]):
+            print(line)
         return
     rows_to_show, folder = arguments.pop("show"), arguments.pop("save")
     result = jobs.JOBS[command](spark, **arguments)

@@ -8,12 +8,13 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Half an hour off UTC, so that any use of the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.playledger.restarts": "0",
@@ -35,6 +36,11 @@ def sample_dir(sample_root) -> str:
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(sample_root) -> str:
+    return str(sample_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))

@@ -1,8 +1,9 @@
 """Helpers for building input tables and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -95,6 +96,40 @@ def assert_matches_sql(result: DataFrame, job: str, data_dir: Path | str) -> Non
     assert_rows(got, rows_of(expected))
 
 
+def parquet_files(folder: Path | str) -> set[Path]:
+    """All Parquet files in storage under a folder."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job that dies at an awkward moment."""
+
+
+def fail_after(monkeypatch, owner: type, method: str, when: Callable[..., bool], times: int = 1) -> list:
+    """Let a method do its work and then raise :class:`Stopped`, the first times that ``when`` its arguments.
+
+    Returns a list that gets an entry for each failure.
+    """
+    original, failures = getattr(owner, method), []
+
+    def failing(*arguments, **keywords):
+        result = original(*arguments, **keywords)
+        if len(failures) < times and when(*arguments):
+            failures.append(arguments)
+            raise Stopped
+        return result
+
+    monkeypatch.setattr(owner, method, failing)
+    return failures
+
+
 @contextmanager
 def configured(spark: SparkSession, spark_settings: dict | None = None, **own_settings) -> Iterator[None]:
     """Change Spark's settings and the library's for the length of a block."""
