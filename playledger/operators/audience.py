@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.times import MINUTE_MS
+from playledger.functions.times import MINUTE_MS, floor_to
 from playledger.functions.values import MILLION
 from playledger.operators import sessions
 from playledger.operators.components import connected_components
 from playledger.operators.intervals import cell_of, chained_cells, overlap_by_minute
-from playledger.operators.skew import hash_salt, salted_lookup
+from playledger.operators.skew import hash_salt, running, salted_lookup
 from playledger.sources.workspace import materialize
 
 RETENTION_MINUTES = (0, 1, 2, 5, 10, 20, 30, 45, 60, 90, 120)
@@ -107,6 +107,36 @@ def visits(events: DataFrame, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
     return merged.withColumnRenamed("span_ms", "start_ms")
 
 
+def next_videos(events: DataFrame, limit: int, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
+    """For each video, the other videos that devices most often go on to, with their share of its moves.
+
+    A device moves on if its next session is of another video and starts at most ``gap_ms`` after the
+    end of this one.
+    """
+    described = sessions.describe(events, "uadev", "video_id", "first_server_ms", "last_server_ms")
+    order = ["first_server_ms", "sessid"]
+    followed = running(
+        materialize(described.dropna()),
+        keys=["uadev"],
+        chunk=floor_to("first_server_ms", sessions.SLICE_MS),
+        order=order,
+        previous=(F.max, F.struct(*order, "last_server_ms", "video_id")),
+    )
+    before, after = F.col("previous.video_id"), F.col("video_id")
+    pause_ms = F.col("first_server_ms") - F.col("previous.last_server_ms")
+    moves = followed.where((pause_ms <= gap_ms) & (before != after))
+    pairs = moves.groupBy(before.alias("video_id"), after.alias("next_video_id"))
+    counts = materialize(pairs.agg(F.count("*").alias("moves")))
+
+    totals = counts.groupBy("video_id").agg(F.sum("moves").alias("all_moves"))
+    position = F.row_number().over(Window.partitionBy("video_id").orderBy(F.desc("moves"), "next_video_id"))
+    leaders = counts.withColumn("position", position).where(F.col("position") <= limit)
+    move_share = (F.col("moves") / F.col("all_moves")).alias("move_share")
+    return leaders.join(totals, "video_id").select(
+        "video_id", "position", "next_video_id", "moves", move_share
+    )
+
+
 def _links_at_home(uses: DataFrame, most_devices_at_home: int) -> DataFrame:
     """Edges (a, b) from each device of a private address to the first device of that address."""
     address = Window.partitionBy("geoip")

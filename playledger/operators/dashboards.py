@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions import times
 from playledger.functions.arithmetic import total, total_if
-from playledger.functions.times import DAY_MS, HOUR_MS, day_key_of
+from playledger.functions.times import DAY_MS, HOUR_MS, LATEST_MS, day_key_of
 from playledger.operators.skew import distribution, hash_salt, salted_lookup
 from playledger.schemas import MART_COLUMNS, MART_KEY, METRIC_NAMES
 
@@ -44,8 +44,15 @@ def trend(mart: DataFrame, column: str, wanted: str, to_ms: int, days: int) -> D
 
 
 def newest(mart: DataFrame, limit: int) -> DataFrame:
-    """The newest rows, numbered. Each task hands on only its own first ``limit`` rows."""
+    """The newest rows, numbered. Each task hands on only its own first ``limit`` rows.
+
+    Of a partitioned mart only the hours are read at first, to find the days that the rows lie in.
+    """
     order = [F.desc("metric_hour"), F.asc("video_id")]
+    if "metric_date" in mart.columns:
+        hours = mart.select("metric_hour").orderBy(F.desc("metric_hour")).limit(limit)
+        (oldest_ms,) = hours.select(F.zeroifnull(F.unix_millis(F.min("metric_hour")))).first()
+        mart = hours_between(mart, oldest_ms, LATEST_MS + 1)
     first = mart.orderBy(*order).limit(limit)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *MART_COLUMNS)
 

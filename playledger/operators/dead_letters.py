@@ -60,6 +60,7 @@ def _syntax_fault(rest: Column, outline: Column) -> Column:
         .when(rest.rlike(r'\A[^"]'), "unquoted text")
         .when((rest != "") | unclosed, "cut off")
         .when(outline.rlike(r",[,\]}]|[\[{],"), "stray comma")
+        .when(outline.startswith("{") & outline.contains("}{"), "several objects instead of an array")
         .when(outline.rlike(r'[}"0-9][{"]'), "missing comma")
         .otherwise("other broken syntax")
     )

@@ -197,3 +197,36 @@ def leading_sessions(validated: DataFrame) -> DataFrame:
         F.count("*").alias("requests"),
         F.count_if(F.array_min(sessids) != F.array_max(sessids)).alias("mixed_requests"),
     )
+
+
+def resends(requests: DataFrame) -> DataFrame:
+    """Per day and player release: how many requests, and bytes, repeat the body of an earlier request.
+
+    Every body has one original, so the resends are all requests less the originals, and the copies of a
+    body are never joined with each other. Bodies are compared by their SHA-256 digests.
+    """
+    posts = requests.where(F.isnotnull("body")).select(
+        F.unhex(F.sha2("body", 256)).alias("digest"),
+        "arrival_ms",
+        "request_id",
+        labels.player_or_unknown("user_agent").alias("player"),
+        F.octet_length("body").alias("bytes"),
+    )
+    earliest = F.min(F.struct("arrival_ms", "request_id", "player", "bytes"))
+    originals = posts.groupBy("digest").agg(earliest.alias("original")).select("original.*")
+
+    def per_day(rows: DataFrame, count_name: str, bytes_name: str) -> DataFrame:
+        groups = rows.groupBy(times.utc_date("arrival_ms").alias("day"), "player")
+        return groups.agg(F.count("*").alias(count_name), F.sum("bytes").alias(bytes_name))
+
+    everything = per_day(posts, "requests", "bytes")
+    both = everything.join(per_day(originals, "originals", "original_bytes"), ["day", "player"], "left")
+    resent = F.col("requests") - F.zeroifnull("originals")
+    return both.select(
+        "day",
+        "player",
+        "requests",
+        resent.alias("resent"),
+        (resent / F.col("requests")).alias("resend_rate"),
+        (F.col("bytes") - F.zeroifnull("original_bytes")).alias("resent_bytes"),
+    )

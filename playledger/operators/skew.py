@@ -33,7 +33,7 @@ def running(
     keys: Sequence[str],
     chunk: Column,
     order: Sequence[Column | str],
-    keep: Column | None = None,
+    keep: Column | bool = True,
     **aggregates: tuple[Callable[..., Column], Column | str],
 ) -> DataFrame:
     """Add aggregates over the rows of the same ``keys`` that come before each row.
@@ -47,7 +47,8 @@ def running(
     a row skip the window.
     """
     chunk_keys = [*keys, "_chunk"]
-    chunked = rows.withColumns({"_chunk": chunk, "_keep": F.lit(True) if keep is None else keep})
+    # For a nullable chunk Spark would add a filter to one side of the join only, and compute ``rows`` twice.
+    chunked = rows.withColumns({"_chunk": F.zeroifnull(chunk), "_keep": F.lit(keep)})
     summaries = chunked.groupBy(chunk_keys).agg(
         F.bool_or("_keep").alias("_needed"),
         *(aggregate(value).alias(name) for name, (aggregate, value) in aggregates.items()),

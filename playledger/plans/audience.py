@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.operators import audience
+from playledger.operators import audience, timelines
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import read_table
 
 __all__ = [
     "platform_concurrency_by_minute",
+    "delivered_volume_by_video",
     "playback_funnel",
     "watch_time_retention_curve",
     "engagement_by_rebuffering",
     "device_visits",
+    "next_videos_watched",
     "device_return_cohorts",
     "device_households",
 ]
@@ -22,6 +24,11 @@ def platform_concurrency_by_minute(spark: SparkSession, data_dir: str) -> DataFr
     return audience.plays_by_minute(read_table(spark, data_dir, EVENT_LOG))
 
 
+def delivered_volume_by_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the gigabytes played per day and video, to check and share out the cost of delivery."""
+    return timelines.delivered_volume(read_table(spark, data_dir, EVENT_LOG))
+
+
 def playback_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day and video how many sessions get from attempt to playback, a first minute and the end."""
     return audience.funnel(read_table(spark, data_dir, EVENT_LOG))
@@ -42,6 +49,11 @@ def device_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.visits(read_table(spark, data_dir, EVENT_LOG))
 
 
+def next_videos_watched(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
+    """Rank for each video the others that its viewers most often start right after it."""
+    return audience.next_videos(read_table(spark, data_dir, EVENT_LOG), limit)
+
+
 def device_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow devices from the day they were first seen, and count those that return on each later day."""
     return audience.return_cohorts(read_table(spark, data_dir, EVENT_LOG))

@@ -14,6 +14,7 @@ __all__ = [
     "validate_requests",
     "route_counts",
     "reject_rate_by_player",
+    "resend_rate_by_player",
     "session_last_seen_by_request",
     "reject_log_with_headers",
     "quarantine_undecodable_messages",
@@ -29,7 +30,7 @@ SALVAGED_EVENTS = EVENT_LOG.variant("salvaged_events")
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate(read_table(spark, data_dir, REQUESTS))
+    return requests.validate(read_table(spark, data_dir, REQUESTS, to_parse=True))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,11 @@ def reject_rate_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.reject_rates(_validated(spark, data_dir))
 
 
+def resend_rate_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day which player releases send bodies again, and so inflate the log and the mart."""
+    return requests.resends(read_table(spark, data_dir, REQUESTS))
+
+
 def session_last_seen_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each session last led an accepted request."""
     return requests.leading_sessions(_validated(spark, data_dir))
@@ -84,10 +90,10 @@ def encode_event_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def salvage_rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, laid out like the event log, the good records that were rejected along with a bad one."""
-    salvaged = dead_letters.salvage(read_table(spark, data_dir, INVALID_EVENT_LOG))
+    salvaged = dead_letters.salvage(read_table(spark, data_dir, INVALID_EVENT_LOG, to_parse=True))
     return store(salvaged, out_dir, SALVAGED_EVENTS)
 
 
 def reject_payload_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the invalid log by what is wrong with its payloads, so that one client bug is one line."""
-    return dead_letters.failure_patterns(read_table(spark, data_dir, INVALID_EVENT_LOG))
+    return dead_letters.failure_patterns(read_table(spark, data_dir, INVALID_EVENT_LOG, to_parse=True))

@@ -29,37 +29,54 @@ def _split(plays: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return stored.where(earlier), stored.where(~earlier)
 
 
-def _saved(model: PipelineModel, out_dir: str, name: str) -> PipelineModel:
-    """Save a model and load it again.
-
-    A fresh model holds on to its session through its training summary, and cannot be sent to tasks
-    once that session has observed metrics. The loaded one can, and is what later scoring uses.
-    """
+def _save(model: PipelineModel, out_dir: str, name: str) -> str:
+    """Save a model to a new folder and return its path."""
     path = fresh_path(f"{out_dir}/models", name)
     model.save(path)
     logger.info("Saved the %s model to %s", name, path)
-    return PipelineModel.load(path)
+    return path
 
 
 def predict_session_stalls(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = "2025-10-31"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: str = "2025-10-31",
+    model: str = "",
 ) -> DataFrame:
-    """Predict at the first frame whether a play will stall because of its connection; save the model."""
+    """Predict at the first frame whether a play will stall because of its connection.
+
+    A model is trained and saved, unless ``model`` is the path of one that an earlier run saved.
+    """
     plays = first_frame.plays_at_first_frame(read_table(spark, data_dir, EVENT_LOG), "connection_stall_ms")
     training, later = _split(plays.withColumn("stalled", F.isnotnull("connection_stall_ms")), cutoff)
-    model = _saved(first_frame.train_stall_model(training), output_folder(spark, out_dir), "stalls")
-    return first_frame.score_stalls(model, later).select("sessid", "stalled", "probability")
+    if not model:
+        model = _save(first_frame.train_stall_model(training), output_folder(spark, out_dir), "stalls")
+    scored = first_frame.score_stalls(PipelineModel.load(model), later)
+    return scored.select("sessid", "stalled", "probability")
 
 
 def predict_watch_time(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: str = "2025-10-31"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: str = "2025-10-31",
+    model: str = "",
 ) -> DataFrame:
-    """Predict at the first frame how long a play will be watched; save the model."""
+    """Predict at the first frame how long a play will be watched.
+
+    A model is trained and saved, unless ``model`` is the path of one that an earlier run saved.
+    """
     plays = first_frame.plays_at_first_frame(read_table(spark, data_dir, EVENT_LOG), "watched_micros")
     minutes = F.zeroifnull("watched_micros") / MILLION / 60
     training, later = _split(plays.withColumn("watched_minutes", minutes), cutoff)
-    model = _saved(first_frame.train_watch_time_model(training), output_folder(spark, out_dir), "watch_time")
-    return first_frame.score_watch_time(model, later).select("sessid", "watched_minutes", "predicted_minutes")
+    if not model:
+        trained = first_frame.train_watch_time_model(training)
+        model = _save(trained, output_folder(spark, out_dir), "watch_time")
+    scored = first_frame.score_watch_time(PipelineModel.load(model), later)
+    return scored.select("sessid", "watched_minutes", "predicted_minutes")
 
 
 def cluster_sessions_by_quality(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:

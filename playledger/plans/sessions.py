@@ -49,7 +49,8 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each distinct event its session's attributes, and log how many rows had to be left out."""
     events = read_table(spark, data_dir, EVENT_LOG)
     stated = materialize(sessions.attributes(events, *sessions.ATTRIBUTES))
-    logger.info("Rows left out of the enriched events: %s", sessions.left_out(events, stated).first().asDict())
+    left_out = sessions.left_out(events, stated).first()
+    logger.info("Rows left out of the enriched events: %s", left_out.asDict())
     return sessions.with_attributes(events, stated)
 
 

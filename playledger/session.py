@@ -1,27 +1,32 @@
 """A Spark session for the command line, for scripts and for tests."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Each applies only where spark-submit or spark-defaults.conf does not say otherwise.
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# These must be fixed before Spark starts, so only the caller's own settings can replace them.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every column slows down the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the mart compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Each of these applies only where the caller, spark-submit and spark-defaults.conf are all silent.
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
     # Streams keep their state without a time limit, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python line behind every column slows down the planning of each micro-batch.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One micro-batch of the mart compiles more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def open_session(app_name: str = "playledger", **settings: str) -> SparkSession:
-    """The active session, or a new one with the given Spark settings."""
-    conf = SparkConf().setAppName(app_name).setAll(settings.items())
-    for name, value in _DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """The active session, or a new one, with the given Spark settings."""
+    spark = SparkSession.builder.appName(app_name).config(map=_AT_START | settings).getOrCreate()
+    deployed = spark.sparkContext.getConf()
+    for name, value in _UNLESS_SET.items():
+        if name not in settings and not deployed.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -15,6 +15,7 @@ deleted only by the run that wrote them; :func:`unused_folders` lists the others
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -27,6 +28,8 @@ from playledger.sources.folders import Folder
 
 VERSIONS = "_versions"
 _VERSIONS_KEPT = 20
+_WRITE = "write="
+_LOOSE_WRITE = "write=loose-"
 # A local rename replaces its target without complaint, so threads of one application take turns.
 _PUBLISHING = threading.Lock()
 
@@ -56,6 +59,13 @@ class Version:
         """The days that hold rows, as yyyymmdd."""
         return sorted({_day_of(folder) for folder in self.folders})
 
+    @property
+    def scattered_days(self) -> list[int]:
+        """The days that lie in several folders, or in one whose rows were not gathered."""
+        pieces = Counter(map(_day_of, self.folders))
+        loose = {_day_of(folder) for folder in self.folders if folder.startswith(_LOOSE_WRITE)}
+        return [day for day in self.days if pieces[day] > 1 or day in loose]
+
     def folders_of(self, days: Iterable[int] | None) -> list[str]:
         """The folders of some days, or of all."""
         wanted = set(self.days if days is None else days)
@@ -64,9 +74,10 @@ class Version:
     def after(self, added: Collection[str], removed: Collection[str], marks: Marks) -> "Version":
         """The version that follows from a change."""
         number = self.number + 1
-        kept = {folder: self.folders[folder] for folder in self.folders.keys() - set(removed)}
+        folders = {folder: self.folders[folder] for folder in self.folders.keys() - set(removed)}
+        folders.update(dict.fromkeys(added, number))
         changed = {str(_day_of(folder)): number for folder in (*added, *removed)}
-        return Version(number, kept | dict.fromkeys(added, number), self.changed_in | changed, self.marks | marks)
+        return Version(number, folders, self.changed_in | changed, {**self.marks, **marks})
 
 
 def _day_of(folder: str) -> int:
@@ -90,7 +101,7 @@ def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
     """Day folders outside a table's newest version. Their owner may delete them while no job runs."""
     table = Folder(spark, table_path)
     live = _newest_version(table).folders
-    writes = [name for name in table.names() if name.startswith("write=")]
+    writes = [name for name in table.names() if name.startswith(_WRITE)]
     stored = [folder for write in writes for folder in _day_folders(table, write)]
     return [f"{table.path}/{folder}" for folder in stored if folder not in live]
 
@@ -132,9 +143,12 @@ class DayTable:
         typed = rows.select(*self.layout.columns).to(StructType.fromDDL(self.layout.schema))
         return typed.select("*", self.layout.day())
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add rows to their days, and return them as stored."""
-        added = self._write(rows)
+    def append(self, rows: DataFrame, marks: Marks | None = None, *, gather: bool = True) -> DataFrame:
+        """Add rows to their days, and return them as stored.
+
+        Without ``gather`` each task writes its own rows, which spares the shuffle but leaves more files.
+        """
+        added = self._write(rows, gather)
         self._publish(added, (), marks)
         return self.read_folders(added)
 
@@ -172,16 +186,22 @@ class DayTable:
         while len(self._own_versions) > _VERSIONS_KEPT:
             self._folder.delete(_version_file(self._own_versions.pop(0)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, gather: bool = True) -> list[str]:
         """Store rows in a new folder and return its day folders.
 
         Rebalancing gathers each day into few files of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
         and spreads a large day over as many tasks as it needs.
         """
-        write, day = f"write={uuid.uuid4().hex}", self.layout.day_column
-        arranged = self.conform(rows).hint("rebalance", day).sortWithinPartitions(day, *self.layout.order)
-        arranged.write.partitionBy(day).parquet(f"{self.path}/{write}")
-        return _day_folders(self._folder, write)
+        write = (_WRITE if gather else _LOOSE_WRITE) + uuid.uuid4().hex
+        day, dated = self.layout.day_column, self.conform(rows)
+        if gather:
+            dated = dated.hint("rebalance", day)
+        ordered = dated.sortWithinPartitions(day, *self.layout.order)
+        ordered.write.partitionBy(day).parquet(f"{self.path}/{write}")
+        folders = _day_folders(self._folder, write)
+        if not folders:
+            self._folder.delete(write)
+        return folders
 
     def _publish(self, added: Collection[str], removed: Collection[str], marks: Marks | None) -> None:
         """Apply a change to the newest version, again if another job publishes first."""

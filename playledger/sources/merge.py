@@ -83,7 +83,8 @@ def replace_groups(
         return
     with cached(table.conform(fresh)) as conformed:
         stale = table.read(days).join(conformed.select(key).distinct(), key, "left_semi")
-        upsert_days(table, conformed, [key], _differing_days(stale, conformed, table.layout.day_column), marks)
+        changed = _differing_days(stale, conformed, table.layout.day_column)
+        upsert_days(table, conformed, [key], changed, marks)
 
 
 def _replace_days(table: DayTable, fresh: DataFrame, days: Collection[int], marks: Marks) -> None:
@@ -116,7 +117,9 @@ class Backlog:
         return self._source.read_folders(self._folders)
 
 
-def follow(source: DayTable, derive: Callable[[DataFrame], DataFrame], targets: Mapping[DayTable, str]) -> None:
+def follow(
+    source: DayTable, derive: Callable[[DataFrame], DataFrame], targets: Mapping[DayTable, str]
+) -> None:
     """Bring tables up to date whose rows for a day derive from the source's rows of that day alone.
 
     Each target takes the derived rows that meet its SQL condition.

@@ -37,15 +37,16 @@ class FolderTopics:
     @staticmethod
     def _positioned(published: DataFrame, topic: str) -> DataFrame:
         """Messages are ordered only within their request, so it serves as their partition."""
-        position = {"topic_partition": F.col("request_id"), "topic_offset": F.col("record_index").cast("bigint")}
-        return published.where(F.col("topic") == topic).withColumns(position)
+        return published.where(F.col("topic") == topic).withColumns(
+            {"topic_partition": F.col("request_id"), "topic_offset": F.col("record_index").cast("bigint")}
+        )
 
     def read(self, topic: str, from_ms: int | None = None) -> DataFrame:
         """What the topic holds now, optionally from a broker time on."""
         if self._is_published():
             messages = self._positioned(self.published(), topic)
         else:
-            messages = read_table(self.spark, self.root, _EXPORTS[topic])
+            messages = read_table(self.spark, self.root, _EXPORTS[topic], to_parse=True)
         if from_ms is not None:
             messages = messages.where(F.col("broker_ts") >= F.timestamp_millis(F.lit(from_ms)))
         return _labelled(messages, topic)
@@ -55,7 +56,7 @@ class FolderTopics:
         if self._is_published():
             published = stream_files(self.spark, f"{self.root}/{_PUBLISHED}", _PUBLISHED_SCHEMA)
             return _labelled(self._positioned(published, topic), topic)
-        return _labelled(stream_table(self.spark, self.root, _EXPORTS[topic]), topic)
+        return _labelled(stream_table(self.spark, self.root, _EXPORTS[topic], to_parse=True), topic)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """Write a stream of routed messages exactly once, each topic to a folder of its own."""
@@ -81,7 +82,7 @@ class KafkaTopics:
     settings: Settings
 
     def source_options(self, topic: str) -> dict[str, str | int]:
-        """Options shared by bounded and streaming reads. A topic's few partitions are split over all cores."""
+        """Options of bounded and streaming reads. A topic's few partitions are split over all cores."""
         return {
             "kafka.bootstrap.servers": self.settings.kafka_servers,
             "subscribe": self.settings.raw_topic if topic == RAW else self.settings.dlq_topic,

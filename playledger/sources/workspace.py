@@ -1,5 +1,6 @@
 """Scratch space for a job, in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.settings import Settings
+from playledger.sources.folders import Folder
+
+logger = logging.getLogger(__name__)
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -34,7 +38,20 @@ def fresh_path(parent: str, label: str) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job keeps its tables: the folder given, else the configured one, else a new one."""
-    return out_dir or Settings.of(spark).output_dir or fresh_path(shared_folder(spark), "playledger/output")
+    if folder := out_dir or Settings.of(spark).output_dir:
+        return folder
+    folder = fresh_path(shared_folder(spark), "playledger/output")
+    logger.info("No output folder was named; tables go to %s", folder)
+    return folder
+
+
+def _stages(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/playledger/stages")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,9 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps neither recompute them nor lose them with an executor, and Spark knows their true
     size when it chooses how to join them.
     """
-    path = fresh_path(shared_folder(rows.sparkSession), "playledger/stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{_stages(rows.sparkSession).path}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` rows for the actions inside the block, and then delete that copy."""
+    stages, name = _stages(rows.sparkSession), uuid.uuid4().hex
+    try:
+        yield _written(rows, f"{stages.path}/{name}")
+    finally:
+        stages.delete(name)
 
 
 @contextmanager

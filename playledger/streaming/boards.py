@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions import times
 from playledger.functions.times import MINUTE_MS
+from playledger.functions.values import is_event
 from playledger.operators import sessions
 from playledger.plans.mart_store import MartStore
 from playledger.schemas import EVENT_LOG, RAW, Layout
@@ -62,8 +63,14 @@ def _window() -> Column:
 
 
 def _session_windows(distinct_events: DataFrame) -> DataFrame:
-    facts = sessions.aggregates(["video_id", "play_server_ms", "watched_micros"])
-    return distinct_events.groupBy("sessid", _window()).agg(*facts)
+    """Per session and window, one row for its playback and another for the video that it names."""
+
+    def summed_up(event: str, *facts: str) -> DataFrame:
+        rows = distinct_events.where(is_event(event))
+        return rows.groupBy("sessid", _window()).agg(*sessions.aggregates(facts))
+
+    playback = summed_up("playing", "play_server_ms", "watched_micros")
+    return playback.unionByName(summed_up("video_id", "video_id"), allowMissingColumns=True)
 
 
 def _recount_sessions(log: DayTable, windows: DayTable) -> None:
@@ -73,7 +80,8 @@ def _recount_sessions(log: DayTable, windows: DayTable) -> None:
         return
     if windows.version().folders:
         touched = backlog.rows().select("sessid", _window()).distinct()
-        fresh = _session_windows(log.read(backlog.days).select("*", _window()).join(touched, key, "left_semi"))
+        events = log.read(backlog.days).select("*", _window())
+        fresh = _session_windows(events.join(touched, key, "left_semi"))
         stored = windows.read().join(touched.select("sessid").distinct(), "sessid", "left_semi")
         parts = fresh.union(stored.join(touched, key, "left_anti").select(fresh.columns))
     else:

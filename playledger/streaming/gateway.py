@@ -17,7 +17,7 @@ __all__ = ["gateway_route_requests", "ingest_requests_to_logs", "requests_to_hou
 
 def routed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests as a stream of the records and envelopes that they publish."""
-    return requests.route(requests.validate(stream_table(spark, data_dir, REQUESTS)))
+    return requests.route(requests.validate(stream_table(spark, data_dir, REQUESTS, to_parse=True)))
 
 
 def gateway_route_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

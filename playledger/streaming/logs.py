@@ -51,10 +51,10 @@ def event_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def _log_writer(rows: DataFrame, log: DayTable, database: Database | None) -> DataStreamWriter:
     def append(batch: MicroBatch) -> None:
-        is_new = not batch.is_in(log)
-        appended = log.append(batch.rows, batch.marks) if is_new else batch.rows
+        appended = batch.append_once(log, batch.rows)
         if database:
-            database.load(log.layout, appended, log.read(), all_new=is_new)
+            is_new = appended is not None
+            database.load(log.layout, appended if is_new else batch.rows, log.read(), all_new=is_new)
         log.purge()
 
     if database:

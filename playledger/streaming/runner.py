@@ -43,8 +43,11 @@ class MicroBatch:
         return table.version().marks.get(self.stream_id, -1) >= self.number
 
     def append_once(self, table: DayTable, rows: DataFrame) -> DataFrame | None:
-        """Append rows made from this batch and return them as stored; None if that was done before."""
-        return None if self.is_in(table) else table.append(rows, self.marks)
+        """Append rows made from this batch and return them as stored; None if that was done before.
+
+        The rows are written where they are, without a shuffle. Compaction gathers the files later.
+        """
+        return None if self.is_in(table) else table.append(rows, self.marks, gather=False)
 
 
 def for_each_batch(

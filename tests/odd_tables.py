@@ -15,8 +15,8 @@ from tests.support import deliver
 START_MS = epoch_ms("2025-10-26")
 SHARED_SESSION = "shared-by-many-screens"
 
-VIDEOS = ["vd-premiere-01", "vd-premiere-01", "vd-b", "vd-B", "é" * 32, "x" * 33, "😀", "￮"]
-TITLES = ["Premiere", "premiere ", "😀" * 100, "t" * 101, "￮"]
+VIDEOS = ["vd-premiere-01", "vd-premiere-01", "vd-b", "vd-B", "é" * 32, "x" * 33, "😀", "\uffee"]
+TITLES = ["Premiere", "premiere ", "😀" * 100, "t" * 101, "\uffee"]
 DEVICES = [f"Tube/{release} (Sys{unit % 3}; unit {unit})" for release in ("1.0", "2.1") for unit in range(14)]
 DEVICES += ["bare", " leading space"]
 ADDRESSES = [f"192.0.2.{host}" for host in range(25)] + ["198.51.100.7"] * 8
@@ -31,7 +31,7 @@ VALUES = {
     "seek": ["10", "20", ""],
     "ended": ["complete"],
     "error": ["E1", "E1", "E2", "", " E1"],
-    "pause": ['<a href="x">&\\ \x00\x1f\t\x7f/é'],
+    "pause": ['<a href="x">&\\\u2028\x00\x1f\t\x7f/é'],
     "SEEK": ["10"],
     "": ["no event"],
 }
@@ -90,8 +90,9 @@ OBJECTS = [
             '"tsclient":9223372036854775807', '"tsclient":9223372036854775808', '"TsClient":9',
             '"tsclient":"x","tsclient":9', '"tsserver":1761436800000', '"tsserver":null', '"tsserver":1.5',
             '"tsserver":"1"', '"tsserver":[1]', '"TSSERVER":"x"', '"sessid":""', '"sessid":" "',
-            '"sessid":null', '"sessid":5', '"SESSID":"upper"', r'"sessid":"escaped"', '"event":""',
-            '"event":{}', '"event":"","sessid":5', '"event":"geoip"', '"event":"geoip","value":5',
+            '"sessid":null', '"sessid":5', '"SESSID":"upper"', r'"\u0073essid":"escaped"',
+            '"event":""', '"event":{}', '"event":"","sessid":5', '"event":"geoip"',
+            '"event":"geoip","value":5', r'"value":"\ud83d\ude00\u00e9\u0000"',
             '"event":"uadev","value":null', '"value":""', '"value":false', '"value":["v"]',
             r'"value":"q\"\\\/\b\f\n\r\té😀<&>"', r'"value":"\x"', r'"value":"\u12"',
             '"value":"raw\ttab"', r'"value":"ends in \\"', r'"value":"\"tsclient\":"', "'value':'v'",
@@ -100,7 +101,7 @@ OBJECTS = [
         )
     ),
 ]
-NO_OBJECTS = [None, "", " ", "null", "5", '"text"', "[]", "garbage", "{", "{}{}", "{} x", "{},{}", "﻿{}"]
+NO_OBJECTS = [None, "", " ", "null", "5", '"text"', "[]", "garbage", "{", "{}{}", "{} x", "{},{}", "\ufeff{}"]
 
 
 def as_json(event: tuple, *left_out: str) -> str:

@@ -81,7 +81,8 @@ def decode(message: str | None) -> tuple | str:
 def corruptions(texts: list[str], count: int, seed: int) -> list[str]:
     """Texts with one or two random edits each. They are deliberately corrupted, for the tests only."""
     rng = random.Random(seed)
-    pieces = [*'"\\{}[],: 0-.es\n\x00é', "", "", "", "null", r"A", r"\ud83d", '"end"', "]}", '{"end":1}']
+    pieces = [*'"\\{}[],: 0-.es\n\x00é', "", "", "", "null", '"end"', "]}", '{"end":1}']
+    pieces += [r"\u0041", r"\ud83d", r"\ude00"]
 
     def edited(text: str) -> str:
         at = rng.randrange(len(text) + 1)

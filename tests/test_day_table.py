@@ -71,13 +71,23 @@ def test_only_the_run_that_wrote_a_folder_deletes_it(spark, out_dir, table):
     other_run.drop([FIRST])
     other_run.purge()
     assert parquet_files(out_dir) == files
-    assert [folder.rpartition("/")[2] for folder in unused_folders(spark, table.path)] == [f"event_date={FIRST}"]
+    (unused,) = unused_folders(spark, table.path)
+    assert unused.endswith(f"event_date={FIRST}")
 
     table.purge()
     assert [file.parent.name for file in parquet_files(out_dir)] == [f"event_date={SECOND}"]
     assert unused_folders(spark, table.path) == []
 
 
+def test_days_count_as_scattered_until_they_are_rewritten(spark, table):
+    assert table.version().scattered_days == []
+    table.append(events(spark, 2))
+    table.append(events(spark, 2 * DAY_MS), gather=False)
+    assert table.version().scattered_days == [FIRST, 19700103]
+    table.rewrite([FIRST, 19700103], lambda rows: rows)
+    assert table.version().scattered_days == []
+
+
 def test_a_published_file_is_never_replaced(spark, out_dir):
     folder = Folder(spark, out_dir)
     assert folder.publish_text("notes/1", "first é")

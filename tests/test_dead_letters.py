@@ -18,6 +18,8 @@ BUGS = {
     ("MALFORMED_JSON", "plain text instead of JSON"): lambda body: f"retry {len(body)} failed",
     ("MALFORMED_JSON", "control character in a string"): lambda body: body.replace("seek", "se\tek"),
     ("MALFORMED_JSON", "object instead of an array"): lambda body: body[1:-1],
+    ("MALFORMED_JSON", "several objects instead of an array"): lambda body: f"{body[1:-1]}\n" * 2,
+    ("MALFORMED_JSON", "missing comma"): lambda body: body.replace(",", " ", 1),
     ("MALFORMED_JSON", "record is an array"): lambda body: f"[{body}]",
     ("MALFORMED_JSON", "tsclient is a fractional number"): lambda body: body.replace(",", ".5,", 1),
     ("MALFORMED_JSON", "event is a boolean"): lambda body: body.replace('"seek"', "true"),
@@ -34,10 +36,12 @@ def stored(tsserver: int, body: str) -> tuple:
 
 
 def test_each_client_bug_is_one_line_whatever_ids_and_values_it_sends(spark):
-    good = {size: f"[{as_json((3**size, 0, 's' * size, 'seek', str(size)), 'tsserver')}]" for size in range(1, 30)}
+    events = {size: (3**size, 0, "s" * size, "seek", str(size)) for size in range(1, 30)}
+    good = {size: f"[{as_json(event, 'tsserver')}]" for size, event in events.items()}
     rows = [stored(size - 1, bug(body)) for bug in BUGS.values() for size, body in good.items()]
     stray = as_json((1, 9, "s", "geoip", "192.0.2.1"))
-    rows += [(9, "192.0.2.1", "", "geoip", stray), (0, "", "", "", "{}"), (0, "", "", "s1", '{"sessid":"s1"}')]
+    rows.append((9, "192.0.2.1", "", "geoip", stray))
+    rows += [(0, "", "", "", "{}"), (0, "", "", "s1", '{"sessid":"s1"}')]
 
     assert_rows(
         dead_letters.failure_patterns(frame(spark, INVALID_EVENT_LOG, rows)),
@@ -54,4 +58,5 @@ def test_patterns_account_for_every_row_in_few_lines(spark, large_sample_dir):
     rows = duck(large_sample_dir, "SELECT 1 FROM invalid_event_log").num_rows
     assert sum(pattern.payloads for pattern in patterns) == rows
     assert len(patterns) < rows / 50
-    assert sum(pattern.payloads for pattern in patterns if pattern.pattern == "other broken syntax") < rows / 100
+    unexplained = sum(pattern.payloads for pattern in patterns if pattern.pattern == "other broken syntax")
+    assert unexplained < rows / 100

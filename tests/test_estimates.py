@@ -53,7 +53,8 @@ def test_device_counts_at_all_levels_outlive_the_events(spark, tmp_path, out_dir
     exact = defaultdict(set)
     for ms, video, device in viewings:
         day = day_of(ms)
-        for key in [("day_video", day, video), ("day", day, None), ("video", None, video), ("total", None, None)]:
+        exact["total", None, None].add(device)
+        for key in [("day_video", day, video), ("day", day, None), ("video", None, video)]:
             exact[key].add(device)
     rows = result.collect()
     assert Counter(row[:3] for row in rows) == Counter(exact.keys())
@@ -78,9 +79,14 @@ def test_overlap_of_the_leading_videos(spark, data_dir, viewings):
 
 def test_stall_quantiles_are_stalls_near_the_exact_rank(spark, data_dir):
     rng = random.Random(2)
-    stalls = [(rng.randrange(1, 2 * DAY_MS), "connection", int(rng.lognormvariate(6, 2))) for _ in range(60_000)]
+    stalls = [
+        (rng.randrange(1, 2 * DAY_MS), "connection", int(rng.lognormvariate(6, 2))) for _ in range(60_000)
+    ]
     stalls += [(1, "seek", 7), *[(1, "decoder", length) for length in (0, 0, 0, 5, 999_999_999)]]
-    events = [(1, ms, f"s{n}", "buffering", f"{length},{cause}") for n, (ms, cause, length) in enumerate(stalls)]
+    events = [
+        (1, ms, f"s{number}", "buffering", f"{length},{cause}")
+        for number, (ms, cause, length) in enumerate(stalls)
+    ]
     odd = [(1, 1, "s", "buffering", value) for value in ("-1,seek", "5,Seek", "5", "")]
     rows = estimates.approx_stall_quantiles(spark, deliver(data_dir, EVENT_LOG, events * 2 + odd + UNUSABLE))
 
@@ -102,8 +108,9 @@ def test_heavy_sessions_are_found_whether_they_come_in_bursts_or_thinly(spark, d
     sessids = ["hot"] * 13_000 + ["thin"] * 400 + ["light"] * 199 + [f"s{number}" for number in range(26_001)]
     rng.shuffle(sessids)
     rows = [(0, 1, sessid, "e", "") for sessid in sessids + ["burst"] * 400] + [(0, DAY_MS, "only", "e", "")]
+    deliver(data_dir, EVENT_LOG, rows + UNUSABLE)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        found = estimates.approx_heavy_sessions(spark, deliver(data_dir, EVENT_LOG, rows + UNUSABLE)).collect()
+        found = estimates.approx_heavy_sessions(spark, data_dir).collect()
 
     exact = {"hot": (13_000, 40_000), "thin": (400, 40_000), "burst": (400, 40_000), "only": (1, 1)}
     assert sorted(row.sessid for row in found) == sorted(exact)

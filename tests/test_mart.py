@@ -16,9 +16,10 @@ from tests.support import Stopped, assert_matches_sql, assert_rows, deliver, fai
 NOON = epoch_ms("2025-10-26 12:00")
 
 
-def session(sessid: str, video: str, *timeline: tuple, start_ms: int = NOON, device: str = "tv") -> list[tuple]:
+def session(sessid: str, video: str, *timeline: tuple, start_ms=NOON, device="tv") -> list[tuple]:
     """A made-up session whose clock is a day behind. The timeline holds (ms after start, event, value)."""
-    opening = [(0, "video_id", video), (0, "video_name", video.upper()), (0, "uadev", device), (0, "attempt", "1")]
+    stated = {"video_id": video, "video_name": video.upper(), "uadev": device, "attempt": "1"}
+    opening = [(0, *event) for event in stated.items()]
     return [(start_ms + ms - DAY_MS, start_ms + ms, sessid, *event) for ms, *event in (*opening, *timeline)]
 
 
@@ -45,8 +46,9 @@ def test_every_metric_of_an_hour_worked_out_by_hand(spark, data_dir, out_dir, ca
         (2 * HOUR_MS, "pause", "1"),
         device="phone",
     )
-    others = session("refused", "film", (5, "error", "E2")) + session("left", "film") + session("nameless", "")
-    deliver(data_dir, EVENT_LOG, finished * 2 + crashed + others + session("long", "v" * 33))
+    unplayed = session("refused", "film", (5, "error", "E2")) + session("left", "film")
+    kept_out = session("nameless", "") + session("long", "v" * 33)
+    deliver(data_dir, EVENT_LOG, finished * 2 + crashed + unplayed + kept_out)
 
     with caplog.at_level(logging.INFO, "playledger"):
         mart = hourly_video_metrics(spark, data_dir, out_dir)
@@ -89,10 +91,9 @@ def test_a_late_event_moves_its_session_and_leaves_other_days_alone(spark, out_d
 
     late = frame(spark, EVENT_LOG, session("a", "show", (700, "playing", "1,6")) + next_day)
     store.refresh(late, log)
-    assert_rows(
-        store.metrics.read().select("metric_date", "video_id", "attempts", "plays", "exit_before_video_start"),
-        [(20251026, "show", 1, 1, 0), (20251027, "film", 1, 0, 1)],
-    )
+    shown = ["metric_date", "video_id", "attempts", "plays", "exit_before_video_start"]
+    expected = [(20251026, "show", 1, 1, 0), (20251027, "film", 1, 0, 1)]
+    assert_rows(store.metrics.read().select(shown), expected)
     assert store.metrics.version().folders_of([20251027]) == untouched
 
     refreshed = store.metrics.version()

@@ -46,7 +46,7 @@ def test_a_dead_letter_needs_only_the_fields_that_its_row_is_made_from(spark):
 
 
 def test_the_wire_format_byte_for_byte(spark):
-    event = (0, -5, "", 'a"b\\u001F/é😀\x7f', "\b\f\n\r\t\x00\x1f<>&  ")
+    event = (0, -5, "", 'a"b\\u001F/é😀\x7f', "\b\f\n\r\t\x00\x1f<>&\u2028\u2029")
     (message,) = messages.encode(frame(spark, EVENT_LOG, [event])).select("message").first()
     assert message == (
         '{"tsclient":0,"tsserver":-5,"sessid":"","event":"a\\"b\\\\u001F/é😀\x7f",'
@@ -55,7 +55,7 @@ def test_the_wire_format_byte_for_byte(spark):
 
 
 def test_decoding_an_encoded_event_gives_it_back(spark):
-    characters = [*map(chr, range(0x180)), " ", "﻿", "\U0010ffff"]
+    characters = [*map(chr, range(0x180)), "\u2028", "\ufeff", "\U0010ffff"]
     events = odd_tables.events() + [(2**63 - 1, -(2**63), char, f"{char}:,", char * 3) for char in characters]
     encoded = messages.encode(frame(spark, EVENT_LOG, events)).select("message")
     assert_rows(messages.events_of(encoded), events)

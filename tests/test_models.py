@@ -6,7 +6,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from playledger import crosscheck
 from playledger.functions.times import epoch_ms
@@ -22,7 +21,8 @@ FORECAST_FROM = datetime(2025, 10, 19, 12, tzinfo=timezone.utc)
 
 def over_sessions(data_dir: str, sql: str) -> pd.DataFrame:
     """A statement over the plain SQL relations described_sessions and usable_events."""
-    relations = (f"{name} AS ({crosscheck.statement(name)})" for name in ("described_sessions", "usable_events"))
+    names = ("described_sessions", "usable_events")
+    relations = (f"{name} AS ({crosscheck.statement(name)})" for name in names)
     return duck(data_dir, f"WITH {', '.join(relations)} {sql}").to_pandas().set_index("sessid").sort_index()
 
 
@@ -69,9 +69,8 @@ def test_odd_plays_are_all_scored_and_the_saved_model_scores_them_alike(spark, o
     assert scored.probability.between(0, 1).all()
 
     (saved,) = Path(out_dir, "models").iterdir()
-    plays = first_frame.plays_at_first_frame(frame(spark, EVENT_LOG, odd_tables.events()))
-    again = by_session(first_frame.score_stalls(PipelineModel.load(str(saved)), plays))
-    assert np.allclose(again.probability[scored.index], scored.probability)
+    all_plays = predictions.predict_session_stalls(spark, odd_dir, cutoff="1970-01-01", model=str(saved))
+    assert np.allclose(by_session(all_plays).probability[scored.index], scored.probability)
 
 
 def test_plays_get_a_prediction_even_with_nothing_to_learn_from(spark, odd_dir):
@@ -149,8 +148,9 @@ def test_forecast_follows_a_daily_rhythm_and_never_sees_the_future(spark, data_d
     past = [row(hour, "evenings", 120) for hour in range(-24 * 70, 0) if hour % 24 == 8]
     odd = [row(-1, "unknown", None), row(-2, "negative", -1), row(5, "evenings", 9_999), row(0, "new", 3)]
     rows = predictions.forecast_hourly_plays(spark, deliver(data_dir, METRICS_HISTORY, past + odd))
-    forecast = rows.toArrow().to_pandas().pivot(index="metric_hour", columns="video_id", values="forecast_plays")
+    forecast = rows.toArrow().to_pandas().pivot(index="metric_hour", columns="video_id").forecast_plays
 
     assert list(forecast.columns) == ["evenings", "negative", "unknown"]
-    assert list(forecast.evenings) == pytest.approx([120 * (hour % 24 == 8) for hour in range(168)], rel=0.1, abs=1)
+    every_evening = [120 * (hour % 24 == 8) for hour in range(168)]
+    assert list(forecast.evenings) == pytest.approx(every_evening, rel=0.1, abs=1)
     assert (forecast[["negative", "unknown"]] == 0).all(axis=None)

@@ -10,12 +10,14 @@ from playledger.operators import session_hours
 from playledger.plans import dashboards, logs, mart
 from playledger.schemas import EVENT_LOG, INVALID_EVENT_LOG, METRICS_HISTORY, REQUESTS
 from playledger.sources.inputs import read_table, stored_copy
-from tests.support import configured, plan_of
+from tests.support import assert_matches_sql, configured, plan_of
 
 # These run steps of their own before they return, so their plans show only the end of the work.
 _ITERATIVE = {"device_households", "cluster_sessions_by_quality"}
 REPORTS = [
-    name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters and name not in _ITERATIVE
+    name
+    for name, job in JOBS.items()
+    if "out_dir" not in inspect.signature(job).parameters and name not in _ITERATIVE
 ]
 
 
@@ -43,9 +45,16 @@ def test_lookups_read_only_the_days_of_their_range(spark, odd_dir, out_dir, job,
     assert result.count() == job(spark, odd_dir).count() > 0
 
 
+def test_the_newest_hours_come_from_the_newest_days_alone(spark, odd_dir, out_dir):
+    stored_copy(spark, odd_dir, out_dir, METRICS_HISTORY)
+    result = dashboards.recent_hours(spark, out_dir)
+    assert re.search(r"PartitionFilters: .*>= 20251025", plan_of(result))
+    assert_matches_sql(result, "recent_hours", odd_dir)
+
+
 def test_a_family_of_metrics_reads_only_its_kinds_of_event(spark, odd_dir):
-    pushed = re.findall("PushedFilters: .*", plan_of(mart.mart_startup(spark, odd_dir)))
-    assert ["In(event, [attempt,playing])" in pushed[0], "EqualTo(event,video_id)" in pushed[1]] == [True, True]
+    for_times, for_videos = re.findall("PushedFilters: .*", plan_of(mart.mart_startup(spark, odd_dir)))
+    assert "In(event, [attempt,playing])" in for_times and "EqualTo(event,video_id)" in for_videos
 
 
 def test_the_mart_shuffles_the_counted_events_twice_and_never_by_session_alone(spark, odd_dir):
@@ -54,12 +63,27 @@ def test_the_mart_shuffles_the_counted_events_twice_and_never_by_session_alone(s
     assert [len(key) for key in keys] == [5, 2, 3] and keys[1] == ["sessid", "slice"]
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        ("ingest_lag_by_hour", 1),
+        ("approx_heavy_sessions", 1),
+        ("approx_audience_overlap", 1),
+        ("startup_percentiles", 2),
+    ],
+)
+def test_rows_that_a_report_uses_twice_are_computed_once(spark, odd_dir, job, scans):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(JOBS[job](spark, odd_dir))
+    assert plan.count("ReadSchema") == scans
+
+
 def test_top_videos_are_cut_before_the_shuffle_by_day(spark, odd_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(dashboards.top_videos_per_day(spark, odd_dir)))
 
 
 def test_only_a_small_single_file_of_json_is_spread_before_parsing(spark, odd_dir, large_sample_dir):
     is_spread = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in plan_of(read_table(spark, large_sample_dir, REQUESTS))) == is_spread
-    assert "Exchange" not in plan_of(read_table(spark, large_sample_dir, EVENT_LOG))
-    assert "Exchange" not in plan_of(read_table(spark, odd_dir, REQUESTS))
+    assert ("Exchange" in plan_of(read_table(spark, large_sample_dir, REQUESTS, to_parse=True))) == is_spread
+    assert "Exchange" not in plan_of(read_table(spark, large_sample_dir, REQUESTS))
+    assert "Exchange" not in plan_of(read_table(spark, odd_dir, REQUESTS, to_parse=True))

@@ -13,7 +13,12 @@ GOOD = odd_tables.OBJECTS[0]
 
 
 def posted(spark, bodies, arrival_ms=1_000):
-    return frame(spark, REQUESTS, [(number, arrival_ms, None, None, body) for number, body in enumerate(bodies)])
+    rows = [(number, arrival_ms, None, None, body) for number, body in enumerate(bodies)]
+    return frame(spark, REQUESTS, rows)
+
+
+def as_event(record: dict, arrival_ms: int) -> tuple:
+    return record["tsclient"], arrival_ms, record["sessid"], record["event"], record["value"]
 
 
 def verdicts(spark, bodies) -> list[tuple]:
@@ -31,7 +36,7 @@ def test_corrupted_bodies_get_the_verdict_and_records_of_the_plain_rules(spark):
         assert verdict == (code, index, None if records is None else len(records)), body
     accepted = requests.accepted_events(requests.route(requests.validate(posted(spark, bodies))))
     good = [record for code, _, records in judged if code is None for record in records]
-    assert_rows(accepted, [(one["tsclient"], 1_000, one["sessid"], one["event"], one["value"]) for one in good])
+    assert_rows(accepted, [as_event(record, 1_000) for record in good])
 
 
 def test_a_wrong_type_anywhere_outweighs_an_earlier_missing_field(spark):
@@ -90,7 +95,7 @@ def test_ingest_stores_each_request_in_one_log_however_often_it_runs(spark, data
     for _, ms, _, _, body in posts:
         code, _, records = plain_rules.judge(body)
         if code is None:
-            fields = [(one["tsclient"], ms, one["sessid"], one["event"], one["value"]) for one in records]
+            fields = [as_event(record, ms) for record in records]
             events += [("event_log", day_key_of(ms), *event, None, None, None, None) for event in fields]
         else:
             envelope = odd_tables.as_json((ms, ms, "MALFORMED_JSON_ERROR", "MALFORMED", body or ""))

@@ -52,7 +52,9 @@ def test_running_aggregates_equal_a_pass_over_each_group(spark, every):
 
 def test_percentiles_take_the_value_at_the_exact_position(spark):
     rng = random.Random(3)
-    numbers = sorted(rng.choice([0, 7, rng.randrange(-(2**63), 2**63), rng.randrange(2**18)]) for _ in range(301))
+    numbers = sorted(
+        rng.choice([0, 7, rng.randrange(-(2**63), 2**63), rng.randrange(2**18)]) for _ in range(301)
+    )
     rows = spark.createDataFrame([("all", number) for number in numbers], "key string, number bigint")
     percents = (1, 50, 95, 100)
     found = skew.distribution(rows, ["key"], "number").agg(*(skew.percentile("number", p) for p in percents))
@@ -61,7 +63,8 @@ def test_percentiles_take_the_value_at_the_exact_position(spark):
 
 def test_running_spreads_a_hot_key_over_the_tasks(spark, one_hot_key):
     with configured(spark, LARGE_DATA_PLANS):
-        scanned = skew.running(one_hot_key, keys=["key"], chunk=F.shiftright("id", 6), order=["id"], n=(F.sum, "id"))
+        chunk = F.shiftright("id", 6)
+        scanned = skew.running(one_hot_key, keys=["key"], chunk=chunk, order=["id"], n=(F.sum, "id"))
         assert largest_task_share(scanned.where("n >= 0")) < 0.2
 
 

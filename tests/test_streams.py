@@ -37,8 +37,11 @@ STREAMS = {
 }
 
 
-def fail_after_update_of(monkeypatch, table: str | None, times: int = 1) -> list:
-    return fail_after(monkeypatch, Folder, "publish_text", lambda folder, *_: folder.path.endswith(f"/{table}"), times)
+def fail_after_update_of(monkeypatch, table: str | None) -> list:
+    def is_table(folder: Folder, *_) -> bool:
+        return folder.path.endswith(f"/{table}")
+
+    return fail_after(monkeypatch, Folder, "publish_text", is_table)
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -61,7 +64,7 @@ def test_unordered_batches_with_a_stop_and_a_failure(spark, data_dir, out_dir, m
     assert_matches_sql(result, job, data_dir)
 
 
-def test_streams_are_restarted_three_times_ten_seconds_apart_and_then_fail(spark, odd_dir, out_dir, monkeypatch):
+def test_three_restarts_ten_seconds_apart_and_then_the_error(spark, odd_dir, out_dir, monkeypatch):
     pauses, sleep = [], time.sleep
 
     def pause(seconds: float) -> None:
@@ -70,7 +73,8 @@ def test_streams_are_restarted_three_times_ten_seconds_apart_and_then_fail(spark
 
     monkeypatch.setattr(runner.time, "sleep", pause)
     fail_after(monkeypatch, DayTable, "purge", lambda table: table.layout is EVENT_LOG, times=99)
-    with configured(spark, restarts=Settings().restarts), pytest.raises(StreamingQueryException, match="Stopped"):
+    as_deployed = configured(spark, restarts=Settings().restarts)
+    with as_deployed, pytest.raises(StreamingQueryException, match="Stopped"):
         run_both_log_streams(spark, odd_dir, out_dir)
     assert pauses == [10, 10, 10]
     assert not spark.streams.active

@@ -15,7 +15,8 @@ from tests.support import assert_rows, configured, deliver, frame, parquet_files
 
 
 @pytest.mark.parametrize(
-    ("job", "layout"), [(upkeep.compact_event_log, EVENT_LOG), (upkeep.compact_invalid_log, INVALID_EVENT_LOG)]
+    ("job", "layout"),
+    [(upkeep.compact_event_log, EVENT_LOG), (upkeep.compact_invalid_log, INVALID_EVENT_LOG)],
 )
 def test_compaction_leaves_one_sorted_file_per_small_day(spark, out_dir, job, layout):
     rows, log = odd_tables.TABLES[layout.name](), DayTable(spark, out_dir, layout)
@@ -50,7 +51,8 @@ def test_a_large_day_is_split_into_even_files(spark, out_dir):
 
 def test_retention_counts_whole_seconds_and_frees_the_storage(spark, data_dir, out_dir):
     limit_ms = epoch_ms("2025-10-26 09:30")
-    expired, kept = [0, limit_ms - DAY_MS, limit_ms, limit_ms + 999], [limit_ms + 1_000, limit_ms + 9 * DAY_MS]
+    expired = [0, limit_ms - DAY_MS, limit_ms, limit_ms + 999]
+    kept = [limit_ms + 1_000, limit_ms + 9 * DAY_MS]
     deliver(data_dir, EVENT_LOG, [(1, ms, "s", "e", "v") for ms in (expired + kept) * 2])
 
     result = upkeep.retain_event_log(spark, data_dir, out_dir, as_of="2025-11-02 09:30", days=7)
