@@ -14,13 +14,22 @@ from playledger.sources.inputs import list_tables
 
 
 def _list_unused(spark: SparkSession, data_dir: str) -> list[str]:
-    """Folders that tables no longer use, and that may be deleted while no job runs."""
+    """List the folders that tables no longer use, and that may be deleted while no job runs."""
     tables = list_tables(spark, data_dir)
     return [folder for table in tables for folder in unused_folders(spark, f"{data_dir}/{table}")]
 
 
 _LISTINGS = {"tables": list_tables, "unused": _list_unused}
 
+# The options that several jobs share; the others are explained in their job's description.
+_OPTION_HELP = {
+    "out_dir": "folder for the job's tables and checkpoints; a later run with the same one goes on from them",
+    "source": "where events come from: the event 'log' (default) or the raw 'topic'",
+    "as_of": "the moment that counts as now, in ISO 8601 and UTC (default: %(default)s)",
+    "cutoff": "learn from the time before this moment, and predict from it on (default: %(default)s)",
+    "limit": "rows per ranking (default: %(default)s)",
+}
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -32,14 +41,15 @@ def _setting(text: str) -> tuple[str, str]:
 def _add_job(commands, name: str) -> None:
     """A command whose options are the job's own parameters."""
     job = jobs.JOBS[name]
-    command = commands.add_parser(name, help=jobs.summary(name), description=inspect.getdoc(job))
+    description = inspect.getdoc(job).replace("``", "")
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("data_dir", help="folder with the input tables")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=str if parameter.default is None else type(parameter.default),
             default=parameter.default,
-            help="default: %(default)r",
+            help=_OPTION_HELP.get(parameter.name, "default: %(default)r"),
         )
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")

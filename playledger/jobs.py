@@ -1,6 +1,5 @@
 """All jobs by name."""
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -42,8 +41,3 @@ MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in MODULES for name in module.__all__
 }
-
-
-def summary(name: str) -> str:
-    """What a job does, in one line."""
-    return inspect.getdoc(JOBS[name]).splitlines()[0]

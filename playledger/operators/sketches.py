@@ -82,7 +82,8 @@ def audience_overlap(events: DataFrame, videos: int = 50) -> DataFrame:
     viewers = sessions.attributes(events, "video_id", "uadev").dropna()
     leaders = viewers.groupBy("video_id").count().orderBy(F.desc("count"), "video_id").limit(videos)
     numbered = leaders.select("video_id", F.row_number().over(Window.orderBy("video_id")).alias("number"))
-    leading = viewers.join(numbered, "video_id").groupBy("video_id", "number")
+    # The limit bounds what is broadcast, and a leader's sessions are sketched before they are shuffled.
+    leading = viewers.join(F.broadcast(numbered), "video_id").groupBy("video_id", "number")
     audiences = leading.agg(F.theta_sketch_agg("uadev", _SKETCH_BITS).alias("devices"))
 
     earlier_numbers = F.sequence(F.lit(0), F.col("number") - 1)

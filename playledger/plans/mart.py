@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from playledger.operators import mart, messages
 from playledger.plans.mart_store import MART_REJECTS, MartStore
 from playledger.schemas import EVENT_LOG, MART_COLUMNS, MART_KEY, METRICS_HISTORY, RAW
-from playledger.sources.inputs import read_table, stored_copy
+from playledger.sources.day_table import DayTable, no_rows
+from playledger.sources.inputs import list_tables, read_table
 from playledger.sources.merge import store, upsert_days
 from playledger.sources.topics import open_topics
 from playledger.sources.workspace import output_folder
@@ -44,6 +45,13 @@ def hourly_video_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
     return _build(spark, data_dir, output_folder(spark, out_dir)).read()
 
 
+def _history_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+    if METRICS_HISTORY.name in list_tables(spark, data_dir):
+        return read_table(spark, data_dir, METRICS_HISTORY)
+    logger.info("There is no %s in %s, so it starts empty", METRICS_HISTORY.name, data_dir)
+    return no_rows(spark, METRICS_HISTORY.schema)
+
+
 def upsert_hourly_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the event log's metrics into a stored copy of the mart's history, by hour and video.
 
@@ -51,10 +59,13 @@ def upsert_hourly_metrics(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = output_folder(spark, out_dir)
     fresh = _build(spark, data_dir, out_dir).metrics
-    history = stored_copy(spark, data_dir, out_dir, METRICS_HISTORY)
-    old_keys = read_table(spark, data_dir, METRICS_HISTORY).select(*MART_KEY, F.lit(True).alias("was_stored"))
+    before, history = _history_so_far(spark, data_dir), DayTable(spark, out_dir, METRICS_HISTORY)
+    if not history.version().number:
+        history.overwrite(before)
     upsert_days(history, fresh.read(), MART_KEY, fresh.version().days)
+    history.purge()
 
+    old_keys = before.select(*MART_KEY, F.lit(True).alias("was_stored"))
     fresh_keys = fresh.read().select(*MART_KEY, F.lit(True).alias("is_fresh"))
     merged = history.read().join(fresh_keys, MART_KEY, "left").join(old_keys, MART_KEY, "left")
     action = F.when(F.isnull("is_fresh"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")

@@ -15,7 +15,7 @@ _BYTES_PER_SPLIT = 4 * 1024 * 1024
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """Names of the tables in a data folder."""
+    """List the tables in a data folder by name."""
     folder = Folder(spark, data_dir)
     tables = (name for name in folder.names() if name.endswith(_PARQUET) or folder.has(f"{name}/{VERSIONS}"))
     return sorted({name.removesuffix(_PARQUET) for name in tables})

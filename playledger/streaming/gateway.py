@@ -16,8 +16,10 @@ __all__ = ["gateway_route_requests", "ingest_requests_to_logs", "requests_to_hou
 
 
 def routed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests as a stream of the records and envelopes that they publish."""
-    return requests.route(requests.validate(stream_table(spark, data_dir, REQUESTS, to_parse=True)))
+    """The records and envelopes that requests publish, as a stream whose progress reports count rejects."""
+    validated = requests.validate(stream_table(spark, data_dir, REQUESTS, to_parse=True))
+    counts = F.count("*").alias("received"), F.count("reject_code").alias("rejected")
+    return requests.route(validated.observe("requests", *counts))
 
 
 def gateway_route_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

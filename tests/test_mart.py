@@ -6,9 +6,11 @@ from datetime import datetime
 import pytest
 
 from playledger.functions.times import DAY_MS, HOUR_MS, epoch_ms
+from playledger.plans.dashboards import recent_hours
 from playledger.plans.mart import hourly_video_metrics, upsert_hourly_metrics
 from playledger.plans.mart_store import MartStore
 from playledger.schemas import EVENT_LOG, METRIC_NAMES
+from playledger.sources.day_table import DayTable
 from playledger.sources.folders import Folder
 from tests import odd_tables
 from tests.support import Stopped, assert_matches_sql, assert_rows, deliver, fail_after, frame
@@ -125,6 +127,18 @@ def test_a_refresh_that_stops_after_every_step_still_gets_there(spark, data_dir,
     assert_matches_sql(store.rejects.read().drop("metric_date"), "mart_rejects", data_dir)
 
 
+def test_a_history_starts_empty_and_outlives_the_log(spark, out_dir):
+    log = DayTable(spark, out_dir, EVENT_LOG)
+    log.overwrite(frame(spark, EVENT_LOG, session("a", "film")))
+    assert_rows(upsert_hourly_metrics(spark, out_dir, out_dir).select("action"), [("inserted",)])
+
+    log.overwrite(frame(spark, EVENT_LOG, session("b", "show", start_ms=NOON + 9 * DAY_MS)))
+    merged = upsert_hourly_metrics(spark, out_dir, out_dir)
+    assert_rows(merged.select("video_id", "action"), [("film", "kept"), ("show", "inserted")])
+    assert_rows(recent_hours(spark, out_dir).select("position", "video_id"), [(1, "show"), (2, "film")])
+    assert_rows(MartStore(spark, out_dir).read().select("video_id"), [("show",)])
+
+
 def test_building_and_merging_again_doubles_nothing(spark, odd_dir, out_dir):
     upsert_hourly_metrics(spark, odd_dir, out_dir)
     assert_matches_sql(upsert_hourly_metrics(spark, odd_dir, out_dir), "upsert_hourly_metrics", odd_dir)

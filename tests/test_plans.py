@@ -22,10 +22,13 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("job", REPORTS)
-def test_no_report_pairs_all_rows_forces_a_broadcast_or_gathers_rows_in_one_task(spark, odd_dir, job):
+def test_no_report_pairs_broadcasts_or_gathers_an_unbounded_number_of_rows(spark, odd_dir, job):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of(JOBS[job](spark, odd_dir))
-    assert not re.search("CartesianProduct|Broadcast|SinglePartition|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan)
+    tree = plan.partition("\n\n")[0]
+    for broadcast in tree.split("BroadcastExchange")[1:]:
+        assert re.search("TakeOrdered|Exchange|Scan|Generate|Join", broadcast)[0] == "TakeOrdered"
 
 
 @pytest.mark.parametrize(

@@ -88,6 +88,14 @@ def test_undecodable_messages_are_counted(spark, odd_dir, caplog):
     assert str(counts) in caplog.text
 
 
+@pytest.mark.parametrize("job", ["gateway_route_requests", "ingest_requests_to_logs"])
+def test_rejected_requests_are_counted(spark, odd_dir, caplog, job):
+    codes = [plain_rules.judge(body)[0] for *_, body in odd_tables.requests()]
+    with caplog.at_level(logging.INFO, "playledger"):
+        JOBS[job](spark, odd_dir)
+    assert str({"received": len(codes), "rejected": len(codes) - codes.count(None)}) in caplog.text
+
+
 def test_with_a_trigger_a_stream_takes_new_files_until_it_is_stopped(spark, data_dir, out_dir):
     messages, log = odd_tables.raw_messages(), DayTable(spark, out_dir, EVENT_LOG)
 
