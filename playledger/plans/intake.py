@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.functions.times import epoch_ms
 from playledger.operators import dead_letters, messages, requests
-from playledger.schemas import DLQ, EVENT_LOG, INVALID_EVENT_LOG, RAW, RAW_MESSAGES, REQUESTS
+from playledger.schemas import DLQ, EVENT_COLUMNS, EVENT_LOG, INVALID_EVENT_LOG, RAW, RAW_MESSAGES, REQUESTS
 from playledger.sources.inputs import read_table
-from playledger.sources.merge import store
+from playledger.sources.merge import accumulate
 from playledger.sources.topics import open_topics
 from playledger.sources.workspace import fresh_path, output_folder
 
@@ -60,16 +60,17 @@ def session_last_seen_by_request(spark: SparkSession, data_dir: str) -> DataFram
 
 def reject_log_with_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store rejected requests by day with their sender, specific reason and untouched body."""
-    return store(requests.rejects_with_headers(_validated(spark, data_dir)), out_dir, REJECT_LOG)
+    rejects = requests.rejects_with_headers(_validated(spark, data_dir))
+    return accumulate(rejects, out_dir, REJECT_LOG, ["request_id"])
 
 
 def quarantine_undecodable_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the messages that the log streams skip, with their position and the reason."""
-    topics = open_topics(spark, data_dir)
-    stored = store(messages.undecodable(topics.read(RAW), topics.read(DLQ)), out_dir, QUARANTINE)
-    return stored.select("topic", "topic_partition", "topic_offset", "reason", "message")
+    topics, position = open_topics(spark, data_dir), ["topic", "topic_partition", "topic_offset"]
+    undecodable = messages.undecodable(topics.read(RAW), topics.read(DLQ))
+    return accumulate(undecodable, out_dir, QUARANTINE, position).select(*position, "reason", "message")
 
 
 def replay_topic_range(
@@ -91,7 +92,7 @@ def encode_event_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
 def salvage_rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, laid out like the event log, the good records that were rejected along with a bad one."""
     salvaged = dead_letters.salvage(read_table(spark, data_dir, INVALID_EVENT_LOG, to_parse=True))
-    return store(salvaged, out_dir, SALVAGED_EVENTS)
+    return accumulate(salvaged, out_dir, SALVAGED_EVENTS, EVENT_COLUMNS)
 
 
 def reject_payload_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,17 @@ def store(rows: DataFrame, out_dir: str | None, layout: Layout) -> DataFrame:
     return DayTable(spark, output_folder(spark, out_dir), layout).overwrite(rows).select(rows.columns)
 
 
+def accumulate(rows: DataFrame, out_dir: str | None, layout: Layout, keys: Sequence[str]) -> DataFrame:
+    """Merge ``rows`` into a job's output table by their keys, and return all of that table.
+
+    What earlier runs stored stays, even once its source has expired.
+    """
+    spark = rows.sparkSession
+    table = DayTable(spark, output_folder(spark, out_dir), layout)
+    upsert(table, rows, keys)
+    return table.read().select(rows.columns)
+
+
 def days_of(rows: DataFrame, day: Column | str) -> list[int]:
     """The distinct values of a day column. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())

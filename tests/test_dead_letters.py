@@ -1,10 +1,13 @@
-"""Failure patterns in the invalid log. The payloads are made up, each broken on purpose in one way."""
+"""What becomes of rejected input. The payloads are made up, each broken on purpose in one way."""
 
+import pytest
+
+from playledger.jobs import JOBS
 from playledger.operators import dead_letters
 from playledger.plans.intake import reject_payload_patterns
-from playledger.schemas import INVALID_EVENT_LOG
-from tests.odd_tables import as_json
-from tests.support import assert_rows, duck, frame
+from playledger.schemas import INPUTS, INVALID_EVENT_LOG
+from tests.odd_tables import TABLES, as_json
+from tests.support import assert_matches_sql, assert_rows, deliver, duck, frame
 
 # Client bugs, each as what it does to a good body.
 BUGS = {
@@ -60,3 +63,16 @@ def test_patterns_account_for_every_row_in_few_lines(spark, large_sample_dir):
     assert len(patterns) < rows / 50
     unexplained = sum(pattern.payloads for pattern in patterns if pattern.pattern == "other broken syntax")
     assert unexplained < rows / 100
+
+
+@pytest.mark.parametrize(
+    "job", ["reject_log_with_headers", "quarantine_undecodable_messages", "salvage_rejected_records"]
+)
+def test_what_was_set_aside_outlives_its_source_and_is_kept_once(spark, odd_dir, tmp_path, out_dir, job):
+    earlier, later = str(tmp_path / "earlier"), str(tmp_path / "later")
+    for layout in INPUTS:
+        rows = TABLES[layout.name]()
+        deliver(earlier, layout, rows[: len(rows) * 2 // 3])
+        deliver(later, layout, rows[len(rows) // 3 :])
+    JOBS[job](spark, earlier, out_dir)
+    assert_matches_sql(JOBS[job](spark, later, out_dir), job, odd_dir)
