@@ -4,7 +4,6 @@ In each pass every node merges into the neighbour with the lowest random rank. T
 a constant factor on average, so even a long chain takes a logarithmic number of passes.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.sources.workspace import materialize
+from playledger.sources.workspace import Scratch
 
 
 def _rank(node: str, seed: int) -> Column:
@@ -40,7 +39,7 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
             yield pd.DataFrame({"a": nodes, "b": nodes[root]})
 
     ranked = edges.select("a", "b", _rank("a", seed).alias("a_rank"), _rank("b", seed).alias("b_rank"))
-    return ranked.mapInPandas(stars, "a string, b string").where("a <> b")
+    return ranked.mapInPandas(stars, edges.select("a", "b").schema).where("a <> b")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -63,18 +62,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` that the edges (a, b) link to another; it is one of its nodes.
 
     Each pass is stored in the shared folder. That cuts the lineage, and lets Spark split the joins on
-    a node with very many edges.
+    a node with very many edges. Only the result stays there.
     """
-    passes = []
-    for seed in itertools.count():
-        edges = materialize(_as_stars(edges, seed))
-        if passes and edges.isEmpty():
-            break
-        passes.append(materialize(_lowest_neighbours(edges, seed)))
-        edges = _contracted(edges, passes[-1])
-
-    components = passes.pop()
-    for earlier in reversed(passes):
-        followed = earlier.join(components.toDF("component", "final"), "component", "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    with Scratch(edges.sparkSession) as scratch:
+        passes = []
+        stars = scratch.store(_as_stars(edges, 0))
+        while not passes or not stars.isEmpty():
+            passes.append(scratch.store(_lowest_neighbours(stars, len(passes))))
+            merged, stars = stars, scratch.store(_as_stars(_contracted(stars, passes[-1]), len(passes)))
+            scratch.drop(merged)
+
+        components = passes.pop()
+        for earlier in reversed(passes):
+            followed = earlier.join(components.toDF("component", "final"), "component", "left")
+            components = followed.select("node", F.coalesce("final", "component").alias("component"))
+        return scratch.result(components)

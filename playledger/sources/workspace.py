@@ -13,6 +13,8 @@ from playledger.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -73,6 +75,54 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         stages.delete(name)
 
 
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+class Scratch:
+    """The intermediate tables of a computation with many steps, deleted at the end of its ``with`` block.
+
+    A stored step outlives executors, so the shuffle files that led to it are freed at once. The disk that
+    the computation needs is thus that of its largest step, not the sum over all steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, _stages(spark)
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.drop(*self._names)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows to the shared folder and read them back."""
+        name = uuid.uuid4().hex
+        with _shuffle_files_freed(self._spark):
+            table = _written(rows, f"{self._folder.path}/{name}")
+        self._names[table] = name
+        return table
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store rows as a table that stays when the block ends."""
+        table = self.store(rows)
+        del self._names[table]
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete stored tables that no later step reads."""
+        for table in tables:
+            self._folder.delete(self._names.pop(table))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions inside the block. Their lineage stays, so lost blocks are recomputed."""
