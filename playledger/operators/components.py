@@ -4,15 +4,32 @@ In each pass every node merges into the neighbour with the lowest random rank. T
 a constant factor on average, so even a long chain takes a logarithmic number of passes.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.sources.workspace import Scratch
 
+# Tasks carry the code they need from this module, so that executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ... of a graph that fits one task, the lowest that edges connect it to."""
+    # Hang the higher root of each edge under the lower one, then let every node point at its root.
+    root = np.arange(n_nodes)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
 
 def _rank(node: str, seed: int) -> Column:
     return F.xxhash64(node, F.lit(seed))
@@ -30,13 +47,7 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
             by_rank = np.concatenate([batch["a_rank"], batch["b_rank"]]).argsort()
             nodes = pd.Index(ends[by_rank].unique())
             a, b = np.split(nodes.get_indexer(ends), 2)
-            # Hang the higher root of each edge under the lower one, then let every node point at its root.
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pd.DataFrame({"a": nodes, "b": nodes[root]})
+            yield pd.DataFrame({"a": nodes, "b": nodes[lowest_connected(a, b, len(nodes))]})
 
     ranked = edges.select("a", "b", _rank("a", seed).alias("a_rank"), _rank("b", seed).alias("b_rank"))
     return ranked.mapInPandas(stars, edges.select("a", "b").schema).where("a <> b")
