@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from playledger.llm.arrays import bounds_of, portions, ranges
+from playledger.llm.arrays import bounds_of, owners, portions, ranges
 
 # Small enough for a block's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
@@ -50,21 +50,33 @@ def batch_maker(schema: str) -> Callable[[Iterable], pa.RecordBatch]:
     return lambda columns: pa.record_batch(list(map(typed, columns, fields)), schema=fields)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Iterable]], schema: str
+) -> DataFrame:
+    """Apply ``compute`` to the batches of each partition. It yields columns, for any number of rows."""
+    as_batch = batch_maker(schema)
+    return rows.mapInArrow(lambda batches: map(as_batch, compute(batches)), schema)
+
+
 def map_blocks(
     rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Iterable],
+    compute: Callable[[pa.RecordBatch], Iterator[Iterable]],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Apply ``compute`` to blocks of rows with a ``text``. It returns the columns of any number of rows."""
-    as_batch = batch_maker(schema)
+    """Apply ``compute`` to blocks of rows with a ``text``. It yields columns, for any number of rows."""
 
-    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         for batch in batches:
             for block in blocks(batch["text"], block_bytes):
-                yield as_batch(compute(batch[block]))
+                yield from compute(batch[block])
+
+    return map_batches(rows, per_block, schema)
+
 
-    return rows.mapInArrow(per_block, schema)
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own; for rows that hold whole arrays."""
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
 def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
@@ -87,6 +99,12 @@ def list_bounds(lists: pa.ListArray) -> np.ndarray:
     return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def list_fields(lists: pa.ListArray, *names: str) -> list[np.ndarray]:
+    """For the structs in some lists: the list that each is in, and then the named numeric fields."""
+    structs = lists.flatten()
+    return [owners(list_bounds(lists)), *(structs.field(name).to_numpy() for name in names)]
+
+
 def code_points(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all strings end to end, and the bounds of the strings."""
     return np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), bounds_of(list(map(len, strings)))
@@ -123,6 +141,25 @@ class Bytes(NamedTuple):
         """Copies of the given ranges of the data."""
         return Bytes(self.data[ranges(starts, sizes)], bounds_of(sizes)).to_arrow()
 
+    def without(self, starts: np.ndarray, sizes: np.ndarray) -> pa.LargeBinaryArray:
+        """The strings less the given ranges of the data, which are sorted, disjoint and not empty."""
+        edges = np.concatenate([[0], np.column_stack([starts, starts + sizes]).ravel(), [len(self.data)]])
+        kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+        removed_before = bounds_of(sizes)[np.searchsorted(starts, self.bounds)]
+        return Bytes(self.data[kept], self.bounds - removed_before).to_arrow()
+
+
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == _SPACE) | ((data >= 0x09) & (data <= 0x0D))
+
+
+def word_edges(texts: Bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the data each word starts and ends. Words are what ASCII white space separates."""
+    solid = np.pad(~_is_blank(texts.data), 1)
+    breaks = solid[:-1] != solid[1:]
+    breaks[texts.bounds] = True
+    return np.flatnonzero(breaks & solid[1:]), np.flatnonzero(breaks & solid[:-1])
+
 
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[Bytes, np.ndarray]:
     """The words of all texts, each followed by one space, and the bounds of the texts among these words.
@@ -131,7 +168,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[Bytes, np.ndarray
     """
     empty, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
     data, bounds = Bytes.of(pc.binary_join_element_wise(as_bytes(texts), empty, space))
-    blank = (data == _SPACE) | ((data >= 0x09) & (data <= 0x0D))
+    blank = _is_blank(data)
     closes_word = blank & ~np.roll(blank, 1)
     spaced = data[~blank | closes_word]
     ends = np.flatnonzero(closes_word[~blank | closes_word])

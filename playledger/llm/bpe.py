@@ -22,10 +22,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from playledger.llm.arrays import bounds_of, ranges
-from playledger.llm.batches import as_lists, as_strings, list_bounds, text_function
+from playledger.llm.batches import as_bytes, as_lists, as_strings, list_bounds, text_function
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -165,10 +164,17 @@ def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per input row: ``doc_id``, ``token_ids`` and ``n_tokens``.
+    """Per input row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding them ``round_trips``.
 
-    Null and empty texts have no tokens, and texts and words of any length are encoded whole. Repeated rows
-    and null ids are encoded like any other; other columns are ignored.
+    It does unless the text is no valid UTF-8, whose bad bytes are encoded as U+FFFD. Null and empty texts have
+    no tokens, and texts and words of any length are encoded whole. Repeated rows and null ids are encoded like
+    any other; other columns are ignored.
     """
-    encoded = docs.select("doc_id", encode("text", tokenizer).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+    def encode_and_check(texts: pa.Array) -> pa.StructArray:
+        ids = tokenizer.encode_texts(texts)
+        fields = ids, pc.list_value_length(ids), pc.equal(tokenizer.decode_lists(ids), as_bytes(texts))
+        return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "round_trips"])
+
+    tokens = text_function(encode_and_check, "token_ids array<int>, n_tokens long, round_trips boolean")
+    return docs.select("doc_id", tokens("text").alias("tokens")).select("doc_id", "tokens.*")

@@ -27,6 +27,7 @@ from playledger.llm.batches import (
     batch_maker,
     blocks,
     code_points,
+    map_batches,
     map_characters,
     text_function,
 )
@@ -151,17 +152,16 @@ class LanguageModel:
 
 def _inverse_frequencies(labelled: DataFrame, n_documents: int) -> np.ndarray:
     """The smoothed IDF of each bucket over all labelled documents. Tasks count densely, Spark adds up."""
-    schema = "bucket long, documents long"
-    as_batch = batch_maker(schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         documents = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
             for block in blocks(batch["text"]):
                 np.add.at(documents, _ngram_counts(batch["text"][block]).columns, 1)
-        yield as_batch([np.flatnonzero(documents), documents[documents > 0]])
+        yield np.flatnonzero(documents), documents[documents > 0]
 
-    counts = labelled.select("text").mapInArrow(count, schema).groupBy("bucket").sum("documents").toArrow()
+    by_task = map_batches(labelled.select("text"), count, "bucket long, documents long")
+    counts = by_task.groupBy("bucket").sum("documents").toArrow()
     frequencies = np.bincount(counts[0].to_numpy(), counts[1].to_numpy(), _BUCKETS)
     return (1 + np.log((1 + n_documents) / (1 + frequencies))).astype(np.float32)
 

@@ -7,7 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import bpe, decontamination, language, licenses, quality
+from playledger.llm import (
+    bpe,
+    decontamination,
+    katz,
+    language,
+    licenses,
+    line_dedup,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+)
 from playledger.llm.batches import list_bounds, text_function
 from playledger.llm.corpus import fold, read
 
@@ -31,11 +42,35 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all copies of repeated 35-word windows; give a digest of the kept words, joined by spaces."""
+    cleaned = substring_dedup.remove_repeated_windows(read(spark, data_dir), width=35)
+    spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences that every document names, and rate how freely it may be reused."""
     return licenses.scan_licenses(read(spark, data_dir))
 
 
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a trigram model. The seventh that is ``held_out`` takes no part in training."""
+    _, scores = katz.train_and_score(read(spark, data_dir), trains=~fold(7).eqNullSafe(2), order=3)
+    return scores.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of 4-word shingles are linked by steps of at most 4 bits."""
+    groups = simhash.near_duplicates(read(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the runs of lines, and the long lines, that an earlier place has too."""
+    return line_dedup.remove_repeated_lines(read(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; give digests of its ids (32-bit little-endian) and of the bytes."""
     tokenizer = bpe.Tokenizer.load(ranks_path)
@@ -50,3 +85,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
 
     trip = text_function(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")(F.col("text"))
     return read(spark, data_dir).select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the later copies of repeated 100-byte strings; give a digest of the kept bytes."""
+    cleaned = suffix_dedup.remove_later_copies(read(spark, data_dir), length=100)
+    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept", 256)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
