@@ -1,4 +1,8 @@
-"""UTC calendar arithmetic on epoch milliseconds. Nothing here depends on the session's time zone."""
+"""UTC calendar arithmetic on epoch milliseconds. Nothing here depends on the session's time zone.
+
+A producer that stamps microseconds or worse must not stop a job. Such a time keeps its true hour and day
+wherever Spark's types can hold them, and is null where they cannot.
+"""
 
 from datetime import datetime, timedelta, timezone
 
@@ -10,9 +14,15 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# The first millisecond of year 1 and the last of year 9999.
-EARLIEST_MS = -62_135_596_800_000
-LATEST_MS = 253_402_300_799_999
+LARGEST_MS = 2**63 - 1
+# Timestamps are 64-bit microseconds and dates 32-bit days, so they reach this far on either side of 1970.
+TIMESTAMP_REACH_MS = LARGEST_MS // 1000
+_DATE_REACH_MS = (2**31 - 1) * DAY_MS
+
+# The day keys of all times before and after the years whose yyyymmdd fits an integer. Neither is a date.
+BEFORE_CALENDAR, AFTER_CALENDAR = -(2**31 - 1), 2**31 - 1
+_LAST_KEYED_YEAR = AFTER_CALENDAR // 10000
+_DAYS_IN_400_YEARS = 146_097
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -21,37 +31,53 @@ def _column(ms: Column | str) -> Column:
     return F.col(ms) if isinstance(ms, str) else ms
 
 
-def on_calendar(ms: Column | str) -> Column:
-    """Pin a time to the years 1 to 9999, so that one absurd stamp cannot overflow and stop a job."""
-    ms = _column(ms)
-    return F.when(ms < EARLIEST_MS, EARLIEST_MS).when(ms > LATEST_MS, LATEST_MS).otherwise(ms)
-
-
 def floor_to(ms: Column | str, period_ms: int) -> Column:
     """The start of the period that holds ``ms``, counting periods from the epoch."""
     ms = _column(ms)
     return ms - F.pmod(ms, period_ms)
 
 
+def later(ms: Column | str, by_ms: int) -> Column:
+    """``ms`` plus a positive span, or the largest time if that is earlier; null for a null."""
+    ms = _column(ms)
+    return F.when(ms > LARGEST_MS - by_ms, LARGEST_MS).otherwise(ms + by_ms)
+
+
 def hour_ms(ms: Column | str) -> Column:
     """The start of the hour, in epoch milliseconds."""
-    return floor_to(on_calendar(ms), HOUR_MS)
+    return floor_to(ms, HOUR_MS)
+
+
+def _within(ms: Column | str, reach_ms: int) -> Column:
+    ms = _column(ms)
+    return F.when(ms.between(-reach_ms, reach_ms), ms)
+
+
+def timestamp(ms: Column | str) -> Column:
+    """The time as a timestamp."""
+    return F.timestamp_millis(_within(ms, TIMESTAMP_REACH_MS))
 
 
 def utc_hour(ms: Column | str) -> Column:
     """The start of the hour, as a timestamp."""
-    return F.timestamp_millis(hour_ms(ms))
+    return timestamp(hour_ms(_within(ms, _DATE_REACH_MS)))
 
 
 def utc_date(ms: Column | str) -> Column:
     """The day, as a date."""
-    return F.date_from_unix_date(F.floor(on_calendar(ms) / DAY_MS).cast("int"))
+    midnight_ms = floor_to(_within(ms, _DATE_REACH_MS), DAY_MS)
+    return F.date_from_unix_date(F.call_function("div", midnight_ms, F.lit(DAY_MS)).cast("int"))
 
 
 def day_key(ms: Column | str) -> Column:
-    """The day as the integer yyyymmdd, which names a partition."""
-    date = utc_date(ms)
-    return F.year(date) * 10000 + F.month(date) * 100 + F.day(date)
+    """The day as the integer yyyymmdd, which names a partition. Keys rise with time, whatever the time."""
+    ms = _column(ms)
+    date = F.date_from_unix_date(F.floor(ms / DAY_MS).cast("int"))
+    return (
+        F.when(ms < _new_year_ms(1 - _LAST_KEYED_YEAR), BEFORE_CALENDAR)
+        .when(ms >= _new_year_ms(_LAST_KEYED_YEAR + 1), AFTER_CALENDAR)
+        .otherwise(F.year(date) * 10000 + F.month(date) * 100 + F.day(date))
+    )
 
 
 def steps(first_ms: Column | str, last_ms: Column | str, step_ms: int) -> Column:
@@ -67,7 +93,21 @@ def epoch_ms(moment: str) -> int:
     return (parsed - _EPOCH) // timedelta(milliseconds=1)
 
 
+def _new_year_ms(year: int) -> int:
+    cycles, year_in_cycle = divmod(year - 2000, 400)
+    return epoch_ms(f"{2000 + year_in_cycle}-01-01") + cycles * _DAYS_IN_400_YEARS * DAY_MS
+
+
 def day_key_of(ms: int) -> int:
     """:func:`day_key` for a time that is known before the job runs."""
-    day = _EPOCH + timedelta(milliseconds=min(max(ms, EARLIEST_MS), LATEST_MS))
-    return day.year * 10000 + day.month * 100 + day.day
+    cycles, days = divmod(ms // DAY_MS, _DAYS_IN_400_YEARS)
+    day = _EPOCH + timedelta(days=days)
+    year = day.year + 400 * cycles
+    if not -_LAST_KEYED_YEAR < year <= _LAST_KEYED_YEAR:
+        return AFTER_CALENDAR if year > 0 else BEFORE_CALENDAR
+    return year * 10000 + day.month * 100 + day.day
+
+
+def first_whole_hour_ms(from_ms: int) -> int:
+    """The start of the first hour that lies wholly at or after ``from_ms``."""
+    return from_ms + -from_ms % HOUR_MS

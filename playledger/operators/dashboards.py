@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions import times
 from playledger.functions.arithmetic import total, total_if
-from playledger.functions.times import DAY_MS, HOUR_MS, LATEST_MS, day_key_of
+from playledger.functions.times import DAY_MS, HOUR_MS, TIMESTAMP_REACH_MS, day_key_of
 from playledger.operators.skew import distribution, hash_salt, salted_lookup
 from playledger.schemas import MART_COLUMNS, MART_KEY, METRIC_NAMES
 
@@ -52,7 +52,7 @@ def newest(mart: DataFrame, limit: int) -> DataFrame:
     if "metric_date" in mart.columns:
         hours = mart.select("metric_hour").orderBy(F.desc("metric_hour")).limit(limit)
         (oldest_ms,) = hours.select(F.zeroifnull(F.unix_millis(F.min("metric_hour")))).first()
-        mart = hours_between(mart, oldest_ms, LATEST_MS + 1)
+        mart = hours_between(mart, oldest_ms, TIMESTAMP_REACH_MS)
     first = mart.orderBy(*order).limit(limit)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *MART_COLUMNS)
 

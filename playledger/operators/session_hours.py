@@ -120,7 +120,7 @@ def across_session(hours: DataFrame) -> DataFrame:
 
 def _is_active() -> Column:
     hour_ms = F.col("hour_ms")
-    return (sessions.play_start_ms() < hour_ms + HOUR_MS) & (sessions.play_end_ms() >= hour_ms)
+    return (sessions.play_start_ms() - hour_ms < HOUR_MS) & (sessions.play_end_ms() >= hour_ms)
 
 
 def with_silent_hours(hours: DataFrame) -> DataFrame:
@@ -139,6 +139,10 @@ def _in_hour(milestone: str) -> Column:
     return times.hour_ms(milestone) == F.col("hour_ms")
 
 
+def _last_ms_of_hour() -> Column:
+    return times.later("hour_ms", HOUR_MS - 1)
+
+
 def _ended() -> Column:
     return sessions.played() & _in_hour("ended_server_ms")
 
@@ -155,7 +159,7 @@ _SHARES: dict[str, Callable[[], Column]] = {
     "startup_ms": lambda: F.when(_in_hour("play_server_ms"), sessions.startup_ms()),
     # The part of this hour in which the play was active.
     "start_ms": lambda: F.when(_is_active(), F.greatest(sessions.play_start_ms(), "hour_ms")),
-    "end_ms": lambda: F.when(_is_active(), F.least(sessions.play_end_ms(), F.col("hour_ms") + HOUR_MS - 1)),
+    "end_ms": lambda: F.when(_is_active(), F.least(sessions.play_end_ms(), _last_ms_of_hour())),
     # Whether the play ended in this hour, and after how much watching in all.
     "ended": _ended,
     "ended_micros": lambda: F.when(_ended(), F.zeroifnull("session_micros")),
@@ -167,7 +171,7 @@ _SHARES: dict[str, Callable[[], Column]] = {
 def with_shares(hours: DataFrame, *shares: str) -> DataFrame:
     """Add ``metric_hour`` and the named shares to rows that have ``hour_ms`` and a session's milestones."""
     added = {name: _SHARES[name]() for name in shares}
-    return hours.withColumns({"metric_hour": F.timestamp_millis("hour_ms"), **added})
+    return hours.withColumns({"metric_hour": times.timestamp("hour_ms"), **added})
 
 
 def session_hours(slices: DataFrame) -> DataFrame:

@@ -115,12 +115,12 @@ def played() -> Column:
 
 def play_start_ms() -> Column:
     """The first millisecond in which a play is active; null for a session that never played."""
-    return times.on_calendar("play_server_ms")
+    return F.col("play_server_ms")
 
 
 def play_end_ms() -> Column:
     """The last millisecond in which a play is active."""
-    return F.least(times.on_calendar("last_server_ms"), play_start_ms() + LONGEST_PLAY_MS)
+    return F.least("last_server_ms", times.later(play_start_ms(), LONGEST_PLAY_MS))
 
 
 def startup_ms() -> Column:

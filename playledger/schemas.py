@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playledger.functions.times import day_key
+from playledger.functions.times import AFTER_CALENDAR, day_key
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,10 @@ class Layout:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
     def day(self) -> Column:
-        """A row's partition, as yyyymmdd."""
-        ms = F.unix_millis(self.time) if self.columns[self.time] == "timestamp" else self.time
-        return day_key(ms).alias(self.day_column)
+        """A row's partition, as yyyymmdd. A null timestamp is one that was too late for its type."""
+        if self.columns[self.time] != "timestamp":
+            return day_key(self.time).alias(self.day_column)
+        return F.coalesce(day_key(F.unix_millis(self.time)), F.lit(AFTER_CALENDAR)).alias(self.day_column)
 
     def variant(self, name: str, **more_columns: str) -> "Layout":
         """The same layout for a table with another name and perhaps further columns."""

@@ -59,7 +59,7 @@ def stream_hourly_video_metrics(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _window() -> Column:
-    return times.floor_to(times.on_calendar("tsserver"), WINDOW_MS).alias("window_ms")
+    return times.floor_to("tsserver", WINDOW_MS).alias("window_ms")
 
 
 def _session_windows(distinct_events: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _recount_sessions(log: DayTable, windows: DayTable) -> None:
 
 def _viewers(windows: DataFrame) -> DataFrame:
     watching = windows.where(sessions.played() & F.isnotnull("session_video"))
-    window_start = F.timestamp_millis("window_ms").alias("window_start")
+    window_start = times.timestamp("window_ms").alias("window_start")
     return watching.groupBy(window_start, F.col("session_video").alias("video_id")).agg(
         F.count("*").alias("viewers"), sessions.total_watched_seconds().alias("watched_seconds")
     )

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from playledger.functions.times import DAY_MS
+from playledger.functions.times import AFTER_CALENDAR, BEFORE_CALENDAR, DAY_MS, day_key_of
 from playledger.schemas import EVENT_LOG
 from playledger.sources.day_table import ConcurrentRewriteError, DayTable, unused_folders
 from playledger.sources.folders import Folder
@@ -34,8 +34,10 @@ def test_a_table_that_was_never_written_is_empty_and_has_its_columns(spark, out_
     assert rows.isEmpty()
 
 
-def test_days_are_utc_and_absurd_times_fall_on_the_ends_of_the_calendar(spark, out_dir):
-    days = {0: FIRST, DAY_MS - 1: FIRST, DAY_MS: SECOND, -1: 19691231, 2**63 - 1: 99991231, -(2**63): 10101}
+def test_days_are_utc_and_true_as_far_as_an_integer_can_name_them(spark, out_dir):
+    days = {0: FIRST, DAY_MS - 1: FIRST, DAY_MS: SECOND, -1: 19691231, 146_097 * 100 * DAY_MS - 1: 419691231}
+    days |= {-146_097 * 5 * DAY_MS: -30 * 10000 + 101, 2**63 - 1: AFTER_CALENDAR, -(2**63): BEFORE_CALENDAR}
+    assert {ms: day_key_of(ms) for ms in days} == days
     stored = DayTable(spark, out_dir, EVENT_LOG).append(events(spark, *days))
     assert_rows(stored.select("tsserver", "event_date"), days.items())
 
