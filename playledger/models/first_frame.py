@@ -19,11 +19,14 @@ from playledger.operators import sessions
 
 _HASHED_FEATURES = 2**14
 _REGULARIZATION = 1e-3
-_ITERATIONS = 20
+# Training goes on until a step improves the loss by less than this share, however many steps that takes.
+TOLERANCE = 1e-6
+_UNLIMITED_STEPS = 2**31 - 1
 # Numbers enter as logarithms relative to a typical play, which also stands in where they are unknown.
 _TYPICAL_STARTUP_MS = 1_500
 _TYPICAL_KBPS = 2_500
-_LONGEST_FORECAST_MINUTES = 24 * 60
+# The largest logarithm whose number is still a finite double.
+_LARGEST_LOG = 709.0
 
 _STATED = ("video_id", "uadev", "geoip", "bitrate")
 
@@ -77,7 +80,8 @@ def _fit(learner: LogisticRegression | LinearRegression, examples: DataFrame) ->
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     examples = examples.select(*features, "label").unionByName(prior, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner.setParams(regParam=_REGULARIZATION, standardization=False, maxIter=_ITERATIONS)
+    learner.setParams(regParam=_REGULARIZATION, standardization=False)
+    learner.setParams(tol=TOLERANCE, maxIter=_UNLIMITED_STEPS)
     return Pipeline(stages=[hasher, learner]).fit(examples)
 
 
@@ -99,5 +103,5 @@ def train_watch_time_model(plays: DataFrame) -> PipelineModel:
 
 def score_watch_time(model: PipelineModel, plays: DataFrame) -> DataFrame:
     """Add the ``predicted_minutes`` for which each play is watched."""
-    minutes = F.least(F.expm1(F.greatest("prediction", F.lit(0))), F.lit(_LONGEST_FORECAST_MINUTES))
+    minutes = F.expm1(F.least(F.greatest("prediction", F.lit(0)), F.lit(_LARGEST_LOG)))
     return model.transform(plays).select(*plays.columns, minutes.alias("predicted_minutes"))

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from playledger import crosscheck
 from playledger.functions.times import epoch_ms
@@ -76,7 +77,17 @@ def test_odd_plays_are_all_scored_and_the_saved_model_scores_them_alike(spark, o
 def test_plays_get_a_prediction_even_with_nothing_to_learn_from(spark, odd_dir):
     scored = by_session(predictions.predict_watch_time(spark, odd_dir, cutoff="1970-01-01"))
     assert len(scored) == sum(map(len, labelled_plays(odd_dir)))
-    assert scored.predicted_minutes.between(0, 24 * 60).all()
+    assert scored.predicted_minutes.between(0, np.inf, inclusive="left").all()
+
+
+def test_training_converges_and_predictions_may_exceed_a_day(spark):
+    plays = first_frame.plays_at_first_frame(frame(spark, EVENT_LOG, odd_tables.events())).coalesce(1)
+    labelled = plays.withColumns({"watched_minutes": F.lit(50_000.0), "stalled": F.col("log_startup") > 0})
+    models = first_frame.train_watch_time_model(labelled), first_frame.train_stall_model(labelled)
+    for model in models:
+        *_, before, last = model.stages[-1].summary.objectiveHistory
+        assert before - last < 10 * first_frame.TOLERANCE * before
+    assert by_session(first_frame.score_watch_time(models[0], plays)).predicted_minutes.median() > 24 * 60
 
 
 def test_features_ignore_everything_after_the_first_frame(spark):
