@@ -1,9 +1,5 @@
 """Estimates from summaries of bounded size, where the exact answer would shuffle every device or row."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,32 +42,12 @@ def stall_quantiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 
 
 def heavy_sessions(events: DataFrame, share: float = 0.01) -> DataFrame:
-    """Every session with at least ``share`` of a day's rows, and none with less than 3/4 of that.
-
-    This is lossy counting. Each Arrow batch reports only the sessions with a quarter of the share in
-    it, and under the id '' a count for all others together. What goes unreported of a session is thus
-    below a quarter of the share of its day, and ordinary sessions are never shuffled.
-    """
-    slack = share / 4
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.table(batch).group_by(["day", "sessid"]).aggregate([([], "count_all")])
-            counts = counts.join(counts.group_by("day").aggregate([("count_all", "sum")]), "day")
-            reported = pc.greater_equal(counts["count_all"], pc.multiply(counts["count_all_sum"], slack))
-            counts = counts.append_column("name", pc.if_else(reported, counts["sessid"], ""))
-            totals = counts.group_by(["day", "name"]).aggregate([("count_all", "sum")])
-            yield from totals.rename_columns(["day", "sessid", "rows"]).to_batches()
-
-    has_session = F.col("sessid") != ""
-    rows = events.where((F.col("tsserver") > 0) & has_session)
-    dated = rows.select(times.utc_date("tsserver").alias("day"), "sessid")
-    reports = dated.mapInArrow(frequent, "day date, sessid string, rows bigint")
-    counts = reports.groupBy("day", "sessid").agg(F.sum("rows").alias("approx_rows"))
+    """Every session with at least ``share`` of a day's rows. Tasks count before the shuffle, exactly."""
+    rows = events.where((F.col("tsserver") > 0) & (F.col("sessid") != ""))
+    by_session = rows.groupBy(times.utc_date("tsserver").alias("day"), "sessid")
+    counts = by_session.agg(F.count("*").alias("approx_rows"))
     days = counts.groupBy("day").agg(F.sum("approx_rows").alias("day_rows"))
-    # As one condition over both sides, this leaves them the same plan, so the log is read once.
-    is_heavy = F.when(has_session, F.col("approx_rows")) >= (share - slack) * F.col("day_rows")
-    return counts.join(days, "day").where(is_heavy)
+    return counts.join(days, "day").where(F.col("approx_rows") / F.col("day_rows") >= share)
 
 
 def audience_overlap(events: DataFrame, videos: int = 50) -> DataFrame:

@@ -20,10 +20,9 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._child(name))
 
-    def file_size(self, name: str) -> int | None:
-        """The bytes in a file; None if the name is that of a folder or of nothing."""
-        child = self._child(name)
-        return self._files.getFileStatus(child).getLen() if self._files.isFile(child) else None
+    def is_file(self, name: str) -> bool:
+        """Whether the name is that of a file, and not of a folder or of nothing."""
+        return self._files.isFile(self._child(name))
 
     def names(self, subfolder: str = ".") -> list[str]:
         """Sorted names of what a subfolder holds; none if it does not exist."""

@@ -9,10 +9,6 @@ from playledger.sources.folders import Folder
 
 _PARQUET = ".parquet"
 
-# Compressed JSON that is worth a task of its own, and the least that Spark's scan gives to one.
-_BYTES_WORTH_A_TASK = 128 * 1024
-_BYTES_PER_SPLIT = 4 * 1024 * 1024
-
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """List the tables in a data folder by name."""
@@ -21,29 +17,15 @@ def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted({name.removesuffix(_PARQUET) for name in tables})
 
 
-def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
-    """Spread a single small file of JSON over the idle cores, since parsing costs far more than a shuffle.
-
-    Folders, and files that Spark splits finely enough by itself, are left as they are.
-    """
-    if file_size is None:
-        return rows
-    tasks = min(file_size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    splits = file_size // _BYTES_PER_SPLIT + 1
-    return rows.repartition(tasks) if tasks >= 2 * splits else rows
-
-
-def read_table(spark: SparkSession, data_dir: str, layout: Layout, *, to_parse: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """A table that a job stored in ``data_dir``, or else the file or folder ``<name>.parquet`` there.
 
-    A table that is partitioned by day also has its day column. Pass ``to_parse`` if the job is going to
-    parse the JSON in it.
+    A table that is partitioned by day also has its day column.
     """
     folder, name = Folder(spark, data_dir), layout.name + _PARQUET
     if folder.names(f"{layout.name}/{VERSIONS}"):
         return DayTable(spark, data_dir, layout).read()
-    rows = spark.read.schema(layout.schema).parquet(f"{folder.path}/{name}")
-    return _spread(rows, folder.file_size(name)) if to_parse else rows
+    return spark.read.schema(layout.schema).parquet(f"{folder.path}/{name}")
 
 
 def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -54,14 +36,12 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, layout: Layout, *, to_parse: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """The files that arrive in the folder ``<name>.parquet``, or the one file of that name, as a stream."""
     folder, name = Folder(spark, data_dir), layout.name + _PARQUET
-    file_size = folder.file_size(name)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
-    pattern = name if file_size is None else f"{{{name}}}"
-    rows = stream_files(spark, f"{folder.path}/{pattern}", layout.schema).select(*layout.columns)
-    return _spread(rows, file_size) if to_parse else rows
+    pattern = f"{{{name}}}" if folder.is_file(name) else name
+    return stream_files(spark, f"{folder.path}/{pattern}", layout.schema).select(*layout.columns)
 
 
 def stored_copy(spark: SparkSession, data_dir: str, out_dir: str, layout: Layout) -> DayTable:

@@ -41,14 +41,15 @@ class FolderTopics:
             {"topic_partition": F.col("request_id"), "topic_offset": F.col("record_index").cast("bigint")}
         )
 
-    def read(self, topic: str, from_ms: int | None = None) -> DataFrame:
-        """What the topic holds now, optionally from a broker time on."""
+    def read(self, topic: str, between_ms: tuple[int, int] | None = None) -> DataFrame:
+        """What the topic holds now, optionally only what the broker took from one time until another."""
         if self._is_published():
             messages = self._positioned(self.published(), topic)
         else:
-            messages = read_table(self.spark, self.root, _EXPORTS[topic], to_parse=True)
-        if from_ms is not None:
-            messages = messages.where(F.col("broker_ts") >= F.timestamp_millis(F.lit(from_ms)))
+            messages = read_table(self.spark, self.root, _EXPORTS[topic])
+        if between_ms:
+            start, end = (F.timestamp_millis(F.lit(ms)) for ms in between_ms)
+            messages = messages.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end))
         return _labelled(messages, topic)
 
     def stream(self, topic: str) -> DataFrame:
@@ -56,7 +57,7 @@ class FolderTopics:
         if self._is_published():
             published = stream_files(self.spark, f"{self.root}/{_PUBLISHED}", _PUBLISHED_SCHEMA)
             return _labelled(self._positioned(published, topic), topic)
-        return _labelled(stream_table(self.spark, self.root, _EXPORTS[topic], to_parse=True), topic)
+        return _labelled(stream_table(self.spark, self.root, _EXPORTS[topic]), topic)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """Write a stream of routed messages exactly once, each topic to a folder of its own."""
@@ -97,6 +98,15 @@ class KafkaTopics:
             options["maxOffsetsPerTrigger"] = self.settings.offsets_per_batch
         return options
 
+    @staticmethod
+    def range_options(from_ms: int, to_ms: int) -> dict[str, str | int]:
+        """Options of a read that starts and ends in each partition at the first record of a broker time."""
+        return {
+            "startingTimestamp": from_ms,
+            "endingTimestamp": to_ms,
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+
     def sink_options(self) -> dict[str, str]:
         """Options of the producer: all replicas acknowledge, and batches are compressed."""
         return {
@@ -128,21 +138,26 @@ class KafkaTopics:
 
     @staticmethod
     def with_origin(records: DataFrame, topic: str) -> DataFrame:
-        """Kafka records as the routed messages that they were made from."""
+        """Kafka records as the routed messages that they were made from, each once.
+
+        The publisher may have repeated a record. Records of other producers have no origin and all stay.
+        """
         header = F.get(F.filter("headers", lambda header: header["key"] == "origin"), 0)
         origin = F.split(header["value"].cast("string"), ":")
-        return records.select(
+        messages = records.select(
             F.get(origin, 0).try_cast("bigint").alias("request_id"),
             F.get(origin, 1).try_cast("int").alias("record_index"),
             F.lit(topic).alias("topic"),
             _record_text(),
+            F.when(header.isNull(), F.struct("partition", "offset")).alias("stray"),
         )
+        return messages.distinct().drop("stray")
 
-    def read(self, topic: str, from_ms: int | None = None) -> DataFrame:
-        """What the topic retains now, optionally from a broker time on."""
+    def read(self, topic: str, between_ms: tuple[int, int] | None = None) -> DataFrame:
+        """What the topic retains now, optionally only between the offsets of two broker times."""
         reader = self.spark.read.format("kafka").options(**self.source_options(topic))
-        if from_ms is not None:
-            reader = reader.options(startingTimestamp=from_ms, startingOffsetsByTimestampStrategy="latest")
+        if between_ms:
+            reader = reader.options(**self.range_options(*between_ms))
         return self.from_records(reader.load(), topic)
 
     def stream(self, topic: str) -> DataFrame:

@@ -17,7 +17,7 @@ __all__ = ["gateway_route_requests", "ingest_requests_to_logs", "requests_to_hou
 
 def routed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and envelopes that requests publish, as a stream whose progress reports count rejects."""
-    validated = requests.validate(stream_table(spark, data_dir, REQUESTS, to_parse=True))
+    validated = requests.validate(stream_table(spark, data_dir, REQUESTS))
     counts = F.count("*").alias("received"), F.count("reject_code").alias("rejected")
     return requests.route(validated.observe("requests", *counts))
 

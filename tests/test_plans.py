@@ -8,7 +8,7 @@ import pytest
 from playledger.jobs import JOBS
 from playledger.operators import session_hours
 from playledger.plans import dashboards, logs, mart
-from playledger.schemas import EVENT_LOG, INVALID_EVENT_LOG, METRICS_HISTORY, REQUESTS
+from playledger.schemas import EVENT_LOG, INVALID_EVENT_LOG, METRICS_HISTORY
 from playledger.sources.inputs import read_table, stored_copy
 from tests.support import assert_matches_sql, configured, plan_of
 
@@ -85,8 +85,10 @@ def test_top_videos_are_cut_before_the_shuffle_by_day(spark, odd_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(dashboards.top_videos_per_day(spark, odd_dir)))
 
 
-def test_only_a_small_single_file_of_json_is_spread_before_parsing(spark, odd_dir, large_sample_dir):
-    is_spread = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in plan_of(read_table(spark, large_sample_dir, REQUESTS, to_parse=True))) == is_spread
-    assert "Exchange" not in plan_of(read_table(spark, large_sample_dir, REQUESTS))
-    assert "Exchange" not in plan_of(read_table(spark, odd_dir, REQUESTS, to_parse=True))
+def test_validation_shuffles_nothing_whatever_the_size_of_its_input(spark, odd_dir, large_sample_dir):
+    for data_dir in (odd_dir, large_sample_dir):
+        assert "Exchange" not in plan_of(JOBS["validate_requests"](spark, data_dir))
+
+
+def test_heavy_sessions_are_counted_without_python(spark, odd_dir):
+    assert not re.search("Python|Arrow|Pandas", plan_of(JOBS["approx_heavy_sessions"](spark, odd_dir)))

@@ -41,12 +41,20 @@ def test_kafka_options_follow_the_settings(spark):
     assert {"kafka.acks": "all", "kafka.compression.type": "zstd"}.items() <= topics.sink_options().items()
 
 
-def test_routed_messages_survive_the_way_through_kafka_records(spark):
+def test_routed_messages_come_back_once_from_kafka_records_that_were_repeated(spark):
     topics, rows = kafka(spark), [(7, 2, RAW, '{"é":1}'), (8, 0, DLQ, "{}")]
     routed = spark.createDataFrame(rows, "request_id bigint, record_index int, topic string, message string")
     records = topics.to_records(routed).withColumn("value", F.col("value").cast("binary"))
+    position = {"partition": F.lit(0), "offset": F.monotonically_increasing_id()}
+    records = records.union(records).withColumns(position)
     for row, name in zip(rows, ["video.telemetry.raw", "video.telemetry.dlq"], strict=True):
         assert_rows(topics.with_origin(records.where(F.col("topic") == name), row[2]), [row])
+    strays = records.withColumn("headers", F.slice("headers", 1, 0))
+    assert topics.with_origin(strays, RAW).count() == 4
+
+
+def test_a_replay_from_kafka_ends_where_its_range_does():
+    assert {"startingTimestamp": 5, "endingTimestamp": 9}.items() <= KafkaTopics.range_options(5, 9).items()
 
 
 def test_kafka_records_with_broken_or_no_bytes_are_still_topic_rows(spark):
