@@ -38,6 +38,16 @@ _MEMO_KEY_LENGTH = 48
 Tokens = tuple[int, ...]
 
 
+def _too_new(texts: list[str]) -> dict[int, str]:
+    """A symbol to stand in for each letter or number that only the newest Unicode versions know.
+
+    The ``regex`` package is ahead of Arrow and of tokenizer libraries, for which these are still symbols.
+    """
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(set().union(*(text for text in texts if not text.isascii()))))
+    established = pc.utf8_is_alnum(pa.array(known, pa.string())).to_pylist()
+    return {ord(character): "?" for character, is_old in zip(known, established) if not is_old}
+
+
 class _Memo(dict):
     """The results of a function for short keys. It starts afresh when full, so its size is bounded."""
 
@@ -76,6 +86,10 @@ class Tokenizer:
         by_id = {rank: token for token, rank in self.ranks.items()}
         return [by_id.get(rank) for rank in range(max(by_id) + 1)]
 
+    @cached_property
+    def _splitter(self) -> regex.Pattern:
+        return regex.compile(self.pattern)
+
     @cached_property
     def _leaves(self) -> pa.Array:
         return pa.array(self._spellings, pa.binary())
@@ -136,10 +150,16 @@ class Tokenizer:
         tokens = (self.ranks[data],) if data in self.ranks else self.reduce(data)
         return struct.pack(f"<{len(tokens)}i", *tokens)
 
+    def _split(self, text: str, stand_ins: dict[int, str]) -> list[str]:
+        if not stand_ins:
+            return self._splitter.findall(text)
+        return [text[slice(*match.span())] for match in self._splitter.finditer(text.translate(stand_ins))]
+
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        split, packed = regex.compile(self.pattern).findall, self._packed.__getitem__
-        encoded = [b"".join(map(packed, split(text))) for text in as_strings(texts)]
+        strings, packed = as_strings(texts), self._packed.__getitem__
+        stand_ins = _too_new(strings)
+        encoded = [b"".join(map(packed, self._split(text, stand_ins))) for text in strings]
         return as_lists(np.frombuffer(b"".join(encoded), "<i4"), bounds_of(list(map(len, encoded))) // 4)
 
     def decode_lists(self, ids: pa.ListArray) -> pa.BinaryArray:
