@@ -11,6 +11,9 @@ the first value, and it reads ``5`` and ``"5"`` as the same text. Both are close
 
 So ``{"a":5,"b":"5"}`` is parsed as ``{"items":[{"sa":5,"sb":"s5"},{"end":1}]}`` and gives the tokens
 ``5`` and ``s5``.
+
+The parser also refuses very deep nesting, very long numbers and very long keys, all of which are valid. The
+rare texts that have them are first reduced to equivalent ones that it takes.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,7 +27,19 @@ _LONE_SURROGATE = (
     r"(?s)\G((?:[^\\]+|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\(?!u[dD][89a-fA-F]).)*+)"
     r"\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
 )
-_OPTIONS = {
+_CLOSED_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_DIGITS = rf"(?s)({_CLOSED_STRING}?)|([0-9]{{40}})[0-9]++"
+_LONG_KEY = (
+    rf'(?s)\G((?:[^"]++|"(?:[^"\\]|\\.){{0,8000}}+"|{_CLOSED_STRING}(?![ \t\r\n]*+:))*+)({_CLOSED_STRING})'
+)
+_UP_TO_BRACKET = rf'(?s)(?:{_CLOSED_STRING}?|[^"\[\]{{}}]++)*+(?:[\[\]{{}}]|\z)'
+# A long key moves into a member with the first of these unmarked names, and its value gets the second.
+_KEY_OF_NEXT, _KEY_BEFORE = "key", "value"
+# Nesting and numbers up to this size are safely within the parser's limits.
+_SAFE_SIZE = 900
+
+_ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_OPTIONS = _ANY_STRING_LENGTH | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
@@ -50,9 +65,62 @@ def _marked(text: Column) -> Column:
     return F.regexp_replace(F.when(text.contains(r"\u"), repaired).otherwise(text), _STRING, f'"{_MARK}$1')
 
 
+def _in_layers(pieces: Column) -> Column:
+    """Sort the pieces of a text, each of which ends in a bracket, by their ``layer`` of nesting.
+
+    A container that opens a new layer leaves an empty one in its place, and is preceded by a comma.
+    """
+    numbered = F.transform(pieces, lambda text, at: F.struct(at.alias("at"), text.alias("text")))
+
+    def part(depth: Column, piece: Column, text: Column) -> Column:
+        layer = F.greatest(F.floor(depth / _SAFE_SIZE), F.lit(0))
+        return F.struct(layer.alias("layer"), piece["at"].alias("at"), text.alias("text"))
+
+    def opening(piece: Column, earlier_openings: Column) -> Column:
+        depth, copy = 2 * earlier_openings - piece["at"], F.concat(F.lit(","), F.right(piece["text"], F.lit(1)))
+        inside = part(depth + 1, piece, F.when((depth + 1) % _SAFE_SIZE == 0, copy))
+        return F.array(part(depth, piece, piece["text"]), inside)
+
+    def closing(piece: Column, earlier_closings: Column) -> Column:
+        depth, copy = piece["at"] - 2 * earlier_closings, F.right(piece["text"], F.lit(1))
+        outside = part(depth - 1, piece, F.when((depth > 0) & (depth % _SAFE_SIZE == 0), copy))
+        return F.array(part(depth, piece, piece["text"]), outside)
+
+    def opens(piece: Column) -> Column:
+        return piece["text"].endswith("[") | piece["text"].endswith("{")
+
+    openings = F.transform(F.filter(numbered, opens), opening)
+    closings = F.transform(F.filter(numbered, lambda piece: ~opens(piece)), closing)
+    return F.sort_array(F.flatten(F.concat(openings, closings)))
+
+
+def _shallow(text: Column) -> Column:
+    """The text with its very deep containers emptied; null if what they held is not valid."""
+
+    def checked(parts: Column) -> Column:
+        top = F.array_join(F.filter(parts, lambda part: part["layer"] == 0)["text"], "")
+        rest = F.array_join(F.filter(parts, lambda part: part["layer"] > 0)["text"], "")
+        listed = F.concat(F.lit('{"items":[0'), rest, F.lit('],"end":1}'))
+        parsed = F.from_json(listed, "items array<string>, end int, broken string", _OPTIONS)
+        return F.when(once(parsed, lambda read: read["broken"].isNull() & (read["end"] == 1)), top)
+
+    return once(once(F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0), _in_layers), checked)
+
+
+def _within_limits(marked: Column) -> Column:
+    """A marked text without what the parser refuses. It is valid if the text is, and its values keep their types."""
+
+    def unless_deep(text: Column) -> Column:
+        return F.when(F.regexp_count(text, F.lit(r"[\[{]")) < _SAFE_SIZE, text).otherwise(_shallow(text))
+
+    short_numbers = F.regexp_replace(marked, _LONG_DIGITS, "$1$2")
+    short_keys = F.regexp_replace(short_numbers, _LONG_KEY, f'$1"{_KEY_OF_NEXT}":$2,"{_KEY_BEFORE}"')
+    return F.when(F.octet_length(marked) < _SAFE_SIZE, marked).otherwise(once(short_keys, unless_deep))
+
+
 def _parse(text: Column, shape: str, end_sign: str, result: Callable[[Column], Column]) -> Column:
     """``result`` of the parsed value if ``text`` is exactly one value of the type ``shape``; else null."""
-    wrapped = F.concat(F.lit('{"items":['), _marked(text), F.lit(f",{end_sign}]}}"))
+    wrapped = F.concat(F.lit('{"items":['), once(_marked(text), _within_limits), F.lit(f",{end_sign}]}}"))
     schema = f"items array<{shape}>, broken string"
     expected_end = F.from_json(F.lit(f'{{"items":[{end_sign}]}}'), schema)["items"][0]
 
@@ -88,6 +156,29 @@ def array_tokens(text: Column) -> Column:
     return _parse(text, "array<string>", '["end"]', lambda tokens: F.coalesce(tokens, F.array()))
 
 
+def folded(key: Column) -> Column:
+    """A key without its case."""
+    return F.replace(F.lower(key), F.lit("\N{LATIN SMALL LETTER LONG S}"), F.lit("s"))
+
+
+def _entries(object_token: Column) -> Column:
+    return F.map_entries(F.from_json(object_token, "map<string, string>", _ANY_STRING_LENGTH))
+
+
+def members_as_sent(token: Column) -> Column:
+    """The ``key`` and ``token`` of every member of an object token, nulls and repeats too; else null."""
+
+    def restored(entries: Column) -> Column:
+        def member(entry: Column, at: Column) -> Column:
+            key = F.when(entry["key"] == _KEY_BEFORE, F.get(entries, at - 1)["value"]).otherwise(entry["key"])
+            named = F.struct(text_of(key).alias("key"), entry["value"].alias("token"))
+            return F.when(entry["key"] != _KEY_OF_NEXT, named)
+
+        return F.array_compact(F.transform(entries, member))
+
+    return F.when(token.startswith("{"), once(_entries(token), restored))
+
+
 def members(token: Column) -> Column:
     """The ``name`` and ``token`` of each member of an object token that is not null, in document order.
 
@@ -96,12 +187,10 @@ def members(token: Column) -> Column:
     """
 
     def member(entry: Column) -> Column:
-        name = F.replace(F.lower(text_of(entry["key"])), F.lit("\N{LATIN SMALL LETTER LONG S}"), F.lit("s"))
-        return F.struct(name.alias("name"), entry["value"].alias("token"))
+        return F.struct(folded(text_of(entry["key"])).alias("name"), entry["value"].alias("token"))
 
     text = F.coalesce(token, F.lit("{}"))
-    entries = F.map_entries(F.from_json(text, "map<string, string>"))
-    given = F.filter(entries, lambda entry: entry["value"].isNotNull())
+    given = F.filter(_entries(text), lambda entry: entry["value"].isNotNull())
     return F.when(text.startswith("{"), F.transform(given, member))
 
 
@@ -120,6 +209,19 @@ def text_of(token: Column) -> Column:
     return F.substr(token, F.lit(len(_MARK) + 1))
 
 
+def json_type(token: Column) -> Column:
+    """The JSON type of a token, with 64-bit integers told apart from other numbers."""
+    return (
+        F.when(token.isNull(), "null")
+        .when(is_text(token), "string")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .when(integer_of(token).isNotNull(), "integer")
+        .otherwise("number")
+    )
+
+
 def type_name(token: Column) -> Column:
     """The JSON type of a token that is not null, in words."""
     return (

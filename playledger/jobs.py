@@ -16,13 +16,14 @@ from playledger.plans import (
     sessions,
     upkeep,
 )
-from playledger.streaming import boards, gateway, traffic
+from playledger.streaming import boards, gateway, live_logs, traffic
 from playledger.streaming import logs as log_streams
 from playledger.streaming import sessions as session_streams
 
 MODULES = (
     gateway,
     log_streams,
+    live_logs,
     traffic,
     session_streams,
     boards,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.times import MINUTE_MS, floor_to
+from playledger.functions.times import MINUTE_MS
 from playledger.functions.values import MILLION
 from playledger.operators import sessions
 from playledger.operators.components import connected_components
@@ -116,9 +116,8 @@ def next_videos(events: DataFrame, limit: int, gap_ms: int = 30 * MINUTE_MS) ->
     described = sessions.describe(events, "uadev", "video_id", "first_server_ms", "last_server_ms")
     order = ["first_server_ms", "sessid"]
     followed = running(
-        materialize(described.dropna()),
+        described.dropna(),
         keys=["uadev"],
-        chunk=floor_to("first_server_ms", sessions.SLICE_MS),
         order=order,
         previous=(F.max, F.struct(*order, "last_server_ms", "video_id")),
     )

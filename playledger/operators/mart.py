@@ -90,6 +90,7 @@ def hourly_metrics(hours: DataFrame) -> DataFrame:
     """The mart's columns for each hour and video of some session hours, which are read three times.
 
     ``sessions`` counts the sessions behind a row, and ``reason`` names the limit it breaks, if any.
+    Hours that no timestamp can hold are left out.
     """
     groups = hours.groupBy(MART_KEY)
     totals = groups.agg(F.count("*").alias("sessions"), *_metrics(*_METRICS))

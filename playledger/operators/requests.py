@@ -230,3 +230,25 @@ def resends(requests: DataFrame) -> DataFrame:
         (resent / F.col("requests")).alias("resend_rate"),
         (F.col("bytes") - F.zeroifnull("original_bytes")).alias("resent_bytes"),
     )
+
+
+def sent_fields(requests: DataFrame) -> DataFrame:
+    """Per player release, key and JSON type: how often records have it, and when it was first and last sent.
+
+    Every body that is one strict JSON array counts, accepted or not. ``known`` tells whether the gateway
+    reads the key; it discards all others.
+    """
+    player = labels.player_or_unknown("user_agent").alias("player")
+    records = F.explode(strict_json.array_tokens(F.col("body"))).alias("record")
+    members = requests.select("request_id", "arrival_ms", player, records).select(
+        "*", F.inline(strict_json.members_as_sent(F.col("record")))
+    )
+    kind = "player", F.col("key").alias("field"), strict_json.json_type(F.col("token")).alias("json_type")
+    fields = members.groupBy(*kind).agg(
+        F.count("*").alias("occurrences"),
+        F.count_distinct("request_id").alias("requests"),
+        F.min("arrival_ms").alias("first_seen_ms"),
+        F.max("arrival_ms").alias("last_seen_ms"),
+    )
+    known = strict_json.folded(F.col("field")).isin(*_TIME_FIELDS, *_TEXT_FIELDS).alias("known")
+    return fields.select(*fields.columns[: len(kind)], known, *fields.columns[len(kind) :])

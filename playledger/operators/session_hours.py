@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions import times
 from playledger.functions.times import HOUR_MS
-from playledger.functions.values import is_event
 from playledger.operators import sessions
 from playledger.operators.sessions import FACTS
 from playledger.operators.skew import rows_before, running
-from playledger.operators.timelines import client_slice, playing_ms, resume_order
+from playledger.operators.timelines import client_slice, playback_moments, seeks_at
 
 # Facts that hold for the whole session.
 LABELS = ("video_id", "video_name", "uadev")
@@ -40,11 +39,12 @@ MEASUREMENTS = (
     "frame_rate_millionths",
     "frame_rate_reports",
 )
-HOURLY_SUMS = ("attempts", *MEASUREMENTS, "restarts", "restart_ms")
+SLICE_SUMS = ("attempts", *MEASUREMENTS)
+HOURLY_SUMS = (*SLICE_SUMS, "restarts", "restart_ms")
 
 # The kinds of event that are counted or summed, so that their repeats must be removed.
-_COUNTED_EVENTS = ("attempt", "playing", "seek", "buffering", "bitrate", "framerate")
-_SLICE_FACTS = (*LABELS, *MILESTONES, "attempts", "seeks", *MEASUREMENTS)
+_COUNTED_EVENTS = ("attempt", "playing", "buffering", "bitrate", "framerate")
+_SLICE_FACTS = (*LABELS, *MILESTONES, *SLICE_SUMS)
 
 
 def server_hour() -> Column:
@@ -52,52 +52,63 @@ def server_hour() -> Column:
     return times.hour_ms("tsserver").alias("hour_ms")
 
 
-def _counted_slices(rows: DataFrame) -> DataFrame:
-    resume_ms = F.min(playing_ms()).over(rows_before(["sessid", "slice"], resume_order()))
-    waited = rows.withColumn("wait_ms", F.when(is_event("seek"), resume_ms - F.col("tsclient")))
-    waiting_ms = F.when(is_event("seek") & F.isnull("wait_ms"), F.col("tsclient"))
-    facts = [name for name in _SLICE_FACTS if FACTS[name].event in (*_COUNTED_EVENTS, None)]
-    return waited.groupBy("sessid", "slice", server_hour(), waiting_ms.alias("waiting_ms")).agg(
-        *sessions.aggregates(facts),
-        F.count("wait_ms").alias("restarts"),
-        F.sum("wait_ms").alias("restart_ms"),
-    )
+def _summed_up(rows: DataFrame, facts: list[str]) -> DataFrame:
+    return rows.groupBy("sessid", client_slice().alias("slice"), server_hour()).agg(*sessions.aggregates(facts))
 
 
-def _other_slices(rows: DataFrame) -> DataFrame:
-    facts = [name for name in _SLICE_FACTS if FACTS[name].event not in _COUNTED_EVENTS]
-    return rows.groupBy("sessid", "slice", server_hour()).agg(*sessions.aggregates(facts))
+def _seeks(events: DataFrame) -> DataFrame:
+    later_in_slice = rows_before(["sessid", "slice"], [F.desc("tsclient")])
+    moments = playback_moments(events).withColumn("slice", client_slice())
+    followed = moments.withColumn("next_playing_ms", F.min("playing_ms").over(later_in_slice))
+    return seeks_at(followed.where("has_seek"), events).select(
+        "sessid",
+        client_slice().alias("slice"),
+        server_hour(),
+        F.col("tsclient").alias("seek_ms"),
+        F.xxhash64("tsserver", "value").alias("seek_tag"),
+        "resume_ms",
+    )
 
 
 def session_slices(events: DataFrame) -> DataFrame:
     """Partial facts per session, ``slice`` of client time and server hour, in a few rows each.
 
-    Seeks that resume within their slice are summed in ``restarts`` and ``restart_ms``. The others get
-    rows of their own, with their client time in ``waiting_ms`` and their number in ``seeks``.
-
     The counted events, which are most of the log, give numbers only and are hash-aggregated. The others
     get rows apart, because their labels are text and need the slower sort-based aggregation.
+
+    Each seek also has a row of its own, with its client time in ``seek_ms``, a ``seek_tag`` that tells it from
+    others of that time, and ``resume_ms`` if playback resumes within its slice.
     """
     rows, is_counted = sessions.usable(events), F.col("event").isin(*_COUNTED_EVENTS)
-    counted = _counted_slices(rows.where(is_counted).distinct().withColumn("slice", client_slice()))
-    others = _other_slices(rows.where(~is_counted).withColumn("slice", client_slice()))
-    return counted.unionByName(others, allowMissingColumns=True)
+    numbers = [name for name in _SLICE_FACTS if FACTS[name].event in (*_COUNTED_EVENTS, None)]
+    others = [name for name in _SLICE_FACTS if FACTS[name].event not in _COUNTED_EVENTS]
+    return (
+        _summed_up(rows.where(is_counted).distinct(), numbers)
+        .unionByName(_summed_up(rows.where(~is_counted), others), allowMissingColumns=True)
+        .unionByName(_seeks(events), allowMissingColumns=True)
+    )
+
 
+def restart_waits(seeking: DataFrame, playing: DataFrame) -> DataFrame:
+    """``restarts`` and ``restart_ms`` of the seeks in some slices, per session and hour, in several rows.
 
-def _late_restarts(slices: DataFrame) -> DataFrame:
-    """``restarts`` and ``restart_ms`` of the seeks that resume in a later slice than their own."""
-    is_waiting = F.isnotnull("waiting_ms")
-    waiting = running(
-        slices.where(is_waiting | F.isnotnull("play_client_ms")),
+    A seek that does not resume in its own slice does so at the next ``play_client_ms`` of ``playing``.
+    """
+    key, seeks = ["sessid", "slice", "hour_ms", "seek_ms"], seeking.where(F.isnotnull("seek_ms"))
+    waiting = seeks.where(F.isnull("resume_ms")).groupBy(key).agg(F.count("*").alias("restarts"))
+    playback = playing.select("sessid", "slice", "play_client_ms").dropna()
+    late = running(
+        waiting.unionByName(playback, allowMissingColumns=True),
         keys=["sessid"],
         chunk=-F.col("slice"),
-        order=[~is_waiting],
-        keep=is_waiting,
+        order=[F.isnull("seek_ms")],
+        keep=F.isnotnull("seek_ms"),
         resume_ms=(F.min, "play_client_ms"),
     )
-    seeks, wait_ms = F.col("seeks"), F.col("resume_ms") - F.col("waiting_ms")
-    return waiting.where(wait_ms <= sessions.LONGEST_WAIT_MS).select(
-        "sessid", "hour_ms", seeks.alias("restarts"), (seeks * wait_ms).alias("restart_ms")
+    prompt = seeks.select(*key, F.lit(1).alias("restarts"), "resume_ms")
+    resumed, wait_ms = prompt.union(late.select(prompt.columns)), F.col("resume_ms") - F.col("seek_ms")
+    return resumed.where(wait_ms <= sessions.LONGEST_WAIT_MS).select(
+        "sessid", "hour_ms", "restarts", (F.col("restarts") * wait_ms).alias("restart_ms")
     )
 
 
@@ -174,12 +185,13 @@ def with_shares(hours: DataFrame, *shares: str) -> DataFrame:
     return hours.withColumns({"metric_hour": times.timestamp("hour_ms"), **added})
 
 
-def session_hours(slices: DataFrame) -> DataFrame:
+def session_hours(slices: DataFrame, restarts: DataFrame) -> DataFrame:
     """What each session adds to each hour that it touches. ``slices`` must hold whole sessions.
 
+    ``restarts`` are the :func:`restart_waits` of their seeks.
     Sessions that never name their video are kept, under the video id ''. A silent hour has no device.
     """
-    parts = slices.unionByName(_late_restarts(slices), allowMissingColumns=True)
+    parts = slices.unionByName(restarts, allowMissingColumns=True)
     hours = parts.groupBy("sessid", "hour_ms").agg(
         *sessions.merges(MILESTONES), *(F.sum(name).alias(name) for name in HOURLY_SUMS)
     )

@@ -19,6 +19,14 @@ def device_sketches(events: DataFrame) -> DataFrame:
     return mart.device_hours(events).groupBy(MART_KEY).agg(sketch.alias("devices"))
 
 
+def unsettled_hours(events: DataFrame) -> DataFrame:
+    """Each ``metric_hour`` with a row of a session that has changed its video or its device."""
+    stated = sessions.usable(events, "video_id", "uadev").where("value <> ''").groupBy("sessid", "event")
+    changed = stated.agg((F.min("value") != F.max("value")).alias("changed")).where("changed")
+    hours = sessions.usable(events).select("sessid", times.utc_hour("tsserver").alias("metric_hour")).distinct()
+    return hours.join(changed, "sessid", "left_semi").select("metric_hour").distinct()
+
+
 def united_sketches(sketches: DataFrame) -> DataFrame:
     """One sketch per hour and video from several. A device that is in more than one counts once."""
     return sketches.groupBy(MART_KEY).agg(F.hll_union_agg("devices").alias("devices"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playledger.sources.workspace import materialize
 
 SALTS = 1024
+_CHUNKS_PER_TASK = 16
 
 # How an aggregate over earlier chunks combines with the same aggregate within a chunk.
 _COMBINE = {
@@ -31,21 +32,24 @@ def running(
     rows: DataFrame,
     *,
     keys: Sequence[str],
-    chunk: Column,
     order: Sequence[Column | str],
+    chunk: Column | None = None,
     keep: Column | bool = True,
     **aggregates: tuple[Callable[..., Column], Column | str],
 ) -> DataFrame:
     """Add aggregates over the rows of the same ``keys`` that come before each row.
 
     The result is that of a window partitioned by ``keys`` and ordered by ``chunk``, then ``order``; but
-    no task sorts more than one chunk of a group. Keys and chunks must not be null.
+    no task sorts more than one chunk of a group. Keys and chunks must not be null. Give a ``chunk`` only if
+    its size has a bound that no data can break; by default the rows are cut by :func:`range_chunks`.
 
     Each keyword names a new column and gives a pair of ``F.min``, ``F.max`` or ``F.sum`` and the value to
     aggregate. A sum over no rows is 0. The column ``<name>_overall`` holds the same aggregate over the
     whole group. With ``keep``, only rows that meet this condition are returned, and chunks without such
     a row skip the window.
     """
+    if chunk is None:
+        rows, chunk = range_chunks(rows, [*keys, *order], "_chunk"), F.col("_chunk")
     chunk_keys = [*keys, "_chunk"]
     # For a nullable chunk Spark would add a filter to one side of the join only, and compute ``rows`` twice.
     chunked = rows.withColumns({"_chunk": F.zeroifnull(chunk), "_keep": F.lit(keep)})
@@ -86,13 +90,16 @@ def percentile(value: str, percent: int) -> Column:
     return F.min(F.when(reaches, F.col(value)))
 
 
-def range_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``chunk``, a number that rises with ``order`` and cuts the rows into even parts.
+def range_chunks(rows: DataFrame, order: Sequence[Column | str], name: str = "chunk") -> DataFrame:
+    """Add a number that rises with ``order`` and cuts the rows into even parts, several for each task.
 
-    This serves orders that have no natural chunks, such as those on text. The cuts come from a
-    sample, so the result is stored to keep them the same for every later step.
+    The parts are counted out in rows, so they stay even when a clock stands still or the order has many ties.
+    The ranges of the sort come from a sample, so the result is stored to keep it the same for later steps.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()))
+    in_order = rows.orderBy(*order, F.xxhash64(*rows.columns))
+    stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.withColumn(name, F.shiftright(name, (stored.count() // (tasks * _CHUNKS_PER_TASK)).bit_length()))
 
 
 def hash_salt(*columns: str) -> Column:

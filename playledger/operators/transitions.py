@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import ratio, total_if
 from playledger.operators import sessions
-from playledger.operators.skew import rows_before
-from playledger.operators.timelines import client_slice
+from playledger.operators.skew import range_chunks, rows_before
 
 STATES = ("attempt", "playing", "seek", "buffering")
 _CLOSING_EVENTS = ("error", "ended")
@@ -29,7 +28,7 @@ def _steps_in_slices(events: DataFrame) -> DataFrame:
     key, order = ["sessid", "slice"], ["tsclient", "tsserver", "state"]
     in_slice = Window.partitionBy(*key).orderBy(*order)
     rows = sessions.usable(events, *STATES, *_CLOSING_EVENTS).distinct().withColumnRenamed("event", "state")
-    linked = rows.withColumn("slice", client_slice()).select(
+    linked = range_chunks(rows, ["sessid", *order], "slice").select(
         *key,
         "state",
         F.first("state").over(in_slice).alias("entry"),
@@ -42,8 +41,8 @@ def _steps_in_slices(events: DataFrame) -> DataFrame:
 def session_steps(events: DataFrame) -> DataFrame:
     """How many ``steps`` lead from ``state`` to ``target``, per session, up to its first end or error.
 
-    A slice of client time leaves a few rows however many events it has, so the steps between slices
-    can be filled in per session.
+    Sessions are cut into slices of equally many events. Each leaves a few rows, so the steps between
+    slices can be filled in per session.
     """
     session = Window.partitionBy("sessid")
     later_slices = session.orderBy(F.desc("slice")).rangeBetween(Window.unboundedPreceding, -1)

@@ -1,10 +1,13 @@
 """Estimates with known error bounds, for questions whose exact answers cost too much."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.operators import sketches
+from playledger.operators.sessions import LONGEST_PLAY_MS
 from playledger.schemas import EVENT_LOG, HOURLY_VIDEO_METRICS, Layout
 from playledger.sources.day_table import DayTable
+from playledger.sources.housekeeping import horizon_ms
 from playledger.sources.inputs import read_table
 from playledger.sources.merge import days_of
 from playledger.sources.workspace import cached, output_folder
@@ -25,14 +28,22 @@ DEVICE_SKETCHES = Layout(
 )
 
 
-def _add_sketches(table: DayTable, fresh: DataFrame) -> None:
-    """Unite fresh sketches with the stored ones, which may stem from events that have since expired."""
+def _add_sketches(table: DayTable, log: DataFrame, expired_before_ms: int) -> None:
+    """Unite the log's sketches with the stored ones, which may stem from events that have since expired.
+
+    A sketch cannot forget. So an hour with a session that has changed its video or device is replaced
+    instead, as long as the log still has the whole of every play in it.
+    """
+    fresh = sketches.device_sketches(log)
     if not table.version().folders:
         table.append(fresh)
         return
+    whole_from_ms = expired_before_ms + LONGEST_PLAY_MS if expired_before_ms else 0
+    replaced = sketches.unsettled_hours(log).where(F.unix_millis("metric_hour") >= whole_from_ms)
 
     def united(stored: DataFrame) -> DataFrame:
-        return sketches.united_sketches(stored.select(fresh.columns).union(fresh))
+        kept = stored.join(replaced, "metric_hour", "left_anti")
+        return sketches.united_sketches(kept.select(fresh.columns).union(fresh))
 
     with cached(fresh):
         table.rewrite(days_of(fresh, table.layout.day()), united)
@@ -44,7 +55,7 @@ def approx_unique_devices_rollup(spark: SparkSession, data_dir: str, out_dir: st
     Sketches of earlier runs stay in the table, so the estimates reach back beyond the log's retention.
     """
     table = DayTable(spark, output_folder(spark, out_dir), DEVICE_SKETCHES)
-    _add_sketches(table, sketches.device_sketches(read_table(spark, data_dir, EVENT_LOG)))
+    _add_sketches(table, read_table(spark, data_dir, EVENT_LOG), horizon_ms(DayTable(spark, data_dir, EVENT_LOG)))
     return sketches.device_rollup(table.read())
 
 

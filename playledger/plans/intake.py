@@ -15,6 +15,7 @@ __all__ = [
     "route_counts",
     "reject_rate_by_player",
     "resend_rate_by_player",
+    "request_schema_drift",
     "session_last_seen_by_request",
     "reject_log_with_headers",
     "quarantine_undecodable_messages",
@@ -53,6 +54,11 @@ def resend_rate_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.resends(read_table(spark, data_dir, REQUESTS))
 
 
+def request_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys and value types that each player release really sends, and since when."""
+    return requests.sent_fields(read_table(spark, data_dir, REQUESTS))
+
+
 def session_last_seen_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each session last led an accepted request."""
     return requests.leading_sessions(_validated(spark, data_dir))
@@ -77,9 +83,9 @@ def replay_topic_range(
     spark: SparkSession, data_dir: str, *, start: str = "2025-11-01 18:00", end: str = "2025-11-01 20:00"
 ) -> DataFrame:
     """Read what both topics took in from ``start`` until before ``end``, undecoded and numbered."""
-    topics, from_ms = open_topics(spark, data_dir), epoch_ms(start)
-    both = topics.read(RAW, from_ms).unionByName(topics.read(DLQ, from_ms))
-    return messages.taken_between(both, from_ms, epoch_ms(end))
+    topics, between_ms = open_topics(spark, data_dir), (epoch_ms(start), epoch_ms(end))
+    both = topics.read(RAW, between_ms).unionByName(topics.read(DLQ, between_ms))
+    return messages.taken_between(both, *between_ms)
 
 
 def encode_event_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,23 +1,32 @@
 """Building, merging and refreshing the hourly mart, and its families of metrics one by one."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators import mart, messages
+from playledger.functions.times import epoch_ms
+from playledger.operators import mart
 from playledger.plans.mart_store import MART_REJECTS, MartStore
-from playledger.schemas import EVENT_LOG, MART_COLUMNS, MART_KEY, METRICS_HISTORY, RAW
+from playledger.schemas import EVENT_LOG, MART_COLUMNS, MART_KEY, METRICS_HISTORY, RAW, RETENTION_DAYS
+from playledger.sources.database import Database
 from playledger.sources.day_table import DayTable, no_rows
-from playledger.sources.inputs import list_tables, read_table
-from playledger.sources.merge import store, upsert_days
+from playledger.sources.housekeeping import expire, horizon_ms, keep_from_ms
+from playledger.sources.inputs import list_tables, read_table, stored_copy
+from playledger.sources.mart_database import MartDatabase, broken_limit
+from playledger.sources.merge import append_missing, store, upsert
 from playledger.sources.topics import open_topics
-from playledger.sources.workspace import output_folder
+from playledger.sources.workspace import cached, output_folder, staged
+from playledger.streaming.logs import decoded
+from playledger.streaming.runner import for_each_batch, run
 
 __all__ = [
     "hourly_video_metrics",
     "upsert_hourly_metrics",
+    "upsert_metrics_into_database",
     "refresh_metrics_for_new_events",
+    "keep_metrics_past_retention",
     "mart_plays",
     "mart_active_plays",
     "mart_concurrency",
@@ -32,16 +41,28 @@ __all__ = [
 
 logger = logging.getLogger(__name__)
 
+DATABASE_REJECTS = METRICS_HISTORY.variant("database_rejects", reason="string")
+
+
+def _log_and_horizon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    return read_table(spark, data_dir, EVENT_LOG), horizon_ms(DayTable(spark, data_dir, EVENT_LOG))
+
 
 def _build(spark: SparkSession, data_dir: str, out_dir: str) -> MartStore:
     tables = MartStore(spark, out_dir)
-    tables.build(read_table(spark, data_dir, EVENT_LOG))
-    logger.info("Sessions left out of the mart for lack of a video: %d", tables.sessions_without_video())
+    tables.build(*_log_and_horizon(spark, data_dir))
+    no_video, no_hour = tables.sessions_left_out()
+    logger.info("Sessions left out of the mart for lack of a video: %d", no_video)
+    if no_hour:
+        logger.warning("Session hours left out of the mart because no timestamp can hold them: %d", no_hour)
     return tables
 
 
 def hourly_video_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the mart: 17 audience and playback-quality metrics per hour and video."""
+    """Build and store the mart: 17 audience and playback-quality metrics per hour and video.
+
+    A stored mart keeps the hours whose events retention has since removed from the log.
+    """
     return _build(spark, data_dir, output_folder(spark, out_dir)).read()
 
 
@@ -52,26 +73,60 @@ def _history_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_rows(spark, METRICS_HISTORY.schema)
 
 
+def _fit_to_merge(tables: MartStore, history: DataFrame) -> DataFrame:
+    """The mart's rows, less those that were built from part of their hour's events and that the history has."""
+    fresh = tables.read()
+    if not (complete_from_ms := tables.complete_from_ms()):
+        return fresh
+    return fresh.join(history.where(F.unix_millis("metric_hour") < complete_from_ms), MART_KEY, "left_anti")
+
+
 def upsert_hourly_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the event log's metrics into a stored copy of the mart's history, by hour and video.
 
     Returns the merged table. ``action`` tells whether a row was inserted, updated or kept.
     """
     out_dir = output_folder(spark, out_dir)
-    fresh = _build(spark, data_dir, out_dir).metrics
+    tables = _build(spark, data_dir, out_dir)
     before, history = _history_so_far(spark, data_dir), DayTable(spark, out_dir, METRICS_HISTORY)
     if not history.version().number:
         history.overwrite(before)
-    upsert_days(history, fresh.read(), MART_KEY, fresh.version().days)
+    fresh = _fit_to_merge(tables, history.read())
+    upsert(history, fresh.subtract(history.read(tables.metrics.version().days).select(MART_COLUMNS)), MART_KEY)
     history.purge()
 
     old_keys = before.select(*MART_KEY, F.lit(True).alias("was_stored"))
-    fresh_keys = fresh.read().select(*MART_KEY, F.lit(True).alias("is_fresh"))
+    fresh_keys = fresh.select(*MART_KEY, F.lit(True).alias("is_fresh"))
     merged = history.read().join(fresh_keys, MART_KEY, "left").join(old_keys, MART_KEY, "left")
     action = F.when(F.isnull("is_fresh"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return merged.select(*MART_COLUMNS, action.alias("action"))
 
 
+def upsert_metrics_into_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the mart in an SQL table: add the history that it lacks, then upsert the event log's metrics.
+
+    Rows that break the table's limits go to ``database_rejects``. Returns what the database then holds.
+    """
+    out_dir = output_folder(spark, out_dir)
+    tables, history = _build(spark, data_dir, out_dir), _history_so_far(spark, data_dir).select(MART_COLUMNS)
+    offered, reason = history.union(tables.read()), broken_limit()
+    store(offered.withColumn("reason", reason).where(reason.isNotNull()), out_dir, DATABASE_REJECTS)
+
+    table, sound = MartDatabase(Database(spark, out_dir)), offered.where(reason.isNull())
+    table.create()
+    with staged(history.where(reason.isNull()).join(table.read(sound), MART_KEY, "left_anti")) as lacking:
+        table.upsert(lacking)
+    with staged(_fit_to_merge(tables, table.read(sound)).where(reason.isNull())) as fresh:
+        table.upsert(fresh)
+    return table.read(sound)
+
+
+def _take_new_events(spark: SparkSession, data_dir: str, out_dir: str, take: Callable[[DataFrame], None]):
+    """Hand over the raw topic's events from where the last run stopped, or else all that it retains."""
+    events = decoded(open_topics(spark, data_dir).stream(RAW, from_start=True), RAW)
+    run(spark, out_dir, once=True, mart_refresh=for_each_batch(events, lambda batch: take(batch.rows)))
+
+
 def refresh_metrics_for_new_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -79,10 +134,40 @@ def refresh_metrics_for_new_events(
 
     The first run builds the mart from the event log.
     """
-    log, tables = read_table(spark, data_dir, EVENT_LOG), MartStore(spark, output_folder(spark, out_dir))
+    out_dir = output_folder(spark, out_dir)
+    tables, (log, horizon) = MartStore(spark, out_dir), _log_and_horizon(spark, data_dir)
     if not tables.is_built():
-        tables.build(log)
-    tables.refresh(messages.events_of(open_topics(spark, data_dir).read(RAW)), log)
+        tables.build(log, horizon)
+    _take_new_events(spark, data_dir, out_dir, lambda events: tables.refresh(events, log, horizon))
+    tables.purge()
+    return tables.read()
+
+
+def keep_metrics_past_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: str = "2025-11-08 09:30",
+    days: int = RETENTION_DAYS[EVENT_LOG.name],
+) -> DataFrame:
+    """Let the mart outlive the log: build it, expire the log, then add the raw topic's new events to both.
+
+    Hours that may have lost events are frozen. In later ones, a session still has the attributes, start and
+    watch time that its expired events gave it. Returns the mart.
+    """
+    out_dir = output_folder(spark, out_dir)
+    tables, log = MartStore(spark, out_dir), stored_copy(spark, data_dir, out_dir, EVENT_LOG)
+    if not tables.is_built():
+        tables.build(log.read(), horizon_ms(log))
+    expire(log, keep_from_ms(epoch_ms(as_of), days))
+
+    def take(events: DataFrame) -> None:
+        with cached(events.where(F.col("tsserver") >= horizon_ms(log))) as unexpired:
+            tables.refresh(unexpired, log.read(), horizon_ms(log))
+            append_missing(log, unexpired)
+
+    _take_new_events(spark, data_dir, out_dir, take)
     tables.purge()
     return tables.read()
 

@@ -18,10 +18,14 @@ __all__ = [
     "out_of_order_sessions",
     "session_bitrate_profile",
     "error_context",
+    "correct_client_clocks",
 ]
 
 logger = logging.getLogger(__name__)
 
+CORRECTED_EVENTS = EVENT_LOG.variant(
+    "corrected_events", clock_offset_ms="bigint", corrected_ms="bigint", delay_ms="bigint"
+)
 SESSION_FACTS = Layout(
     "session_facts",
     {
@@ -72,3 +76,9 @@ def session_bitrate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the player was doing just before each error."""
     return timelines.error_contexts(read_table(spark, data_dir, EVENT_LOG))
+
+
+def correct_client_clocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every event with the time it happened by the server's clock, and how late it arrived."""
+    corrected = timelines.corrected_clocks(read_table(spark, data_dir, EVENT_LOG))
+    return store(corrected, out_dir, CORRECTED_EVENTS)

@@ -14,12 +14,13 @@ class Layout:
     """How a table is stored.
 
     ``time`` names the column whose UTC day is a row's partition: a timestamp, or epoch milliseconds.
+    A table without one keeps all rows under the day 0.
     ``order`` is the order of the rows within a file, which lets lookups skip most of it.
     """
 
     name: str
     columns: Mapping[str, str]
-    time: str
+    time: str | None
     order: tuple[str, ...] = ()
     day_column: str = "event_date"
 
@@ -30,6 +31,8 @@ class Layout:
 
     def day(self) -> Column:
         """A row's partition, as yyyymmdd. A null timestamp is one that was too late for its type."""
+        if not self.time:
+            return F.lit(0).alias(self.day_column)
         if self.columns[self.time] != "timestamp":
             return day_key(self.time).alias(self.day_column)
         return F.coalesce(day_key(F.unix_millis(self.time)), F.lit(AFTER_CALENDAR)).alias(self.day_column)
@@ -83,6 +86,9 @@ INVALID_EVENT_LOG = Layout(
     order=("error_reason", "tsserver"),
 )
 
+# How many days after their receipt the rows of each log expire.
+RETENTION_DAYS = {EVENT_LOG.name: 7, INVALID_EVENT_LOG.name: 3}
+
 HOURLY_VIDEO_METRICS = Layout(
     "hourly_video_metrics",
     {

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 PREFIX = "spark.playledger."
 
+# Tables that change all the time are read while they do, so by default their replaced files stay this long.
+_LIVE_GRACE_SECONDS = 3600.0
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -24,12 +27,16 @@ class Settings:
     offsets_per_batch: int = 0
     restarts: int = 3
     restart_delay_seconds: float = 10.0
+    upkeep_seconds: int = 0
+    grace_seconds: float = 0.0
 
     jdbc_url: str = field(default="", repr=False)
     jdbc_user: str = ""
     jdbc_password: str = field(default="", repr=False)
+    jdbc_driver: str = ""
     jdbc_connections: int = 8
     jdbc_batch_rows: int = 200
+    jdbc_rows_per_load: int = 1_000_000
     jdbc_retries: int = 3
     jdbc_retry_delay_seconds: float = 1.0
 
@@ -37,4 +44,7 @@ class Settings:
     def of(cls, spark: SparkSession) -> "Settings":
         """The session's settings, with the defaults above for those it does not name."""
         given = ((setting, spark.conf.get(PREFIX + setting.name, None)) for setting in fields(cls))
-        return cls(**{setting.name: setting.type(text) for setting, text in given if text is not None})
+        values = {setting.name: setting.type(text) for setting, text in given if text is not None}
+        if values.get("trigger_seconds"):
+            values.setdefault("grace_seconds", _LIVE_GRACE_SECONDS)
+        return cls(**values)

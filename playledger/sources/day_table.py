@@ -9,11 +9,13 @@ then names the day folders that make up the table::
     event_log/_versions/0000000007.json
 
 A stopped job leaves at most a folder that no version names. Folders that drop out of the table are
-deleted only by the run that wrote them; :func:`unused_folders` lists the others.
+deleted only by the run that wrote them, after a grace time for readers; :func:`unused_folders` lists the
+others. A folder's name tells whether its rows were appended, so that a stream can follow just those.
 """
 
 import json
 import threading
+import time
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.schemas import Layout
+from playledger.settings import Settings
 from playledger.sources.folders import Folder
 
 VERSIONS = "_versions"
 _VERSIONS_KEPT = 20
 _WRITE = "write="
-_LOOSE_WRITE = "write=loose-"
+APPEND = "write=new-"
+_LOOSE_APPEND = "write=new-loose-"
 # A local rename replaces its target without complaint, so threads of one application take turns.
 _PUBLISHING = threading.Lock()
 
@@ -62,9 +66,12 @@ class Version:
     @property
     def scattered_days(self) -> list[int]:
         """The days that lie in several folders, or in one whose rows were not gathered."""
-        pieces = Counter(map(_day_of, self.folders))
-        loose = {_day_of(folder) for folder in self.folders if folder.startswith(_LOOSE_WRITE)}
-        return [day for day in self.days if pieces[day] > 1 or day in loose]
+        loose = {_day_of(folder) for folder in self.folders if folder.startswith(_LOOSE_APPEND)}
+        return sorted(loose.union(self.days_in_pieces(2)))
+
+    def days_in_pieces(self, pieces: int) -> list[int]:
+        """The days that lie in at least so many folders."""
+        return sorted(day for day, count in Counter(map(_day_of, self.folders)).items() if count >= pieces)
 
     def folders_of(self, days: Iterable[int] | None) -> list[str]:
         """The folders of some days, or of all."""
@@ -97,13 +104,22 @@ def _day_folders(table: Folder, write: str) -> list[str]:
     return [f"{write}/{name}" for name in table.names(write) if "=" in name]
 
 
+def _stored_folders(table: Folder) -> list[str]:
+    writes = [name for name in table.names() if name.startswith(_WRITE)]
+    return [folder for write in writes for folder in _day_folders(table, write)]
+
+
 def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
     """Day folders outside a table's newest version. Their owner may delete them while no job runs."""
     table = Folder(spark, table_path)
     live = _newest_version(table).folders
-    writes = [name for name in table.names() if name.startswith(_WRITE)]
-    stored = [folder for write in writes for folder in _day_folders(table, write)]
-    return [f"{table.path}/{folder}" for folder in stored if folder not in live]
+    return [f"{table.path}/{folder}" for folder in _stored_folders(table) if folder not in live]
+
+
+def _is_pending(folder: str, version: Version) -> bool:
+    """Whether a folder holds a micro-batch that is written but not yet part of the table."""
+    stream, _, batch = folder.partition("/")[0].removeprefix(_LOOSE_APPEND).rpartition("-")
+    return folder.startswith(_LOOSE_APPEND) and bool(stream) and int(batch) > version.marks.get(stream, -1)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -118,9 +134,10 @@ class DayTable:
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, f"{root}/{layout.name}")
-        self.path = self._folder.path
+        self.root, self.path = root, self._folder.path
         self._own_writes: dict[str, set[str]] = {}
         self._own_versions: list[int] = []
+        self._unused_since: dict[str, float] = {}
 
     def version(self) -> Version:
         """The newest version; number 0 if the table was never written."""
@@ -138,24 +155,36 @@ class DayTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).drop("write")
 
+    def starting_point(self) -> dict[str, list[str]]:
+        """What a stream that follows the table from now on reads besides appends, and which appends it skips."""
+        stored, version = _stored_folders(self._folder), self.version()
+        gone = [folder for folder in stored if folder not in version.folders and not _is_pending(folder, version)]
+        return {
+            "rewritten": [folder for folder in version.folders if not folder.startswith(APPEND)],
+            "skipped": [folder for folder in gone if folder.startswith(APPEND)],
+        }
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns and types, and their day."""
         typed = rows.select(*self.layout.columns).to(StructType.fromDDL(self.layout.schema))
         return typed.select("*", self.layout.day())
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, *, gather: bool = True) -> DataFrame:
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, *, gather: bool = True, name: str = ""
+    ) -> DataFrame:
         """Add rows to their days, and return them as stored.
 
         Without ``gather`` each task writes its own rows, which spares the shuffle but leaves more files.
+        A micro-batch passes ``<stream>-<number>`` as its ``name``, so that it is written only once.
         """
-        added = self._write(rows, gather)
+        added = self._write(rows, (APPEND if gather else _LOOSE_APPEND) + (name or uuid.uuid4().hex))
         self._publish(added, (), marks)
         return self.read_folders(added)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
         replaced = self.version().folders
-        added = self._write(rows)
+        added = self._write(rows, _WRITE + uuid.uuid4().hex)
         self._publish(added, replaced, marks)
         return self.read_folders(added)
 
@@ -164,7 +193,7 @@ class DayTable:
     ) -> None:
         """Replace the rows of some days by ``change`` of them. Rows appended in the meantime are kept."""
         replaced = self.version().folders_of(days)
-        added = self._write(change(self.read_folders(replaced))) if days else []
+        added = self._write(change(self.read_folders(replaced)), _WRITE + uuid.uuid4().hex) if days else []
         self._publish(added, replaced, marks)
 
     def drop(self, days: Collection[int]) -> None:
@@ -173,34 +202,40 @@ class DayTable:
             self._publish((), removed, None)
 
     def purge(self) -> None:
-        """Delete what this object wrote itself and the table no longer uses."""
-        live = set(self.version().folders)
+        """Delete what this object wrote itself, once the table has not used it for the grace time."""
+        live, now = self.version().folders.keys(), time.monotonic()
+        due = now - Settings.of(self.spark).grace_seconds
         for write, folders in list(self._own_writes.items()):
-            if folders.isdisjoint(live):
+            for folder in folders - live:
+                if self._unused_since.setdefault(folder, now) <= due:
+                    self._folder.delete(folder)
+                    folders.remove(folder)
+                    del self._unused_since[folder]
+            if not folders:
                 self._folder.delete(write)
                 del self._own_writes[write]
-                continue
-            for folder in folders - live:
-                self._folder.delete(folder)
-            folders &= live
         while len(self._own_versions) > _VERSIONS_KEPT:
             self._folder.delete(_version_file(self._own_versions.pop(0)))
 
-    def _write(self, rows: DataFrame, gather: bool = True) -> list[str]:
-        """Store rows in a new folder and return its day folders.
+    def _write(self, rows: DataFrame, write: str) -> list[str]:
+        """Store rows in a folder that appears whole, unless it is there already, and return its day folders.
 
         Rebalancing gathers each day into few files of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
         and spreads a large day over as many tasks as it needs.
         """
-        write = (_WRITE if gather else _LOOSE_WRITE) + uuid.uuid4().hex
-        day, dated = self.layout.day_column, self.conform(rows)
-        if gather:
+        if self._folder.has(write):
+            return _day_folders(self._folder, write)
+        day, dated, draft = self.layout.day_column, self.conform(rows), f"_draft-{uuid.uuid4().hex}"
+        if not write.startswith(_LOOSE_APPEND):
             dated = dated.hint("rebalance", day)
         ordered = dated.sortWithinPartitions(day, *self.layout.order)
-        ordered.write.partitionBy(day).parquet(f"{self.path}/{write}")
+        ordered.write.partitionBy(day).parquet(f"{self.path}/{draft}")
+        if not _day_folders(self._folder, draft):
+            self._folder.delete(draft)
+            return []
+        self._folder.publish_folder(draft, write)
         folders = _day_folders(self._folder, write)
-        if not folders:
-            self._folder.delete(write)
+        self._own_writes[write] = set(folders)
         return folders
 
     def _publish(self, added: Collection[str], removed: Collection[str], marks: Marks | None) -> None:
@@ -214,5 +249,3 @@ class DayTable:
                 if self._folder.publish_text(_version_file(new.number), json.dumps(asdict(new))):
                     break
             self._own_versions.append(new.number)
-            for folder in added:
-                self._own_writes.setdefault(folder.partition("/")[0], set()).add(folder)

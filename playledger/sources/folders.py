@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
 
+    def size(self) -> int:
+        """The bytes of all files under this folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -54,6 +58,11 @@ class Folder:
             raise OSError(f"Cannot write {self.path}/{name}")
         return False
 
+    def publish_folder(self, draft: str, name: str) -> None:
+        """Make a subfolder that the caller has just written appear whole under its final name."""
+        if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
+            raise OSError(f"Cannot write {self.path}/{name}")
+
     def delete(self, name: str) -> None:
         """Delete a file or subfolder that the caller has made in this run."""
         self._files.delete(self._child(name), True)

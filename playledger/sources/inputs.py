@@ -1,13 +1,17 @@
 """Reading input tables with their declared schemas, at once or as a stream."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.schemas import Layout
 from playledger.settings import Settings
-from playledger.sources.day_table import VERSIONS, DayTable
+from playledger.sources.day_table import APPEND, VERSIONS, DayTable
 from playledger.sources.folders import Folder
 
 _PARQUET = ".parquet"
+_STARTING_POINT = "starting_point.json"
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -44,6 +48,23 @@ def stream_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFram
     return stream_files(spark, f"{folder.path}/{pattern}", layout.schema).select(*layout.columns)
 
 
+def follow_table(spark: SparkSession, data_dir: str, layout: Layout, state_dir: str) -> DataFrame:
+    """:func:`stream_table`, or for a table that a job stored: its rows at the first start, and all appends since.
+
+    What compaction or retention rewrite later is not read again. That first start is noted in ``state_dir``.
+    """
+    table, state = DayTable(spark, data_dir, layout), Folder(spark, state_dir)
+    if not table.version().number:
+        return stream_table(spark, data_dir, layout)
+    if not state.has(_STARTING_POINT):
+        state.publish_text(_STARTING_POINT, json.dumps(table.starting_point()))
+    start = json.loads(state.read_text(_STARTING_POINT))
+    folder = F.format_string(f"write=%s/{layout.day_column}=%s", "write", layout.day_column)
+    is_new = folder.isin(start["rewritten"]) | (folder.startswith(APPEND) & ~folder.isin(start["skipped"]))
+    files = stream_files(spark, table.path, f"{layout.schema}, write string, {layout.day_column} int")
+    return files.where(is_new).select(*layout.columns)
+
+
 def stored_copy(spark: SparkSession, data_dir: str, out_dir: str, layout: Layout) -> DayTable:
     """The table in ``out_dir``, first filled from ``data_dir`` unless an earlier run has written it."""
     table = DayTable(spark, out_dir, layout)

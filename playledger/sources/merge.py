@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.times import DAY_MS, HOUR_MS, day_key, floor_to, later
 from playledger.schemas import EVENT_LOG, Layout
-from playledger.sources.day_table import DayTable, Marks
-from playledger.sources.workspace import cached, output_folder
+from playledger.sources.day_table import APPEND, DayTable, Marks
+from playledger.sources.housekeeping import fold_pieces
+from playledger.sources.workspace import cached, output_folder, staged
+
+_MOST_SPANS = 200
 
 
 def store(rows: DataFrame, out_dir: str | None, layout: Layout) -> DataFrame:
@@ -32,15 +36,18 @@ def days_of(rows: DataFrame, day: Column | str) -> list[int]:
     return sorted(row[0] for row in rows.select(day).distinct().collect())
 
 
-def server_time_spans(rows: DataFrame) -> tuple[list[int], Column]:
-    """The days that some log rows lie in, and a condition for the stretch of each day that they span.
+def server_time_spans(rows: DataFrame) -> Column:
+    """A condition for the stretch of each hour that some log rows span.
 
-    A copy has the server time of its original, so this is all of a log that can hold copies of the rows.
+    A copy has the server time of its original, so this is all of a log that can hold copies of the rows. If
+    they are scattered over very many hours, the condition is one span that covers them all.
     """
-    spans = rows.groupBy(EVENT_LOG.day()).agg(F.min("tsserver"), F.max("tsserver")).collect()
+    span = F.min("tsserver"), F.max("tsserver")
+    spans = rows.groupBy(F.floor(F.col("tsserver") / HOUR_MS)).agg(*span).take(_MOST_SPANS + 1)
+    if len(spans) > _MOST_SPANS:
+        spans = rows.agg(*span).collect()
     # Parsed as SQL, a long disjunction becomes a balanced tree instead of a deep one.
-    in_span = " OR ".join(f"tsserver >= {first} AND tsserver <= {last}" for _, first, last in spans)
-    return [day for day, _, _ in spans], F.expr(in_span or "false")
+    return F.expr(" OR ".join(f"tsserver >= {first} AND tsserver <= {last}" for *_, first, last in spans) or "false")
 
 
 def append_missing(log: DayTable, rows: DataFrame) -> DataFrame:
@@ -50,15 +57,25 @@ def append_missing(log: DayTable, rows: DataFrame) -> DataFrame:
     if not log.version().folders:
         return log.append(offered)
     with cached(offered):
-        days, in_span = server_time_spans(offered)
-        stored = log.read(days).where(in_span).select(columns).distinct()
-        return log.append(offered.join(stored, columns, "left_anti"))
+        stored = log.read(days_of(offered, EVENT_LOG.day())).where(server_time_spans(offered))
+        return log.append(offered.join(stored.select(columns).distinct(), columns, "left_anti"))
+
 
+def newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows that share their ``keys``, the one with the greatest ``batch``."""
+    return changes.groupBy(*keys).agg(F.max_by(F.struct("*"), "batch").alias("row")).select("row.*")
 
-def _differing_days(old: DataFrame, new: DataFrame, day_column: str) -> list[int]:
+
+def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that one side has more often than the other."""
     signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     balances = signed.groupBy(old.columns).agg(F.sum("sign").alias("balance"))
-    return days_of(balances.where("balance <> 0"), day_column)
+    return balances.where("balance <> 0").drop("balance")
+
+
+def _matching(rows: DataFrame, columns: Sequence[Column | str], keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of some columns with all those of ``keys``, in which nulls are equal."""
+    return rows.join(keys.select(F.struct("*").alias("wanted")), F.struct(*columns) == F.col("wanted"), how)
 
 
 def upsert_days(
@@ -82,32 +99,54 @@ def upsert(table: DayTable, fresh: DataFrame, keys: Sequence[str]) -> None:
         upsert_days(table, fresh, keys, days_of(fresh, table.layout.day()))
 
 
-def replace_groups(
-    table: DayTable, fresh: DataFrame, key: str, marks: Marks, days: Collection[int] | None = None
-) -> None:
-    """Replace the stored rows of each ``key`` that has fresh rows, rewriting only the days that differ.
-
-    A group may have rows in many days. With ``days``, its rows in other days are left as they are.
-    """
-    if not table.version().folders_of(days):
-        table.append(fresh, marks)
-        return
-    with cached(table.conform(fresh)) as conformed:
-        stale = table.read(days).join(conformed.select(key).distinct(), key, "left_semi")
-        changed = _differing_days(stale, conformed, table.layout.day_column)
-        upsert_days(table, conformed, [key], changed, marks)
-
-
 def _replace_days(table: DayTable, fresh: DataFrame, days: Collection[int], marks: Marks) -> None:
     """Make ``fresh`` the content of some days, rewriting only those that differ."""
     if not table.version().folders_of(days):
         table.append(fresh, marks)
         return
     day, conformed = table.layout.day_column, table.conform(fresh)
-    changed = _differing_days(table.read(days), conformed, day)
+    changed = days_of(_differing(table.read(days), conformed), day)
     table.rewrite(changed, lambda _: conformed.where(F.col(day).isin(changed)), marks)
 
 
+def _replace_keys(table: DayTable, fresh: DataFrame, keys: DataFrame, days: Collection[int], marks: Marks):
+    """Make ``fresh`` the rows that some days have for some keys, rewriting only the days that differ."""
+    day, conformed = table.layout.day_column, table.conform(fresh)
+    stale = _matching(table.read(days), keys.columns, keys, "left_semi")
+    changed = days_of(_differing(stale, conformed), day)
+    incoming = conformed.where(F.col(day).isin(changed))
+    table.rewrite(changed, lambda rows: _matching(rows, keys.columns, keys, "left_anti").union(incoming), marks)
+
+
+class SessionDays:
+    """A narrow index of the days in which a table has rows of each session. It is filled when first needed."""
+
+    def __init__(self, table: DayTable):
+        columns = {"sessid": "string", "day_ms": "bigint"}
+        layout = Layout(f"{table.layout.name}_days", columns, time=None, order=("sessid",))
+        self._table, self.index = table, DayTable(table.spark, table.root, layout)
+
+    def touch(self, events: DataFrame) -> list[int]:
+        """Note the days of some events, and give all days of their sessions.
+
+        Those include the day after any but a session's last, through which a play may have run in silence.
+        """
+
+        def entries(rows: DataFrame, time: str) -> DataFrame:
+            return rows.select("sessid", floor_to(time, DAY_MS).alias("day_ms"))
+
+        new = entries(events, "tsserver")
+        if not self.index.version().folders:
+            new = new.union(entries(self._table.read(), self._table.layout.time))
+        self.index.append(new.distinct())
+        fold_pieces(self.index, lambda rows: rows.distinct())
+
+        own, day_ms = self.index.read().join(events.select("sessid").distinct(), "sessid"), F.col("day_ms")
+        next_ms = F.least(later(day_ms, DAY_MS), F.max(day_ms).over(Window.partitionBy("sessid")))
+        reached = own.select(day_ms, next_ms.alias("next_ms")).select(F.explode(F.array(day_ms, "next_ms")))
+        return days_of(reached, day_key("col"))
+
+
 class Backlog:
     """What has happened to a table since the tables derived from it last caught up.
 
@@ -116,28 +155,57 @@ class Backlog:
     """
 
     def __init__(self, source: DayTable, *derived: DayTable):
-        newest, mark = source.version(), f"{source.layout.name}_version"
+        latest, mark = source.version(), f"{source.layout.name}_version"
         seen = min(table.version().marks.get(mark, 0) for table in derived)
         self._source = source
-        self._folders = [folder for folder, added in newest.folders.items() if added > seen]
-        self.days = sorted(int(day) for day, changed in newest.changed_in.items() if changed > seen)
-        self.marks = {mark: newest.number}
+        self.appends = [name for name, added in latest.folders.items() if added > seen and name.startswith(APPEND)]
+        self.days = sorted(int(day) for day, changed in latest.changed_in.items() if changed > seen)
+        self.marks = {mark: latest.number}
 
     def rows(self) -> DataFrame:
-        """The rows that were appended or rewritten."""
-        return self._source.read_folders(self._folders)
+        """The rows that were appended, unless they have been rewritten since."""
+        return self._source.read_folders(self.appends)
 
 
-def follow(
-    source: DayTable, derive: Callable[[DataFrame], DataFrame], targets: Mapping[DayTable, str]
-) -> None:
-    """Bring tables up to date whose rows for a day derive from the source's rows of that day alone.
+class Rollup:
+    """Tables whose rows for each key ``derive`` from a source's rows for that key, which lie in one day.
 
-    Each target takes the derived rows that meet its SQL condition.
+    ``keys`` are columns over source rows. Each target takes the derived rows that meet its SQL condition.
     """
-    backlog = Backlog(source, *targets)
-    if not backlog.days and all(target.version().number for target in targets):
-        return
-    with cached(derive(source.read(backlog.days))) as derived:
-        for target, condition in targets.items():
-            _replace_days(target, derived.where(condition), backlog.days, backlog.marks)
+
+    def __init__(
+        self,
+        source: DayTable,
+        keys: Sequence[Column | str],
+        derive: Callable[[DataFrame], DataFrame],
+        targets: Mapping[DayTable, str],
+    ):
+        self._source, self._keys, self._derive, self._targets = source, keys, derive, targets
+
+    def catch_up(self) -> None:
+        """Derive anew each day that has changed in the source, as after a build or a stopped update."""
+        backlog = Backlog(self._source, *self._targets)
+        if not backlog.days and all(target.version().number for target in self._targets):
+            return
+        with cached(self._derive(self._source.read(backlog.days))) as derived:
+            for target, condition in self._targets.items():
+                _replace_days(target, derived.where(condition), backlog.days, backlog.marks)
+
+    def replace_sessions(self, fresh: DataFrame, days: Collection[int], marks: Marks) -> None:
+        """Replace the source rows of the sessions in ``fresh``, which lie in ``days``; redo the keys that differ."""
+        self.catch_up()
+        source = self._source
+        with staged(source.conform(fresh)) as conformed:
+            stale = source.read(days).join(conformed.select("sessid").distinct(), "sessid", "left_semi")
+            with staged(_differing(stale, conformed)) as differing:
+                changed = days_of(differing, source.layout.day_column)
+                upsert_days(source, conformed, ["sessid"], changed, marks)
+                if changed:
+                    self._redo(differing.select(*self._keys).distinct(), changed)
+
+    def _redo(self, keys: DataFrame, days: Collection[int]) -> None:
+        marks = Backlog(self._source, *self._targets).marks
+        with staged(_matching(self._source.read(days), self._keys, keys, "left_semi")) as rows:
+            with staged(self._derive(rows)) as derived:
+                for target, condition in self._targets.items():
+                    _replace_keys(target, derived.where(condition), keys, days, marks)

@@ -52,8 +52,8 @@ class FolderTopics:
             messages = messages.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end))
         return _labelled(messages, topic)
 
-    def stream(self, topic: str) -> DataFrame:
-        """The topic as a stream."""
+    def stream(self, topic: str, from_start: bool = False) -> DataFrame:
+        """The topic as a stream. A folder is always read from its start."""
         if self._is_published():
             published = stream_files(self.spark, f"{self.root}/{_PUBLISHED}", _PUBLISHED_SCHEMA)
             return _labelled(self._positioned(published, topic), topic)
@@ -160,9 +160,11 @@ class KafkaTopics:
             reader = reader.options(**self.range_options(*between_ms))
         return self.from_records(reader.load(), topic)
 
-    def stream(self, topic: str) -> DataFrame:
-        """The topic as a stream."""
+    def stream(self, topic: str, from_start: bool = False) -> DataFrame:
+        """The topic as a stream; ``from_start`` begins with all that it retains, whatever the settings say."""
         reader = self.spark.readStream.format("kafka").options(**self.stream_options(topic))
+        if from_start:
+            reader = reader.option("startingOffsets", "earliest")
         return self.from_records(reader.load(), topic)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:

@@ -14,7 +14,8 @@ from playledger.operators import sessions
 from playledger.plans.mart_store import MartStore
 from playledger.schemas import EVENT_LOG, RAW, Layout
 from playledger.sources.day_table import DayTable
-from playledger.sources.merge import Backlog, append_missing, follow, replace_groups
+from playledger.sources.housekeeping import fold_pieces
+from playledger.sources.merge import Backlog, Rollup, SessionDays, append_missing, days_of
 from playledger.sources.workspace import output_folder
 from playledger.streaming.logs import decoded_stream, event_stream
 from playledger.streaming.runner import MicroBatch, for_each_batch, run
@@ -73,27 +74,26 @@ def _session_windows(distinct_events: DataFrame) -> DataFrame:
     return playback.unionByName(summed_up("video_id", "video_id"), allowMissingColumns=True)
 
 
-def _recount_sessions(log: DayTable, windows: DayTable) -> None:
-    """Sum up again the windows that got events, and give all windows of their sessions the latest video."""
-    backlog, key = Backlog(log, windows), ["sessid", "window_ms"]
-    if not backlog.days:
-        return
-    if windows.version().folders:
-        touched = backlog.rows().select("sessid", _window()).distinct()
-        events = log.read(backlog.days).select("*", _window())
-        fresh = _session_windows(events.join(touched, key, "left_semi"))
-        stored = windows.read().join(touched.select("sessid").distinct(), "sessid", "left_semi")
-        parts = fresh.union(stored.join(touched, key, "left_anti").select(fresh.columns))
-    else:
-        parts = _session_windows(log.read())
-    session_video = F.max("video_id").over(Window.partitionBy("sessid"))["value"]
-    replace_groups(windows, parts.withColumn("session_video", session_video), "sessid", backlog.marks)
+def _with_session_video(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("session_video", F.max("video_id").over(Window.partitionBy("sessid"))["value"])
+
+
+def _recounted(new: DataFrame, log: DayTable, stored: DataFrame) -> DataFrame:
+    """All windows of the sessions that got new events. Only the windows of those events are summed up again."""
+    key, touched = ["sessid", "window_ms"], new.select("sessid", _window()).distinct()
+    events = log.read(days_of(new, log.layout.day_column)).select("*", _window())
+    fresh = _session_windows(events.join(touched, key, "left_semi"))
+    others = stored.join(touched.select("sessid").distinct(), "sessid", "left_semi").join(touched, key, "left_anti")
+    return _with_session_video(fresh.union(others.select(fresh.columns)))
+
+
+def _board_key() -> list[Column]:
+    return [times.timestamp("window_ms").alias("window_start"), F.col("session_video").alias("video_id")]
 
 
 def _viewers(windows: DataFrame) -> DataFrame:
     watching = windows.where(sessions.played() & F.isnotnull("session_video"))
-    window_start = times.timestamp("window_ms").alias("window_start")
-    return watching.groupBy(window_start, F.col("session_video").alias("video_id")).agg(
+    return watching.groupBy(_board_key()).agg(
         F.count("*").alias("viewers"), sessions.total_watched_seconds().alias("watched_seconds")
     )
 
@@ -105,14 +105,22 @@ def stream_live_viewers(
     out_dir = output_folder(spark, out_dir)
     tables = [DayTable(spark, out_dir, layout) for layout in (VIEWING_EVENTS, SESSION_WINDOWS, LIVE_VIEWERS)]
     log, windows, board = tables
+    session_days = SessionDays(windows)
+    rollup = Rollup(windows, _board_key(), _viewers, {board: "true"})
 
     def update(batch: MicroBatch) -> None:
-        for table in tables:
-            table.purge()
         append_missing(log, batch.rows)
-        _recount_sessions(log, windows)
-        follow(windows, _viewers, {board: "true"})
+        backlog = Backlog(log, windows)
+        if not windows.version().folders:
+            windows.append(_with_session_video(_session_windows(log.read())), backlog.marks)
+        elif backlog.appends:
+            days = session_days.touch(backlog.rows())
+            rollup.replace_sessions(_recounted(backlog.rows(), log, windows.read(days)), days, backlog.marks)
+        rollup.catch_up()
+        fold_pieces(log)
+        for table in (*tables, session_days.index):
+            table.purge()
 
-    events = sessions.usable(event_stream(spark, data_dir, source), "video_id", "playing")
+    events = sessions.usable(event_stream(data_dir, source, board), "video_id", "playing")
     run(spark, out_dir, live_viewers=for_each_batch(events, update))
     return board.read().drop("event_date")

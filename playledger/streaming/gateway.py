@@ -1,12 +1,17 @@
 """From the players' requests to the topics, or straight to the two logs and on to the mart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators import messages, requests
 from playledger.plans.mart import hourly_video_metrics
+from playledger.plans.mart_store import MartStore
 from playledger.schemas import EVENT_COLUMNS, EVENT_LOG, INVALID_EVENT_LOG, REQUESTS
+from playledger.settings import Settings
 from playledger.sources.day_table import DayTable
+from playledger.sources.housekeeping import horizon_ms
 from playledger.sources.inputs import stream_table
 from playledger.sources.topics import open_topics
 from playledger.sources.workspace import cached, output_folder
@@ -34,31 +39,50 @@ def gateway_route_requests(spark: SparkSession, data_dir: str, out_dir: str | No
     return published.select("request_id", "record_index", "topic", *EVENT_COLUMNS)
 
 
-def ingest_requests_to_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate requests and store them in the event log or the invalid log, without topics in between.
-
-    Returns the rows of both logs.
-    """
-    out_dir = output_folder(spark, out_dir)
+def _ingest(
+    spark: SparkSession, data_dir: str, out_dir: str, on_stored: Callable[[DataFrame], None] = lambda _: None
+) -> tuple[DayTable, DayTable]:
+    """Fill both logs, and hand the events of each micro-batch to ``on_stored``."""
     event_log, invalid_log = DayTable(spark, out_dir, EVENT_LOG), DayTable(spark, out_dir, INVALID_EVENT_LOG)
 
     def store(batch: MicroBatch) -> None:
         with cached(batch.rows) as routed:
             batch.append_once(event_log, requests.accepted_events(routed))
             batch.append_once(invalid_log, requests.rejected_envelopes(routed))
+            on_stored(requests.accepted_events(routed))
         event_log.purge()
         invalid_log.purge()
 
     run(spark, out_dir, ingest=for_each_batch(routed_stream(spark, data_dir), store))
+    return event_log, invalid_log
+
+
+def ingest_requests_to_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate requests and store them in the event log or the invalid log, without topics in between.
+
+    Returns the rows of both logs.
+    """
     events, invalid = (
         log.read().select(F.lit(log.layout.name).alias("log_name"), "event_date", *log.layout.columns)
-        for log in (event_log, invalid_log)
+        for log in _ingest(spark, data_dir, output_folder(spark, out_dir))
     )
     return events.unionByName(invalid, allowMissingColumns=True)
 
 
 def requests_to_hourly_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Go the whole way: store the new requests in both logs, then build the mart from the event log."""
+    """Go the whole way: store the new requests in both logs, then build the mart from the event log.
+
+    A job that runs until it is stopped refreshes the mart after every micro-batch instead.
+    """
     out_dir = output_folder(spark, out_dir)
-    ingest_requests_to_logs(spark, data_dir, out_dir)
-    return hourly_video_metrics(spark, out_dir, out_dir)
+    if not Settings.of(spark).trigger_seconds:
+        _ingest(spark, data_dir, out_dir)
+        return hourly_video_metrics(spark, out_dir, out_dir)
+    log, mart = DayTable(spark, out_dir, EVENT_LOG), MartStore(spark, out_dir)
+
+    def refresh(events: DataFrame) -> None:
+        mart.refresh(events, log.read(), horizon_ms(log))
+        mart.purge()
+
+    _ingest(spark, data_dir, out_dir, refresh)
+    return mart.read()

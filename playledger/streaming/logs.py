@@ -1,22 +1,26 @@
 """From the topics to the two logs. A message that cannot be decoded is counted and skipped.
 
-If ``spark.playledger.jdbc_url`` names a database, each log is kept there as well.
+If ``spark.playledger.jdbc_url`` names a database, each log is kept there as well. With
+``spark.playledger.upkeep_seconds``, a stream also compacts and expires its log that often, by the clock.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.operators import logs, messages
-from playledger.schemas import DLQ, EVENT_LOG, INVALID_EVENT_LOG, RAW
+from playledger.schemas import DLQ, EVENT_LOG, INVALID_EVENT_LOG, RAW, RETENTION_DAYS
 from playledger.settings import Settings
 from playledger.sources.database import Database
 from playledger.sources.day_table import DayTable
-from playledger.sources.inputs import stream_table
+from playledger.sources.housekeeping import compact, expire, fold_pieces, keep_from_ms
+from playledger.sources.inputs import follow_table
 from playledger.sources.merge import append_missing
 from playledger.sources.topics import open_topics
 from playledger.sources.workspace import output_folder
-from playledger.streaming.runner import MicroBatch, for_each_batch, run
+from playledger.streaming.runner import MicroBatch, checkpoint_dir, for_each_batch, run
 
 __all__ = [
     "stream_raw_to_event_log",
@@ -28,33 +32,46 @@ __all__ = [
 DISTINCT_EVENTS = EVENT_LOG.variant("distinct_events")
 
 _DECODERS = {RAW: messages.decode_raw, DLQ: messages.decode_dead_letters}
-_LOGS = {RAW: EVENT_LOG, DLQ: INVALID_EVENT_LOG}
+LOGS = {RAW: EVENT_LOG, DLQ: INVALID_EVENT_LOG}
 
 
 def decoded_stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """A topic's log rows as a stream. Its progress reports carry the number of undecodable messages."""
-    judged = _DECODERS[topic](open_topics(spark, data_dir).stream(topic).select("message"))
-    rows = judged.select("decoded", *_LOGS[topic].columns)
+    """A topic's log rows as a stream."""
+    return decoded(open_topics(spark, data_dir).stream(topic), topic)
+
+
+def decoded(stream: DataFrame, topic: str) -> DataFrame:
+    """The log rows of a stream of messages. Its progress reports carry the number of undecodable ones."""
+    judged = _DECODERS[topic](stream.select("message"))
+    rows = judged.select("decoded", *LOGS[topic].columns)
     undecodable = F.count_if(~F.col("decoded")).alias("undecodable")
     counted = rows.observe("messages", F.count("*").alias("received"), undecodable)
     return counted.where("decoded").drop("decoded")
 
 
-def event_stream(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Events as a stream: from the files of the event 'log', or decoded from the raw 'topic'."""
+def event_stream(data_dir: str, source: str, target: DayTable) -> DataFrame:
+    """Events for the stream that fills a table: those of the event 'log', or decoded from the raw 'topic'."""
+    spark = target.spark
     if source == "log":
-        return stream_table(spark, data_dir, EVENT_LOG)
+        return follow_table(spark, data_dir, EVENT_LOG, checkpoint_dir(target.root, target.layout.name))
     if source == "topic":
         return decoded_stream(spark, data_dir, RAW)
     raise ValueError(f"The source of events is 'log' or 'topic', not {source!r}.")
 
 
 def _log_writer(rows: DataFrame, log: DayTable, database: Database | None) -> DataStreamWriter:
+    upkeep_seconds, last_upkeep = Settings.of(log.spark).upkeep_seconds, 0.0
+
     def append(batch: MicroBatch) -> None:
+        nonlocal last_upkeep
         appended = batch.append_once(log, batch.rows)
         if database:
             is_new = appended is not None
-            database.load(log.layout, appended if is_new else batch.rows, log.read(), all_new=is_new)
+            database.load(log.layout, appended if is_new else batch.rows, log, all_new=is_new)
+        if upkeep_seconds and (now := time.time()) - last_upkeep >= upkeep_seconds:
+            expire(log, keep_from_ms(int(now * 1000), RETENTION_DAYS[log.layout.name]))
+            compact(log)
+            last_upkeep = now
         log.purge()
 
     if database:
@@ -65,7 +82,7 @@ def _log_writer(rows: DataFrame, log: DayTable, database: Database | None) -> Da
 def _fill_logs(spark: SparkSession, data_dir: str, out_dir: str | None, *topics: str) -> list[DataFrame]:
     out_dir = output_folder(spark, out_dir)
     database = Database(spark, out_dir) if Settings.of(spark).jdbc_url else None
-    tables = {topic: DayTable(spark, out_dir, _LOGS[topic]) for topic in topics}
+    tables = {topic: DayTable(spark, out_dir, LOGS[topic]) for topic in topics}
     writers = {
         log.layout.name: _log_writer(decoded_stream(spark, data_dir, topic), log, database)
         for topic, log in tables.items()
@@ -100,6 +117,7 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def append(batch: MicroBatch) -> None:
         append_missing(log, batch.rows)
+        fold_pieces(log)
         log.purge()
 
     run(spark, out_dir, distinct_events=for_each_batch(decoded_stream(spark, data_dir, RAW), append))

@@ -4,7 +4,7 @@ import logging
 import time
 import zlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from playledger.schemas import Layout
 from playledger.settings import Settings
 from playledger.sources.day_table import DayTable
+from playledger.sources.housekeeping import fold_pieces
 from playledger.sources.merge import upsert
 from playledger.sources.workspace import output_folder
 
@@ -42,12 +43,19 @@ class MicroBatch:
         """Whether the table has taken this batch before."""
         return table.version().marks.get(self.stream_id, -1) >= self.number
 
-    def append_once(self, table: DayTable, rows: DataFrame) -> DataFrame | None:
+    def append_once(self, table: DayTable, rows: DataFrame, **marks: int) -> DataFrame | None:
         """Append rows made from this batch and return them as stored; None if that was done before.
 
         The rows are written where they are, without a shuffle. Compaction gathers the files later.
         """
-        return None if self.is_in(table) else table.append(rows, self.marks, gather=False)
+        if self.is_in(table):
+            return None
+        return table.append(rows, self.marks | marks, gather=False, name=f"{self.stream_id}-{self.number}")
+
+
+def checkpoint_dir(out_dir: str, stream: str) -> str:
+    """Where a stream keeps its position and state."""
+    return f"{out_dir}/checkpoints/{stream}"
 
 
 def for_each_batch(
@@ -71,7 +79,7 @@ class _Supervised:
         trigger = {"processingTime": f"{settings.trigger_seconds} seconds"}
         self.writer = (
             writer.queryName(f"{name}_{zlib.crc32(out_dir.encode()):08x}")
-            .option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
+            .option("checkpointLocation", checkpoint_dir(out_dir, name))
             .trigger(**(trigger if settings.trigger_seconds else {"availableNow": True}))
         )
         self.query: StreamingQuery = self.writer.start()
@@ -99,13 +107,15 @@ class _Supervised:
                 logger.info("Stream %s, batch %d: %s", self.name, progress.batchId, counts or "done")
 
 
-def run(spark: SparkSession, out_dir: str, **writers: DataStreamWriter) -> None:
+def run(spark: SparkSession, out_dir: str, *, once: bool = False, **writers: DataStreamWriter) -> None:
     """Run named streams side by side, each with a checkpoint of its own, until all have finished.
 
     A stream that fails is restarted from its checkpoint as the settings allow. After that all are
-    stopped and its error is raised.
+    stopped and its error is raised. With ``once``, they end with their input even if a trigger is set.
     """
     settings, streams = Settings.of(spark), []
+    if once:
+        settings = replace(settings, trigger_seconds=0)
     try:
         for name, writer in writers.items():
             streams.append(_Supervised(name, writer, out_dir, settings))
@@ -116,16 +126,35 @@ def run(spark: SparkSession, out_dir: str, **writers: DataStreamWriter) -> None:
             stream.query.stop()
 
 
-def keep_updated(
-    aggregated: DataFrame,
-    out_dir: str | None,
-    layout: Layout,
-    keys: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+def keep_changes(
+    stream: DataFrame,
+    table: DayTable,
+    changes: Callable[[MicroBatch], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
+    output_mode: str,
 ) -> DataFrame:
+    """Append each micro-batch's ``changes`` to a table, and return its current rows: the ``fold`` of them all.
+
+    A micro-batch so costs what it changes, however large the table is. Now and then the stored rows are folded.
+    """
+
+    def store(batch: MicroBatch) -> None:
+        if batch.is_in(table):
+            # Spark commits a batch's state only if its rows are read.
+            batch.rows.write.format("noop").mode("append").save()
+        else:
+            table.append(changes(batch), batch.marks)
+        fold_pieces(table, fold)
+        table.purge()
+
+    run(table.spark, table.root, **{table.layout.name: for_each_batch(stream, store, output_mode)})
+    return fold(table.read().drop(table.layout.day_column))
+
+
+def keep_updated(aggregated: DataFrame, out_dir: str | None, layout: Layout, keys: Sequence[str]) -> DataFrame:
     """Upsert each change of a streaming aggregation into a table, and return the table's rows.
 
-    ``finish`` turns changed groups into rows of the table. A key must always fall on the same day.
+    This suits tables with few rows per day. A key must always fall on the same day.
     """
     spark = aggregated.sparkSession
     out_dir = output_folder(spark, out_dir)
@@ -133,7 +162,7 @@ def keep_updated(
 
     def store(batch: MicroBatch) -> None:
         table.purge()
-        upsert(table, finish(batch.rows), keys)
+        upsert(table, batch.rows, keys)
 
     run(spark, out_dir, **{layout.name: for_each_batch(aggregated, store, "update")})
     table.purge()

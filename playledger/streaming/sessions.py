@@ -1,21 +1,27 @@
-"""Live tables about sessions: when they were last seen, when they were active, and how they started."""
+"""Live tables about sessions: when they were last seen, when they were active, and how they started.
+
+Each micro-batch appends the rows that it changes. Of the rows for one key, that of the newest ``batch`` holds;
+stretches of activity that touch each other are one.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions import times
-from playledger.functions.times import MINUTE_MS, day_key_of
+from playledger.functions.times import MINUTE_MS
 from playledger.functions.values import is_event
 from playledger.operators import requests
 from playledger.operators.intervals import merge_spans
 from playledger.operators.sessions import SLICE_MS, usable
 from playledger.schemas import Layout
 from playledger.sources.day_table import DayTable
-from playledger.sources.merge import replace_groups
-from playledger.sources.workspace import cached, output_folder
+from playledger.sources.merge import newest
+from playledger.sources.workspace import output_folder
 from playledger.streaming.gateway import routed_stream
 from playledger.streaming.logs import event_stream
-from playledger.streaming.runner import MicroBatch, for_each_batch, keep_updated, run
+from playledger.streaming.runner import MicroBatch, keep_changes
 
 __all__ = ["stream_session_last_seen", "stream_session_activity", "stream_startup_times"]
 
@@ -24,8 +30,8 @@ STARTUP_LIMIT_MS = MINUTE_MS
 
 SESSION_REGISTRY = Layout(
     "session_registry",
-    {"sessid": "string", "last_seen_ms": "bigint", "records": "bigint", "first_met": "timestamp"},
-    time="first_met",
+    {"sessid": "string", "last_seen_ms": "bigint", "records": "bigint", "batch": "bigint"},
+    time=None,
     order=("sessid",),
 )
 SESSION_ACTIVITY = Layout(
@@ -42,49 +48,27 @@ STARTUP_TIMES = Layout(
         "playing_ms": "bigint",
         "startup_ms": "bigint",
         "started": "boolean",
-        "first_met": "timestamp",
+        "batch": "bigint",
     },
-    time="first_met",
+    time=None,
     order=("sessid",),
 )
 
 
-def _aggregate_in_state(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """A streaming aggregation whose groups also have ``first_met``, the time of their first micro-batch.
+def stream_session_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the registry of sessions: when each last had a record accepted, and how many it had."""
+    registry = DayTable(spark, output_folder(spark, out_dir), SESSION_REGISTRY)
+    sessions = requests.accepted_events(routed_stream(spark, data_dir)).groupBy("sessid")
+    seen = sessions.agg(F.max("tsserver").alias("last_seen_ms"), F.count("*").alias("records"))
 
-    A group is stored under that day. Late rows cannot change it, so an update knows where to find the
-    row that it replaces.
-    """
-    stamped = rows.withColumn("met", F.current_timestamp())
-    return stamped.groupBy(keys).agg(*aggregates, F.min("met").alias("first_met"))
+    def changes(batch: MicroBatch) -> DataFrame:
+        return batch.rows.withColumn("batch", F.lit(batch.number))
 
+    return keep_changes(seen, registry, changes, partial(newest, keys=["sessid"]), "update").drop("batch")
 
-def stream_session_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the registry of sessions: when each last had a record accepted, and how many it had."""
-    registry = _aggregate_in_state(
-        requests.accepted_events(routed_stream(spark, data_dir)),
-        ["sessid"],
-        F.max("tsserver").alias("last_seen_ms"),
-        F.count("*").alias("records"),
-    )
-    return keep_updated(registry, out_dir, SESSION_REGISTRY, ["sessid"]).drop("first_met")
-
-
-def _extend_stretches(table: DayTable, batch: MicroBatch) -> None:
-    """Merge a batch's rows with the stored stretches that end late enough to reach them."""
-    counts, stored_days = ["events", "errors"], table.version().days
-    arrived = merge_spans(batch.rows, "sessid", SILENCE_MS, counts)
-    if not stored_days:
-        table.append(arrived, batch.marks)
-        return
-    with cached(arrived):
-        (earliest_ms,) = arrived.select(F.min("start_ms")).first()
-        if earliest_ms is None:
-            return
-        days = [day for day in stored_days if day >= day_key_of(earliest_ms - SILENCE_MS)]
-        stored = table.read(days).join(arrived, "sessid", "left_semi").select(arrived.columns)
-        merged = merge_spans(stored.union(arrived), "sessid", SILENCE_MS, counts)
-        replace_groups(table, merged, "sessid", batch.marks, days)
+
+def _stretches(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, "sessid", SILENCE_MS, ["events", "errors"])
 
 
 def stream_session_activity(
@@ -95,9 +79,8 @@ def stream_session_activity(
     Spark's session windows would need a watermark. Here the stored stretches are the state, so an
     event of any age can still lengthen one or join two.
     """
-    out_dir = output_folder(spark, out_dir)
-    table = DayTable(spark, out_dir, SESSION_ACTIVITY)
-    events = event_stream(spark, data_dir, source).where("tsserver > 0 AND sessid <> ''")
+    table = DayTable(spark, output_folder(spark, out_dir), SESSION_ACTIVITY)
+    events = event_stream(data_dir, source, table).where("tsserver > 0 AND sessid <> ''")
     moments = events.select(
         "sessid",
         F.col("tsserver").alias("start_ms"),
@@ -105,15 +88,8 @@ def stream_session_activity(
         F.lit(1).alias("events"),
         is_event("error").cast("int").alias("errors"),
     )
-
-    def extend(batch: MicroBatch) -> None:
-        table.purge()
-        if not batch.is_in(table):
-            _extend_stretches(table, batch)
-
-    run(spark, out_dir, session_activity=for_each_batch(moments, extend))
-    table.purge()
-    return table.read().drop("event_date").withColumnRenamed("end_ms", "last_ms")
+    stretches = keep_changes(moments, table, lambda batch: _stretches(batch.rows), _stretches, "append")
+    return stretches.withColumnRenamed("end_ms", "last_ms")
 
 
 def _attempts_with_playback(slices: DataFrame) -> DataFrame:
@@ -123,7 +99,7 @@ def _attempts_with_playback(slices: DataFrame) -> DataFrame:
         return F.transform(times_ms, lambda ms: F.struct(ms.alias("ms"), F.lit(playing).alias("playing")))
 
     both = F.concat(moments("attempts", playing=False), moments("playback", playing=True))
-    rows = slices.where(F.size("attempts") > 0).select("sessid", "slice", "first_met", F.inline(both))
+    rows = slices.where(F.size("attempts") > 0).select("sessid", "slice", F.inline(both))
     ms, next_ms = F.col("ms"), F.col("next_ms")
     from_now_on = Window.partitionBy("sessid", "slice").orderBy(ms.desc())
     followed = rows.withColumn("next_ms", F.min(F.when(F.col("playing"), ms)).over(from_now_on))
@@ -134,7 +110,6 @@ def _attempts_with_playback(slices: DataFrame) -> DataFrame:
         playing_ms.alias("playing_ms"),
         (playing_ms - ms).alias("startup_ms"),
         playing_ms.isNotNull().alias("started"),
-        "first_met",
     )
 
 
@@ -150,12 +125,16 @@ def stream_startup_times(
     tsclient = F.col("tsclient")
     reaches_back_ms = F.when(is_event("playing"), tsclient - STARTUP_LIMIT_MS).otherwise(tsclient)
     noted_in = times.steps(times.floor_to(reaches_back_ms, SLICE_MS), tsclient, SLICE_MS)
-    events = usable(event_stream(spark, data_dir, source), "attempt", "playing")
-    slices = _aggregate_in_state(
-        events.withColumn("slice", F.explode(noted_in)),
-        ["sessid", "slice"],
+    table = DayTable(spark, output_folder(spark, out_dir), STARTUP_TIMES)
+    events = usable(event_stream(data_dir, source, table), "attempt", "playing")
+    by_slice = events.withColumn("slice", F.explode(noted_in)).groupBy("sessid", "slice")
+    slices = by_slice.agg(
         F.collect_set(F.when(is_event("attempt"), tsclient)).alias("attempts"),
         F.collect_set(F.when(is_event("playing"), tsclient)).alias("playback"),
     )
-    matches = keep_updated(slices, out_dir, STARTUP_TIMES, ["sessid", "attempt_ms"], _attempts_with_playback)
-    return matches.drop("first_met")
+
+    def changes(batch: MicroBatch) -> DataFrame:
+        return _attempts_with_playback(batch.rows).withColumn("batch", F.lit(batch.number))
+
+    current = partial(newest, keys=["sessid", "attempt_ms"])
+    return keep_changes(slices, table, changes, current, "update").drop("batch")

@@ -4,10 +4,11 @@ import logging
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.functions.times import DAY_MS, HOUR_MS, epoch_ms
 from playledger.plans.dashboards import recent_hours
-from playledger.plans.mart import hourly_video_metrics, upsert_hourly_metrics
+from playledger.plans.mart import hourly_video_metrics, mart_concurrency, upsert_hourly_metrics
 from playledger.plans.mart_store import MartStore
 from playledger.schemas import EVENT_LOG, METRIC_NAMES
 from playledger.sources.day_table import DayTable
@@ -103,6 +104,33 @@ def test_a_late_event_moves_its_session_and_leaves_other_days_alone(spark, out_d
     assert store.metrics.version() == refreshed
 
 
+def test_a_refresh_reads_no_day_that_its_sessions_are_not_in(spark, out_dir, monkeypatch):
+    log = frame(spark, EVENT_LOG, session("a", "film") + session("b", "film", start_ms=NOON + DAY_MS))
+    store, read_folders, opened = MartStore(spark, out_dir), DayTable.read_folders, []
+    store.build(log)
+    store.refresh(frame(spark, EVENT_LOG, [(NOON, NOON + DAY_MS, "b", "attempt", "2")]), log)
+
+    def noting(table: DayTable, folders):
+        opened.extend(folder[-8:] for folder in folders if table.layout.time)
+        return read_folders(table, folders)
+
+    monkeypatch.setattr(DayTable, "read_folders", noting)
+    store.refresh(frame(spark, EVENT_LOG, [(NOON, NOON, "a", "attempt", "2")]), log)
+    assert set(opened) == {"20251026"}
+    assert_rows(store.read().select("attempts"), [(2,), (2,)])
+
+
+def test_plays_stamped_in_microseconds_or_worse_never_overlap(spark, data_dir, caplog):
+    micros = NOON * 1000
+    starts = [micros, micros + 432_000_000, micros * 1000, 2**63 - 1]
+    plays = [session(f"s{ms}", "film", (0, "playing", "1,1"), start_ms=ms) for ms in starts]
+    deliver(data_dir, EVENT_LOG, sum(plays, []))
+    shown, held = (F.unix_millis("metric_hour"), "concurrent_plays"), [(ms, 1) for ms in starts[:2]]
+    assert_rows(mart_concurrency(spark, data_dir).select(*shown), [*held, (None, 1)])
+    assert_rows(hourly_video_metrics(spark, data_dir).select(*shown), held)
+    assert "no timestamp can hold them: 2" in caplog.text
+
+
 def test_a_refresh_that_stops_after_every_step_still_gets_there(spark, data_dir, out_dir, monkeypatch):
     old, new = odd_tables.events(), odd_tables.events(seed=9, sessions=40)
     log, late = frame(spark, EVENT_LOG, old), frame(spark, EVENT_LOG, new)
@@ -115,8 +143,8 @@ def test_a_refresh_that_stops_after_every_step_still_gets_there(spark, data_dir,
         stopped_at.add(folder.path)
         return is_first
 
-    fail_after(monkeypatch, Folder, "publish_text", first_update, times=4)
-    for _ in range(4):
+    fail_after(monkeypatch, Folder, "publish_text", first_update, times=5)
+    for _ in range(5):
         with pytest.raises(Stopped):
             MartStore(spark, out_dir).refresh(late, log)
     store = MartStore(spark, out_dir)

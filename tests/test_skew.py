@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import skew
+from playledger.operators import session_hours, skew, timelines, transitions
 from tests.support import assert_rows, configured
 
 # Keep every shuffle, as on large data.
@@ -74,3 +74,44 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_every_row_once(spark, one_hot
         joined = skew.salted_lookup(one_hot_key, names, ["key"], skew.hash_salt("id"))
         assert largest_task_share(joined) < 0.2
         assert_rows(joined.groupBy("name").count(), [("first", 1), (None, 4), ("hot", 19_995)])
+
+
+def rows_of_the_fullest_task(spark, job_group: str) -> int:
+    """The most shuffled rows that any task of some finished jobs has read."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    maximum = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    maximum[0] = 1.0
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    summaries = [context.statusStore().taskSummary(stage, 0, maximum) for stage in stages]
+    return max(found.get().shuffleReadMetrics().readRecords().apply(0) for found in summaries if found.isDefined())
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        session_hours.session_slices,
+        timelines.resumed_seeks,
+        timelines.bitrate_profiles,
+        timelines.error_contexts,
+        timelines.delivered_volume,
+        timelines.overtaken_sessions,
+        timelines.corrected_clocks,
+        transitions.session_steps,
+    ],
+)
+def test_no_task_gets_much_of_a_huge_session_whose_clock_stands_still(spark, operator):
+    number, total = F.col("id"), 120_000
+    kinds = {"seek": "9", "playing": "1,5", "bitrate": "800", "buffering": "40,seek", "error": "E1"}
+    events = spark.range(total, numPartitions=4).select(
+        F.when(number % 3 == 0, 1_000).otherwise(number + 1).alias("tsclient"),
+        (number + 1).alias("tsserver"),
+        F.when(number % 3 == 0, "stopped").otherwise(F.floor(number / 60).cast("string")).alias("sessid"),
+        F.lit(list(kinds))[(number % 5).cast("int")].alias("event"),
+        F.lit(list(kinds.values()))[(number % 5).cast("int")].alias("value"),
+    )
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", operator.__name__)
+    with configured(spark, LARGE_DATA_PLANS | {"spark.sql.shuffle.partitions": 64}):
+        operator(events).write.format("noop").mode("overwrite").save()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of_the_fullest_task(spark, operator.__name__) < 0.05 * total
