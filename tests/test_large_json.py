@@ -38,7 +38,8 @@ def test_an_extreme_unknown_member_is_skipped_unless_it_is_malformed(spark):
     assert_rows(decoded.select("number", "fault", "tsclient"), expected)
 
     unknown = requests.sent_fields(posted).where("NOT known").select("field", "json_type", "first_seen_ms")
-    assert_rows(unknown, [("deep", "array", 10), ("number", "number", 11), (LONG_KEY, "null", 12), ("wide", "array", 13)])
+    expected = [("deep", "array", 10), ("number", "number", 11), (LONG_KEY, "null", 12), ("wide", "array", 13)]
+    assert_rows(unknown, expected)
 
 
 def test_cutting_nesting_into_layers_keeps_the_verdict(spark, monkeypatch):

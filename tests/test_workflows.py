@@ -39,9 +39,9 @@ def test_the_mart_of_the_sample_outlives_its_log(spark, sample_dir, out_dir):
 
 
 def test_sessions_across_the_horizon_keep_what_their_expired_events_gave(spark, data_dir, out_dir):
-    nine = epoch_ms("2025-11-01 09:00")
+    eight = epoch_ms("2025-11-01 08:00")
     # Sessions are squeezed into the hours around the horizon, so that rows arrive out of order across it.
-    events = [(client, nine - HOUR_MS + server * 7_919 % (4 * HOUR_MS), *rest) for client, server, *rest in odd_tables.events()]
+    events = [(client, eight + ms * 7_919 % (4 * HOUR_MS), *rest) for client, ms, *rest in odd_tables.events()]
     deliver(data_dir, EVENT_LOG, [event for at, event in enumerate(events) if at % 3])
     publish(data_dir, [event for at, event in enumerate(events) if at % 3 < 2])
     expected = assert_outlives_the_log(spark, data_dir, out_dir)
