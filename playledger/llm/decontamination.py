@@ -1,6 +1,6 @@
 """Finding the test items of a benchmark in training texts.
 
-Items are indexed for BM25 in entries of at most half a passage. Passages overlap by half, so a quoted entry
+Items are indexed for BM25 in short entries, of at most half a passage. Passages overlap by half, so a quoted entry
 lies wholly in one of them. Every passage of every text is a query, and every item that it retrieves is
 verified by the word n-grams that the text around the passage shares with its question and its answer.
 
@@ -38,14 +38,16 @@ class Matching:
     A passage of ``passage_words`` retrieves the entries of which it reaches the share ``min_bm25`` of the
     best BM25 score. An item's words are *shared* if they lie in one of its ``ngram``-word runs that the text
     has too. The item has leaked if the share ``min_overlap`` of its question, or of its answer, is shared,
-    and at least ``min_words`` words of the item are, or all of a shorter one.
+    and at least ``min_words`` words of the item are, or all of a shorter one. It has also leaked, however long it is, if
+    ``sure_words`` in a row are shared.
     """
 
-    passage_words: int = 64
-    min_bm25: float = 0.5
+    passage_words: int = 32
+    min_bm25: float = 0.4
     ngram: int = 4
     min_overlap: float = 0.5
     min_words: int = 10
+    sure_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -131,7 +133,8 @@ class _Items:
             shares = tuple(sum(part) / max(1, len(part)) for part in (shared[:cut], shared[cut:], shared))
             if all(shared):
                 return shares
-            if sum(shared) >= rules.min_words and max(shares) >= rules.min_overlap:
+            quotes_a_part = sum(shared) >= rules.min_words and max(shares) >= rules.min_overlap
+            if quotes_a_part or bytes([True] * rules.sure_words) in bytes(shared):
                 leaks.append(shares)
         return max(leaks, key=lambda shares: shares[::-1], default=None)
 

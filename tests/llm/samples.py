@@ -50,6 +50,6 @@ def passages_corpus(seed: int, n_docs: int = 60, passage_words: int = 60) -> dic
         texts.append(rng.choice([" ", "\n", " \t"]).join([own[0], common, own[1]] if number % 3 == 0 else own))
     inner = prose(rng, passage_words)
     texts += [texts[1], texts[3], texts[3], texts[6].replace("ka", "Ka", 1), f"{inner} and {inner}"]
-    texts += ["a " * 300, "b" * 400, "\x00" * 150, "\x00" * 120 + "z", "one two three " * 50, common[: len(common) // 2]]
-    texts += [f"{prose(rng, 60_000)} {inner}", *ODD_TEXTS]
+    texts += ["a " * 300, "b" * 400, "\x00" * 150, "\x00" * 120 + "z", "one two three " * 50]
+    texts += [common[: len(common) // 2], f"{prose(rng, 60_000)} {inner}", *ODD_TEXTS]
     return dict(zip(rng.sample(range(-50, 1 << 40, 997), len(texts)), texts))

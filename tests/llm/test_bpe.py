@@ -39,7 +39,8 @@ def test_joining_is_associative_and_equals_merging_under_any_ranks(seed):
 
 def test_every_character_is_split_and_encoded_as_by_the_library(tokenizer, library):
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
-    texts = ["".join(f"{chr(point)}'s {chr(point)}1" for point in points[at : at + 64]) for at in range(0, len(points), 64)]
+    probes = [f"{chr(point)}'s {chr(point)}1" for point in points]
+    texts = ["".join(probes[at : at + 64]) for at in range(0, len(probes), 64)]
     encoded = tokenizer.encode_texts(pa.array(texts)).to_pylist()
     assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != library(text)] == []
 

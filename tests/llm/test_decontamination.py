@@ -63,7 +63,8 @@ def test_quotations_are_found_anywhere_and_lookalikes_are_not(spark, shard_bytes
         (None,): whole[None],
         (): " ".join(shuffled + whole[6].split()[:7]),
     }
-    planted = [(key, f"{prose(rng, before)} {text} {prose(rng, 20)}") for key, text in quoted.items() for before in (0, 47)]
+    planted = [(key, f"{prose(rng, n)} {text} {prose(rng, 20)}") for key, text in quoted.items() for n in (0, 47)]
+    planted += [((30,), f"{prose(rng, 40)} {' '.join(whole[30].split()[100:113])}")]
     planted += [((4,), f"{prose(rng, 60_000)} {whole[4]}"), *(((), text) for text in ODD_TEXTS)]
     docs = documents(spark, [(number, text) for number, (_, text) in enumerate(planted)])
 
@@ -75,7 +76,7 @@ def test_quotations_are_found_anywhere_and_lookalikes_are_not(spark, shard_bytes
 
 
 def test_repeated_rows_and_null_ids_are_reported_and_dropped_together(spark):
-    docs = documents(spark, [(1, "what is it? this"), (1, "what is it? this"), (2, "clean"), (None, "What is it, this")])
+    docs = documents(spark, [(1, "what is it? this")] * 2 + [(2, "clean"), (None, "What is it, this")])
     leaks = find_leaks(docs, spark.createDataFrame([(7, "What is it?", "This.")], ITEMS))
     report = contamination_report(docs, leaks).orderBy("doc_id").collect()
     assert [row[:3] for row in report] == [(None, True, [7]), (1, True, [7]), (2, False, [])]
@@ -95,7 +96,8 @@ def test_query_flags_the_documents_of_the_sample_that_quote_an_item(spark, sampl
         row.doc_id: sorted(item_id for item_id, text in items if text in " ".join(row.text.split()))
         for row in read(spark, sample_dir).collect()
     }
-    assert {row.doc_id: row.item_ids for row in queries.benchmark_contamination(spark, sample_dir).collect()} == expected
+    report = queries.benchmark_contamination(spark, sample_dir).collect()
+    assert {row.doc_id: row.item_ids for row in report} == expected
 
 
 def test_empty_tables(spark):
