@@ -36,6 +36,14 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return distinct_documents(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
+def as_lookup(findings: DataFrame) -> DataFrame:
+    """Mark rows that are to be joined to the texts by ``doc_id``, so that each partition hashes its share.
+
+    That spares sorting the texts. Findings grow with the corpus, so they are not broadcast at any size.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def fold(folds: int) -> Column:
     """A document's fold, from 0: the CRC-32 of its id as text, modulo the number of folds."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

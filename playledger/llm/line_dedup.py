@@ -8,7 +8,7 @@ run, so it just ends a sequence. Texts are shuffled once, to take the lines out.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.corpus import WORD, distinct_documents, let
+from playledger.llm.corpus import WORD, as_lookup, distinct_documents, let
 from playledger.llm.suffix_array import suffix_array
 from playledger.operators.skew import running
 from playledger.sources.workspace import Scratch
@@ -57,7 +57,7 @@ def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         repeats = suffixes.where("lcp > 0").select(F.explode(F.array("doc_id", "other_doc")).alias("doc_id"), "lcp")
         findings = later.select("doc_id", covered).unionByName(repeats, allowMissingColumns=True)
         summary = F.collect_set("place").alias("places"), F.max("lcp").alias("longest_repeat")
-        return scratch.result(findings.groupBy("doc_id").agg(*summary))
+        return as_lookup(scratch.result(findings.groupBy("doc_id").agg(*summary)))
 
 
 def _without(text: Column, places: Column) -> Column:

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from playledger.llm.arrays import portions, ranges
 from playledger.llm.batches import list_bounds, map_batches, split_words, text_function
-from playledger.llm.corpus import distinct_documents, distinct_texts
+from playledger.llm.corpus import as_lookup, distinct_documents, distinct_texts
 from playledger.operators.components import connected_components, lowest_connected
 from playledger.sources.workspace import Scratch
 
@@ -162,4 +162,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of :func:`near_duplicates`, the one row with the least id, with all its columns."""
     leaders = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id")
-    return distinct_documents(docs).join(leaders, "doc_id", "left_semi")
+    return distinct_documents(docs).join(as_lookup(leaders), "doc_id", "left_semi")

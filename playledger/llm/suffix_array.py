@@ -2,7 +2,7 @@
 
 Prefix doubling (Manber and Myers, 1993) ranks the first 2h symbols of every suffix by the ranks of its two
 halves. Only distinct pairs of ranks are sorted, so a sequence with millions of copies is ranked once, and a
-sequence leaves the rounds when h has reached its length. No window is wider than one sequence.
+sequence is finished when h has reached its length. No window is wider than one sequence.
 """
 
 from functools import reduce
