@@ -11,7 +11,9 @@ _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
 def bounds_of(sizes) -> np.ndarray:
     """Where groups of these sizes start, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return bounds.cumsum(out=bounds)
 
 
 def owners(bounds: np.ndarray, dtype=np.int64) -> np.ndarray:

@@ -94,6 +94,11 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """A column of one row that holds all the values."""
+    return as_lists(values, np.array([0, len(values)]))
+
+
 def list_bounds(lists: pa.ListArray) -> np.ndarray:
     """The bounds of the lists within ``lists.flatten()``; a null list is empty."""
     return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
@@ -171,7 +176,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[Bytes, np.ndarray
     blank = _is_blank(data)
     closes_word = blank & ~np.roll(blank, 1)
     spaced = data[~blank | closes_word]
-    ends = np.flatnonzero(closes_word[~blank | closes_word])
+    ends = np.flatnonzero(_is_blank(spaced))
     spaced[ends] = _SPACE
     if lower:
         spaced |= ((spaced >= ord("A")) & (spaced <= ord("Z"))) * np.uint8(ord("a") - ord("A"))

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Counts above this are taken as they are.
+# Counts above this are trusted.
 MAX_DISCOUNTED = 5
+# Even a trusted count gives up this much, so that no context leaves its unseen words with a probability of 0.
+LEAST_LOSS = 0.01
 
 
 @dataclass(frozen=True)
@@ -19,15 +21,15 @@ class Discounts:
     def estimate(cls, seen: Mapping[int, int]) -> "Discounts":
         """The discounts, given how many distinct n-grams were seen r times for each r.
 
-        Where these numbers are too few or too uneven to give a ratio between 0 and 1, r is not discounted.
+        Where these numbers are too few or too uneven to give a ratio between 0 and 1, r is trusted.
         """
         mass = [times * seen.get(times, 0) for times in range(MAX_DISCOUNTED + 2)]
-        losses = [0.0] * len(mass)
+        losses = [0.0] + [LEAST_LOSS] * (MAX_DISCOUNTED + 1)
         for times in range(1, MAX_DISCOUNTED + 1):
             if mass[times] and mass[times + 1] and mass[1] > mass[-1]:
                 exempt = mass[-1] / mass[1]
                 ratio = (mass[times + 1] / mass[times] - exempt) / (1 - exempt)
-                losses[times] = times * (1 - ratio) if 0 < ratio < 1 else 0.0
+                losses[times] = times * (1 - ratio) if 0 < ratio < 1 else LEAST_LOSS
         return cls(tuple(losses))
 
     def lost(self, counts: np.ndarray) -> np.ndarray:
@@ -39,12 +41,11 @@ class Discounts:
         return (counts - self.lost(counts)) / np.maximum(totals, 1)
 
 
-def backoff_weights(totals: np.ndarray, lost: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each context, a spare count to add to its total, and the weight of its unseen words.
+def backoff_weights(totals: np.ndarray, lost: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """The weight of the unseen words of each context.
 
     ``lost`` is what its counts gave up, and ``taken`` the probability that its seen words have in the next
     shorter context. The weight spreads the former over the rest of that shorter distribution, so all
-    probabilities add up to 1. A context that gave up nothing gets one spare count, lest any be 0.
+    probabilities add up to 1.
     """
-    spare = (lost == 0).astype(np.int64)
-    return spare, (lost + spare) / (totals + spare) / (1 - taken)
+    return lost / totals / (1 - taken)

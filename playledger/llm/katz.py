@@ -5,13 +5,15 @@ has its probability after the next shorter context, times the context's backoff
 single words give up belongs to the unknown word. Nothing is pruned.
 
 The model grows one order at a time. :mod:`token_blocks` send their distinct n-grams to the shards of that
-order's :mod:`ngram_tables`, and keep the replies, from which they work out each token's probability. Only the
-number of words with each count is collected, and N tokens give fewer than sqrt(2N) different counts.
+order's :mod:`ngram_tables`, and keep the replies, from which they work out each token's probability. Training
+blocks get theirs when the table is counted; the others ask the finished table.
+
+Only the number of words with each count is collected, and N tokens give fewer than sqrt(2N) different counts.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +24,18 @@ from playledger.llm import ngram_tables, token_blocks
 from playledger.llm.arrays import bounds_of, run_bounds
 from playledger.llm.batches import map_batches, single_rows
 from playledger.llm.good_turing import Discounts
-from playledger.llm.ngram_tables import Columns, Sharding, group_rows, packed_schema
+from playledger.llm.ngram_tables import Columns, Sharding, gather_ngrams, packed_schema
 from playledger.llm.varints import pack, unpack, unpack_floats
 from playledger.sources.workspace import Scratch
 
 _PARTS_PER_SHARD = 16
+_TABULATED_IDS = 1 << 20
 _SCORES = (
     "doc_id long, trains boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
 )
 
 
-class _Estimates(NamedTuple):
-    """For each token at one order: the count of its n-gram, the total of its context, and its probability."""
-
-    counts: np.ndarray
-    totals: np.ndarray
-    probabilities: np.ndarray
-
-
 class Unigrams:
     """The counts of single words. Ids go by falling count, so the number of words per count tells them all."""
 
@@ -50,19 +45,21 @@ class Unigrams:
         self._last_ids = np.cumsum(words)
         self.n_words, self.n_tokens = int(words.sum()), int(words @ self._counts)
         self.discounts = Discounts.estimate(words_per_count)
-        lost = float(words @ self.discounts.lost(self._counts))
-        self._total = self.n_tokens + (lost == 0)
-        self._unknown = (lost or 1.0) / self._total
+        self._unknown = words @ self.discounts.lost(self._counts) / self.n_tokens if self.n_tokens else 1.0
+
+    @cached_property
+    def _frequent(self) -> np.ndarray:
+        return np.repeat(self._counts, np.diff(np.minimum(self._last_ids, _TABULATED_IDS), prepend=-1))
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
         """How often each word occurs in the training texts."""
-        return self._counts[np.searchsorted(self._last_ids, ids)]
+        counts, rare = self._frequent.take(ids, mode="clip"), np.flatnonzero(ids > _TABULATED_IDS)
+        counts[rare] = self._counts[np.searchsorted(self._last_ids, ids[rare])]
+        return counts
 
-    def estimates(self, ids: np.ndarray) -> _Estimates:
-        """The estimates without context."""
-        counts = self.counts(ids)
-        probabilities = np.where(counts > 0, self.discounts.probabilities(counts, self._total), self._unknown)
-        return _Estimates(counts, np.broadcast_to(self._total, len(ids)), probabilities)
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probability, without context, of words with these counts."""
+        return np.where(counts > 0, self.discounts.probabilities(counts, self.n_tokens), self._unknown)
 
 
 @dataclass(frozen=True)
@@ -70,7 +67,6 @@ class Summary:
     """The small part of a model, which tasks carry. ``discounts[n - 1]`` are those of the order n."""
 
     unigrams: Unigrams
-    end_id: int
     sharding: Sharding
     discounts: tuple[Discounts, ...]
 
@@ -91,74 +87,88 @@ class _Block:
         self.row, self.summary = row, summary
         self.tokens, self.sizes = unpack(row["tokens"]), row["sizes"].flatten().to_numpy()
         self.starts = bounds_of(self.sizes)[:-1]
-        self.counts: dict[int, np.ndarray] = {}
+        self._counts = {1: summary.unigrams.counts(self.tokens)}
+        self._context_counts = {1: np.broadcast_to(summary.unigrams.n_tokens, len(self.tokens))}
+        self._sent_as: dict[int, np.ndarray] = {}
 
-    def _previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
+    def _previous(self, values: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
         shifted = np.roll(values, 1)
         shifted[self.starts] = at_start
         return shifted
 
+    def _replied(self, order: int, column: str) -> pa.Array:
+        return self.row[f"replies_{order}"].flatten().field(column)
+
+    def _by_token(self, order: int, by_ngram: np.ndarray) -> np.ndarray:
+        """Spread values for the n-grams, as the packets had them, over the tokens."""
+        if order not in self._sent_as:
+            tokens, is_sent = gather_ngrams(*self.ngrams(order))
+            self._sent_as[order] = np.empty(len(tokens), np.int32)
+            self._sent_as[order][tokens] = np.cumsum(is_sent, dtype=np.int32) - 1
+        return by_ngram.take(self._sent_as[order])
+
+    def counts(self, order: int) -> np.ndarray:
+        """The count of the n-gram that ends in each token."""
+        if order not in self._counts:
+            self._counts[order] = self._by_token(order, unpack(self._replied(order, "count")))
+        return self._counts[order]
+
     def context_counts(self, order: int) -> np.ndarray:
         """The count of each token's context: that of the shorter n-gram before it, or the number of texts."""
-        return self._previous(self.counts[order - 1], self.summary.unigrams.counts(self.summary.end_id))
+        if order not in self._context_counts:
+            self._context_counts[order] = self._previous(self.counts(order - 1), self.counts(1)[-1])
+        return self._context_counts[order]
 
     def ngrams(self, order: int) -> Columns:
         """The shard and the words of each token's n-gram. Ends of text stand before a text's first word."""
         sharding, context = self.summary.sharding, []
         for _ in range(1, order):
-            context.append(self._previous(context[-1] if context else self.tokens, self.summary.end_id))
+            context.append(self._previous(context[-1] if context else self.tokens, self.tokens[-1]))
         *shorter, whole = (self.context_counts(length) for length in range(2, order + 1))
         shards = sharding.shard(sharding.home(context, shorter), self.tokens % sharding.parts(whole))
         return shards, *context, self.tokens
 
-    def estimates(self, order: int) -> _Estimates:
+    def probabilities(self, order: int) -> np.ndarray:
         """Katz's recursion for all tokens at once."""
         if order == 1:
-            found = self.summary.unigrams.estimates(self.tokens)
-        else:
-            shorter = self.estimates(order - 1).probabilities
-            kinds, replies = group_rows(self.ngrams(order))[1], self.row[f"replies_{order}"].flatten()
-            counts = unpack(replies.field("count"))
-            backoff = np.zeros(len(counts))
-            backoff[counts == 0] = unpack_floats(replies.field("backoff"))
-            counts, totals = counts[kinds], self.context_counts(order) + unpack(replies.field("spare"))[kinds]
-            seen = self.summary.discounts[order - 1].probabilities(counts, totals)
-            found = _Estimates(counts, totals, np.where(counts > 0, seen, backoff[kinds] * shorter))
-        self.counts[order] = found.counts
-        return found
-
-
-def _packets(shards: np.ndarray, *columns: np.ndarray) -> tuple:
+            return self.summary.unigrams.probabilities(self.counts(1))
+        is_unseen = unpack(self._replied(order, "count")) == 0
+        backoff = np.zeros(len(is_unseen))
+        backoff[is_unseen] = unpack_floats(self._replied(order, "backoff"))
+        seen = self.summary.discounts[order - 1].probabilities(self.counts(order), self.context_counts(order))
+        return seen + self._by_token(order, backoff) * self.probabilities(order - 1)
+
+
+def _packets(block: _Block, shards: np.ndarray, *columns: np.ndarray) -> tuple:
     bounds = run_bounds(shards)
-    return shards[bounds[:-1]], *(pack(column, bounds) for column in columns)
+    sender = np.full(len(bounds) - 1, block.row["block"][0].as_py())
+    return shards[bounds[:-1]], *(pack(column, bounds) for column in columns), sender
 
 
 def _training_packets(block: _Block, order: int) -> tuple:
-    shorter_counts, shorter_totals, _ = block.estimates(order - 1)
-    trains = np.repeat(block.row["trains"].flatten().to_numpy(zero_copy_only=False), block.sizes)
-    ngrams = [column[trains] for column in block.ngrams(order)]
-    picks, kinds = group_rows(ngrams)
-    tokens = np.flatnonzero(trains)[picks]
-    parts = block.summary.sharding.parts(block.context_counts(order)[tokens])
-    ngrams = [column[picks] for column in ngrams]
-    return _packets(*ngrams, np.bincount(kinds), parts, shorter_counts[tokens], shorter_totals[tokens])
+    ngrams = block.ngrams(order)
+    tokens, is_sent = gather_ngrams(*ngrams)
+    firsts = np.flatnonzero(is_sent)
+    sent, counts = tokens.take(firsts), np.diff(firsts, append=len(tokens))
+    parts = block.summary.sharding.parts(block.context_counts(order).take(sent))
+    shorter = block.counts(order - 1).take(sent), block.context_counts(order - 1)[sent]
+    return _packets(block, *(column.take(sent) for column in ngrams), counts, parts, *shorter)
 
 
 def _asking_packets(block: _Block, order: int) -> tuple:
-    block.estimates(order - 1)
     ngrams = block.ngrams(order)
-    picks, _ = group_rows(ngrams)
-    shards, *words = _packets(*(column[picks] for column in ngrams))
-    return shards, *words, np.full(len(shards), block.row["block"][0].as_py())
+    tokens, is_sent = gather_ngrams(*ngrams)
+    return _packets(block, *(column.take(tokens[is_sent]) for column in ngrams))
 
 
 def _document_scores(block: _Block, order: int) -> tuple:
-    probabilities, unigrams = block.estimates(order).probabilities, block.summary.unigrams
-    add_one = (block.counts[1] + 1) / (unigrams.n_tokens + unigrams.n_words + 1)
-    n_known = np.add.reduceat(block.counts[1] > 0, block.starts, dtype=np.int64)
+    probabilities, unigrams = block.probabilities(order), block.summary.unigrams
+    add_one = (block.counts(1) + 1) / (unigrams.n_tokens + unigrams.n_words + 1)
+    n_known = np.add.reduceat(block.counts(1) > 0, block.starts, dtype=np.int64)
     scores = (np.add.reduceat(np.log10(values), block.starts) for values in (add_one, probabilities))
-    described = block.row["doc_ids"].flatten(), block.row["trains"].flatten(), block.sizes, n_known
-    return *described, np.full(len(block.sizes), unigrams.n_tokens), *scores
+    trains = np.full(len(n_known), block.row["trains"][0].as_py())
+    train_tokens = np.full(len(n_known), unigrams.n_tokens)
+    return block.row["doc_ids"].flatten(), trains, block.sizes, n_known, train_tokens, *scores
 
 
 def _map(blocks: DataFrame, step, summary: Summary, order: int, schema: str) -> DataFrame:
@@ -168,29 +178,30 @@ def _map(blocks: DataFrame, step, summary: Summary, order: int, schema: str) ->
     return map_batches(blocks, per_block, schema)
 
 
-def _with_replies(scratch: Scratch, blocks: DataFrame, table: DataFrame, summary: Summary, order: int):
-    """Replace stored blocks by the same with the replies of one more order's table."""
+def _ask(blocks: DataFrame, table: DataFrame, summary: Summary, order: int) -> DataFrame:
     schema = f"{packed_schema(ngram_tables.word_columns(order))}, block long"
-    packets = _map(blocks, _asking_packets, summary, order, schema)
-    replies = scratch.store(ngram_tables.ask_table(table, packets, order))
+    return ngram_tables.ask_table(table, _map(blocks, _asking_packets, summary, order, schema), order)
+
+
+def _with_replies(scratch: Scratch, blocks: DataFrame, replies: DataFrame, order: int) -> DataFrame:
+    """Replace stored blocks by the same with the replies of one more order's table."""
     in_order = F.sort_array(F.collect_list(F.struct("shard", *ngram_tables.REPLY_COLUMNS)))
     answered = scratch.store(blocks.join(replies.groupBy("block").agg(in_order.alias(f"replies_{order}")), "block"))
-    scratch.drop(blocks, replies)
+    scratch.drop(blocks)
     return answered
 
 
 def _spelled(scratch: Scratch, docs: DataFrame, trains: Column | bool) -> DataFrame:
     flag = F.coalesce(F.lit(trains), F.lit(False)).alias("trains")
-    return token_blocks.spelled_blocks(scratch, docs.select(F.col("doc_id").cast("long"), "text", flag))
+    return token_blocks.spelled_volumes(scratch, docs.select(F.col("doc_id").cast("long"), "text", flag))
 
 
 def _summarise(vocabulary: DataFrame, shard_tokens: int) -> Summary:
     unigrams = Unigrams(dict(vocabulary.groupBy("count").count().collect()))
-    end_id = vocabulary.where(F.length("word") == 0).agg(F.max("id")).first()[0] or token_blocks.UNKNOWN_ID
     partitions = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(partitions, -(-unigrams.n_tokens // shard_tokens))
     sharding = Sharding(n_shards, max(2, unigrams.n_tokens // (n_shards * _PARTS_PER_SHARD)))
-    return Summary(unigrams, end_id, sharding, (unigrams.discounts,))
+    return Summary(unigrams, sharding, (unigrams.discounts,))
 
 
 def train_and_score(
@@ -205,15 +216,19 @@ def train_and_score(
         spelled = _spelled(scratch, docs, trains)
         vocabulary = token_blocks.count_words(spelled)
         summary, tables = _summarise(vocabulary, shard_tokens), []
-        blocks = scratch.store(token_blocks.with_ids(spelled, vocabulary))
+        blocks = scratch.store(token_blocks.id_blocks(spelled, vocabulary))
         scratch.drop(spelled)
         for length in range(2, order + 1):
-            schema = packed_schema(ngram_tables.training_columns(length))
-            packets = _map(blocks, _training_packets, summary, length, schema)
-            table, discounts = ngram_tables.build_table(packets, length, summary.discounts[-1], summary.sharding)
+            schema = f"{packed_schema(ngram_tables.training_columns(length))}, block long"
+            packets = _map(blocks.where("trains"), _training_packets, summary, length, schema)
+            table, discounts, replies = ngram_tables.build_table(
+                scratch, packets, length, summary.discounts[-1], summary.sharding
+            )
             summary = replace(summary, discounts=(*summary.discounts, discounts))
             tables.append(table)
-            blocks = _with_replies(scratch, blocks, table, summary, length)
+            asked = scratch.store(_ask(blocks.where("NOT trains"), table, summary, length))
+            blocks = _with_replies(scratch, blocks, replies.unionByName(asked), length)
+            scratch.drop(replies, asked)
         scores = scratch.result(_map(blocks, _document_scores, summary, order, _SCORES))
     return KatzModel(summary, vocabulary, tuple(tables)), scores
 
@@ -227,7 +242,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     Repeated rows and null ids are scored like any other; other columns are ignored.
     """
     with Scratch(docs.sparkSession) as scratch:
-        blocks = scratch.store(token_blocks.with_ids(_spelled(scratch, docs, False), model.vocabulary))
+        blocks = scratch.store(token_blocks.id_blocks(_spelled(scratch, docs, False), model.vocabulary))
         for length, table in enumerate(model.tables, 2):
-            blocks = _with_replies(scratch, blocks, table, model.summary, length)
+            blocks = _with_replies(scratch, blocks, _ask(blocks, table, model.summary, length), length)
         return scratch.result(_map(blocks, _document_scores, model.summary, len(model.tables) + 1, _SCORES))

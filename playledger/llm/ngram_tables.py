@@ -1,11 +1,12 @@
 """The n-gram table of one order, partitioned into shards: how it is counted, weighted and asked.
 
 An n-gram is a row of word ids: its context from the nearest word backwards, and then the predicted word.
-A shard is one table row of packed, sorted columns. It has the ``context_<i>`` words, number of ``followers``,
-``spare`` count and ``backoff`` weight of each context, and the ``word`` and ``count`` of each follower.
+A shard is one table row of packed, sorted columns. It has the ``context_<i>`` words, number of ``followers``
+and ``backoff`` weight of each context, and the ``word`` and ``count`` of each follower.
 
-Blocks of text send *packets*: for each shard, one row with the distinct n-grams of the block that belong
-there. Tasks stream through packets, so their memory is bounded by the size of a shard.
+Blocks of text send *packets*: for each shard, one row with the n-grams of the ``block`` that belong there,
+their repeats merged. Each packet gets a *reply* with the ``count`` of its n-grams, and for those that were
+never seen the ``backoff`` weight of their context, which is 1 if the context is unseen too.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,19 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.arrays import bounds_of, changes, find, hash_rows, owners, portions, run_bounds
-from playledger.llm.batches import batch_maker, map_batches, single_rows
+from playledger.llm.arrays import bounds_of, changes, find, owners, portions, run_bounds
+from playledger.llm.batches import as_one_list, batch_maker, map_batches, single_rows
 from playledger.llm.good_turing import MAX_DISCOUNTED, Discounts, backoff_weights
 from playledger.llm.varints import pack, pack_floats, unpack, unpack_floats, value_bounds
 from playledger.sources.workspace import Scratch
 
 Columns = Sequence[np.ndarray]
 
-REPLY_COLUMNS = ("count", "spare", "backoff")
+REPLY_COLUMNS = ("count", "backoff")
 
 _ID_BITS = 36
+_SCRAMBLE = 0x61C8864680B583EB
 _PACKET_BYTES_AT_ONCE = 1 << 20
-_ROWS_BEFORE_MERGE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,16 @@ class Sharding:
 
     def home(self, context: Columns, counts: Columns) -> np.ndarray:
         """The shard of a context's first part. ``counts[i]`` is that of its nearest i + 1 words."""
-        cells = (words % self.parts(count) for words, count in zip(context[1:], counts))
-        return (hash_rows(context[0], *cells) % np.uint64(self.n_shards)).view(np.int64)
+        mixed = context[0] * _SCRAMBLE
+        for words, count in zip(context[1:], counts):
+            mixed += words % self.parts(count)
+            mixed *= _SCRAMBLE
+        return ((mixed.view(np.uint64) >> 32).view(np.int64) * self.n_shards) >> 32
 
     def shard(self, home: np.ndarray, part: np.ndarray) -> np.ndarray:
         """The parts of a context lie in consecutive shards."""
-        return (home + part) % self.n_shards
+        unwrapped = home + part
+        return unwrapped - unwrapped // self.n_shards * self.n_shards
 
 
 def word_columns(order: int) -> list[str]:
@@ -80,20 +85,53 @@ def packed_schema(names: Sequence[str]) -> str:
 
 
 def group_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each distinct kind, in sorted order, and for every row the number of its kind."""
-    keys = columns[0]
-    for column in columns[1:]:
-        bits = int(column.max(initial=0)).bit_length()
-        if int(keys.max(initial=0)).bit_length() + bits > 63:
-            keys = group_rows([keys])[1]
-        keys = (keys << bits) | column
-    order = np.argsort(keys)
-    opens = changes(keys[order])
-    kinds = np.empty_like(order)
-    kinds[order] = np.cumsum(opens) - 1
+    """One row of each distinct kind, in sorted order, and for every row the number of its kind.
+
+    This is a radix sort whose digits are as many columns as fit into one integer beside a row's position.
+    Sorting such integers is several times faster than sorting positions by their keys.
+    """
+    positions = np.arange(len(columns[0]))
+    position_bits, digits, free = len(positions).bit_length(), [], 0
+    for column in columns:
+        bits = int(column.max(initial=1)).bit_length()
+        if bits <= free:
+            digits[-1] = (digits[-1] << bits) | column
+        else:
+            digits.append(column)
+            free = 63 - position_bits
+        free -= bits
+
+    order = None
+    for digit in reversed(digits):
+        keys = (digit if order is None else digit.take(order)) << position_bits
+        keys |= positions
+        keys.sort()
+        moves = keys & ((1 << position_bits) - 1)
+        order = moves if order is None else order.take(moves)
+    opens = changes(keys >> position_bits, *(digit.take(order) for digit in digits[1:]))
+    kinds = np.empty(len(order), np.int32)
+    kinds[order] = np.cumsum(opens, dtype=np.int32) - 1
     return order[opens], kinds
 
 
+def gather_ngrams(shards: np.ndarray, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of n-grams by shard, and which n-grams in that order differ from the one before.
+
+    One quick sort by the low bits of the words brings equal n-grams together, all but a few.
+    """
+    position_bits = len(shards).bit_length()
+    word_bits = (63 - position_bits - int(shards.max()).bit_length()) // len(words)
+    keys = shards.copy()
+    for column in words:
+        keys <<= word_bits
+        keys |= column & ((1 << word_bits) - 1)
+    keys <<= position_bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    keys &= (1 << position_bits) - 1
+    return keys, changes(*(column.take(keys) for column in words))
+
+
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """The shards of sorted rows, each with its rows in small batches."""
 
@@ -107,28 +145,22 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     return groupby(pieces(), key=lambda piece: piece["shard"][0].as_py())
 
 
-def _merged(tallies: list[Columns]) -> Columns:
-    """Add up and sort tallies: the words of n-grams, their counts, and two facts about each."""
-    *words, counts, parts, shorter = map(np.concatenate, zip(*tallies))
-    tallies.clear()
-    picks, kinds = group_rows(words)
-    totals = np.bincount(kinds, counts).astype(np.int64)
-    return *(column[picks] for column in words), totals, parts[picks], shorter[picks]
-
-
 def _count(order: int, shorter: Discounts, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each shard, its counted n-grams, how many have each small count, and the replies to its packets."""
     for shard, pieces in _by_shard(batches):
-        tallies = []
-        for packets in pieces:
-            *columns, counts, totals = (unpack(packets[name]) for name in training_columns(order))
-            tallies.append((*columns, shorter.probabilities(counts, totals)))
-            if sum(len(tally[0]) for tally in tallies[1:]) > _ROWS_BEFORE_MERGE:
-                tallies = [_merged(tallies)]
-        *context, words, counts, parts, fallback = _merged(tallies)
+        packets = pa.concat_batches(list(pieces))
+        columns = (unpack(packets[name]) for name in training_columns(order))
+        *ngrams, counts, parts, shorter_counts, shorter_totals = columns
+        picks, kinds = group_rows(ngrams)
+        counts = np.bincount(kinds, counts).astype(np.int64)
+        *context, words = (column.take(picks) for column in ngrams)
         bounds = run_bounds(*context)
         firsts, seen = bounds[:-1], np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2))
-        packed = map(pack, (*(column[firsts] for column in context), words, counts, np.diff(bounds)))
-        yield [shard], *packed, pack(parts[firsts]), pack_floats(np.add.reduceat(fallback, firsts)), [seen]
+        taken = np.add.reduceat(shorter.probabilities(shorter_counts, shorter_totals).take(picks), firsts)
+
+        table = *(column[firsts] for column in context), words, counts, np.diff(bounds), parts[picks[firsts]]
+        replies = packets["block"], pack(counts.take(kinds), value_bounds(packets["count"]))
+        yield [shard], *map(pack, table), pack_floats(taken), *map(as_one_list, (seen, *replies))
 
 
 def _context_sums(shard: pa.RecordBatch, discounts: Discounts) -> Columns:
@@ -141,13 +173,12 @@ def _context_sums(shard: pa.RecordBatch, discounts: Discounts) -> Columns:
 def _weigh(order: int, discounts: Discounts, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Finish counted shards. Divided contexts get neutral weights here, and their true ones in a second row."""
     for shard in single_rows(batches):
-        spare, backoff = backoff_weights(*_context_sums(shard, discounts))
-        whole, unchanged = unpack(shard["parts"]) == 1, ["shard", *word_columns(order), "count", "followers"]
-        yield *shard.select(unchanged).columns, pack(spare * whole), pack_floats(np.where(whole, backoff, 1))
+        backoff = np.where(unpack(shard["parts"]) == 1, backoff_weights(*_context_sums(shard, discounts)), 1)
+        yield *shard.select(["shard", *word_columns(order), "count", "followers"]).columns, pack_floats(backoff)
 
 
 def _table_schema(order: int) -> str:
-    return packed_schema([*word_columns(order), "count", "followers", "spare", "backoff"])
+    return packed_schema([*word_columns(order), "count", "followers", "backoff"])
 
 
 def _divided_contexts(counted: DataFrame, order: int, discounts: Discounts, sharding: Sharding) -> DataFrame:
@@ -163,8 +194,8 @@ def _divided_contexts(counted: DataFrame, order: int, discounts: Discounts, shar
 
     def table_row(key: tuple, rows: pa.Table) -> pa.Table:
         rows, none = rows.sort_by([(name, "ascending") for name in names]), np.zeros(0, np.int64)
-        spare, backoff = backoff_weights(*(rows[name].to_numpy() for name in sums))
-        packed = map(pack, (*(rows[name].to_numpy() for name in names), none, none, 0 * spare, spare))
+        backoff = backoff_weights(*(rows[name].to_numpy() for name in sums))
+        packed = map(pack, (*(rows[name].to_numpy() for name in names), none, none, np.zeros(len(rows), np.int64)))
         return pa.Table.from_batches([as_batch([[key[0].as_py()], *packed, pack_floats(backoff)])])
 
     names, sums = word_columns(order)[:-1], ("total", "lost", "taken")
@@ -178,17 +209,25 @@ def _divided_contexts(counted: DataFrame, order: int, discounts: Discounts, shar
 
 
 def build_table(
-    packets: DataFrame, order: int, shorter: Discounts, sharding: Sharding
-) -> tuple[DataFrame, Discounts]:
-    """Count the n-grams in packets of :func:`training_columns`, and store them with their backoff weights."""
+    scratch: Scratch, packets: DataFrame, order: int, shorter: Discounts, sharding: Sharding
+) -> tuple[DataFrame, Discounts, DataFrame]:
+    """Count the n-grams in packets of :func:`training_columns`, and store them with their backoff weights.
+
+    Returns the table, which outlives ``scratch``, its discounts, and the replies to the packets.
+    """
     schema = packed_schema([*word_columns(order), "count", "followers", "parts", "taken"])
-    with Scratch(packets.sparkSession) as scratch:
-        dealt = packets.repartition("shard").sortWithinPartitions("shard")
-        counted = scratch.store(map_batches(dealt, partial(_count, order, shorter), f"{schema}, seen array<long>"))
-        seen = counted.select(F.posexplode("seen").alias("times", "ngrams")).groupBy("times").sum("ngrams")
-        discounts = Discounts.estimate(dict(seen.collect()))
-        weighed = map_batches(counted, partial(_weigh, order, discounts), _table_schema(order))
-        return scratch.result(weighed.union(_divided_contexts(counted, order, discounts, sharding))), discounts
+    schema += ", seen array<long>, blocks array<long>, replies array<binary>"
+    dealt = packets.repartition("shard").sortWithinPartitions("shard")
+    counted = scratch.store(map_batches(dealt, partial(_count, order, shorter), schema))
+    seen = counted.select(F.posexplode("seen").alias("times", "ngrams")).groupBy("times").sum("ngrams")
+    discounts = Discounts.estimate(dict(seen.collect()))
+
+    weighed = map_batches(counted.drop("replies"), partial(_weigh, order, discounts), _table_schema(order))
+    table = scratch.result(weighed.union(_divided_contexts(counted.drop("replies"), order, discounts, sharding)))
+    replies = counted.select("shard", F.inline(F.arrays_zip("blocks", "replies")).alias("block", "count"))
+    replies = scratch.store(replies.withColumn("backoff", F.lit(b"")))
+    scratch.drop(counted)
+    return table, discounts, replies
 
 
 class _Trie:
@@ -203,33 +242,29 @@ class _Trie:
             nodes = np.cumsum(changes(keys)) - 1
         self.leaves = (owners(bounds_of(unpack(row["followers"]))) << _ID_BITS) | words
         # What is not found has the position -1, and so gets these last values.
-        self.counts, self.spare = (np.append(unpack(row[name]), 0) for name in ("count", "spare"))
+        self.counts = np.append(unpack(row["count"]), 0)
         self.backoff = np.append(unpack_floats(row["backoff"]), 1.0)
 
     def look_up(self, ngrams: Columns) -> Columns:
-        """The count of each n-gram, and the spare count and backoff weight of its context."""
+        """The count of each n-gram, and the backoff weight of its context."""
         nodes = 0
         for level, column in zip(self.levels, ngrams):
             nodes = find(level, (nodes << _ID_BITS) | column)
         leaves = find(self.leaves, (nodes << _ID_BITS) | ngrams[-1])
-        return self.counts[leaves], self.spare[nodes], self.backoff[nodes]
+        return self.counts[leaves], self.backoff[nodes]
 
 
 def _reply(packets: pa.RecordBatch, tries: list[_Trie], order: int) -> tuple:
     ngrams, bounds = [unpack(packets[name]) for name in word_columns(order)], value_bounds(packets["word"])
-    counts, spare, backoff = np.zeros(bounds[-1], np.int64), np.zeros(bounds[-1], np.int64), np.ones(bounds[-1])
-    for found_counts, found_spare, found_backoff in (trie.look_up(ngrams) for trie in tries):
-        counts, spare, backoff = counts + found_counts, spare + found_spare, backoff * found_backoff
+    counts, backoff = np.zeros(bounds[-1], np.int64), np.ones(bounds[-1])
+    for found_counts, found_backoff in (trie.look_up(ngrams) for trie in tries):
+        counts, backoff = counts + found_counts, backoff * found_backoff
     weights = pack_floats(backoff[counts == 0], bounds_of(counts == 0)[bounds])
-    return packets["shard"], pack(counts, bounds), pack(spare, bounds), weights, packets["block"]
+    return packets["shard"], pack(counts, bounds), weights, packets["block"]
 
 
 def ask_table(table: DataFrame, packets: DataFrame, order: int) -> DataFrame:
-    """A reply to each packet of :func:`word_columns` from some ``block``.
-
-    It has the ``count`` of each n-gram, the ``spare`` count of its context, and for those that were never
-    seen the context's ``backoff`` weight, which is 1 if the context is unseen too.
-    """
+    """A reply to each packet of :func:`word_columns`. Tasks stream through them, however many there are."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, pieces in _by_shard(batches):

@@ -1,9 +1,11 @@
-"""A corpus as blocks of word ids: one row for about a million tokens, with the frequent words' ids smallest.
+"""A corpus as blocks of word ids: one row for about half a million tokens, with the frequent words' ids smallest.
 
-Each block asks the vocabulary once for each of its distinct words, so no word is a hot key.
+Texts are first spelled out in *volumes* of several blocks. Each volume asks the vocabulary once for each of its
+distinct words, so no word is a hot key.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,60 +14,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import varints
-from playledger.llm.batches import as_lists, batch_maker, map_blocks, split_words
+from playledger.llm.arrays import bounds_of, run_bounds
+from playledger.llm.batches import as_lists, as_one_list, batch_maker, blocks, map_blocks, split_words
 from playledger.llm.corpus import numbered
 from playledger.sources.workspace import Scratch
 
 UNKNOWN_ID = 0
-BLOCK_BYTES = 4 << 20
+VOLUME_BYTES = 32 << 20
+BLOCK_TOKENS = 1 << 19
 
 _DOCUMENTS = "doc_ids array<long>, trains array<boolean>, sizes array<long>"
 
 
-def _spell(block: pa.RecordBatch) -> Iterator[tuple]:
-    words, bounds = split_words(block["text"], lower=True)
-    encoded = words.to_arrow().dictionary_encode()
-    codes = np.insert(encoded.indices.to_numpy(), bounds[1:], len(encoded.dictionary))
-    spellings = pa.concat_arrays([pc.binary_slice(encoded.dictionary, 0, -1), pa.array([b""], pa.large_binary())])
-    sizes = np.diff(bounds) + 1
-    trains = np.repeat(block["trains"].to_numpy(zero_copy_only=False), sizes)
-    lists = block["doc_id"], block["trains"], sizes, spellings, np.bincount(codes[trains], None, len(spellings))
-    yield *(as_lists(values, np.array([0, len(values)])) for values in lists), varints.pack(codes)
+def _block_bounds(trains: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bounds of the blocks among a volume's texts. A block has only training texts, or none."""
+    return run_bounds(trains, bounds_of(sizes)[:-1] // BLOCK_TOKENS)
 
 
-def spelled_blocks(scratch: Scratch, docs: DataFrame) -> DataFrame:
-    """Blocks of the rows (doc_id, text, trains), in which tokens are numbers into the block's own ``words``.
+def _spell(volume: pa.RecordBatch) -> Iterator[list]:
+    volume = volume.sort_by("trains")
+    pieces = (split_words(volume["text"][piece], lower=True) for piece in blocks(volume["text"]))
+    words, word_bounds = zip(*((spaced.to_arrow().cast(pa.binary()), bounds) for spaced, bounds in pieces))
+    words, counts = pa.concat_arrays(words).dictionary_encode(), np.concatenate(list(map(np.diff, word_bounds)))
+    spellings = pa.concat_arrays([pc.binary_slice(words.dictionary, 0, -1), pa.array([b""])])
+    codes = np.insert(words.indices.to_numpy(), np.cumsum(counts), len(words.dictionary))
+
+    sizes, trains = counts + 1, volume["trains"].to_numpy(zero_copy_only=False)
+    bounds, seen, packed = bounds_of(sizes), np.zeros(len(spellings), np.int64), []
+    for first, stop in pairwise(_block_bounds(trains, sizes)):
+        own = codes[bounds[first] : bounds[stop]]
+        if trains[first]:
+            seen += np.bincount(own, minlength=len(seen))
+        packed.append(varints.pack(own))
+    yield list(map(as_one_list, (volume["doc_id"], trains, sizes, spellings, seen, pa.concat_arrays(packed))))
+
+
+def spelled_volumes(scratch: Scratch, docs: DataFrame) -> DataFrame:
+    """Volumes of the rows (doc_id, text, trains), in which tokens are numbers into the volume's own ``words``.
 
     Tokens are the words with A-Z lowered, and then the end of the text, which is spelled as an empty word.
-    ``counts`` tells how often each word is in the block's training texts.
+    ``counts`` tells how often each word is in the volume's training texts.
     """
-    schema = f"{_DOCUMENTS}, words array<binary>, counts array<long>, tokens binary"
-    blocks = map_blocks(docs, _spell, schema, BLOCK_BYTES)
-    return scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()))
+    schema = f"{_DOCUMENTS}, words array<binary>, counts array<long>, tokens array<binary>"
+    volumes = map_blocks(docs, _spell, schema, VOLUME_BYTES)
+    return scratch.store(volumes.withColumn("volume", F.monotonically_increasing_id()))
 
 
 def count_words(spelled: DataFrame) -> DataFrame:
     """The vocabulary: each training ``word``, its ``count``, and an ``id`` from 1 by falling count."""
-    by_block = spelled.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
-    counts = by_block.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
+    by_volume = spelled.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
+    counts = by_volume.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
     with Scratch(spelled.sparkSession) as scratch:
         ranked = numbered(scratch, scratch.store(counts), F.desc("count"), "word")
         return scratch.result(ranked.select("word", "count", (F.col("index") + 1).alias("id")))
 
 
-def with_ids(spelled: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The blocks with the vocabulary's ids as ``tokens``; :data:`UNKNOWN_ID` for words that it lacks."""
-    schema = f"block long, {_DOCUMENTS}, tokens binary"
+def id_blocks(spelled: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each numbered ``block`` with the vocabulary's ids as ``tokens``; :data:`UNKNOWN_ID` for words it lacks."""
+    schema = "doc_ids array<long>, sizes array<long>, trains boolean, tokens binary"
     as_batch = batch_maker(schema)
 
-    def translate(block: pa.Table, known: pa.Table) -> pa.Table:
-        *carried, tokens = (column.combine_chunks() for column in block.columns)
-        codes = varints.unpack(tokens)
-        ids = np.full(codes.max() + 1, UNKNOWN_ID)
+    def translate(volume: pa.Table, known: pa.Table) -> pa.Table:
+        doc_ids, trains, sizes, tokens = (column[0].values for column in volume.columns[2:])
+        ids = np.full(volume["n_words"][0].as_py(), UNKNOWN_ID)
         ids[known["code"].to_numpy()] = known["id"].to_numpy()
-        return pa.Table.from_batches([as_batch([*carried, varints.pack(ids[codes])])])
+        packed = [varints.pack(ids[varints.unpack(tokens[at : at + 1])]) for at in range(len(tokens))]
+        bounds = _block_bounds(trains.to_numpy(zero_copy_only=False), sizes.to_numpy())
+        columns = as_lists(doc_ids, bounds), as_lists(sizes, bounds), trains.take(bounds[:-1]), pa.concat_arrays(packed)
+        return pa.Table.from_batches([as_batch(columns)])
 
-    asked = spelled.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
+    asked = spelled.select(F.col("volume").alias("asker"), F.posexplode("words").alias("code", "word"))
     known = asked.join(vocabulary, "word").select("asker", "code", "id")
-    blocks = spelled.select("block", "doc_ids", "trains", "sizes", "tokens")
-    return blocks.groupBy("block").cogroup(known.groupBy("asker")).applyInArrow(translate, schema)
+    volumes = spelled.select("volume", F.size("words").alias("n_words"), "doc_ids", "trains", "sizes", "tokens")
+    translated = volumes.groupBy("volume").cogroup(known.groupBy("asker")).applyInArrow(translate, schema)
+    return translated.withColumn("block", F.monotonically_increasing_id())

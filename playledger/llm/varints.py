@@ -1,4 +1,7 @@
-"""Lists of non-negative integers as byte strings, seven bits to a byte (LEB128), a whole array at a time."""
+"""Lists of integers from 0 to 2^56 - 1 as byte strings, seven bits to a byte (LEB128).
+
+Whole arrays are converted at a time, with all bytes of a value in one machine word.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -6,35 +9,48 @@ import pyarrow as pa
 from playledger.llm.arrays import bounds_of
 from playledger.llm.batches import Bytes
 
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+_CONTINUES = _LOW_BYTES & np.uint64(0x8080808080808080)
+
+
+def _words_at_every_byte(data: np.ndarray, word_type: np.dtype) -> np.ndarray:
+    return np.ndarray(len(data) - word_type.itemsize + 1, word_type, data, strides=1)
+
 
 def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """One byte string for each group of values; without ``bounds``, one for all."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    starts = bounds_of(sizes)
-    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(values):
-        continues = values > 0x7F
-        data[at] = values.astype(np.uint8) | (continues.view(np.uint8) << 7)
-        longer = np.flatnonzero(continues)
-        at, values = at[longer] + 1, values[longer] >> 7
-    return Bytes(data, starts[[0, -1] if bounds is None else bounds]).to_arrow()
+    bounds = np.array([0, len(values)]) if bounds is None else bounds
+    longest = -(-int(values.max(initial=0)).bit_length() // 7)
+    if longest <= 1:
+        return Bytes(values.astype(np.uint8), bounds).to_arrow()
+    words, more = values.astype("<u4" if longest <= 4 else "<u8"), np.zeros(len(values), np.uint8)
+    for top_bit in range(7, 8 * longest - 1, 8):
+        # Adding the bits from here upwards once more moves them up by one, which frees this one.
+        upper = words >> top_bit
+        more += upper > 0
+        words += upper << top_bit
+    words |= _CONTINUES.astype(words.dtype).take(more)
+    starts = bounds_of(more + 1)
+    data = np.empty(starts[-1] + words.itemsize, np.uint8)
+    # Each word overwrites the unused bytes of the one before.
+    _words_at_every_byte(data, words.dtype)[starts[:-1]] = words
+    return Bytes(data, starts[bounds]).to_arrow()
 
 
 def unpack(strings: pa.Array) -> np.ndarray:
     """The values of all byte strings, end to end."""
     data = Bytes.of(strings).data
-    at = np.flatnonzero(data < 0x80)
-    values = data[at].astype(np.int64)
-    # Read each value from its last byte. Before the first lies the last one of the data, which ends a value.
-    longer = np.flatnonzero(data[at - 1] > 0x7F)
-    at = at[longer] - 1
-    while len(longer):
-        values[longer] = (values[longer] << 7) | (data[at] & 0x7F)
-        still = np.flatnonzero(data[at - 1] > 0x7F)
-        longer, at = longer[still], at[still] - 1
-    return values
+    if data.max(initial=0) < 0x80:
+        return data.astype(np.int64)
+    padded = np.pad(data, (1, 8))
+    starts = np.flatnonzero(padded[:-8] < 0x80)
+    sizes = np.diff(starts)
+    word_type = np.dtype("<u4" if (longest := int(sizes.max())) <= 4 else "<u8")
+    words = _words_at_every_byte(padded[1:], word_type)[starts[:-1]]
+    words &= (_LOW_BYTES & ~_CONTINUES).astype(word_type).take(sizes)
+    for top_bit in reversed(range(7, 8 * longest - 1, 8)):
+        words -= (words >> (top_bit + 1)) << top_bit
+    return words.astype(np.int64)
 
 
 def value_bounds(strings: pa.Array) -> np.ndarray:
