@@ -114,18 +114,16 @@ def daily_profile(events: DataFrame) -> DataFrame:
 def lag_by_hour(events: DataFrame, late_ms: int = 10 * MINUTE_MS) -> DataFrame:
     """Exact percentiles, per server hour, of how far server time trails client time."""
     lag_ms, rows = F.col("lag_ms"), usable(events).distinct()
-    lags = rows.select(
-        times.utc_hour("tsserver").alias("server_hour"),
-        (F.col("tsserver") - F.col("tsclient")).alias("lag_ms"),
-    )
-    hours = distribution(lags, ["server_hour"], "lag_ms").groupBy("server_hour")
-    return hours.agg(
+    lags = rows.select(times.hour_ms("tsserver"), F.col("tsserver") - F.col("tsclient")).toDF("server_hour", "lag_ms")
+    by_hour = distribution(lags, ["server_hour"], "lag_ms").groupBy("server_hour")
+    hours = by_hour.agg(
         F.sum("occurrences").alias("events"),
         total_if(lag_ms < 0, "occurrences").alias("ahead_events"),
         total_if(lag_ms > late_ms, "occurrences").alias("late_events"),
         *(percentile("lag_ms", percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
         F.max(lag_ms).alias("max_ms"),
     )
+    return hours.withColumn("server_hour", times.timestamp("server_hour"))
 
 
 def contents(events: DataFrame, invalid: DataFrame) -> DataFrame:

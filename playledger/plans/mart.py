@@ -121,10 +121,10 @@ def upsert_metrics_into_database(spark: SparkSession, data_dir: str, out_dir: st
     return table.read(sound)
 
 
-def _take_new_events(spark: SparkSession, data_dir: str, out_dir: str, take: Callable[[DataFrame], None]):
-    """Hand over the raw topic's events from where the last run stopped, or else all that it retains."""
+def _take_new_events(spark: SparkSession, data_dir: str, out_dir: str, name: str, take: Callable[[DataFrame], None]):
+    """Hand over the raw topic's events from where the reader of this name last stopped, or else all of them."""
     events = decoded(open_topics(spark, data_dir).stream(RAW, from_start=True), RAW)
-    run(spark, out_dir, once=True, mart_refresh=for_each_batch(events, lambda batch: take(batch.rows)))
+    run(spark, out_dir, once=True, **{name: for_each_batch(events, lambda batch: take(batch.rows))})
 
 
 def refresh_metrics_for_new_events(
@@ -138,7 +138,8 @@ def refresh_metrics_for_new_events(
     tables, (log, horizon) = MartStore(spark, out_dir), _log_and_horizon(spark, data_dir)
     if not tables.is_built():
         tables.build(log, horizon)
-    _take_new_events(spark, data_dir, out_dir, lambda events: tables.refresh(events, log, horizon))
+    reader = f"mart_refresh_{tables.build_number()}"
+    _take_new_events(spark, data_dir, out_dir, reader, lambda events: tables.refresh(events, log, horizon))
     tables.purge()
     return tables.read()
 
@@ -167,7 +168,7 @@ def keep_metrics_past_retention(
             tables.refresh(unexpired, log.read(), horizon_ms(log))
             append_missing(log, unexpired)
 
-    _take_new_events(spark, data_dir, out_dir, take)
+    _take_new_events(spark, data_dir, out_dir, "mart_and_log_refresh", take)
     tables.purge()
     return tables.read()
 

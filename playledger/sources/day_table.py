@@ -229,11 +229,13 @@ class DayTable:
         if not write.startswith(_LOOSE_APPEND):
             dated = dated.hint("rebalance", day)
         ordered = dated.sortWithinPartitions(day, *self.layout.order)
-        ordered.write.partitionBy(day).parquet(f"{self.path}/{draft}")
-        if not _day_folders(self._folder, draft):
+        try:
+            ordered.write.partitionBy(day).parquet(f"{self.path}/{draft}")
+            if not _day_folders(self._folder, draft):
+                return []
+            self._folder.publish_folder(draft, write)
+        finally:
             self._folder.delete(draft)
-            return []
-        self._folder.publish_folder(draft, write)
         folders = _day_folders(self._folder, write)
         self._own_writes[write] = set(folders)
         return folders

@@ -85,7 +85,7 @@ def upsert_days(
     incoming = table.conform(fresh).where(F.col(table.layout.day_column).isin(list(days)))
 
     def merged(stored: DataFrame) -> DataFrame:
-        return stored.join(fresh.select(*keys), list(keys), "left_anti").unionByName(incoming)
+        return _matching(stored, keys, fresh.select(*keys), "left_anti").unionByName(incoming)
 
     table.rewrite(days, merged, marks)
 

@@ -1,12 +1,15 @@
 """Jobs that run one after another on the same folder. All events are made up."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from playledger import crosscheck
 from playledger.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms
 from playledger.jobs import JOBS
 from playledger.plans import estimates, mart, upkeep
+from playledger.plans.mart_store import MartStore
 from playledger.schemas import EVENT_COLUMNS, EVENT_LOG, RAW_MESSAGES, REQUESTS
 from playledger.sources import housekeeping
 from playledger.sources.day_table import DayTable
@@ -63,6 +66,25 @@ def test_retention_between_upserts_and_refreshes_takes_nothing_from_the_history(
     assert_rows(shown, [(datetime(2025, 10, 26, 12), 3, 3, 0, 0.0), (datetime(2025, 10, 26, 13), 0, 3, 1, 2.0)])
 
 
+def test_a_refresh_after_a_new_build_takes_the_topic_from_its_start_again(spark, data_dir, out_dir):
+    publish(deliver(data_dir, EVENT_LOG, session("a", "film")), session("b", "film"))
+    jobs = mart.refresh_metrics_for_new_events, mart.hourly_video_metrics, mart.refresh_metrics_for_new_events
+    assert [job(spark, data_dir, out_dir).first().attempts for job in jobs] == [2, 1, 2]
+
+
+def test_with_a_trigger_the_mart_is_there_while_requests_still_come_in(spark, odd_dir, out_dir):
+    with configured(spark, trigger_seconds=1), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["requests_to_hourly_metrics"], spark, odd_dir, out_dir)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert_matches_sql(MartStore(spark, out_dir).read(), "requests_to_hourly_metrics", odd_dir)
+        finally:
+            query.stop()
+
+
 def test_session_streams_follow_a_stored_log_across_compaction(spark, tmp_path, data_dir, out_dir):
     events, topic_dir = odd_tables.events(), str(tmp_path / "topic")
     jobs = ("stream_live_viewers", "stream_session_activity", "stream_startup_times")
