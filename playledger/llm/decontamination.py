@@ -38,8 +38,8 @@ class Matching:
     A passage of ``passage_words`` retrieves the entries of which it reaches the share ``min_bm25`` of the
     best BM25 score. An item's words are *shared* if they lie in one of its ``ngram``-word runs that the text
     has too. The item has leaked if the share ``min_overlap`` of its question, or of its answer, is shared,
-    and at least ``min_words`` words of the item are, or all of a shorter one. It has also leaked, however long it is, if
-    ``sure_words`` in a row are shared.
+    and at least ``min_words`` words of the item are, or all of a shorter one. It has also leaked, however
+    long it is, if ``sure_words`` in a row are shared.
     """
 
     passage_words: int = 32

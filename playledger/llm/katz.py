@@ -11,13 +11,14 @@ blocks get theirs when the table is counted; the others ask the finished table.
 Only the number of words with each count is collected, and N tokens give fewer than sqrt(2N) different counts.
 """
 
+import json
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm import ngram_tables, token_blocks
@@ -26,6 +27,7 @@ from playledger.llm.batches import map_batches, single_rows
 from playledger.llm.good_turing import Discounts
 from playledger.llm.ngram_tables import Columns, Sharding, gather_ngrams, packed_schema
 from playledger.llm.varints import pack, unpack, unpack_floats
+from playledger.sources.folders import Folder
 from playledger.sources.workspace import Scratch
 
 _PARTS_PER_SHARD = 16
@@ -40,7 +42,7 @@ class Unigrams:
     """The counts of single words. Ids go by falling count, so the number of words per count tells them all."""
 
     def __init__(self, words_per_count: Mapping[int, int]):
-        falling = sorted(words_per_count, reverse=True)
+        self.words_per_count, falling = words_per_count, sorted(words_per_count, reverse=True)
         self._counts, words = np.array([0, *falling]), np.array([0, *map(words_per_count.get, falling)])
         self._last_ids = np.cumsum(words)
         self.n_words, self.n_tokens = int(words.sum()), int(words @ self._counts)
@@ -79,6 +81,27 @@ class KatzModel:
     vocabulary: DataFrame
     tables: tuple[DataFrame, ...]
 
+    def save(self, folder: str) -> None:
+        """Copy the model from the shared folder to a new one."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        for order, table in enumerate(self.tables, 2):
+            table.write.parquet(f"{folder}/order_{order}", compression="zstd")
+        summary = {
+            "words_per_count": list(self.summary.unigrams.words_per_count.items()),
+            "sharding": astuple(self.summary.sharding),
+            "losses": [discounts.losses for discounts in self.summary.discounts],
+        }
+        Folder(self.vocabulary.sparkSession, folder).publish_text("summary.json", json.dumps(summary))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """The model that :meth:`save` has put in a folder."""
+        saved = json.loads(Folder(spark, folder).read_text("summary.json"))
+        discounts = tuple(Discounts(tuple(losses)) for losses in saved["losses"])
+        summary = Summary(Unigrams(dict(saved["words_per_count"])), Sharding(*saved["sharding"]), discounts)
+        tables = tuple(spark.read.parquet(f"{folder}/order_{order}") for order in range(2, len(discounts) + 1))
+        return cls(summary, spark.read.parquet(f"{folder}/vocabulary"), tables)
+
 
 class _Block:
     """The tokens of one block, with the replies that it has had so far."""

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playledger.llm import katz, queries, varints
+from playledger.llm import katz, queries, token_blocks, varints
 from playledger.llm.arrays import bounds_of
 from playledger.llm.good_turing import Discounts
 from playledger.llm.ngram_tables import Sharding, group_rows
@@ -85,10 +85,12 @@ def test_scores_of_a_four_gram_model_match_the_plain_recursion(spark):
         assert row[2:] == pytest.approx(plain.row(dict(rows)[row.doc_id]), rel=1e-9)
 
 
-def test_the_probabilities_after_every_context_add_up_to_one(spark):
+def test_the_probabilities_of_a_saved_model_add_up_to_one_after_every_context(spark, out_dir):
     rng = random.Random(5)
     texts = [prose(rng, 30, "a b c d") for _ in range(20)] + ["x y"] * 9
     model, _ = katz.train_and_score(documents(spark, list(enumerate(texts))), order=2)
+    model.save(out_dir)
+    model = katz.KatzModel.load(spark, out_dir)
     plain, words = PlainKatz(texts, 2), sorted({word for text in texts for word in text.split()} | {"unseen"})
     probes = [f"{context} {word}" for context in ("a", "x", "unseen") for word in ["", *words]]
     scores = dict(katz.score(documents(spark, list(enumerate(probes))), model).select("doc_id", "score").collect())
@@ -100,7 +102,9 @@ def test_the_probabilities_after_every_context_add_up_to_one(spark):
     assert list(totals.values()) == pytest.approx([1, 1, 1], abs=1e-12)
 
 
-def test_query_scores_the_sample(spark, sample_root):
+def test_query_scores_the_sample_in_many_volumes_and_blocks(spark, sample_root, monkeypatch):
+    monkeypatch.setattr(token_blocks, "VOLUME_BYTES", 100_000)
+    monkeypatch.setattr(token_blocks, "BLOCK_TOKENS", 3_000)
     folder = str(sample_root / "sf0.001")
     texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
