@@ -86,10 +86,6 @@ class Tokenizer:
         by_id = {rank: token for token, rank in self.ranks.items()}
         return [by_id.get(rank) for rank in range(max(by_id) + 1)]
 
-    @cached_property
-    def _splitter(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
-
     @cached_property
     def _leaves(self) -> pa.Array:
         return pa.array(self._spellings, pa.binary())
@@ -152,8 +148,8 @@ class Tokenizer:
 
     def _split(self, text: str, stand_ins: dict[int, str]) -> list[str]:
         if not stand_ins:
-            return self._splitter.findall(text)
-        return [text[slice(*match.span())] for match in self._splitter.finditer(text.translate(stand_ins))]
+            return regex.findall(self.pattern, text)
+        return [text[slice(*match.span())] for match in regex.finditer(self.pattern, text.translate(stand_ins))]
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
