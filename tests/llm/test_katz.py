@@ -70,6 +70,7 @@ class PlainKatz:
         return len(ngrams), sum(ngram[-1] in counts for ngram in ngrams), total, base, score
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_scores_of_a_four_gram_model_match_the_plain_recursion(spark):
     rng = random.Random(4)
     texts = [prose(rng, rng.randint(1, 80)) for _ in range(90)]
@@ -105,6 +106,7 @@ def test_the_probabilities_of_a_saved_model_add_up_to_one_after_every_context(sp
 def test_query_scores_the_sample_in_many_volumes_and_blocks(spark, sample_root, monkeypatch):
     monkeypatch.setattr(token_blocks, "VOLUME_BYTES", 100_000)
     monkeypatch.setattr(token_blocks, "BLOCK_TOKENS", 3_000)
+    monkeypatch.setattr(katz, "_TABULATED_IDS", 50)
     folder = str(sample_root / "sf0.001")
     texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}

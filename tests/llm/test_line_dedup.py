@@ -1,6 +1,8 @@
 import os
 import random
 
+import pytest
+
 from playledger.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from playledger.llm.suffix_array import suffix_array
 from playledger.sources.workspace import Scratch
@@ -37,6 +39,7 @@ def brute_force(texts: dict, min_lines: int, min_chars: int) -> list[tuple]:
     return results
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_suffix_array_and_lcp_are_those_of_a_plain_sort(spark):
     rng = random.Random(2)
     sequences = [rng.choices([0, 0, 0, 5, 9], k=rng.randint(1, 30)) for _ in range(25)]
@@ -51,6 +54,7 @@ def test_suffix_array_and_lcp_are_those_of_a_plain_sort(spark):
     assert [row.lcp for row in found] == list(map(shared, [[], *suffixes], suffixes))
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_matches_brute_force(spark):
     rng = random.Random(3)
     pool = ["{", "}", "end", "end\r", "", " ", "a rather long line", "another long line"]

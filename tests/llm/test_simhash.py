@@ -41,6 +41,7 @@ def drifting_corpus() -> dict:
 
 
 @pytest.mark.parametrize(("max_distance", "segments", "cell_size"), [(4, None, 4), (4, 2, 256), (3, 5, 256)])
+@pytest.mark.usefixtures("many_tasks")
 def test_finds_every_link_however_the_work_is_divided(spark, max_distance, segments, cell_size):
     texts = drifting_corpus()
     rows = near_duplicates(documents(spark, with_odd_ids(texts)), 4, max_distance, segments, cell_size).collect()

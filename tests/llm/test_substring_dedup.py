@@ -21,6 +21,7 @@ def kept_words(texts: dict, width: int) -> dict[int, list[str]]:
 
 
 @pytest.mark.parametrize(("width", "minimiser_words", "bucket_limit"), [(35, 8, 3), (3, 1, 500)])
+@pytest.mark.usefixtures("many_tasks")
 def test_matches_brute_force_however_the_work_is_divided(spark, width, minimiser_words, bucket_limit):
     texts = passages_corpus(width)
     rows = remove_repeated_windows(documents(spark, with_odd_ids(texts)), width, minimiser_words, bucket_limit)

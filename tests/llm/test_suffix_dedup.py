@@ -49,6 +49,7 @@ def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes(length, see
 
 
 @pytest.mark.parametrize(("length", "bucket_limit"), [(100, 3), (13, 500)])
+@pytest.mark.usefixtures("many_tasks")
 def test_matches_brute_force_however_the_work_is_divided(spark, length, bucket_limit):
     texts = passages_corpus(length)
     rows = remove_later_copies(documents(spark, with_odd_ids(texts)), length, bucket_limit).collect()
