@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.arrays import bounds_of, owners, portions, ranges, run_bounds, true_runs
 from playledger.llm.batches import BLOCK_BYTES, as_lists, list_fields, map_batches
+from playledger.llm.corpus import as_lookup
 from playledger.sources.workspace import Scratch
 
 STRETCH = "doc_id long, start int, windows int"
@@ -28,14 +29,19 @@ SPANS = "spans array<struct<start: int, size: int>>"
 BUCKET_LIMIT = 500
 
 
-def suspects(scratch: Scratch, stretches: DataFrame) -> DataFrame:
-    """For each ``doc_id`` that has any, the list of its ``stretches`` whose ``anchor`` occurs more than once."""
+def suspects(scratch: Scratch, texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The texts that have ``stretches`` whose ``anchor`` occurs more than once, each with the list of those.
+
+    They are stored, so that the shuffle of the texts is gone before that of the stretches begins.
+    """
     stored = scratch.store(stretches)
     shared = scratch.store(stored.groupBy("anchor").count().where("count > 1").select("anchor"))
     listed = F.collect_list(F.struct(*stored.drop("doc_id").columns)).alias("stretches")
     by_document = scratch.store(stored.join(shared, "anchor").groupBy("doc_id").agg(listed))
     scratch.drop(stored, shared)
-    return by_document
+    suspected = scratch.store(texts.join(as_lookup(by_document), "doc_id"))
+    scratch.drop(by_document)
+    return suspected
 
 
 def split_crowds(scratch: Scratch, distinct: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
@@ -101,4 +107,4 @@ def repeated_spans(suspected: DataFrame, cleared: DataFrame, width: int) -> Data
                 yield batch["doc_id"][part], _covered(batch[part], bounds_of(room[part]), width)
 
     listed = cleared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("cleared"))
-    return map_batches(suspected.join(listed, "doc_id", "left"), spans, f"doc_id long, {SPANS}")
+    return map_batches(suspected.drop("text").join(listed, "doc_id", "left"), spans, f"doc_id long, {SPANS}")

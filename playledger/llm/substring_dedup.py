@@ -117,8 +117,8 @@ def remove_repeated_windows(
     texts, steps = distinct_texts(docs), _Windows(width, min(minimiser_words, width))
     anchored = f"{anchors.STRETCH}, anchor long"
     with Scratch(docs.sparkSession) as scratch:
-        suspects = anchors.suspects(scratch, map_blocks(texts, steps.super_kmers, anchored))
-        packed = map_blocks(texts.join(suspects, "doc_id"), steps.pack, f"{anchored}, packed binary")
+        suspects = anchors.suspects(scratch, texts, map_blocks(texts, steps.super_kmers, anchored))
+        packed = map_blocks(suspects, steps.pack, f"{anchored}, packed binary")
         # Only a super-k-mer without a copy can have a window cleared, so only its place matters.
         distinct = packed.groupBy("anchor", "windows", "packed").agg(
             F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playledger.llm import anchors
 from playledger.llm.arrays import bounds_of, portions
 from playledger.llm.batches import BLOCK_BYTES, Bytes, as_lists, list_bounds, list_fields, map_blocks
-from playledger.llm.corpus import distinct_texts
+from playledger.llm.corpus import as_lookup, distinct_texts
 from playledger.llm.prefix_free_parse import Parsing
 from playledger.sources.workspace import Scratch
 
@@ -88,10 +88,9 @@ def remove_later_copies(
     parsing, texts = Parsing(length), distinct_texts(docs)
     anchored = f"{anchors.STRETCH}, anchor long"
     with Scratch(docs.sparkSession) as scratch:
-        suspects = anchors.suspects(scratch, map_blocks(texts, partial(_parse, parsing), f"{anchored}, size int"))
-        spelled = map_blocks(
-            texts.join(suspects, "doc_id"), partial(_spell, parsing), f"{anchored}, phrase binary, sequel binary"
-        )
+        phrases = map_blocks(texts, partial(_parse, parsing), f"{anchored}, size int")
+        suspects = anchors.suspects(scratch, texts, phrases)
+        spelled = map_blocks(suspects, partial(_spell, parsing), f"{anchored}, phrase binary, sequel binary")
         distinct = _earliest_of_each(spelled, "anchor", "windows", "phrase", "sequel")
         bucketed, crowd = anchors.split_crowds(scratch, distinct, bucket_limit)
         earliest = anchors.clear_in_buckets(bucketed, partial(_is_earliest, parsing))
@@ -99,4 +98,4 @@ def remove_later_copies(
         spans = scratch.result(anchors.repeated_spans(suspects, earliest, length))
 
     schema = f"doc_id long, n_bytes long, n_removed long, {anchors.SPANS}, kept binary"
-    return map_blocks(texts.join(spans, "doc_id", "left"), _remove_bytes, schema)
+    return map_blocks(texts.join(as_lookup(spans), "doc_id", "left"), _remove_bytes, schema)
