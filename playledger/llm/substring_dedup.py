@@ -28,7 +28,7 @@ from playledger.llm.batches import (
     split_words,
     word_edges,
 )
-from playledger.llm.corpus import distinct_texts
+from playledger.llm.corpus import as_lookup, distinct_texts
 from playledger.sources.workspace import Scratch
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
@@ -128,5 +128,5 @@ def remove_repeated_windows(
         spans = scratch.result(anchors.repeated_spans(suspects, single, width))
 
     schema = f"doc_id long, n_words long, n_removed long, {anchors.SPANS}, text binary"
-    cleaned = map_blocks(texts.join(spans, "doc_id", "left"), _remove_words, schema)
+    cleaned = map_blocks(texts.join(as_lookup(spans), "doc_id", "left"), _remove_words, schema)
     return cleaned.withColumn("text", F.col("text").cast("string"))
