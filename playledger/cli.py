@@ -3,15 +3,17 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from playledger import jobs
+from playledger.jobs import JOBS
 from playledger.session import open_session
 from playledger.sources.day_table import unused_folders
 from playledger.sources.inputs import list_tables
 
+Commands = Mapping[str, Callable]
+
 
 def _list_unused(spark: SparkSession, data_dir: str) -> list[str]:
     """List the folders that tables no longer use, and that may be deleted while no job runs."""
@@ -38,9 +40,8 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_job(commands, name: str) -> None:
+def _add_job(commands, name: str, job: Callable) -> None:
     """A command whose options are the job's own parameters."""
-    job = jobs.JOBS[name]
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("data_dir", help="folder with the input tables")
@@ -55,33 +56,38 @@ def _add_job(commands, name: str) -> None:
     command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playledger", description="Video-player telemetry on Spark.")
+def _parser(program: str, description: str, jobs: Commands, listings: Commands) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
-    for name, listing in _LISTINGS.items():
+    for name, listing in listings.items():
         commands.add_parser(name, help=inspect.getdoc(listing)).add_argument("data_dir")
-    for name in jobs.JOBS:
-        _add_job(commands, name)
+    for name, job in jobs.items():
+        _add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print or save its result."""
-    arguments = vars(_parser().parse_args(argv))
+def run_command(program: str, description: str, jobs: Commands, listings: Commands, argv: Sequence[str] | None) -> None:
+    """Run the job or listing that the arguments name, and print or save its result."""
+    arguments = vars(_parser(program, description, jobs, listings).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playledger").setLevel(logging.INFO)
     command = arguments.pop("command")
-    spark = open_session(f"playledger {command}", **dict(arguments.pop("conf")))
-    if command in _LISTINGS:
-        for line in _LISTINGS[command](spark, arguments["data_dir"]):
+    spark = open_session(f"{program} {command}", **dict(arguments.pop("conf")))
+    if command in listings:
+        for line in listings[command](spark, arguments["data_dir"]):
             print(line)
         return
     rows_to_show, folder = arguments.pop("show"), arguments.pop("save")
-    result = jobs.JOBS[command](spark, **arguments)
+    result = jobs[command](spark, **arguments)
     if folder:
         result.write.parquet(folder)
     elif rows_to_show:
         result.show(rows_to_show, truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """The command line of the telemetry jobs."""
+    run_command("playledger", "Video-player telemetry on Spark.", JOBS, _LISTINGS, argv)
