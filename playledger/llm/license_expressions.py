@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping
 
 UNKNOWN = "unknown"
+RESERVED = "reserved"
 
 # How freely a text under each family of licences may be reused, from 0 (not at all) to 1.
 FREEDOM = {
@@ -25,7 +26,7 @@ FREEDOM = {
     "agpl": 0.3,
     "cc-by-nd": 0.2,
     "cc-by-nc": 0.1,
-    "reserved": 0.0,
+    RESERVED: 0.0,
 }
 
 # The family of the SPDX identifiers that start with each stem; the longest stem that fits counts.
@@ -49,8 +50,13 @@ def family(identifier: str) -> str:
     return _FAMILIES[max(stems, key=len)] if stems else UNKNOWN
 
 
-def parse(text: str, start: int = 0) -> list[str]:
-    """The expression at ``start`` of a lower-case text, in postfix order.
+def parse(text: str) -> list[str]:
+    """The expression that a lower-case text begins with, in postfix order; see :func:`parse_at`."""
+    return parse_at(text, 0)[0]
+
+
+def parse_at(text: str, start: int) -> tuple[list[str], int]:
+    """The expression at ``start`` of a lower-case text, in postfix order, and where it ends.
 
     WITH binds tighter than AND, and AND tighter than OR. The expression ends with its line or before the
     first thing that cannot continue it, such as the end of a comment. Raises ValueError if it is incomplete.
@@ -58,7 +64,7 @@ def parse(text: str, start: int = 0) -> list[str]:
     output, waiting, depth = [], [], 0
     expects_operand, after_license = True, False
     while found := _TOKEN.match(text, start):
-        token, start = found[1], found.end()
+        token = found[1]
         if expects_operand:
             is_exception = waiting[-1:] == ["with"]
             if token in _PRECEDENCE or token == ")" or (token == "(" and is_exception):
@@ -82,9 +88,10 @@ def parse(text: str, start: int = 0) -> list[str]:
             depth, after_license = depth - 1, False
         else:
             break
+        start = found.end()
     if expects_operand or depth:
         raise ValueError("The expression is incomplete")
-    return output + waiting[::-1]
+    return output + waiting[::-1], start
 
 
 def evaluate(postfix: list[str], freedom: Mapping[str, float] = FREEDOM) -> tuple[float, set[str]]:

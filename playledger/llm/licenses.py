@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from playledger.llm.arrays import true_runs
 from playledger.llm.batches import as_bytes, text_function
-from playledger.llm.license_expressions import FREEDOM, UNKNOWN, evaluate, parse
+from playledger.llm.license_expressions import FREEDOM, RESERVED, UNKNOWN, evaluate, parse_at
 
 TAG = "spdx license identifier"
 
@@ -46,9 +46,12 @@ NOTICES = BASE_NOTICES | {
     "creative commons attribution non commercial": "cc-by-nc",
     "cc0 1 0": "public-domain",
     "into the public domain": "public-domain",
-    "all rights reserved": "reserved",
+    "all rights reserved": RESERVED,
 }
 
+# In a file header, the licence follows the copyright line's "all rights reserved" within this many words.
+_HEADING_WORDS = 16
+
 # Maps A-Z to a-z, and every other ASCII byte but letters and digits to a space.
 _TO_WORDS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
@@ -66,6 +69,14 @@ class _Match(NamedTuple):
     phrase: str
 
 
+class _Rating(NamedTuple):
+    """The freedom that the notice or tag at a word gives, and the families that it names."""
+
+    start: int
+    freedom: float
+    families: set[str]
+
+
 def _automaton() -> ahocorasick.Automaton:
     """Each phrase has a space on either side, so that it matches whole words only."""
     automaton = ahocorasick.Automaton()
@@ -86,27 +97,41 @@ def _matches(automaton: ahocorasick.Automaton, words: list[bytes]) -> list[_Matc
     return sorted(found, key=lambda match: (match.start, -match.stop))
 
 
-def _outermost_labels(notices: list[_Match]) -> set[str]:
-    """The labels of the notices that are no part of a longer one."""
-    labels, reached = set(), 0
+def _outermost_labels(notices: list[_Match]) -> dict[int, str]:
+    """The label at the start of each notice that is no part of a longer one."""
+    labels, reached = {}, 0
     for notice in notices:
         if notice.stop > reached:
-            labels.add(NOTICES[notice.phrase])
-            reached = notice.stop
+            labels[notice.start], reached = NOTICES[notice.phrase], notice.stop
     return labels
 
 
-def _tag_ratings(text: bytes, tags: list[_Match], freedom: Mapping[str, float]) -> list[tuple[float, set]]:
-    """Freedom and families of the expression after each tag; one that cannot be parsed is unknown."""
+def _expressions(text: bytes, tags: list[_Match]) -> tuple[list[list[str]], set[int]]:
+    """The expression after each tag, and the words that they take up. One that cannot be parsed is unknown."""
+    if not tags:
+        return [], set()
     starts, sizes = true_runs(np.frombuffer(text.translate(_TO_WORDS), np.uint8) != 0x20)
-    lowered, ratings = text.lower().decode("latin-1"), []
+    lowered, expressions, taken = text.lower().decode("latin-1"), [], set()
     for tag in tags:
         end = int(starts[tag.stop - 1] + sizes[tag.stop - 1])
         try:
-            ratings.append(evaluate(parse(lowered, end + lowered.startswith(":", end)), freedom))
+            postfix, end = parse_at(lowered, end + lowered.startswith(":", end))
         except ValueError:
-            ratings.append((freedom[UNKNOWN], {UNKNOWN}))
-    return ratings
+            postfix = [UNKNOWN]
+        expressions.append(postfix)
+        taken.update(range(tag.stop, np.searchsorted(starts, end)))
+    return expressions, taken
+
+
+def _least_freedom(ratings: list[_Rating], freedom: Mapping[str, float]) -> float:
+    """The strictest rating, but for an "all rights reserved" that only heads the grant of a known licence."""
+    grants = {rating.start for rating in ratings if rating.families - {RESERVED, UNKNOWN}}
+    binding = [
+        value
+        for start, value, families in ratings
+        if families != {RESERVED} or grants.isdisjoint(range(start, start + _HEADING_WORDS))
+    ]
+    return float(min(binding, default=freedom[UNKNOWN]))
 
 
 def _report(automaton: ahocorasick.Automaton, text: bytes, freedom: Mapping[str, float]) -> tuple:
@@ -114,14 +139,14 @@ def _report(automaton: ahocorasick.Automaton, text: bytes, freedom: Mapping[str,
     matches = _matches(automaton, words)
     base = [match for match in matches if match.phrase in BASE_NOTICES]
     tags = [match for match in matches if match.phrase == TAG]
-    noticed = _outermost_labels([match for match in matches if match.phrase != TAG])
+    expressions, taken = _expressions(text, tags)
+    noticed = _outermost_labels([match for match in matches if match.phrase != TAG and match.start not in taken])
 
-    ratings = [(freedom[label], {label}) for label in noticed]
-    if tags:
-        ratings += _tag_ratings(text, tags, freedom)
+    ratings = [_Rating(start, freedom[label], {label}) for start, label in noticed.items()]
+    ratings += [_Rating(tag.start, *evaluate(postfix, freedom)) for tag, postfix in zip(tags, expressions)]
     base_labels = {BASE_NOTICES[match.phrase] for match in base}
-    labels = base_labels.union(*(families for _, families in ratings))
-    score = float(min((value for value, _ in ratings), default=freedom[UNKNOWN]))
+    labels = base_labels.union(*(rating.families for rating in ratings))
+    score = _least_freedom(ratings, freedom)
     first, last = (base[0].start, base[-1].start) if base else (None, None)
     listed = (",".join(sorted(names)) for names in (base_labels, labels))
     return len(words), len(base), first, last, *listed, score, len(tags)
@@ -134,7 +159,8 @@ def scan_licenses(docs: DataFrame, freedom: Mapping[str, float] | None = None) -
     places of the three :data:`BASE_NOTICES`, ``first_word`` and ``last_word`` are their least and greatest
     start from 0, and ``base_labels`` their families. ``labels`` adds those of all other notices and of the
     ``n_tags`` SPDX expressions. ``score`` is the least freedom that any of them gives, by
-    :data:`FREEDOM` and the overrides in ``freedom``.
+    :data:`FREEDOM` and the overrides in ``freedom``. A licence within an expression counts only as the
+    expression says, and "all rights reserved" does not count where it heads a known licence, as in BSD headers.
 
     A text that names no licence, such as a null or empty one, has empty labels, null places and the score
     of ``unknown``. Repeated rows and null ids are scanned like any other; other columns are ignored.

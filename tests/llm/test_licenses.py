@@ -75,3 +75,19 @@ def test_deep_parentheses_need_no_recursion():
 
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_only_what_binds_the_reader_lowers_the_score(spark):
+    # Made-up file headers.
+    expected = {
+        "SPDX-License-Identifier: MIT OR CC-BY-NC-4.0": ("cc-by-nc,mit", 1.0),
+        "SPDX-License-Identifier: MIT AND CC-BY-NC-4.0": ("cc-by-nc,mit", 0.1),
+        "SPDX-License-Identifier: MIT CC BY-NC applies to the pictures": ("cc-by-nc,mit", 0.1),
+        "SPDX-License-Identifier: (MIT OR CC-BY-NC-4.0": ("cc-by-nc,unknown", 0.1),
+        "All rights reserved.\nRedistribution and use in source and binary forms": ("bsd,reserved", 1.0),
+        "All rights reserved.\nSPDX-License-Identifier: GPL-2.0-only": ("gpl,reserved", 0.4),
+        "All rights reserved.\nSPDX-License-Identifier: LicenseRef-Own": ("reserved,unknown", 0.0),
+        "All rights reserved." + " word" * 20 + " MIT License": ("mit,reserved", 0.0),
+    }
+    reports = scan_licenses(documents(spark, list(enumerate(expected)))).orderBy("doc_id")
+    assert reports.select("labels", "score").collect() == list(expected.values())
