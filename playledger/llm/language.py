@@ -8,16 +8,17 @@ N-grams are hashed into 2^18 buckets, so whatever is collected or sent to tasks
 times the number of languages.
 """
 
+import json
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import owners, run_bounds
@@ -31,6 +32,7 @@ from playledger.llm.batches import (
     map_characters,
     text_function,
 )
+from playledger.sources.folders import Folder
 from playledger.sources.workspace import Scratch
 
 UNDETERMINED = "und"
@@ -127,6 +129,30 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    @classmethod
+    def of(cls, languages: Iterable[str], idf: np.ndarray, weights: np.ndarray) -> "LanguageModel":
+        """The uncalibrated model with these weights, given as one row for every bucket."""
+        used = weights.any(axis=1)
+        row_of_bucket = np.where(used, np.cumsum(used) - 1, used.sum()).astype(np.int32)
+        return cls(tuple(languages), idf, row_of_bucket, np.pad(weights[used], ((0, 1), (0, 0))))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that corpora without labels can be judged by it."""
+        weights = _matrix_rows(self.weights[self.row_of_bucket])
+        buckets = pa.table({"bucket": np.arange(len(self.idf)), "idf": self.idf, "weights": weights})
+        spark.createDataFrame(buckets).write.parquet(f"{folder}/buckets", compression="zstd")
+        summary = {"languages": self.languages, "temperature": self.temperature}
+        Folder(spark, folder).publish_text("summary.json", json.dumps(summary))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that :meth:`save` has put in a folder."""
+        saved = json.loads(Folder(spark, folder).read_text("summary.json"))
+        buckets = spark.read.parquet(f"{folder}/buckets").toArrow().sort_by("bucket")
+        shape = len(buckets), len(saved["languages"])
+        weights = buckets["weights"].combine_chunks().flatten().to_numpy().reshape(shape)
+        return replace(cls.of(saved["languages"], buckets["idf"].to_numpy(), weights), temperature=saved["temperature"])
+
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For a block of texts: the uncalibrated logit of each language, and which texts have a letter."""
         columns, values, bounds = _tf_idf(texts, self.idf)
@@ -239,7 +265,7 @@ def train_language_model(docs: DataFrame, how: Training = Training()) -> Languag
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
     if not sizes:
-        return LanguageModel((), np.ones(0), np.zeros(0, np.int32), np.zeros((1, 0)))
+        return LanguageModel.of((), np.ones(0), np.zeros((0, 0)))
 
     idf = _inverse_frequencies(labelled, sum(sizes.values()))
     with Scratch(docs.sparkSession) as scratch:
@@ -249,10 +275,7 @@ def train_language_model(docs: DataFrame, how: Training = Training()) -> Languag
         for _ in range(how.epochs):
             state = _epoch(examples.where(~calibrates), -(-n_examples // _SHARD_EXAMPLES), idf, state, how)
 
-        weights = how.weights(*state)
-        used = weights.any(axis=1)
-        row_of_bucket = np.where(used, np.cumsum(used) - 1, used.sum()).astype(np.int32)
-        model = LanguageModel(tuple(sizes), idf, row_of_bucket, np.pad(weights[used], ((0, 1), (0, 0))))
+        model = LanguageModel.of(sizes, idf, how.weights(*state))
         temperature = _temperature(model, examples.where(calibrates), 1 / (n_examples + 2))
         return replace(model, temperature=temperature)
 
@@ -267,12 +290,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", model.predict("text").alias("guess")).select("doc_id", "guess.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float | None = None) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with at least this probability.
 
-    A model that knows no language has no grounds to doubt a text; only those without a letter go then.
+    By default that is 1/2, and 2/3 between just two languages, where a text in neither still gets 1/2. A model
+    that knows fewer has no grounds to doubt a text; only those without a letter go then.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    if min_score is None:
+        min_score = 2 / 3 if len(model.languages) == 2 else 1 / 2
     guess = model.predict("text")
     return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))

@@ -6,7 +6,7 @@ import pytest
 
 from playledger.llm import queries
 from playledger.llm.corpus import read
-from playledger.llm.language import Training, identify_languages, keep_identified, train_language_model
+from playledger.llm.language import LanguageModel, Training, identify_languages, keep_identified, train_language_model
 from tests.llm.samples import documents, prose
 
 LABELLED = "doc_id long, text string, lang string"
@@ -65,3 +65,18 @@ def test_without_labels_no_language_is_known(spark):
     assert sorted(identify_languages(docs, blank).collect()) == [(1, "und", 0.0), (2, "und", 0.0)]
     assert [row.doc_id for row in keep_identified(docs, blank).collect()] == [1]
     assert identify_languages(documents(spark, []), blank).collect() == []
+
+
+def test_a_model_of_two_languages_rejects_a_third(spark):
+    rng = random.Random(4)
+    rows = [(number, prose(rng, 30, SYLLABLES[lang]), lang) for number, lang in enumerate(["aa", "cc"] * 30)]
+    docs = documents(spark, [*rows, (-1, "日本語", None), (-2, "αβγ δεζ", None)], LABELLED)
+    assert sorted(row.doc_id for row in keep_identified(docs, train_language_model(docs)).collect()) == [*range(60)]
+
+
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    docs = documents(spark, labelled_rows(5, 200), LABELLED)
+    for name, original in {"trained": model, "blank": train_language_model(docs.limit(0))}.items():
+        original.save(spark, str(tmp_path / name))
+        loaded = LanguageModel.load(spark, str(tmp_path / name))
+        assert identify_languages(docs, loaded).collect() == identify_languages(docs, original).collect()
