@@ -160,7 +160,8 @@ class Tokenizer:
 
     def decode_lists(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids. Neighbours are concatenated level by level, in all lists at once."""
-        nodes, bounds = self._leaves.take(ids.flatten()), list_bounds(ids)
+        flat, bounds = ids.flatten().fill_null(-1).to_numpy(), list_bounds(ids)
+        nodes = self._leaves.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._leaves))))
         while (sizes := np.diff(bounds)).max(initial=0) > 2:
             parents = (sizes + 1) // 2
             first_children = np.repeat(bounds[:-1], parents) + 2 * ranges(np.zeros_like(parents), parents)
@@ -175,7 +176,7 @@ def encode(text: Column | str, tokenizer: Tokenizer) -> Column:
 
 
 def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
-    """The bytes that ids of the vocabulary stand for; none for a null or empty list."""
+    """The bytes that ids stand for: none for a null or empty list, and null if any id is null or unknown."""
     return text_function(tokenizer.decode_lists, "binary")(ids)
 
 

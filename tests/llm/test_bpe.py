@@ -68,3 +68,10 @@ def test_query_gives_digests_of_the_sample(spark, sample_dir, library):
 
 def test_empty_table(spark, tokenizer):
     assert bpe.tokenize(documents(spark, []), tokenizer).collect() == []
+
+
+def test_a_list_with_an_unknown_id_decodes_to_null(spark, tokenizer):
+    known = tokenizer.ranks[b"a"]
+    lists = [[known] * 5, None, [], [known, -1], [known] * 4 + [len(tokenizer.ranks)], [None, known, known]]
+    ids = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)
+    assert [data for data, in ids.select(bpe.decode("ids", tokenizer)).collect()] == [b"aaaaa", b"", b"", *[None] * 3]
