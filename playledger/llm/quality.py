@@ -14,6 +14,7 @@ from playledger.llm.decision_lists import DecisionList, learn_decision_list
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+MAX_EXAMPLES = 20_000
 
 # What rules may test besides n_words: each is the ratio of two statistics, and 0 where the divisor is.
 RATIOS = {
@@ -85,7 +86,7 @@ def _described(docs: DataFrame, *carried: str) -> DataFrame:
     return counted.withColumns(ratios | {"base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive})
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DecisionList:
+def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DecisionList:
     """Learn from ``labels`` (doc_id, quality 0 or 1) which texts that pass the fixed checks to keep.
 
     At most ``max_examples`` labelled documents, chosen by a hash of their id, are measured, and only their
@@ -112,3 +113,9 @@ def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     passed = ~F.col("base_failed")
     verdicts = {"kept": passed & rules.verdict(), "rule": F.when(passed, rules.deciding_rule())}
     return _described(docs, "doc_id").withColumns(verdicts).drop(*RATIOS)
+
+
+def keep_good(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """The rows, unchanged, that :func:`apply_rules` keeps. Each is judged where it lies, so no text is shuffled."""
+    described = _described(docs.select(F.struct("*").alias("row"), "text"), "row")
+    return described.where(~F.col("base_failed") & rules.verdict()).select("row.*")
