@@ -4,13 +4,19 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns they were given, whatever their names. An empty table passes through empty.
 """
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm import bpe, decontamination, language, line_dedup, simhash
 from playledger.llm.corpus import read
+from playledger.sources.folders import Folder
 from playledger.sources.workspace import Scratch
 
+_INPUT_NOTE = "_input.txt"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and drop the texts that are probably in none of them.
@@ -74,3 +80,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.drop(*stored)
             stored = [docs]
         return scratch.result(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """:func:`run`, keeping each stage's table as ``<out_dir>/<name>.parquet``, so that a stopped run can go on.
+
+    A table appears whole or not at all, and a stage whose table is there does not run again. The input must
+    therefore stay as it is; a folder that was begun from another one raises ValueError.
+    """
+    folder, source = Folder(spark, out_dir), Folder(spark, sf_dir).path
+    docs = read(spark, sf_dir)
+    if not folder.publish_text(_INPUT_NOTE, source) and (earlier := folder.read_text(_INPUT_NOTE)) != source:
+        raise ValueError(f"{folder.path} holds the stages of {earlier}, not those of {source}")
+    for name, stage in STAGES:
+        if not folder.has(f"{name}.parquet"):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            try:
+                stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}", compression="zstd")
+                folder.publish_folder(draft, f"{name}.parquet")
+            finally:
+                folder.delete(draft)
+        docs = read(spark, folder.path, name)
+    return docs
+
+
+def removals(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """After :func:`run_into`, per distinct ``doc_id`` of the input: the stage it was ``dropped_by``, or null."""
+    names = [name for name, _ in STAGES]
+    tables = [read(spark, sf_dir), *(read(spark, out_dir, name) for name in names)]
+    seen = (table.select("doc_id", F.lit(passed).alias("passed")) for passed, table in enumerate(tables))
+    dropped_by = F.get(F.lit(names), F.max("passed")).alias("dropped_by")
+    return reduce(DataFrame.union, seen).groupBy("doc_id").agg(dropped_by)

@@ -1,4 +1,8 @@
 import random
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playledger.llm import bpe
@@ -40,3 +44,30 @@ def test_each_stage_removes_what_it_is_there_for(spark, data_dir):
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     write_inputs(spark, data_dir, [], [])
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, data_dir, out_dir, monkeypatch):
+    write_inputs(spark, data_dir, [(number, "text", None, None, 4) for number in range(3)], [])
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id <> 0")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id <> 1" if len(calls) > 2 else F.raise_error("stopped").cast("boolean"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, data_dir, out_dir)
+    assert [path.name for path in Path(out_dir).iterdir() if path.is_dir()] == ["first.parquet"]
+
+    assert [row.doc_id for row in corpus_pipeline.run_into(spark, data_dir, out_dir).collect()] == [2]
+    assert calls == ["first", "second", "second"]
+    removals = corpus_pipeline.removals(spark, data_dir, out_dir)
+    assert sorted(removals.collect()) == [(0, "first"), (1, "second"), (2, None)]
+
+    write_inputs(spark, f"{data_dir}/other", [], [])
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_into(spark, f"{data_dir}/other", out_dir)
