@@ -12,6 +12,7 @@ from playledger.schemas import EVENT_LOG, METRIC_NAMES, METRICS_HISTORY, REQUEST
 from tests.support import assert_rows, deliver
 
 DAY, EPOCH = date(1970, 1, 1), datetime(1970, 1, 1)
+HOUR, WEEK = timedelta(hours=1), timedelta(days=7)
 HALF_HOUR_MS = 30 * MINUTE_MS
 
 
@@ -24,6 +25,10 @@ def at(ms: int, sessid: str, **events: str) -> list[tuple]:
     return [(ms, ms, sessid, event, value) for event, value in events.items()]
 
 
+def mart_row(hour: datetime, video: str, title: str = "", **metrics: float | None) -> tuple:
+    return hour, video, title or video, *map(metrics.get, METRIC_NAMES)
+
+
 def body(tsclient: int, event: str, value: str) -> str:
     return json.dumps([{"tsclient": tsclient, "sessid": "s", "event": event, "value": value}])
 
@@ -101,8 +106,7 @@ def test_only_the_most_general_cause_of_an_incident_is_named(run):
 
 def test_an_anomaly_needs_twelve_hours_within_thirty_days(run):
     def hour(video: str, number: int, ratio: float) -> tuple:
-        metrics = {"active_plays": 1, "rebuffering_ratio": ratio}
-        return EPOCH + timedelta(hours=number), video, video, *map(metrics.get, METRIC_NAMES)
+        return mart_row(EPOCH + number * HOUR, video, active_plays=1, rebuffering_ratio=ratio)
 
     rows = [hour(video, number, number % 2 / 4) for video in "xy" for number in range(12)]
     deviation = math.sqrt(12 / 11) / 8
@@ -115,3 +119,73 @@ def test_a_lag_more_than_a_week_below_belongs_to_another_clock(run):
     rows = [(1, 1 + lag, "s", "e", "") for lag in (0, week, week + 1)] + [(2**63 - 1, 1, "s", "e", "")]
     expected = [(0, 1, 0), (0, 1, week), (week, week + 1, 1), (2 - 2**63, 1, 0)]
     assert_rows(run("correct_client_clocks", rows).select("clock_offset_ms", "corrected_ms", "delay_ms"), expected)
+
+
+def test_the_top_ten_share_the_plays_of_all_played_videos(run):
+    rows = [mart_row(EPOCH, video, plays=1) for video in "abcdefghijk"] + [mart_row(EPOCH, "n", plays=-1)]
+    rows += [mart_row(EPOCH, "z", "old", plays=5), mart_row(EPOCH + HOUR, "z", "new", plays=4, total_minutes=2.5)]
+    tied = [(DAY, position, video, video, 1, 0.0, 0.05) for position, video in enumerate("abcdefghi", 2)]
+    assert_rows(run("top_videos_per_day", rows, METRICS_HISTORY), [(DAY, 1, "z", "new", 9, 2.5, 0.45), *tied])
+
+
+def test_a_week_includes_its_first_hour_and_tied_videos_share_a_rank(run):
+    end = datetime(2025, 10, 26, 12)
+    rows = [mart_row(end - WEEK, "x", plays=6), mart_row(end - WEEK - HOUR, "x", plays=4), mart_row(end - HOUR, "z")]
+    rows += [mart_row(end - 2 * WEEK, "y", plays=4), mart_row(end, "w", plays=9)]
+    expected = [("x", 6, 4, 0.5, 1, 1, 0), ("y", 0, 4, -1.0, 2, 1, -1), ("z", 0, 0, None, 2, 3, 1)]
+    assert_rows(run("weekly_video_movers", rows, METRICS_HISTORY), expected)
+
+
+def test_a_first_minute_is_summed_up_exactly(spark, run, data_dir):
+    rows = at(1, "a", video_id="x", attempt="1", playing="1,59.9") + at(2, "a", playing="2,0.1", ended="")
+    rows += at(1, "b", video_id="x", attempt="1", playing="1,59.999999", ended="")
+    rows += at(1, "c", video_id="x", attempt="1") + at(1, "d", video_id="x", playing="unreadable")
+    assert_rows(run("playback_funnel", rows), [(DAY, "x", 3, 2, 1, 1, 1 / 3)])
+    unreached = [("x", mark, 0, 0.0) for mark in (2, 5, 10, 20, 30, 45, 60, 90, 120)]
+    assert_rows(JOBS["watch_time_retention_curve"](spark, data_dir), [("x", 0, 3, 1.0), ("x", 1, 1, 1 / 3), *unreached])
+
+
+def test_a_startup_lasts_from_nothing_to_a_day_and_is_slow_above_two_seconds(run):
+    rows = []
+    for wait in (-1, 0, 2_000, 2_001, DAY_MS, DAY_MS + 1):
+        rows += [*at(10, f"s{wait}", video_id="x", attempt="1"), (10 + wait, 10, f"s{wait}", "playing", "")]
+    assert_rows(run("startup_percentiles", rows), [(DAY, "x", 4, 2_000, DAY_MS, DAY_MS, 0.5)])
+
+
+def test_a_device_returns_only_with_a_new_session(run):
+    rows = at(1, "a", uadev="tv") + at(2, "b", uadev="tv") + at(2 * DAY_MS, "c", uadev="tv")
+    rows += at(DAY_MS - 1, "d", uadev="pad") + at(DAY_MS, "d", playing="") + at(2 * DAY_MS, "e", uadev="box")
+    expected = [(DAY, 0, 2, 2, 1.0), (DAY, 2, 1, 2, 0.5), (date(1970, 1, 3), 0, 1, 1, 1.0)]
+    assert_rows(run("device_return_cohorts", rows), expected)
+
+
+def test_error_codes_rank_by_sessions_and_later_playback_decides_the_phase(run):
+    rows = at(1, "a", error="E") * 2 + at(2, "a", error="E") + at(3, "a", error="E") + at(1, "b", error="")
+    rows += at(1, "c", error="E") + at(2, "c", playing="")
+    expected = [(DAY, "start", "", 1, 1, 0.25, 1), (DAY, "start", "E", 3, 1, 0.75, 2)]
+    assert_rows(run("error_code_breakdown", rows), [*expected, (DAY, "playback", "E", 1, 1, 1.0, 1)])
+
+
+def test_the_last_bitrate_holds_until_the_last_event(run):
+    reports = {10: "100", 20: "400", 25: "400.0", 30: "-1", 40: "200"}
+    rows = [row for ms, kbps in reports.items() for row in at(ms, "s", bitrate=kbps)]
+    rows += at(50, "s", pause="") + at(1, "t", bitrate="7")
+    assert_rows(run("session_bitrate_profile", rows), [("s", 4, 100.0, 1, 1, 275.0), ("t", 1, 7.0, 0, 0, None)])
+
+
+def test_rows_of_one_request_never_overtake_each_other(run):
+    rows = [(*times, "s", "e", "") for times in ((100, 1), (50, 1), (70, 2), (100, 3), (99, 3))]
+    assert_rows(run("out_of_order_sessions", rows + at(1, "t", pause="")), [("s", 5, 2, 30)])
+
+
+def test_an_event_is_late_only_after_ten_minutes(run):
+    rows = [(1_000_000 - lag, 1_000_000, "s", "e", "") for lag in (-1, 0, 0, 600_000, 600_001)]
+    assert_rows(run("ingest_lag_by_hour", rows), [(EPOCH, 4, 1, 1, 0, 600_001, 600_001, 600_001)])
+
+
+def test_a_ratio_on_the_border_falls_into_the_higher_band(run):
+    rows = at(1, "a", playing="1,60", ended="") + at(1, "b", playing="1,99", buffering="999,seek")
+    rows += at(1, "c", playing="1,99", buffering="1000,seek") + at(1, "d", playing="1,0", buffering="5,seek")
+    rows += at(1, "e", playing="1,57", buffering="3000,seek", error="E")
+    expected = [("none", 1, 1.0, 1.0, 0.0), ("low", 1, 1.65, 0.0, 0.0), ("medium", 1, 1.65, 0.0, 0.0)]
+    assert_rows(run("engagement_by_rebuffering", rows), [*expected, ("high", 1, 0.95, 0.0, 1.0)])
