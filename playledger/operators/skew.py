@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playledger.sources.workspace import materialize
 
-SALTS = 1024
+_SALT_BASE = 32
+SALTS = _SALT_BASE**2
 _CHUNKS_PER_TASK = 16
 
 # How an aggregate over earlier chunks combines with the same aggregate within a chunk.
@@ -107,6 +108,28 @@ def hash_salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), SALTS)
 
 
+def salts_seen(salt: Column) -> Column:
+    """Aggregate: one long that has a bit for each high and each low base-32 digit of a group's salts.
+
+    Where a group is aggregated anyway, this spares the two shuffles by which :func:`salted_lookup` finds its salts.
+    """
+    one, low, high = F.lit(1).cast("long"), salt % _SALT_BASE, _SALT_BASE + F.floor(salt / _SALT_BASE)
+    low_bit, high_bit = (F.call_function("shiftleft", one, place.cast("int")) for place in (low, high))
+    return F.bit_or(low_bit.bitwiseOR(high_bit))
+
+
+def possible_salts(seen: str) -> Column:
+    """An array of the salts that the digits in :func:`salts_seen` can form: all k of them, and at most k * k."""
+
+    def digits(first_bit: int) -> Column:
+        return F.filter(F.lit(list(range(_SALT_BASE))), lambda digit: F.bit_get(seen, digit + first_bit) == 1)
+
+    def with_low_digits(high: Column) -> Column:
+        return F.transform(digits(0), lambda low: high * _SALT_BASE + low)
+
+    return F.flatten(F.transform(digits(_SALT_BASE), with_low_digits))
+
+
 def salted_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
     """Left-join ``values``, which has one row per key, without gathering a key's rows in one task.
 

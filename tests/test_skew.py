@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators import session_hours, skew, timelines, transitions
-from tests.support import assert_rows, configured
+from tests.support import assert_rows, configured, plan_of
 
 # Keep every shuffle, as on large data.
 LARGE_DATA_PLANS = {
@@ -76,6 +76,14 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_every_row_once(spark, one_hot
         assert_rows(joined.groupBy("name").count(), [("first", 1), (None, 4), ("hot", 19_995)])
 
 
+def test_the_summary_of_a_groups_salts_loses_none_and_adds_few(spark):
+    rows = spark.range(20_000).select(F.floor(F.log2(F.col("id") + 1)).alias("key"), skew.hash_salt("id").alias("salt"))
+    groups = rows.groupBy("key").agg(F.collect_set("salt").alias("salts"), skew.salts_seen(F.col("salt")).alias("seen"))
+    for salts, possible in groups.select("salts", skew.possible_salts("seen")).collect():
+        assert set(salts) <= set(possible)
+        assert len(set(possible)) == len(possible) <= len(salts) ** 2
+
+
 def rows_of_the_fullest_task(spark, job_group: str) -> int:
     """The most shuffled rows that any task of some finished jobs has read."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
@@ -115,3 +123,12 @@ def test_no_task_gets_much_of_a_huge_session_whose_clock_stands_still(spark, ope
         operator(events).write.format("noop").mode("overwrite").save()
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert rows_of_the_fullest_task(spark, operator.__name__) < 0.05 * total
+
+
+def test_matching_seeks_reads_and_shuffles_the_playing_rows_once(spark, sample_dir):
+    with configured(spark, LARGE_DATA_PLANS):
+        seeks = timelines.resumed_seeks(spark.read.parquet(f"{sample_dir}/event_log.parquet"))
+        seeks.collect()
+    executed = plan_of(seeks).partition("Initial Plan")[0].partition("\n\n")[0]
+    assert "ReusedExchange" in executed
+    assert executed.count("Scan parquet") == 2
