@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and of long lines, and bring ``n_chars`` up to date.
+    """Delete later copies of lines and runs of lines, however short, and bring ``n_chars`` up to date.
 
     Documents that lose every line go, as do rows without an id. Of rows that share an id, one stays.
     """

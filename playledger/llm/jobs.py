@@ -71,7 +71,7 @@ def drop_near_duplicates(
 def drop_repeated_lines(
     spark: SparkSession, data_dir: str, *, min_lines: int = line_dedup.MIN_LINES, min_chars: int = line_dedup.MIN_CHARS
 ) -> DataFrame:
-    """Delete the later copies of runs of ``min_lines`` lines, and of single lines of ``min_chars`` characters."""
+    """Delete later copies of lines. With ``min_lines`` over 1, those under ``min_chars`` go only in runs so long."""
     return line_dedup.drop_repeated_lines(read(spark, data_dir), min_lines, min_chars)
 
 

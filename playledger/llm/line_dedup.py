@@ -13,7 +13,7 @@ from playledger.llm.suffix_array import suffix_array
 from playledger.operators.skew import running
 from playledger.sources.workspace import Scratch
 
-MIN_LINES = 2
+MIN_LINES = 1
 MIN_CHARS = 50
 
 
@@ -73,11 +73,13 @@ def _without(text: Column, places: Column) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Delete each run of ``min_lines`` or more lines, and each line of ``min_chars``, that also starts earlier.
+    """Delete each run of lines that also starts earlier, by default down to a single line of any length.
 
-    Earlier means in a smaller ``doc_id`` or higher up in the same text, as the input has them. So a short line
-    such as a closing brace goes only as part of a longer run. Lines are split at ``\\n`` and compared by a
-    128-bit digest. Blank lines stay, and runs match across them.
+    Earlier means in a smaller ``doc_id`` or higher up in the same text, as the input has them. Lines are split
+    at ``\\n`` and compared by a 128-bit digest. Blank lines stay, and runs match across them.
+
+    To spare short lines such as closing braces, raise ``min_lines``. Only then does ``min_chars`` count: a line
+    of fewer characters goes only as part of a repeated run of ``min_lines`` or more lines.
 
     Per ``doc_id`` the result has the remaining ``text``, the number of lines removed and of maximal runs that
     they form, and the ``longest_repeat``: the most lines in a row that also stand at any other place.

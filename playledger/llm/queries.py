@@ -67,7 +67,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document without the runs of lines, and the long lines, that an earlier place has too."""
+    """Give every document without the lines and runs of lines, however short, that an earlier place has too."""
     return line_dedup.remove_repeated_lines(read(spark, data_dir))
 
 

@@ -3,6 +3,8 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from playledger.llm import queries
 from playledger.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from playledger.llm.suffix_array import suffix_array
 from playledger.sources.workspace import Scratch
@@ -73,7 +75,17 @@ def test_later_runs_go_and_emptied_documents_with_them(spark):
     cleaned = drop_repeated_lines(docs)
     assert cleaned.columns == docs.columns
     kept = sorted((row.doc_id, row.text) for row in cleaned.collect())
-    assert kept == [rows[0], (2, "c\n\nd"), rows[2], rows[4], (6, "f")]
+    assert kept == [rows[0], (2, "c\n\nd"), (3, "e"), rows[4], (6, "f")]
+
+
+def test_a_lone_short_line_keeps_only_its_first_copy(spark, data_dir):
+    # The texts are made up for the test.
+    texts = {1: "one\nRead more.\n}", 2: "Read more.\ntwo\n}", 3: "x\nthree\n\nx", 4: "Read more."}
+    docs = documents(spark, list(texts.items()))
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    assert sorted(map(tuple, queries.repeated_lines(spark, data_dir).collect())) == brute_force(texts, 1, 0)
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, data_dir).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(1, texts[1]), (2, "two"), (3, "x\nthree\n")]
 
 
 def test_empty_table(spark):
