@@ -28,6 +28,14 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
+class Statistics(NamedTuple):
+    """Of a whole collection: how many entries hold each term, how many there are, and their mean length."""
+
+    holders: np.ndarray
+    n_entries: int
+    mean_length: float
+
+
 class Bm25Index:
     """The posting lists of all terms, end to end as blocks.
 
@@ -36,14 +44,17 @@ class Bm25Index:
     ``maximum`` the greatest such gain. ``seek[block, slot]`` is the first posting at or after a slot.
     """
 
-    def __init__(self, entries: np.ndarray, terms: np.ndarray):
-        """Index words, given as the number of their entry and of their term; both count from 0."""
+    def __init__(self, entries: np.ndarray, terms: np.ndarray, statistics: Statistics | None = None):
+        """Index words, given as the number of their entry and of their term; both count from 0.
+
+        If the entries are only part of a collection, pass its ``statistics``, with the terms numbered as here.
+        """
         lengths = np.bincount(entries)
         postings, frequency = np.unique(terms.astype(np.int64) * len(lengths) + entries, return_counts=True)
         term, entry = np.divmod(postings, len(lengths))
-        holders = np.bincount(term)
-        idf = np.log(1 + (len(lengths) - holders + 0.5) / (holders + 0.5))
-        saturation = _K1 * (1 - _B + _B * lengths[entry] / lengths.mean())
+        holders, n_entries, mean_length = statistics or Statistics(np.bincount(term), len(lengths), lengths.mean())
+        idf = np.log(1 + (n_entries - holders + 0.5) / (holders + 0.5))
+        saturation = _K1 * (1 - _B + _B * lengths[entry] / mean_length)
         gain = idf[term] * frequency * (_K1 + 1) / (frequency + saturation)
 
         opens_block = changes(term, entry // BLOCK)

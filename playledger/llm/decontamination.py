@@ -5,7 +5,8 @@ lies wholly in one of them. Every passage of every text is a query, and every it
 verified by the word n-grams that the text around the passage shares with its question and its answer.
 
 The index travels to the texts, which are never shuffled. A benchmark that is too large for that is cut into
-shards of bounded size, and the corpus is read once for each.
+shards of bounded size, and the corpus is read once for each. BM25 statistics are counted over the whole
+benchmark, so shards only divide the work.
 """
 
 import unicodedata
@@ -18,16 +19,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playledger.llm.arrays import bounds_of, owners, ranges, true_runs
-from playledger.llm.batches import Bytes, as_strings, code_points, map_characters, text_function
-from playledger.llm.bm25 import Bm25Index
+from playledger.llm.arrays import bounds_of, changes, owners, ranges, true_runs
+from playledger.llm.batches import Bytes, as_strings, code_points, map_blocks, map_characters, text_function
+from playledger.llm.bm25 import Bm25Index, Statistics
 from playledger.operators.skew import running
 from playledger.sources.workspace import Scratch
 
 _LEAK = "item_id long, bm25 double, question_overlap double, answer_overlap double, overlap double"
+_WORD_COUNTS = "word binary, holders long, uses long, entries_opened long"
 _ITEM_BYTES = 64
 
 
@@ -79,10 +81,34 @@ def _ngrams(terms: list[int], size: int) -> Iterator[tuple]:
     return zip(*(terms[skip:] for skip in range(size)))
 
 
+def _entries(bounds: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """Cut items, given by their bounds among words: each word's entry, and the items' bounds among entries."""
+    sizes, item = np.diff(bounds), owners(bounds)
+    n_entries = -(-sizes // (matching.passage_words // 2))
+    first_entries = bounds_of(n_entries)
+    return first_entries[item] + ranges(np.zeros_like(sizes), sizes) * n_entries[item] // sizes[item], first_entries
+
+
+def _word_counts(items: DataFrame, matching: Matching) -> DataFrame:
+    """Per ``word`` of the items: the entries that are its ``holders``, its ``uses``, and the ``entries_opened``."""
+
+    def count(block: pa.RecordBatch) -> Iterator[list]:
+        words, bounds = _words(as_strings(block["text"]))
+        encoded, (entries, _) = words.dictionary_encode(), _entries(bounds, matching)
+        terms, n_terms = encoded.indices.to_numpy(), len(encoded.dictionary)
+        if n_terms:
+            held, opening = np.unique(entries * n_terms + terms) % n_terms, terms[changes(entries)]
+            yield [encoded.dictionary, *(np.bincount(some, minlength=n_terms) for some in (held, terms, opening))]
+
+    counts = map_blocks(items.select(F.concat_ws(" ", "question", "answer").alias("text")), count, _WORD_COUNTS)
+    return counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+
+
 class _Items:
     """One shard of a benchmark: the words of its items as terms, question before answer, and their index."""
 
-    def __init__(self, items: pa.Table, matching: Matching):
+    def __init__(self, items: pa.Table, counts: pa.Table, totals: Row, matching: Matching):
+        """The ``counts`` of the shard's words and the ``totals`` of entries are those of the whole benchmark."""
         self.ids, self.matching = items["item_id"].to_pylist(), matching
         parts = zip(as_strings(items["question"]), as_strings(items["answer"]))
         words, bounds = _words([part for item in parts for part in item])
@@ -90,12 +116,11 @@ class _Items:
         self.vocabulary, self.terms = encoded.dictionary, encoded.indices.to_numpy()
         self.bounds, self.answer_starts = bounds[::2], bounds[1::2]
 
-        sizes, item = np.diff(self.bounds), owners(self.bounds)
-        n_entries = -(-sizes // (matching.passage_words // 2))
-        first_entries = bounds_of(n_entries)
-        entries = first_entries[item] + ranges(np.zeros_like(sizes), sizes) * n_entries[item] // sizes[item]
+        entries, first_entries = _entries(self.bounds, matching)
         self.item_of_entry = owners(first_entries)
-        self.index = Bm25Index(entries, self.terms) if len(entries) else None
+        holders = counts["holders"].take(pc.index_in(self.vocabulary, counts["word"].cast(self.vocabulary.type)))
+        statistics = Statistics(holders.to_numpy(), totals.n_entries, totals.mean_length)
+        self.index = Bm25Index(entries, self.terms, statistics) if len(entries) else None
 
     def _retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], dict[int, float]]:
         """For each (text, item), the first word and the score of each passage that retrieves the item."""
@@ -152,11 +177,14 @@ class _Items:
         return found
 
 
-def _shards(items: DataFrame, shard_bytes: int, scratch: Scratch) -> list[DataFrame]:
+def _distinct_items(items: DataFrame) -> DataFrame:
+    texts = (F.coalesce(part, F.lit("")).alias(part) for part in ("question", "answer"))
+    return items.select(F.col("item_id").cast("long"), *texts).distinct()
+
+
+def _shards(distinct: DataFrame, shard_bytes: int, scratch: Scratch) -> list[DataFrame]:
     """The distinct items in shards, each of at most ``shard_bytes`` besides its last item."""
-    columns = ["item_id", "question", "answer"]
-    texts = (F.coalesce(part, F.lit("")).alias(part) for part in columns[1:])
-    distinct = items.select(F.col("item_id").cast("long"), *texts).distinct()
+    columns = distinct.columns
     size = F.octet_length("question") + F.octet_length("answer") + _ITEM_BYTES
     total = distinct.agg(F.zeroifnull(F.sum(size))).first()[0]
     if total <= shard_bytes:
@@ -167,9 +195,10 @@ def _shards(items: DataFrame, shard_bytes: int, scratch: Scratch) -> list[DataFr
     return [placed.where(F.col("before").between(low, high - 1)).select(columns) for low, high in pairwise(cuts)]
 
 
-def _leaks_in(text: str, shard: DataFrame, matching: Matching) -> Column:
-    table = shard.toArrow()
-    items = _Items(table.sort_by([(name, "ascending") for name in table.column_names]), matching)
+def _leaks_in(text: str, shard: DataFrame, counts: DataFrame, totals: Row, matching: Matching) -> Column:
+    table, own_words = shard.toArrow(), _word_counts(shard, matching).select("word")
+    own_counts = counts.join(own_words, "word", "left_semi").select("word", "holders").toArrow()
+    items = _Items(table.sort_by([(name, "ascending") for name in table.column_names]), own_counts, totals, matching)
     return text_function(items.leaks, f"array<struct<{_LEAK}>>")(text)
 
 
@@ -183,12 +212,15 @@ def find_leaks(
     texts of any length are searched whole. Null and empty texts and items match nothing. Repeated items count
     once, null ids are carried through, and other columns are ignored.
 
-    No more than ``shard_bytes`` of items are indexed at a time. Each shard has its own BM25 statistics.
+    No more than ``shard_bytes`` of items are indexed at a time. Leaks and scores do not depend on that size.
     """
     with Scratch(docs.sparkSession) as scratch:
+        distinct = scratch.store(_distinct_items(items))
+        counts, n_entries = scratch.store(_word_counts(distinct, matching)), F.sum("entries_opened")
+        totals = counts.agg(n_entries.alias("n_entries"), (F.sum("uses") / n_entries).alias("mean_length")).first()
         found = [
-            scratch.result(docs.select("doc_id", F.inline(_leaks_in("text", shard, matching))))
-            for shard in _shards(items, shard_bytes, scratch)
+            scratch.result(docs.select("doc_id", F.inline(_leaks_in("text", shard, counts, totals, matching))))
+            for shard in _shards(distinct, shard_bytes, scratch)
         ]
     return reduce(DataFrame.unionByName, found)
 

@@ -75,6 +75,24 @@ def test_quotations_are_found_anywhere_and_lookalikes_are_not(spark, shard_bytes
     assert (overlaps[0], overlaps[2], overlaps[3]) == ((1, 1), (1, 0), (28 / 30, 1))
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 400])
+def test_scores_are_those_of_the_whole_benchmark_however_it_is_sharded(spark, shard_bytes):
+    # The items are made up for the test, with words of unequal frequency and entries of unequal length.
+    common = [f"common{place}" for place in range(10)]
+    entries = [common[: number % 6] + [f"w{number}x{place}" for place in range(11)] for number in range(8)]
+    quotes = [entry[:10] for entry in entries]
+    items = [(number, " ".join(entry[:-2]), " ".join(entry[-2:])) for number, entry in enumerate(entries)]
+    entries += [common[::-1], common[::2] * 2]
+    items += [(8, " ".join(entries[-2]), " ".join(entries[-1])), (9, None, "?"), items[0]]
+    docs = documents(spark, [(number, " ".join(quote)) for number, quote in enumerate(quotes)])
+
+    leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS), shard_bytes=shard_bytes).collect()
+    expected = {(own, own): exhaustive_shares(entries, set(quote))[own] for own, quote in enumerate(quotes)}
+    assert len(leaks) == len(expected)
+    assert {leak[:2]: leak.bm25 for leak in leaks} == pytest.approx(expected, rel=1e-12)
+
+
 def test_repeated_rows_and_null_ids_are_reported_and_dropped_together(spark):
     docs = documents(spark, [(1, "what is it? this")] * 2 + [(2, "clean"), (None, "What is it, this")])
     leaks = find_leaks(docs, spark.createDataFrame([(7, "What is it?", "This.")], ITEMS))
