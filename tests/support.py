@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
@@ -108,6 +109,11 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_keys(result: DataFrame) -> list[list[str]]:
+    """The columns by which each shuffle of the plan deals its rows."""
+    return [re.findall(r"(\w+)#", shuffle) for shuffle in re.findall(r"hashpartitioning\(.*", plan_of(result))]
+
+
 class Stopped(Exception):
     """Stands for a job that dies at an awkward moment."""
 
