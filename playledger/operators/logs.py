@@ -9,7 +9,7 @@ from playledger.functions import times, values
 from playledger.functions.arithmetic import total, total_if
 from playledger.functions.times import MINUTE_MS, day_key_of
 from playledger.operators.sessions import usable
-from playledger.operators.skew import distribution, percentile
+from playledger.operators.skew import distribution, per_group, percentile, time_span
 from playledger.schemas import EVENT_COLUMNS, EVENT_LOG, INVALID_EVENT_LOG
 
 
@@ -62,13 +62,17 @@ def typed_measurements(events: DataFrame) -> DataFrame:
 def first_arrivals(events: DataFrame) -> DataFrame:
     """One row per record, however often it was stored or resent, with its first known server time."""
     known_time = F.when(F.col("tsserver") > 0, F.col("tsserver"))
-    deliveries = events.groupBy(EVENT_COLUMNS).count()
-    records = deliveries.groupBy("tsclient", "sessid", "event", "value").agg(
-        F.zeroifnull(F.min(known_time)).alias("tsserver"),
-        F.sum("count").alias("copies"),
-        F.count("*").alias("deliveries"),
-    )
-    return records.select(*EVENT_COLUMNS, "copies", "deliveries")
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        deliveries = rows.groupBy(*EVENT_COLUMNS, "span").count()
+        records = deliveries.groupBy("tsclient", "sessid", "event", "value", "span").agg(
+            F.zeroifnull(F.min(known_time)).alias("tsserver"),
+            F.sum("count").alias("copies"),
+            F.count("*").alias("deliveries"),
+        )
+        return records.select(*EVENT_COLUMNS, "copies", "deliveries")
+
+    return per_group(events.withColumn("span", time_span("tsclient")), ["sessid", "span"], collapsed, collapsed)
 
 
 def reconcile(published: DataFrame, stored: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(min(configured, _USUAL_TASKS, rows // FEW_ROWS + 1), -(-rows // ROWS_PER_TASK))
 
 
+def time_span(ms: str) -> Column:
+    """A key that divides a long session into spans of about 70 minutes, for any 64-bit time."""
+    return F.shiftright(ms, 22)
+
+
 def per_group(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import skew, timelines
+from playledger.operators import logs, skew, timelines
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import read_table
 from tests.support import assert_matches_sql, shuffle_keys
@@ -41,3 +41,14 @@ def test_clocks_of_ordinary_sessions_are_corrected_after_one_shuffle(short_sessi
 @pytest.mark.usefixtures("crowds")
 def test_clocks_of_large_sessions_are_corrected_alike(odd_log, odd_dir):
     assert_matches_sql(timelines.corrected_clocks(odd_log), "correct_client_clocks", odd_dir)
+
+
+def test_copies_are_collapsed_after_one_shuffle(short_sessions):
+    assert shuffle_keys(logs.first_arrivals(short_sessions)) == [["sessid", "span"]]
+
+
+@pytest.mark.usefixtures("crowds")
+def test_copies_in_large_sessions_are_spread_and_collapsed_alike(odd_log, odd_dir):
+    records = logs.first_arrivals(odd_log)
+    assert [len(key) for key in shuffle_keys(records)] == [6, 5, 2]
+    assert_matches_sql(records, "dedupe_event_log", odd_dir)
