@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.arithmetic import ratio, total_if
 from playledger.operators import sessions
-from playledger.operators.skew import range_chunks, rows_before
+from playledger.operators.skew import in_even_tasks, range_chunks, rows_before
 
 STATES = ("attempt", "playing", "seek", "buffering")
 _CLOSING_EVENTS = ("error", "ended")
@@ -28,7 +28,7 @@ def _steps_in_slices(events: DataFrame) -> DataFrame:
     key, order = ["sessid", "slice"], ["tsclient", "tsserver", "state"]
     in_slice = Window.partitionBy(*key).orderBy(*order)
     rows = sessions.usable(events, *STATES, *_CLOSING_EVENTS).distinct().withColumnRenamed("event", "state")
-    linked = range_chunks(rows, ["sessid", *order], "slice").select(
+    linked = in_even_tasks(range_chunks(rows, ["sessid", *order], "slice"), key).select(
         *key,
         "state",
         F.first("state").over(in_slice).alias("entry"),

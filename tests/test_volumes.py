@@ -52,3 +52,31 @@ def test_copies_in_large_sessions_are_spread_and_collapsed_alike(odd_log, odd_di
     records = logs.first_arrivals(odd_log)
     assert [len(key) for key in shuffle_keys(records)] == [6, 5, 2]
     assert_matches_sql(records, "dedupe_event_log", odd_dir)
+
+
+def rows_per_task(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_more_rows_of_a_chunked_scan_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    rows = spark.range(16_000).withColumn("key", F.col("id") % 2)
+    sizes = rows_per_task(skew.running(rows, keys=["key"], order=["id"], n=(F.sum, "id")).where("n >= 0"))
+    assert sum(sizes) == 16_000 and max(sizes) < 1_200
+
+
+def test_the_volume_of_ordinary_sessions_needs_no_sorted_copy(short_sessions):
+    assert not timelines.delivered_volume(short_sessions).inputFiles()
+
+
+@pytest.mark.usefixtures("crowds")
+@pytest.mark.parametrize(
+    ("operator", "job"),
+    [
+        (timelines.delivered_volume, "delivered_volume_by_video"),
+        (timelines.bitrate_profiles, "session_bitrate_profile"),
+        (timelines.error_contexts, "error_context"),
+    ],
+)
+def test_large_sessions_are_scanned_alike(odd_log, odd_dir, operator, job):
+    assert_matches_sql(operator(odd_log), job, odd_dir)
