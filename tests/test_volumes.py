@@ -80,3 +80,16 @@ def test_the_volume_of_ordinary_sessions_needs_no_sorted_copy(short_sessions):
 )
 def test_large_sessions_are_scanned_alike(odd_log, odd_dir, operator, job):
     assert_matches_sql(operator(odd_log), job, odd_dir)
+
+
+def test_overtaken_rows_are_found_in_as_many_tasks_as_the_log_needs(short_sessions, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 300)
+    overtaken = timelines.overtaken_sessions(short_sessions)
+    assert shuffle_keys(overtaken) == [["sessid"]]
+    sizes = rows_per_task(overtaken)
+    assert (len(sizes), sum(sizes)) == (20, 600)
+
+
+@pytest.mark.usefixtures("crowds")
+def test_overtaken_rows_of_large_sessions_are_found_alike(odd_log, odd_dir):
+    assert_matches_sql(timelines.overtaken_sessions(odd_log), "out_of_order_sessions", odd_dir)
