@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from playledger.functions import times
 from playledger.functions.times import HOUR_MS
+from playledger.functions.values import is_event
 from playledger.operators import sessions
 from playledger.operators.sessions import FACTS
-from playledger.operators.skew import rows_before, running
-from playledger.operators.timelines import client_slice, playback_moments, seeks_at
+from playledger.operators.skew import per_group, rows_before
+from playledger.operators.timelines import client_slice, playback_moments, playing_ms, seeks_at
 
 # Facts that hold for the whole session.
 LABELS = ("video_id", "video_name", "uadev")
@@ -56,39 +57,59 @@ def _summed_up(rows: DataFrame, facts: list[str]) -> DataFrame:
     return rows.groupBy("sessid", client_slice().alias("slice"), server_hour()).agg(*sessions.aggregates(facts))
 
 
+def _seek() -> list[Column]:
+    return [F.col("tsclient").alias("seek_ms"), F.xxhash64("tsserver", "value").alias("seek_tag"), F.col("resume_ms")]
+
+
 def _seeks(events: DataFrame) -> DataFrame:
     later_in_slice = rows_before(["sessid", "slice"], [F.desc("tsclient")])
     moments = playback_moments(events).withColumn("slice", client_slice())
     followed = moments.withColumn("next_playing_ms", F.min("playing_ms").over(later_in_slice))
-    return seeks_at(followed.where("has_seek"), events).select(
-        "sessid",
-        client_slice().alias("slice"),
-        server_hour(),
-        F.col("tsclient").alias("seek_ms"),
-        F.xxhash64("tsserver", "value").alias("seek_tag"),
-        "resume_ms",
+    seeks = seeks_at(followed.where("has_seek"), events)
+    return seeks.select("sessid", client_slice().alias("slice"), server_hour(), *_seek())
+
+
+def _whole_slices(rows: DataFrame) -> DataFrame:
+    """Sum up slices that each lie in one task, without a further shuffle."""
+    # Playback with the very times of a seek does not resume it.
+    later = rows_before(["sessid", "slice"], [F.desc("tsclient"), F.desc("tsserver"), is_event("playing")])
+    followed = rows.distinct().withColumn("resume_ms", F.min(playing_ms()).over(later))
+    summed = followed.groupBy("sessid", "slice", server_hour()).agg(
+        *sessions.aggregates(_SLICE_FACTS), F.collect_list(F.when(is_event("seek"), F.struct(*_seek()))).alias("seeks")
     )
+    spread = summed.select("*", F.inline(F.array_append("seeks", F.lit(None))))
+    facts = (F.when(F.isnull("seek_ms"), F.col(name)).alias(name) for name in _SLICE_FACTS)
+    return spread.select("sessid", "slice", "hour_ms", *facts, "seek_ms", "seek_tag", "resume_ms")
 
 
-def session_slices(events: DataFrame) -> DataFrame:
-    """Partial facts per session, ``slice`` of client time and server hour, in a few rows each.
+def _crowded_slices(rows: DataFrame) -> DataFrame:
+    """Sum up slices of any size, such as that of a clock which stands still.
 
     The counted events, which are most of the log, give numbers only and are hash-aggregated. The others
     get rows apart, because their labels are text and need the slower sort-based aggregation.
-
-    Each seek also has a row of its own, with its client time in ``seek_ms``, a ``seek_tag`` that tells it from
-    others of that time, and ``resume_ms`` if playback resumes within its slice.
     """
-    rows, is_counted = sessions.usable(events), F.col("event").isin(*_COUNTED_EVENTS)
+    rows, is_counted = rows.drop("slice"), F.col("event").isin(*_COUNTED_EVENTS)
     numbers = [name for name in _SLICE_FACTS if FACTS[name].event in (*_COUNTED_EVENTS, None)]
     others = [name for name in _SLICE_FACTS if FACTS[name].event not in _COUNTED_EVENTS]
     return (
         _summed_up(rows.where(is_counted).distinct(), numbers)
         .unionByName(_summed_up(rows.where(~is_counted), others), allowMissingColumns=True)
-        .unionByName(_seeks(events), allowMissingColumns=True)
+        .unionByName(_seeks(rows), allowMissingColumns=True)
     )
 
 
+def session_slices(events: DataFrame) -> DataFrame:
+    """Partial facts per session, ``slice`` of client time and server hour, in one or two rows each.
+
+    Each seek also has a row of its own, with its client time in ``seek_ms``, a ``seek_tag`` that tells it from
+    others of that time, and ``resume_ms`` if playback resumes within its slice.
+    """
+    # Of all other events only the times matter, and their free text can be long.
+    value = F.when(F.col("event").isin(*_COUNTED_EVENTS, *LABELS, "seek"), F.col("value")).otherwise("")
+    rows = sessions.usable(events).dropna(subset="event").withColumns({"value": value, "slice": client_slice()})
+    return per_group(rows, ["sessid", "slice"], _whole_slices, _crowded_slices)
+
+
 def restart_waits(seeking: DataFrame, playing: DataFrame) -> DataFrame:
     """``restarts`` and ``restart_ms`` of the seeks in some slices, per session and hour, in several rows.
 
@@ -97,14 +118,11 @@ def restart_waits(seeking: DataFrame, playing: DataFrame) -> DataFrame:
     key, seeks = ["sessid", "slice", "hour_ms", "seek_ms"], seeking.where(F.isnotnull("seek_ms"))
     waiting = seeks.where(F.isnull("resume_ms")).groupBy(key).agg(F.count("*").alias("restarts"))
     playback = playing.select("sessid", "slice", "play_client_ms").dropna()
-    late = running(
-        waiting.unionByName(playback, allowMissingColumns=True),
-        keys=["sessid"],
-        chunk=-F.col("slice"),
-        order=[F.isnull("seek_ms")],
-        keep=F.isnotnull("seek_ms"),
-        resume_ms=(F.min, "play_client_ms"),
-    )
+    # A slice asks once for all its seeks, so the window has a row per slice and hour however many events there are.
+    asked = waiting.select("sessid", "slice").distinct().unionByName(playback, allowMissingColumns=True)
+    later = rows_before(["sessid"], [F.desc("slice"), F.isnotnull("play_client_ms")])
+    answered = asked.withColumn("resume_ms", F.min("play_client_ms").over(later)).where(F.isnull("play_client_ms"))
+    late = waiting.join(answered, ["sessid", "slice"])
     prompt = seeks.select(*key, F.lit(1).alias("restarts"), "resume_ms")
     resumed, wait_ms = prompt.union(late.select(prompt.columns)), F.col("resume_ms") - F.col("seek_ms")
     return resumed.where(wait_ms <= sessions.LONGEST_WAIT_MS).select(

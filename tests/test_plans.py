@@ -63,8 +63,7 @@ def test_a_family_of_metrics_reads_only_its_kinds_of_event(spark, odd_dir):
 def test_the_mart_shuffles_the_counted_events_once_and_never_by_session_alone(spark, odd_dir):
     plan = plan_of(session_hours.session_slices(read_table(spark, odd_dir, EVENT_LOG)))
     keys = [re.findall(r"(\w+)#", shuffle) for shuffle in re.findall(r"hashpartitioning\(.*", plan)]
-    assert [len(key) for key in keys[:3]] == [5, 3, 3] and min(map(len, keys)) == 2
-    assert keys.index(["sessid", "tsclient"]) + 1 == keys.index(["sessid", "slice"])
+    assert keys == [["sessid", "slice"]]
 
 
 @pytest.mark.parametrize(

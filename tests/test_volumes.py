@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import logs, skew, timelines
+from playledger.operators import logs, session_hours, skew, timelines
+from playledger.plans import mart
 from playledger.schemas import EVENT_LOG
 from playledger.sources.inputs import read_table
 from tests.support import assert_matches_sql, shuffle_keys
@@ -93,3 +94,15 @@ def test_overtaken_rows_are_found_in_as_many_tasks_as_the_log_needs(short_sessio
 @pytest.mark.usefixtures("crowds")
 def test_overtaken_rows_of_large_sessions_are_found_alike(odd_log, odd_dir):
     assert_matches_sql(timelines.overtaken_sessions(odd_log), "out_of_order_sessions", odd_dir)
+
+
+def test_ordinary_slices_are_summed_up_after_one_shuffle(short_sessions):
+    assert shuffle_keys(session_hours.session_slices(short_sessions)) == [["sessid", "slice"]]
+
+
+@pytest.mark.usefixtures("crowds")
+def test_large_slices_are_spread_and_give_the_same_mart(spark, odd_log, odd_dir):
+    keys = shuffle_keys(session_hours.session_slices(odd_log))
+    assert [len(key) for key in keys[:3]] == [5, 3, 3] and min(map(len, keys)) == 2
+    assert keys.index(["sessid", "tsclient"]) + 1 == keys.index(["sessid", "slice"])
+    assert_matches_sql(mart.hourly_video_metrics(spark, odd_dir), "hourly_video_metrics", odd_dir)
