@@ -12,6 +12,8 @@ from playledger.sources.housekeeping import fold_pieces
 from playledger.sources.workspace import cached, output_folder, staged
 
 _MOST_SPANS = 200
+# A bitmap of keys has at most this many words of 64 bits.
+_BITMAP_WORDS = 1 << 19
 
 
 def store(rows: DataFrame, out_dir: str | None, layout: Layout) -> DataFrame:
@@ -73,9 +75,34 @@ def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
     return balances.where("balance <> 0").drop("balance")
 
 
-def _matching(rows: DataFrame, columns: Sequence[Column | str], keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join of some columns with all those of ``keys``, in which nulls are equal."""
-    return rows.join(keys.select(F.struct("*").alias("wanted")), F.struct(*columns) == F.col("wanted"), how)
+def _word_and_bit(*columns: Column | str) -> tuple[Column, Column]:
+    hashed = F.xxhash64(*columns)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), bit
+
+
+def sift(rows: DataFrame, columns: Sequence[Column | str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``columns`` may equal a row of ``keys``, and those whose columns cannot. Neither is shuffled.
+
+    The keys are hashed into a bitmap of bounded size. The more there are, the more other rows pass with them.
+    """
+    fields = rows.select(*columns).schema
+    word, bit = _word_and_bit(*(F.col(name).try_cast(field.dataType) for name, field in zip(keys.columns, fields)))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = _word_and_bit(*columns)
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(may_match).select(rows.columns), marked.where(~may_match).select(rows.columns)
+
+
+def matching(rows: DataFrame, columns: Sequence[Column | str], keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of some columns with all those of ``keys``, in which nulls are equal.
+
+    Only the rows that :func:`sift` cannot rule out are shuffled.
+    """
+    candidates, others = sift(rows, columns, keys)
+    joined = candidates.join(keys.select(F.struct("*").alias("wanted")), F.struct(*columns) == F.col("wanted"), how)
+    return joined.union(others) if how == "left_anti" else joined
 
 
 def upsert_days(
@@ -85,7 +112,7 @@ def upsert_days(
     incoming = table.conform(fresh).where(F.col(table.layout.day_column).isin(list(days)))
 
     def merged(stored: DataFrame) -> DataFrame:
-        return _matching(stored, keys, fresh.select(*keys), "left_anti").unionByName(incoming)
+        return matching(stored, keys, fresh.select(*keys), "left_anti").unionByName(incoming)
 
     table.rewrite(days, merged, marks)
 
@@ -112,10 +139,10 @@ def _replace_days(table: DayTable, fresh: DataFrame, days: Collection[int], mark
 def _replace_keys(table: DayTable, fresh: DataFrame, keys: DataFrame, days: Collection[int], marks: Marks):
     """Make ``fresh`` the rows that some days have for some keys, rewriting only the days that differ."""
     day, conformed = table.layout.day_column, table.conform(fresh)
-    stale = _matching(table.read(days), keys.columns, keys, "left_semi")
+    stale = matching(table.read(days), keys.columns, keys, "left_semi")
     changed = days_of(_differing(stale, conformed), day)
     incoming = conformed.where(F.col(day).isin(changed))
-    table.rewrite(changed, lambda rows: _matching(rows, keys.columns, keys, "left_anti").union(incoming), marks)
+    table.rewrite(changed, lambda rows: matching(rows, keys.columns, keys, "left_anti").union(incoming), marks)
 
 
 class SessionDays:
@@ -205,7 +232,7 @@ class Rollup:
 
     def _redo(self, keys: DataFrame, days: Collection[int]) -> None:
         marks = Backlog(self._source, *self._targets).marks
-        with staged(_matching(self._source.read(days), self._keys, keys, "left_semi")) as rows:
+        with staged(matching(self._source.read(days), self._keys, keys, "left_semi")) as rows:
             with staged(self._derive(rows)) as derived:
                 for target, condition in self._targets.items():
                     _replace_keys(target, derived.where(condition), keys, days, marks)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from playledger.operators import logs, session_hours, skew, timelines
 from playledger.plans import mart
 from playledger.schemas import EVENT_LOG
+from playledger.sources import merge
 from playledger.sources.inputs import read_table
-from tests.support import assert_matches_sql, shuffle_keys
+from tests.support import assert_matches_sql, assert_rows, configured, shuffle_keys
+from tests.test_skew import LARGE_DATA_PLANS, rows_of_the_fullest_task
 
 
 @pytest.fixture
@@ -106,3 +108,21 @@ def test_large_slices_are_spread_and_give_the_same_mart(spark, odd_log, odd_dir)
     assert [len(key) for key in keys[:3]] == [5, 3, 3] and min(map(len, keys)) == 2
     assert keys.index(["sessid", "tsclient"]) + 1 == keys.index(["sessid", "slice"])
     assert_matches_sql(mart.hourly_video_metrics(spark, odd_dir), "hourly_video_metrics", odd_dir)
+
+
+def test_stored_rows_that_no_fresh_key_replaces_are_not_shuffled_to_find_that_out(spark):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "unmatched")
+    with configured(spark, LARGE_DATA_PLANS):
+        kept = merge.matching(spark.range(20_000), ["id"], spark.range(10), "left_anti").collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.id for row in kept) == list(range(10, 20_000))
+    assert rows_of_the_fullest_task(spark, "unmatched") < 50
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19])
+def test_keys_match_exactly_whatever_their_type_and_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(merge, "_BITMAP_WORDS", words)
+    stored, wanted = [(None,), *zip(range(300))] * 2, [(None,), *zip(range(0, 400, 7))] * 2
+    rows, keys = spark.createDataFrame(stored, "id bigint"), spark.createDataFrame(wanted, "id int")
+    assert_rows(merge.matching(rows, ["id"], keys, "left_semi"), [row for row in stored if row in wanted])
+    assert_rows(merge.matching(rows, ["id"], keys, "left_anti"), [row for row in stored if row not in wanted])
