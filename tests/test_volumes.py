@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from playledger.operators import logs, session_hours, skew, timelines
 from playledger.plans import mart
+from playledger.plans.mart_store import MartStore
 from playledger.schemas import EVENT_LOG
 from playledger.sources import merge
 from playledger.sources.inputs import read_table
-from tests.support import assert_matches_sql, assert_rows, configured, shuffle_keys
+from tests.support import assert_matches_sql, assert_rows, configured, frame, shuffle_keys
 from tests.test_skew import LARGE_DATA_PLANS, rows_of_the_fullest_task
 
 
@@ -126,3 +127,14 @@ def test_keys_match_exactly_whatever_their_type_and_however_full_the_bitmap(spar
     rows, keys = spark.createDataFrame(stored, "id bigint"), spark.createDataFrame(wanted, "id int")
     assert_rows(merge.matching(rows, ["id"], keys, "left_semi"), [row for row in stored if row in wanted])
     assert_rows(merge.matching(rows, ["id"], keys, "left_anti"), [row for row in stored if row not in wanted])
+
+
+def test_a_refresh_does_not_shuffle_the_events_of_other_sessions_of_its_day(spark, short_sessions, out_dir):
+    store, log = MartStore(spark, out_dir), short_sessions.withColumn("sessid", F.substring("sessid", -2, 2))
+    store.build(log)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "refresh")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        store.refresh(frame(spark, EVENT_LOG, [(5, 5, "7", "video_name", "Film")]), log)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of_the_fullest_task(spark, "refresh") < 500
+    assert_rows(store.read().select("video_name", "plays"), [("Film", 110)])
