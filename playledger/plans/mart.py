@@ -12,8 +12,8 @@ from playledger.plans.mart_store import MART_REJECTS, MartStore
 from playledger.schemas import EVENT_LOG, MART_COLUMNS, MART_KEY, METRICS_HISTORY, RAW, RETENTION_DAYS
 from playledger.sources.database import Database
 from playledger.sources.day_table import DayTable, no_rows
-from playledger.sources.housekeeping import expire, horizon_ms, keep_from_ms
-from playledger.sources.inputs import list_tables, read_table, stored_copy
+from playledger.sources.housekeeping import compact, expire, horizon_ms, keep_from_ms
+from playledger.sources.inputs import list_tables, read_table
 from playledger.sources.mart_database import MartDatabase, broken_limit
 from playledger.sources.merge import append_missing, store, upsert
 from playledger.sources.topics import open_topics
@@ -158,10 +158,15 @@ def keep_metrics_past_retention(
     watch time that its expired events gave it. Returns the mart.
     """
     out_dir = output_folder(spark, out_dir)
-    tables, log = MartStore(spark, out_dir), stored_copy(spark, data_dir, out_dir, EVENT_LOG)
+    tables, log = MartStore(spark, out_dir), DayTable(spark, out_dir, EVENT_LOG)
+    # Only the days that outlast the expiry are worth gathering and sorting.
+    if is_new_copy := not log.version().number:
+        log.append_unsorted(read_table(spark, data_dir, EVENT_LOG))
     if not tables.is_built():
         tables.build(log.read(), horizon_ms(log))
     expire(log, keep_from_ms(epoch_ms(as_of), days))
+    if is_new_copy:
+        compact(log)
 
     def take(events: DataFrame) -> None:
         with cached(events.where(F.col("tsserver") >= horizon_ms(log))) as unexpired:

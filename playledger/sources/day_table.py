@@ -28,10 +28,12 @@ from pyspark.sql.types import StructType
 from playledger.schemas import Layout
 from playledger.settings import Settings
 from playledger.sources.folders import Folder
-from playledger.sources.workspace import COMPRESSION
+from playledger.sources.workspace import COMPRESSION, spark_setting
 
 VERSIONS = "_versions"
 _VERSIONS_KEPT = 20
+# A task that meets more days than this in unsorted rows sorts the rest of them by day.
+_OPEN_FILES = 32
 _WRITE = "write="
 APPEND = "write=new-"
 _LOOSE_APPEND = "write=new-loose-"
@@ -182,6 +184,11 @@ class DayTable:
         self._publish(added, (), marks)
         return self.read_folders(added)
 
+    def append_unsorted(self, rows: DataFrame) -> None:
+        """Add rows to their days as they come, without a shuffle or a sort. Compaction lays them out later."""
+        with spark_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+            self._publish(self._write(rows, _LOOSE_APPEND + uuid.uuid4().hex, sort=False), (), None)
+
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
         replaced = self.version().folders
@@ -218,7 +225,7 @@ class DayTable:
         while len(self._own_versions) > _VERSIONS_KEPT:
             self._folder.delete(_version_file(self._own_versions.pop(0)))
 
-    def _write(self, rows: DataFrame, write: str) -> list[str]:
+    def _write(self, rows: DataFrame, write: str, *, sort: bool = True) -> list[str]:
         """Store rows in a folder that appears whole, unless it is there already, and return its day folders.
 
         Rebalancing gathers each day into few files of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
@@ -229,7 +236,7 @@ class DayTable:
         day, dated, draft = self.layout.day_column, self.conform(rows), f"_draft-{uuid.uuid4().hex}"
         if not write.startswith(_LOOSE_APPEND):
             dated = dated.hint("rebalance", day)
-        ordered = dated.sortWithinPartitions(day, *self.layout.order)
+        ordered = dated.sortWithinPartitions(day, *self.layout.order) if sort else dated
         try:
             ordered.write.partitionBy(day).parquet(f"{self.path}/{draft}", compression=COMPRESSION)
             if not _day_folders(self._folder, draft):

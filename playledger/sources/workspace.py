@@ -77,14 +77,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as that action ends."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+def spark_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the actions inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(name, before)
 
 
 class Scratch:
@@ -107,7 +107,7 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Write rows to the shared folder and read them back."""
         name = uuid.uuid4().hex
-        with _shuffle_files_freed(self._spark):
+        with spark_setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
             table = _written(rows, f"{self._folder.path}/{name}")
         self._names[table] = name
         return table

@@ -1,16 +1,21 @@
 """How much the jobs shuffle, store and give to one task. All events are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.functions.times import DAY_MS
 from playledger.operators import logs, session_hours, skew, timelines
 from playledger.plans import mart
 from playledger.plans.mart_store import MartStore
 from playledger.schemas import EVENT_LOG
 from playledger.sources import merge
+from playledger.sources.day_table import DayTable
 from playledger.sources.inputs import read_table
-from tests.support import assert_matches_sql, assert_rows, configured, frame, shuffle_keys
+from tests.support import assert_matches_sql, assert_rows, configured, deliver, frame, parquet_files, shuffle_keys
+from tests.test_mart import NOON, session
 from tests.test_skew import LARGE_DATA_PLANS, rows_of_the_fullest_task
+from tests.test_workflows import publish
 
 
 @pytest.fixture
@@ -138,3 +143,21 @@ def test_a_refresh_does_not_shuffle_the_events_of_other_sessions_of_its_day(spar
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert rows_of_the_fullest_task(spark, "refresh") < 500
     assert_rows(store.read().select("video_name", "plays"), [("Film", 110)])
+
+
+def test_only_the_days_that_outlast_retention_are_gathered_and_sorted(spark, data_dir, out_dir, monkeypatch):
+    old, recent = session("a", "film"), session("b", "film", start_ms=NOON + 8 * DAY_MS)
+    publish(deliver(data_dir, EVENT_LOG, recent + old), [])
+    expire, before_expiry, as_sent = mart.expire, [], [event for _, _, _, event, _ in old]
+
+    def stored_events() -> list[list[str]]:
+        return [pq.read_table(file)["event"].to_pylist() for file in parquet_files(f"{out_dir}/{EVENT_LOG.name}")]
+
+    def noting(*arguments):
+        before_expiry.extend(stored_events())
+        expire(*arguments)
+
+    monkeypatch.setattr(mart, "expire", noting)
+    assert_rows(mart.keep_metrics_past_retention(spark, data_dir, out_dir).select("attempts"), [(1,), (1,)])
+    assert before_expiry == [as_sent, as_sent] and stored_events() == [sorted(as_sent)]
+    assert DayTable(spark, out_dir, EVENT_LOG).version().scattered_days == []
