@@ -155,10 +155,12 @@ class _Block:
         """Katz's recursion for all tokens at once."""
         if order == 1:
             return self.summary.unigrams.probabilities(self.counts(1))
+        seen = self.summary.discounts[order - 1].probabilities(self.counts(order), self.context_counts(order))
+        if self.counts(order).all():
+            return seen
         is_unseen = unpack(self._replied(order, "count")) == 0
         backoff = np.zeros(len(is_unseen))
         backoff[is_unseen] = unpack_floats(self._replied(order, "backoff"))
-        seen = self.summary.discounts[order - 1].probabilities(self.counts(order), self.context_counts(order))
         return seen + self._by_token(order, backoff) * self.probabilities(order - 1)
 
 
@@ -206,12 +208,16 @@ def _ask(blocks: DataFrame, table: DataFrame, summary: Summary, order: int) -> D
     return ngram_tables.ask_table(table, _map(blocks, _asking_packets, summary, order, schema), order)
 
 
-def _with_replies(scratch: Scratch, blocks: DataFrame, replies: DataFrame, order: int) -> DataFrame:
-    """Replace stored blocks by the same with the replies of one more order's table."""
+def _with_replies(blocks: DataFrame, replies: DataFrame, order: int) -> DataFrame:
+    """The blocks with the replies of one more order's table."""
     in_order = F.sort_array(F.collect_list(F.struct("shard", *ngram_tables.REPLY_COLUMNS)))
-    answered = scratch.store(blocks.join(replies.groupBy("block").agg(in_order.alias(f"replies_{order}")), "block"))
-    scratch.drop(blocks)
-    return answered
+    return blocks.join(replies.groupBy("block").agg(in_order.alias(f"replies_{order}")), "block")
+
+
+def _stored_instead(scratch: Scratch, rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    stored = scratch.store(rows)
+    scratch.drop(*sources)
+    return stored
 
 
 def _spelled(scratch: Scratch, docs: DataFrame, trains: Column | bool) -> DataFrame:
@@ -235,7 +241,7 @@ def train_and_score(
     Repeated rows count as often as they occur. With no training row every word is unknown, and every text has
     the probability 1. ``shard_tokens``, the training tokens per shard, only decides how work is divided.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, packed=True) as scratch:
         spelled = _spelled(scratch, docs, trains)
         vocabulary = token_blocks.count_words(spelled)
         summary, tables = _summarise(vocabulary, shard_tokens), []
@@ -250,8 +256,8 @@ def train_and_score(
             summary = replace(summary, discounts=(*summary.discounts, discounts))
             tables.append(table)
             asked = scratch.store(_ask(blocks.where("NOT trains"), table, summary, length))
-            blocks = _with_replies(scratch, blocks, replies.unionByName(asked), length)
-            scratch.drop(replies, asked)
+            answered = _with_replies(blocks, replies.unionByName(asked), length)
+            blocks = answered if length == order else _stored_instead(scratch, answered, blocks, replies, asked)
         scores = scratch.result(_map(blocks, _document_scores, summary, order, _SCORES))
     return KatzModel(summary, vocabulary, tuple(tables)), scores
 
@@ -264,8 +270,9 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     is the score by add-one smoothed word counts. ``trains`` tells whether this call learned from the row.
     Repeated rows and null ids are scored like any other; other columns are ignored.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, packed=True) as scratch:
         blocks = scratch.store(token_blocks.id_blocks(_spelled(scratch, docs, False), model.vocabulary))
         for length, table in enumerate(model.tables, 2):
-            blocks = _with_replies(scratch, blocks, _ask(blocks, table, model.summary, length), length)
+            answered = _with_replies(blocks, _ask(blocks, table, model.summary, length), length)
+            blocks = _stored_instead(scratch, answered, blocks)
         return scratch.result(_map(blocks, _document_scores, model.summary, len(model.tables) + 1, _SCORES))

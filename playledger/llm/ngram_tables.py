@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.arrays import bounds_of, changes, find, owners, portions, run_bounds
+from playledger.llm.arrays import bounds_of, changes, find, owners, portions, ranges, run_bounds
 from playledger.llm.batches import as_one_list, batch_maker, map_batches, single_rows
 from playledger.llm.good_turing import MAX_DISCOUNTED, Discounts, backoff_weights
 from playledger.llm.varints import pack, pack_floats, unpack, unpack_floats, value_bounds
@@ -111,7 +111,7 @@ def group_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     opens = changes(keys >> position_bits, *(digit.take(order) for digit in digits[1:]))
     kinds = np.empty(len(order), np.int32)
     kinds[order] = np.cumsum(opens, dtype=np.int32) - 1
-    return order[opens], kinds
+    return order.compress(opens), kinds
 
 
 def gather_ngrams(shards: np.ndarray, *words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +128,13 @@ def gather_ngrams(shards: np.ndarray, *words: np.ndarray) -> tuple[np.ndarray, n
     keys <<= position_bits
     keys |= np.arange(len(keys))
     keys.sort()
+    differs = changes(keys >> position_bits)
     keys &= (1 << position_bits) - 1
-    return keys, changes(*(column.take(keys) for column in words))
+    alike = np.flatnonzero(~differs)
+    own, before = keys.take(alike), keys.take(alike - 1)
+    for column in words:
+        differs[alike[column.take(own) != column.take(before)]] = True
+    return keys, differs
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
@@ -146,7 +151,10 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
 
 
 def _count(order: int, shorter: Discounts, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each shard, its counted n-grams, how many have each small count, and the replies to its packets."""
+    """For each shard, its counted n-grams, how many have each small count, and the replies to its packets.
+
+    The divided contexts are given once more, each with its first word only, to be added up without the rest.
+    """
     for shard, pieces in _by_shard(batches):
         packets = pa.concat_batches(list(pieces))
         columns = (unpack(packets[name]) for name in training_columns(order))
@@ -158,9 +166,13 @@ def _count(order: int, shorter: Discounts, batches: Iterator[pa.RecordBatch]) ->
         firsts, seen = bounds[:-1], np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2))
         taken = np.add.reduceat(shorter.probabilities(shorter_counts, shorter_totals).take(picks), firsts)
 
-        table = *(column[firsts] for column in context), words, counts, np.diff(bounds), parts[picks[firsts]]
+        context, followers, parts = [column[firsts] for column in context], np.diff(bounds), parts[picks[firsts]]
+        table = *map(pack, (*context, words, counts, followers, parts)), pack_floats(taken)
+        at = np.flatnonzero(parts > 1)
+        divided = *(column[at] for column in context), words[firsts[at]], counts[ranges(firsts[at], followers[at])]
+        divided = *map(pack, (*divided, followers[at], parts[at])), pack_floats(taken[at])
         replies = packets["block"], pack(counts.take(kinds), value_bounds(packets["count"]))
-        yield [shard], *map(pack, table), pack_floats(taken), *map(as_one_list, (seen, *replies))
+        yield [shard], *table, *divided, *map(as_one_list, (seen, *replies))
 
 
 def _context_sums(shard: pa.RecordBatch, discounts: Discounts) -> Columns:
@@ -181,16 +193,15 @@ def _table_schema(order: int) -> str:
     return packed_schema([*word_columns(order), "count", "followers", "backoff"])
 
 
-def _divided_contexts(counted: DataFrame, order: int, discounts: Discounts, sharding: Sharding) -> DataFrame:
+def _divided_contexts(divided: DataFrame, order: int, discounts: Discounts, sharding: Sharding) -> DataFrame:
     """Table rows with the weights of the divided contexts, for each shard that has a part of one."""
     as_batch = batch_maker(_table_schema(order))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for shard in single_rows(batches):
             *context, words, parts = (unpack(shard[name]) for name in (*word_columns(order), "parts"))
-            own_part = words[bounds_of(unpack(shard["followers"]))[:-1]] % parts
-            home = sharding.shard(shard["shard"].to_numpy(), -own_part)
-            yield [column[parts > 1] for column in (*context, home, parts, *_context_sums(shard, discounts))]
+            home = sharding.shard(shard["shard"].to_numpy(), -(words % parts))
+            yield *context, home, parts, *_context_sums(shard, discounts)
 
     def table_row(key: tuple, rows: pa.Table) -> pa.Table:
         rows, none = rows.sort_by([(name, "ascending") for name in names]), np.zeros(0, np.int64)
@@ -201,7 +212,7 @@ def _divided_contexts(counted: DataFrame, order: int, discounts: Discounts, shar
     names, sums = word_columns(order)[:-1], ("total", "lost", "taken")
     keys = [*names, "home", "parts"]
     schema = f"{', '.join(f'{key} long' for key in keys)}, total long, lost double, taken double"
-    summed = map_batches(counted, partial_sums, schema).groupBy(keys).sum(*sums).toDF(*keys, *sums)
+    summed = map_batches(divided, partial_sums, schema).groupBy(keys).sum(*sums).toDF(*keys, *sums)
     last = F.col("home") + F.least("parts", F.lit(sharding.n_shards)) - 1
     dealt = summed.withColumn("shard", F.explode(F.sequence("home", last)))
     dealt = dealt.withColumn("shard", F.col("shard") % sharding.n_shards)
@@ -215,15 +226,17 @@ def build_table(
 
     Returns the table, which outlives ``scratch``, its discounts, and the replies to the packets.
     """
-    schema = packed_schema([*word_columns(order), "count", "followers", "parts", "taken"])
+    names = [*word_columns(order), "count", "followers", "parts", "taken"]
+    schema = packed_schema([*names, *(f"divided_{name}" for name in names)])
     schema += ", seen array<long>, blocks array<long>, replies array<binary>"
     dealt = packets.repartition("shard").sortWithinPartitions("shard")
     counted = scratch.store(map_batches(dealt, partial(_count, order, shorter), schema))
     seen = counted.select(F.posexplode("seen").alias("times", "ngrams")).groupBy("times").sum("ngrams")
     discounts = Discounts.estimate(dict(seen.collect()))
 
-    weighed = map_batches(counted.drop("replies"), partial(_weigh, order, discounts), _table_schema(order))
-    table = scratch.result(weighed.union(_divided_contexts(counted.drop("replies"), order, discounts, sharding)))
+    weighed = map_batches(counted.select("shard", *names), partial(_weigh, order, discounts), _table_schema(order))
+    divided = counted.select("shard", *(F.col(f"divided_{name}").alias(name) for name in names))
+    table = scratch.result(weighed.union(_divided_contexts(divided, order, discounts, sharding)))
     replies = counted.select("shard", F.inline(F.arrays_zip("blocks", "replies")).alias("block", "count"))
     replies = scratch.store(replies.withColumn("backoff", F.lit(b"")))
     scratch.drop(counted)
@@ -238,8 +251,9 @@ class _Trie:
         self.levels, nodes = [], 0
         for column in context:
             keys = (nodes << _ID_BITS) | column
-            self.levels.append(keys[changes(keys)])
-            nodes = np.cumsum(changes(keys)) - 1
+            opens = changes(keys)
+            self.levels.append(keys[opens])
+            nodes = np.cumsum(opens) - 1
         self.leaves = (owners(bounds_of(unpack(row["followers"]))) << _ID_BITS) | words
         # What is not found has the position -1, and so gets these last values.
         self.counts = np.append(unpack(row["count"]), 0)

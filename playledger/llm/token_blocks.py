@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playledger.llm import varints
 from playledger.llm.arrays import bounds_of, run_bounds
 from playledger.llm.batches import as_lists, as_one_list, batch_maker, blocks, map_blocks, split_words
-from playledger.llm.corpus import numbered
+from playledger.llm.corpus import as_lookup, numbered
 from playledger.sources.workspace import Scratch
 
 UNKNOWN_ID = 0
@@ -84,7 +84,7 @@ def id_blocks(spelled: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return pa.Table.from_batches([as_batch(columns)])
 
     asked = spelled.select(F.col("volume").alias("asker"), F.posexplode("words").alias("code", "word"))
-    known = asked.join(vocabulary, "word").select("asker", "code", "id")
+    known = asked.join(as_lookup(vocabulary), "word").select("asker", "code", "id")
     volumes = spelled.select("volume", F.size("words").alias("n_words"), "doc_ids", "trains", "sizes", "tokens")
     translated = volumes.groupBy("volume").cogroup(known.groupBy("asker")).applyInArrow(translate, schema)
     return translated.withColumn("block", F.monotonically_increasing_id())

@@ -1,6 +1,7 @@
 """Lists of integers from 0 to 2^56 - 1 as byte strings, seven bits to a byte (LEB128).
 
-Whole arrays are converted at a time, with all bytes of a value in one machine word.
+Whole arrays are converted at a time, with all bytes of a value in one machine word. Where nearly all values fit
+one byte, as counts do, only the few others are converted.
 """
 
 import numpy as np
@@ -11,18 +12,45 @@ from playledger.llm.batches import Bytes
 
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _CONTINUES = _LOW_BYTES & np.uint64(0x8080808080808080)
+_FEW = 1 / 8
 
 
 def _words_at_every_byte(data: np.ndarray, word_type: np.dtype) -> np.ndarray:
     return np.ndarray(len(data) - word_type.itemsize + 1, word_type, data, strides=1)
 
 
+def _continuing_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bytes are that do not end a value, and the number of the value that each belongs to."""
+    places = np.flatnonzero(data >= 0x80)
+    return places, places - np.arange(len(places))
+
+
+def _pack_mostly_small(values: np.ndarray, large: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    data, spelled = values.astype(np.uint8), Bytes.of(pack(values[large])).data
+    data[large] = spelled[spelled < 0x80]
+    places, numbers = _continuing_bytes(spelled)
+    before = large[numbers]
+    return Bytes(np.insert(data, before, spelled[places]), bounds + np.searchsorted(before, bounds)).to_arrow()
+
+
+def _unpack_mostly_small(data: np.ndarray) -> np.ndarray:
+    values, (places, numbers) = data[data < 0x80].astype(np.int64), _continuing_bytes(data)
+    while len(places):
+        is_highest = np.append(numbers[1:] != numbers[:-1], True)
+        growing = numbers[is_highest]
+        values[growing] = (values[growing] << 7) | (data[places[is_highest]] & 0x7F)
+        places, numbers = places[~is_highest], numbers[~is_highest]
+    return values
+
+
 def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """One byte string for each group of values; without ``bounds``, one for all."""
     bounds = np.array([0, len(values)]) if bounds is None else bounds
     longest = -(-int(values.max(initial=0)).bit_length() // 7)
     if longest <= 1:
         return Bytes(values.astype(np.uint8), bounds).to_arrow()
+    if np.count_nonzero(is_large := values >= 0x80) < _FEW * len(values):
+        return _pack_mostly_small(values, np.flatnonzero(is_large), bounds)
     words, more = values.astype("<u4" if longest <= 4 else "<u8"), np.zeros(len(values), np.uint8)
     for top_bit in range(7, 8 * longest - 1, 8):
         # Adding the bits from here upwards once more moves them up by one, which frees this one.
@@ -42,11 +70,13 @@ def unpack(strings: pa.Array) -> np.ndarray:
     data = Bytes.of(strings).data
     if data.max(initial=0) < 0x80:
         return data.astype(np.int64)
+    if np.count_nonzero(data >= 0x80) < _FEW * len(data):
+        return _unpack_mostly_small(data)
     padded = np.pad(data, (1, 8))
     starts = np.flatnonzero(padded[:-8] < 0x80)
     sizes = np.diff(starts)
     word_type = np.dtype("<u4" if (longest := int(sizes.max())) <= 4 else "<u8")
-    words = _words_at_every_byte(padded[1:], word_type)[starts[:-1]]
+    words = _words_at_every_byte(padded[1:], word_type).take(starts[:-1])
     words &= (_LOW_BYTES & ~_CONTINUES).astype(word_type).take(sizes)
     for top_bit in reversed(range(7, 8 * longest - 1, 8)):
         words -= (words >> (top_bit + 1)) << top_bit

@@ -52,8 +52,8 @@ def _stages(spark: SparkSession) -> Folder:
     return Folder(spark, f"{shared_folder(spark)}/playledger/stages")
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression=COMPRESSION)
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -92,10 +92,13 @@ class Scratch:
 
     A stored step outlives executors, so the shuffle files that led to it are freed at once. The disk that
     the computation needs is thus that of its largest step, not the sum over all steps.
+
+    Tables are ``packed`` if their cells hold whole arrays, among which Parquet need not look for repeats.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, *, packed: bool = False):
         self._spark, self._folder = spark, _stages(spark)
+        self._options = {"parquet.enable.dictionary": "false"} if packed else {}
         self._names: dict[DataFrame, str] = {}
 
     def __enter__(self) -> "Scratch":
@@ -108,7 +111,7 @@ class Scratch:
         """Write rows to the shared folder and read them back."""
         name = uuid.uuid4().hex
         with spark_setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
-            table = _written(rows, f"{self._folder.path}/{name}")
+            table = _written(rows, f"{self._folder.path}/{name}", **self._options)
         self._names[table] = name
         return table
 
