@@ -24,6 +24,7 @@ from playledger.llm.batches import (
     as_lists,
     list_bounds,
     list_fields,
+    map_batches,
     map_blocks,
     split_words,
     word_edges,
@@ -69,23 +70,46 @@ class _Windows:
             packed = words.cut(words.bounds[first[part]], sizes[part])
             yield block["doc_id"].take(rows[part]), starts[part], windows[part], minimisers[part], packed
 
-    def occurs_once(self, buckets: pa.RecordBatch) -> np.ndarray:
-        """Sort and count the windows of some super-k-mers, each of which stands for a number of copies."""
-        words, bounds = split_words(buckets["packed"])
-        codes, windows = words.to_arrow().dictionary_encode().indices.to_numpy(), buckets["windows"].to_numpy()
-        spelled = sliding_window_view(codes, self.width)[ranges(bounds[:-1], windows)]
-        _, group = np.unique(spelled.view(f"S{codes.itemsize * self.width}").ravel(), return_inverse=True)
-        return np.bincount(group, np.repeat(buckets["copies"].to_numpy(), windows))[group] == 1
+    def _counted(self, batch: pa.RecordBatch) -> tuple[Bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """Sort and count the windows of some super-k-mers, each of which stands for a number of copies.
 
+        Gives their words, each window's first word and group of equal windows, and the copies in each group.
+        """
+        words, bounds = split_words(batch["packed"])
+        codes, windows = words.to_arrow().dictionary_encode().indices.to_numpy(), batch["windows"].to_numpy()
+        firsts = ranges(bounds[:-1], windows)
+        spelled = sliding_window_view(codes, self.width)[firsts]
+        _, group = np.unique(spelled.view(f"S{codes.itemsize * self.width}").ravel(), return_inverse=True)
+        copies = np.bincount(group, np.repeat(batch["copies"].to_numpy(), windows)).astype(np.int64)
+        return words, firsts, group, copies
 
-def _single_in_crowd(crowd: DataFrame, width: int) -> DataFrame:
-    """The windows that occur once in super-k-mers of overfull buckets, by grouping on the window itself."""
-    words = crowd.withColumn("words", F.split(F.decode("packed", "ISO-8859-1"), " "))
-    unpacked = words.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    counted = unpacked.groupBy(F.array_join(F.slice("words", F.col("offset") + 1, width), " ")).agg(
-        F.sum("copies").alias("copies"),
-        F.min("doc_id").alias("doc_id"),
-        F.min(F.col("start") + F.col("offset")).alias("start"),
+    def occurs_once(self, buckets: pa.RecordBatch) -> np.ndarray:
+        """For each window of some whole buckets, whether it has no copy."""
+        *_, group, copies = self._counted(buckets)
+        return copies[group] == 1
+
+    def distinct_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each distinct window of a batch of super-k-mers once: its words, its copies, and the place of one."""
+        for batch in batches:
+            words, firsts, group, copies = self._counted(batch)
+            chosen, bounds = np.empty(len(copies), np.int64), bounds_of(batch["windows"].to_numpy())
+            chosen[group] = np.arange(len(group))
+            rows, begins = owners(bounds)[chosen], words.bounds[firsts[chosen]]
+            starts = batch["start"].to_numpy()[rows] + chosen - bounds[rows]
+            sizes = words.bounds[firsts[chosen] + self.width] - begins
+            for part in portions(sizes, BLOCK_BYTES):
+                yield words.cut(begins[part], sizes[part]), copies[part], batch["doc_id"].take(rows[part]), starts[part]
+
+
+def _single_in_crowd(crowd: DataFrame, steps: _Windows) -> DataFrame:
+    """The windows that occur once in super-k-mers of overfull buckets, by grouping on the window itself.
+
+    Near copies share most of their windows, so each task counts those of a minimiser before they become rows.
+    """
+    schema = "window binary, copies long, doc_id long, start int"
+    tallied = map_batches(crowd.sortWithinPartitions("anchor"), steps.distinct_windows, schema)
+    counted = tallied.groupBy("window").agg(
+        F.sum("copies").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
     )
     return counted.where("copies = 1").select("doc_id", "start", F.lit(1).alias("windows"))
 
@@ -124,7 +148,7 @@ def remove_repeated_windows(
             F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
         )
         bucketed, crowd = anchors.split_crowds(scratch, distinct, bucket_limit)
-        single = anchors.clear_in_buckets(bucketed, steps.occurs_once).union(_single_in_crowd(crowd, width))
+        single = anchors.clear_in_buckets(bucketed, steps.occurs_once).union(_single_in_crowd(crowd, steps))
         spans = scratch.result(anchors.repeated_spans(suspects, single, width))
 
     schema = f"doc_id long, n_words long, n_removed long, {anchors.SPANS}, text binary"

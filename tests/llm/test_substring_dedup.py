@@ -1,10 +1,11 @@
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from playledger.llm import queries
-from playledger.llm.substring_dedup import remove_repeated_windows
+from playledger.llm.substring_dedup import _Windows, remove_repeated_windows
 from tests.llm.samples import documents, passages_corpus, with_odd_ids, words_of
 
 
@@ -44,6 +45,16 @@ def test_every_copy_goes_and_the_rest_keeps_its_spacing(spark):
     ]
 
 
+def test_windows_that_near_copies_share_become_one_row():
+    near_copies = [
+        {"doc_id": n, "start": 10, "windows": 4, "copies": 1, "packed": f"a b c d e {n} ".encode()} for n in range(50)
+    ]
+    ((windows, copies, doc_ids, starts),) = _Windows(3, 1).distinct_windows([pa.RecordBatch.from_pylist(near_copies)])
+    rows = sorted(zip(windows.to_pylist(), copies, doc_ids.to_pylist(), starts))
+    assert rows[3:] == sorted((f"d e {n} ".encode(), 1, n, 13) for n in range(50))
+    assert [row[:2] for row in rows[:3]] == [(b"a b c ", 50), (b"b c d ", 50), (b"c d e ", 50)]
+
+
 def test_query_gives_digests_of_the_sample(spark, sample_dir):
     texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
     expected = {
