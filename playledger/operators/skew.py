@@ -43,7 +43,7 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     Spark would size the tasks by compressed bytes, and a session's rows take ten times as much in memory.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(configured, _USUAL_TASKS, rows // FEW_ROWS + 1), -(-rows // ROWS_PER_TASK))
+    return max(min(configured, _USUAL_TASKS), -(-rows // ROWS_PER_TASK))
 
 
 def in_even_tasks(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
